@@ -17,10 +17,12 @@ _JAVA_LITERAL_LETTERS = "dDfFxX"
 
 def decimal(name: str) -> Column:
     """Decimal text with optional sign, fraction and exponent. The result may not be finite."""
-    # A failed cast costs an exception, so empty text and words are turned away before it.
-    checks = [f"`{name}` > ''", f"`{name}` < 'A'"]
-    checks += [f"NOT contains(`{name}`, '{letter}')" for letter in _JAVA_LITERAL_LETTERS]
-    return F.expr(f"IF({' AND '.join(checks)}, try_cast(`{name}` AS DOUBLE), NULL)")
+    return _cast_unless_containing(name, "DOUBLE", _JAVA_LITERAL_LETTERS)
+
+
+def likely_integer(name: str) -> Column:
+    """The same as :func:`decimal`, but quicker for text that is mostly plain digits."""
+    return F.coalesce(_cast_unless_containing(name, "BIGINT", "."), decimal(name))
 
 
 def non_negative(number: Column) -> Column:
@@ -38,3 +40,10 @@ def iso_date(name: str) -> Column:
         AND substr({text}, 5, 1) = binary('-') AND substr({text}, 8, 1) = binary('-')
         AND substr({text}, 10, 1) >= binary('0') AND NOT endswith(`{name}`, 'T')"""
     return F.expr(f"IF({well_formed}, try_cast(`{name}` AS DATE), NULL)")
+
+
+def _cast_unless_containing(name: str, sql_type: str, characters: str) -> Column:
+    # A failed cast costs an exception, so empty text and words are turned away before it too.
+    checks = [f"`{name}` > ''", f"`{name}` < 'A'"]
+    checks += [f"NOT contains(`{name}`, '{character}')" for character in characters]
+    return F.expr(f"IF({' AND '.join(checks)}, try_cast(`{name}` AS {sql_type}), NULL)")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,25 +132,30 @@ class CellCover:
     """The effort cells that each key of a polygon layer covers, ready to be joined to."""
 
     def __init__(self, masks: DataFrame, keys: Sequence[str]):
-        self._masks = masks
-        self._keys = list(keys)
+        self.keys = list(keys)
+        self._masks = masks.selectExpr(*keys, "strip AS _strip", "mask AS _mask")
 
     @classmethod
-    def of(cls, shapes: DataFrame, keys: Sequence[str]) -> CellCover:
-        """The cover of ``shapes`` (see :func:`scan_runs`), united over shapes with equal keys."""
-        return cls.of_runs(scan_runs(shapes), keys)
+    def of(cls, shapes: DataFrame, keys: Sequence[str], least: Sequence[str] = ()) -> CellCover:
+        """:meth:`of_runs` for shapes, whose other columns must tell them apart."""
+        return cls.of_runs(scan_runs(shapes), keys, least)
 
     @classmethod
-    def of_runs(cls, runs: DataFrame, keys: Sequence[str]) -> CellCover:
-        return cls(pack_runs(runs, keys), keys)
+    def of_runs(cls, runs: DataFrame, keys: Sequence[str], least: Sequence[str] = ()) -> CellCover:
+        """Each key's cells, once each, with the least value of the ``least`` columns on each."""
+        masks = pack_runs(runs, [*keys, *least])
+        if least:
+            earlier = Window.partitionBy(*keys, "strip").orderBy(*least)
+            taken = F.bit_or("mask").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+            free = F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull(taken)))
+            masks = masks.withColumn("mask", free).where("mask != 0")
+        return cls(lookup_side(masks.drop("row"), _ROW_BYTES), [*keys, *least])
 
-    def keep_least(self, *order: str) -> CellCover:
-        """Leave each cell to the least value of the keys in ``order``, for equal other keys."""
-        others = [key for key in self._keys if key not in order]
-        earlier = Window.partitionBy(*others, "strip").orderBy(*order)
-        taken = F.bit_or("mask").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        free = F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull(taken)))
-        return CellCover(self._masks.withColumn("mask", free).where("mask != 0"), self._keys)
+    @classmethod
+    def of_any(cls, runs: DataFrame, flag: str) -> CellCover:
+        """The cells of all runs together, which tags rows with a true ``flag``."""
+        # There is at most one mask for each of the grid's 200,000 strips.
+        return cls(F.broadcast(pack_runs(runs, []).withColumn(flag, F.lit(True))), [flag])
 
     def tag(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have a cell centre in ``lat`` and ``lon`` to each key that covers it."""
@@ -159,12 +163,7 @@ class CellCover:
         strip = _strip(grid.to_bin("lat"), F.shiftright(column, _STRIP_BITS))
         bit = F.getbit("_mask", column.bitwiseAND(_STRIP_WIDTH - 1).cast("int"))
         covered = (strip == F.col("_strip")) & (bit == 1)
-        return rows.join(self._lookup, covered, how).drop("_strip", "_mask")
-
-    @cached_property
-    def _lookup(self) -> DataFrame:
-        masks = self._masks.selectExpr(*self._keys, "strip AS _strip", "mask AS _mask")
-        return lookup_side(masks, _ROW_BYTES)
+        return rows.join(self._masks, covered, how).drop("_strip", "_mask")
 
 
 def _strip(row: Column, block: Column) -> Column:

@@ -27,8 +27,9 @@ def dissolve(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     the area is wanted, :func:`union_area` has no such limit.
     """
     largest = features.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    outline = shapes.even_odd_outline(F.col("geom.coords"))
-    merged = _merge_outlines(features.select(*keys, outline.alias("_outline")), keys, largest)
+    outlines = features.select(*keys, shapes.even_odd_outline(F.col("geom.coords")).alias("_outline"))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    merged = _merge_outlines(outlines, keys, largest, final_tasks=cores if keys else None)
     return with_region(merged, F.col("_outline")).drop("_outline")
 
 
@@ -62,19 +63,27 @@ def union_area(
     return _seamless_area(merged, keys)
 
 
-def _merge_outlines(outlines: DataFrame, keys: Sequence[str], largest: int) -> DataFrame:
-    """Unite each key's outlines, about ``FAN_IN`` to a group. Equal copies collapse on the way."""
+def _merge_outlines(
+    outlines: DataFrame, keys: Sequence[str], largest: int, final_tasks: int | None = None
+) -> DataFrame:
+    """Unite each key's outlines, about ``FAN_IN`` to a group. Equal copies collapse on the way.
+
+    ``final_tasks`` keeps a few detailed results from being packed into one task for their size.
+    """
     n_buckets = 1
     while n_buckets * FAN_IN < largest:
         n_buckets *= FAN_IN
-    merged = outlines.withColumns({"_salt": F.xxhash64("_outline"), "n_features": F.lit(1)})
+    merged = outlines.selectExpr("*", "xxhash64(_outline) AS _salt", "1 AS n_features")
     several, edges = F.array_size("_members") > 1, F.flatten("_members")
+    united = F.when(several, shapes.union_outline(F.when(several, edges))).otherwise(edges)
+    members = F.collect_set("_outline").alias("_members")
     while n_buckets:
+        if n_buckets == 1 and final_tasks:
+            merged = merged.repartition(final_tasks, *keys)
         merged = (
             merged.groupBy(*keys, F.pmod("_salt", F.lit(n_buckets)).alias("_salt"))
-            .agg(F.collect_set("_outline").alias("_members"), F.sum("n_features").alias("n_features"))
-            .withColumn("_united", shapes.union_outline(F.when(several, edges)))
-            .withColumn("_outline", F.when(several, F.col("_united")).otherwise(edges))
+            .agg(members, F.sum("n_features").alias("n_features"))
+            .withColumn("_outline", united)
         )
         n_buckets //= FAN_IN
     return merged.select(*keys, "n_features", "_outline")

@@ -62,14 +62,15 @@ def fit_two_way(
         return TwoWayFit(dict.fromkeys(terms), 0, 0, 0)
 
     places = _Places.of(units, len(variables))
-    effects = _conjugate_gradients(
+    effects, residual = _conjugate_gradients(
         lambda directions: _multiply(units, places.ids, directions),
         _coarse_solver(units, places),
         places.sums,
         tolerance**2 * scale,
         max_passes,
     )
-    gram -= places.sums.T @ effects
+    # With the residual's term, the error of the estimates is the square of that of the effects.
+    gram -= places.sums.T @ effects + effects.T @ residual
     kept = independent_columns(gram[:-1, :-1], scale)
     values = np.linalg.solve(gram[np.ix_(kept, kept)], gram[kept, -1])
     estimates = dict.fromkeys(terms) | {terms[i]: float(value) for i, value in zip(kept, values)}
@@ -184,8 +185,8 @@ def _conjugate_gradients(
     targets: np.ndarray,
     thresholds: np.ndarray,
     max_passes: int,
-) -> np.ndarray:
-    """Solve for all columns of ``targets`` together, each to its own squared residual."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solution and residual for all columns of ``targets``, each to its own squared error."""
     solution, residual = np.zeros_like(targets), targets.copy()
     direction, previous = np.zeros_like(targets), np.ones(targets.shape[1])
     for passes in range(max_passes + 1):
@@ -193,7 +194,7 @@ def _conjugate_gradients(
         error = (residual * corrected).sum(axis=0)
         moving = error > thresholds
         if not moving.any():
-            return solution
+            return solution, residual
         if passes < max_passes:
             direction = (corrected + direction * error / np.where(moving, previous, 1)) * moving
             response = multiply(direction)

@@ -34,8 +34,7 @@ def fence_runs(polygons: DataFrame, closure: Closure) -> DataFrame:
 
 def fence(polygons: DataFrame, closure: Closure) -> CellCover:
     """The cells of the closed site, which tags rows with ``inside``."""
-    runs = fence_runs(polygons, closure).withColumn("inside", F.lit(True))
-    return CellCover.of_runs(runs, ["inside"])
+    return CellCover.of_any(fence_runs(polygons, closure), "inside")
 
 
 def read_fence(spark: SparkSession, data_dir: str, closure: Closure) -> CellCover:

@@ -23,23 +23,28 @@ def read_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprints(*read_sites(spark, data_dir))
 
 
+def read_footprints_and_zones(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return concurrently(
+        spark, lambda: read_footprints(spark, data_dir), lambda: read_zones(spark, data_dir)
+    )
+
+
 def clip_to_zones(shapes: DataFrame, zones: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The part of each footprint in each zone, whichever country the footprint belongs to."""
     layer = PolygonLayer(zones.select(*ZONE_KEY, "geom"))
     return layer.clip(shapes.select(*keep, "area_km2", "geom"))
 
 
-def summed_protection(shapes: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per zone with any footprint, their number and km2. Overlapping footprints each count."""
-    return (
+def with_summed_protection(zones: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Add the number and km2 of the footprints in each zone; the km2 are null without any.
+
+    Overlapping footprints each count, so the fraction ``percent_protected`` may exceed 1.
+    """
+    protection = (
         clip_to_zones(shapes, zones)
         .groupBy(*ZONE_KEY)
         .agg(F.count("*").alias("n_footprints"), F.sum("area_km2").alias("total_protected"))
     )
-
-
-def with_summed_protection(zones: DataFrame, protection: DataFrame) -> DataFrame:
-    """Attach :func:`summed_protection`. ``percent_protected`` is a fraction, and may exceed 1."""
     return zones.join(protection, ZONE_KEY, "left").withColumns(
         {
             "n_footprints": F.zeroifnull("n_footprints"),
@@ -86,7 +91,7 @@ def polygon_overlay_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Clip every footprint to each zone that it overlaps."""
-    shapes, zones = read_footprints(spark, data_dir), read_zones(spark, data_dir)
+    shapes, zones = read_footprints_and_zones(spark, data_dir)
     parts = clip_to_zones(shapes, zones, keep=[*PIECE_KEY, "wdpaid"]).select(
         *PIECE_KEY, *ZONE_KEY, "wdpaid", F.col("area_km2").alias("cropped_mpa_area"), "geom"
     )
@@ -96,30 +101,30 @@ def polygon_overlay_join(
 @job
 def coverage_by_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the clipped footprints of every zone, counting overlaps each time."""
-    zones = read_zones(spark, data_dir)
-    protection = summed_protection(read_footprints(spark, data_dir), zones)
-    return with_summed_protection(zones.select(*ZONE_KEY, "eez_ecoregion_area"), protection)
+    shapes, zones = read_footprints_and_zones(spark, data_dir)
+    zones = zones.select(*ZONE_KEY, "eez_ecoregion_area", "geom")
+    return with_summed_protection(zones, shapes).drop("geom")
 
 
 @job
 def coverage_by_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the true protected share of every zone, counting overlaps once."""
-    return united_protection(read_footprints(spark, data_dir), read_zones(spark, data_dir))
+    return united_protection(*read_footprints_and_zones(spark, data_dir))
 
 
 @job
 def approx_zone_coverage(spark: SparkSession, data_dir: str, per_degree: int = 100) -> DataFrame:
     """Estimate the true protected share of every zone from points about a kilometre apart."""
-    shapes, zones = read_footprints(spark, data_dir), read_zones(spark, data_dir)
+    shapes, zones = read_footprints_and_zones(spark, data_dir)
     return sampled_protection(shapes, zones, per_degree)
 
 
 @job
 def cumulative_protection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how protection built up in each ecoregion. Undated sites come first, as year 0."""
-    zones = read_zones(spark, data_dir)
+    shapes, zones = read_footprints_and_zones(spark, data_dir)
     added = (
-        clip_to_zones(read_footprints(spark, data_dir), zones, keep=["status_yr"])
+        clip_to_zones(shapes, zones, keep=["status_yr"])
         .groupBy("ecoregion", F.greatest("status_yr", F.lit(0)).alias("year"))
         .agg(F.sum("area_km2").alias("added_km2"))
     )

@@ -23,6 +23,12 @@ def cell_totals(effort: DataFrame, *periods: str) -> DataFrame:
     return effort.groupBy(*periods, "lat", "lon").agg(total)
 
 
+def cell_months(effort: DataFrame) -> DataFrame:
+    """Effort summed per month and cell, which can stand in for the rows in any coarser rollup."""
+    totals = cell_totals(effort, "year", "month")
+    return totals.withColumnRenamed("total_fishing_hours", "fishing_hours")
+
+
 def yearly_means(yearly_totals: DataFrame) -> DataFrame:
     """Per cell, the mean over the ``n_years`` for which its total is known."""
     return yearly_totals.groupBy("lat", "lon").agg(
@@ -148,18 +154,18 @@ def yearly_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     The central Pacific map shows the western hemisphere only.
     """
-    boxes = {"central_pacific": study.CENTRAL_PACIFIC, "mexican_pacific": study.MEXICAN_PACIFIC}
     in_either = study.CENTRAL_PACIFIC.contains() | study.MEXICAN_PACIFIC.contains()
-    monthly = cell_totals(read_effort(spark, data_dir).where(in_either), "year", "month")
-    monthly = materialize(monthly.withColumnRenamed("total_fishing_hours", "fishing_hours"))
+    monthly = materialize(cell_months(read_effort(spark, data_dir).where(in_either)))
     store = ProductStore(spark, out_dir)
-    central, mexican = (
-        publish_monthly_grid(monthly, region, box, store).withColumn("region", F.lit(region))
-        for region, box in boxes.items()
-    )
+
+    def stored(region: str) -> DataFrame:
+        grid = publish_monthly_grid(monthly, region, study.REGIONS[region], store)
+        return grid.withColumn("region", F.lit(region))
+
     return (
-        central.where("lon < 0")
-        .unionByName(mexican)
+        stored("central_pacific")
+        .where("lon < 0")
+        .unionByName(stored("mexican_pacific"))
         .where("total_fishing_hours > 0")
         .groupBy("region", "year", "lat", "lon")
         .agg(F.sum("total_fishing_hours").alias("total_fishing_hours"))

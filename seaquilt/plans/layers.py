@@ -125,7 +125,10 @@ def geodesic_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def simplify_polygons(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance: float = study.SIMPLIFY_DEGREES,
 ) -> DataFrame:
     """Thin the outlines of the economic zones to a tolerance in degrees."""
     thinned = features.simplify(read_table(spark, data_dir, "eez"), tolerance)

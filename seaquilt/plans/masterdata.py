@@ -1,74 +1,102 @@
-"""The master tables, which set fishing pressure beside protection for every zone."""
+"""The master tables, which set fishing pressure beside protection for every zone.
+
+The geometry of a table does not depend on the effort archive, so jobs work on both at once.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seaquilt.functions.grid import Box
 from seaquilt.jobs import job
+from seaquilt.operators.cell_cover import CellCover
 from seaquilt.operators.features import simplify
 from seaquilt.plans import study
-from seaquilt.plans.coverage import summed_protection, with_summed_protection
-from seaquilt.plans.effort import publish_mean_yearly_hours
+from seaquilt.plans.coverage import with_summed_protection
+from seaquilt.plans.effort import mean_yearly_effort
 from seaquilt.plans.protected_areas import footprints, read_sites
-from seaquilt.plans.zones import ZONE_COLUMNS, ZONE_KEY, cut_zones, read_claims, with_pressure
-from seaquilt.sources.effort import read_effort
+from seaquilt.plans.zones import (
+    ZONE_COLUMNS,
+    ZONE_KEY,
+    cut_zones,
+    read_claims,
+    with_pressure,
+    zone_cover,
+)
+from seaquilt.session import concurrently, materialize
 from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import read_table
 
 _RATIOS = ["norm_hours", "percent_protected"]
 
 
-def master_table(zones: DataFrame, cells: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Every zone with its fishing hours and protected km2, also per km2. Gaps stay null."""
-    pressure = with_pressure(zones, cells, ZONE_KEY, "eez_ecoregion_area")
-    table = with_summed_protection(pressure, summed_protection(shapes, zones))
-    return table.select(*ZONE_COLUMNS, "hours", "total_protected", *_RATIOS, "geom")
+class ProtectedZones(NamedTuple):
+    """Some countries' zones with the km2 that those countries' sites cover, and their cells."""
 
+    zones: DataFrame
+    cover: CellCover
 
-def publish_regional_table(
-    data_dir: str, cells: DataFrame, store: ProductStore, regions: Sequence[str] = study.AMERICAS
-) -> DataFrame:
-    """Store the master table, geometry included, for the countries of some world regions."""
+    def master_table(self, cells: DataFrame) -> DataFrame:
+        """Every zone with its fishing hours and protected km2, also per km2. Gaps stay null."""
+        table = with_pressure(self.zones, self.cover, cells, "eez_ecoregion_area")
+        return table.select(*ZONE_COLUMNS, "hours", "total_protected", *_RATIOS, "geom")
+
+
+def zones_of_regions(
+    spark: SparkSession, data_dir: str, regions: Sequence[str] = study.AMERICAS
+) -> ProtectedZones:
     countries = (
-        read_table(store.spark, data_dir, "country_regions")
+        read_table(spark, data_dir, "country_regions")
         .where(F.col("epi_regions").isin(*regions))
         .select(F.col("iso3v10").alias("iso3"))
     )
-    table = _table_for(data_dir, cells, lambda layer: layer.join(countries, "iso3", "semi"))
-    return store.publish_table("zone_masterdata", table).read()
+    return _protected_zones(spark, data_dir, lambda layer: layer.join(countries, "iso3", "semi"))
 
 
-def simplified_table(
+def simplified_zones(
+    spark: SparkSession,
     data_dir: str,
-    cells: DataFrame,
     countries: Sequence[str] = study.LATIN_AMERICA,
-    tolerance: float = 0.1,
-    box: Box = study.LATIN_AMERICAN_SEAS,
-) -> DataFrame:
-    """The master table of some countries on thinned outlines, with missing ratios set to 0."""
+    tolerance: float = study.SIMPLIFY_DEGREES,
+) -> ProtectedZones:
     chosen = F.col("iso3").isin(*countries)
-    cells = cells.where(box.contains())
-    table = _table_for(data_dir, cells, lambda layer: layer.where(chosen), tolerance)
-    return table.fillna(0.0, _RATIOS)
+    return _protected_zones(spark, data_dir, lambda layer: layer.where(chosen), tolerance)
 
 
-def _table_for(
+def _protected_zones(
+    spark: SparkSession,
     data_dir: str,
-    cells: DataFrame,
     choose: Callable[[DataFrame], DataFrame],
     tolerance: float | None = None,
-) -> DataFrame:
+) -> ProtectedZones:
     """``choose`` narrows a layer to the wanted countries, before any geometry is worked on."""
-    spark = cells.sparkSession
     claimed = choose(read_claims(spark, data_dir))
     if tolerance is not None:
         claimed = simplify(claimed, tolerance)
-    zones = cut_zones(claimed, read_table(spark, data_dir, "ecoregions"))
-    return master_table(zones, cells, footprints(*map(choose, read_sites(spark, data_dir))))
+    zones, shapes = concurrently(
+        spark,
+        lambda: cut_zones(claimed, read_table(spark, data_dir, "ecoregions")),
+        lambda: footprints(*map(choose, read_sites(spark, data_dir))),
+    )
+    protected, cover = concurrently(
+        spark,
+        lambda: materialize(with_summed_protection(zones, shapes)),
+        lambda: zone_cover(zones, ZONE_KEY),
+    )
+    return ProtectedZones(protected, cover)
+
+
+def publish_master_table(zones: ProtectedZones, cells: DataFrame, store: ProductStore) -> DataFrame:
+    return store.publish_table("zone_masterdata", zones.master_table(cells)).read()
+
+
+def filled_master_table(zones: ProtectedZones, cells: DataFrame, box: Box) -> DataFrame:
+    """The master table from the cells in a box, with missing ratios set to 0."""
+    return zones.master_table(cells.where(box.contains())).fillna(0.0, _RATIOS)
 
 
 @job
@@ -79,9 +107,12 @@ def zone_masterdata(
     regions: Sequence[str] = study.AMERICAS,
 ) -> DataFrame:
     """Publish fishing pressure and protected coverage for every zone of the Americas."""
-    store = ProductStore(spark, out_dir)
-    cells = publish_mean_yearly_hours(read_effort(spark, data_dir), store)
-    return publish_regional_table(data_dir, cells, store, regions).drop("geom")
+    cells, zones = concurrently(
+        spark,
+        lambda: mean_yearly_effort(spark, data_dir, out_dir),
+        lambda: zones_of_regions(spark, data_dir, regions),
+    )
+    return publish_master_table(zones, cells, ProductStore(spark, out_dir)).drop("geom")
 
 
 @job
@@ -90,12 +121,16 @@ def latin_america_masterdata(
     data_dir: str,
     out_dir: str | None = None,
     countries: Sequence[str] = study.LATIN_AMERICA,
-    tolerance: float = 0.1,
+    tolerance: float = study.SIMPLIFY_DEGREES,
     box: Box = study.LATIN_AMERICAN_SEAS,
 ) -> DataFrame:
     """Give the master table of the Latin American Pacific countries, on simplified outlines."""
-    cells = publish_mean_yearly_hours(read_effort(spark, data_dir), ProductStore(spark, out_dir))
-    return simplified_table(data_dir, cells, countries, tolerance, box).drop("geom")
+    cells, zones = concurrently(
+        spark,
+        lambda: mean_yearly_effort(spark, data_dir, out_dir),
+        lambda: simplified_zones(spark, data_dir, countries, tolerance),
+    )
+    return filled_master_table(zones, cells, box).drop("geom")
 
 
 @job
@@ -106,14 +141,18 @@ def protection_vs_pressure(
 
     The view of the Americas leaves out extreme densities and zones that overlaps overfill.
     """
-    store = ProductStore(spark, out_dir)
-    cells = publish_mean_yearly_hours(read_effort(spark, data_dir), store)
-    americas = publish_regional_table(data_dir, cells, store)
+    cells, americas, latin_america = concurrently(
+        spark,
+        lambda: mean_yearly_effort(spark, data_dir, out_dir),
+        lambda: zones_of_regions(spark, data_dir),
+        lambda: simplified_zones(spark, data_dir),
+    )
+    stored = publish_master_table(americas, cells, ProductStore(spark, out_dir))
     scopes = {
-        "latin_america": simplified_table(data_dir, cells),
-        "americas": americas.where("norm_hours < 3 AND percent_protected < 1"),
+        "americas": stored.where("norm_hours < 3 AND percent_protected < 1"),
+        "latin_america": filled_master_table(latin_america, cells, study.LATIN_AMERICAN_SEAS),
     }
-    latin, trimmed = (
+    trimmed, filled = (
         table.select(F.lit(scope).alias("scope"), *ZONE_KEY, *_RATIOS)
         for scope, table in scopes.items()
     )
@@ -123,7 +162,7 @@ def protection_vs_pressure(
         .otherwise("30_or_more")
     )
     return (
-        latin.unionByName(trimmed)
+        trimmed.unionByName(filled)
         .withColumn("protection", protection)
         .withColumn("mean_norm_hours", F.avg("norm_hours").over(Window.partitionBy("scope")))
         .withColumn("high_pressure", F.col("norm_hours") > F.col("mean_norm_hours"))

@@ -99,8 +99,7 @@ def effort_displacement(
         waters.selectExpr("true outside", "iso3 place", "row", "first", "last")
     )
     by_vessel = (
-        CellCover.of_runs(runs, ["outside", "place"])
-        .keep_least("outside", "place")
+        CellCover.of_runs(runs, [], least=["outside", "place"])
         .tag(read_effort(spark, data_dir).where("mmsi IS NOT NULL"), "left")
         .groupBy("mmsi", "outside", F.coalesce("place", F.lit("high_seas")).alias("place"), cohort.post(closure))
         .agg(F.sum("fishing_hours").alias("hours"))
@@ -133,8 +132,7 @@ def effort_by_distance_band(
     runs = grow_runs(fence.withColumn("band_km", distances), "band_km")
     effort = read_effort(spark, data_dir).where(F.lit(not fence.isEmpty()))
     return (
-        CellCover.of_runs(runs, ["band_km"])
-        .keep_least("band_km")
+        CellCover.of_runs(runs, [], least=["band_km"])
         .tag(effort, "left")
         .groupBy("year", F.coalesce("band_km", F.lit(_BEYOND_BANDS)).alias("band_km"))
         .agg(sum_or_zero("fishing_hours").alias("hours"), F.count_distinct("mmsi").alias("n_vessels"))

@@ -6,8 +6,11 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seaquilt.functions import grid
 from seaquilt.functions.totals import sum_or_zero
@@ -169,6 +172,8 @@ def _fleet_panel(spark: SparkSession, data_dir: str, closure: Closure) -> Panel:
     return Panel(rows, "hours", "mmsi", ["year", "month", "post"])
 
 
-def _result(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def _result(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A table of coefficients, with null for what is undefined."""
-    return spark.createDataFrame([[None if pd.isna(v) else v for v in row] for row in rows], schema)
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    known = [{k: v for k, v in zip(schema.names, row) if not pd.isna(v)} for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(known, schema))

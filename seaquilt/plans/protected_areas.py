@@ -18,7 +18,7 @@ from seaquilt.operators.overlaps import Overlaps
 from seaquilt.plans import study
 from seaquilt.plans.layers import publish_layer
 from seaquilt.session import materialize
-from seaquilt.sources.tables import read_table
+from seaquilt.sources.tables import read_layer, read_table
 
 # What tells footprints apart, and likewise centroids.
 PIECE_KEY = ("source", "feature_id", "piece")
@@ -26,7 +26,7 @@ PIECE_KEY = ("source", "feature_id", "piece")
 
 def read_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The polygon layer and the point layer."""
-    return read_table(spark, data_dir, "mpa_polygons"), read_table(spark, data_dir, "mpa_points")
+    return read_layer(spark, data_dir, "mpa_polygons"), read_table(spark, data_dir, "mpa_points")
 
 
 def circles(points: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def mpa_layer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make every mapped site valid, and tell sites with area from collapsed ones."""
     geom = F.col("geom")
-    sites = read_table(spark, data_dir, "mpa_polygons")
+    sites = read_layer(spark, data_dir, "mpa_polygons")
     repaired = features.repair(sites.withColumn("dimension", G.collapsed_dimension(geom)))
     dimension = F.when(G.n_polygons(geom) > 0, 2).otherwise(F.col("dimension"))
     stored = publish_layer(repaired.withColumn("dimension", dimension), "repaired_mpas", out_dir)
@@ -123,7 +123,7 @@ def mpa_piece_centroids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the area and centroid of each piece of the mapped sites as a point layer."""
-    points = piece_centroids(read_table(spark, data_dir, "mpa_polygons"))
+    points = piece_centroids(read_layer(spark, data_dir, "mpa_polygons"))
     stored = publish_layer(points, "mpa_piece_centroids", out_dir)
     return stored.select("feature_id", "piece", "wdpaid", "area_km2", "lon", "lat")
 
@@ -171,7 +171,7 @@ def polygons_from_vertices(
 @job
 def mpa_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mapped sites that overlap, and which summed coverage therefore counts twice."""
-    polygons = read_table(spark, data_dir, "mpa_polygons")
+    polygons = read_layer(spark, data_dir, "mpa_polygons")
     sites = polygons.select("feature_id", "wdpaid")
     return (
         Overlaps(polygons, "feature_id")
@@ -191,7 +191,7 @@ def mpa_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mpa_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the mapped sites that overlap, directly or through others, into complexes."""
-    polygons = read_table(spark, data_dir, "mpa_polygons")
+    polygons = read_layer(spark, data_dir, "mpa_polygons")
     groups = Overlaps(polygons, "feature_id").groups().withColumnRenamed("feature", "feature_id")
     members = materialize(groups.join(polygons.select("feature_id", "wdpaid"), "feature_id"))
     sizes = members.groupBy("group_id").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,106 +12,113 @@ from pyspark.sql import functions as F
 from seaquilt import __version__
 from seaquilt.jobs import job
 from seaquilt.operators.features import with_bounds
-from seaquilt.plans import cohort, effort, layers, masterdata, policy, protected_areas, rasters, study
+from seaquilt.plans import cohort, effort, layers, masterdata, policy, rasters, study
+from seaquilt.plans.protected_areas import piece_centroids
+from seaquilt.session import concurrently
 from seaquilt.sources.effort import effort_path, read_effort
 from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import fingerprint, read_table, table_path
 
-LAYER_INPUTS = ("eez", "ecoregions", "mpa_polygons", "mpa_points", "country_regions", "world_countries")
-HOURS_COLUMNS = ("mean_fishing_hours", "total_fishing_hours", "hours")
+INPUTS = ("eez", "ecoregions", "mpa_polygons", "mpa_points", "country_regions", "world_countries")
+SHARED_RESULTS = ("cell_months", "vessel_activity")
 
+_HOURS_COLUMNS = ("mean_fishing_hours", "total_fishing_hours", "hours")
 _log = logging.getLogger(__name__)
 
 
 class Refresh:
     """Builds each product unless a finished one, made from the same input files, is in the store.
 
-    The daily archive is read at most twice, into the shared results :attr:`cell_months` and
-    :attr:`vessel_activity`. They are stored as well, so a resumed run does not read it again.
+    Only the :data:`SHARED_RESULTS` read the daily archive. They are stored like products, so a run
+    that resumes after them does not read it again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None):
         # Reading checks the columns of each input, before anything is written.
-        self._data_dir = data_dir
+        self._spark, self._data_dir = spark, data_dir
         self._effort = read_effort(spark, data_dir)
-        self._layers = {name: read_table(spark, data_dir, name) for name in LAYER_INPUTS}
-        paths = [effort_path(spark, data_dir), *(table_path(data_dir, n) for n in LAYER_INPUTS)]
+        self._inputs = {name: read_table(spark, data_dir, name) for name in INPUTS}
+        paths = [effort_path(spark, data_dir), *(table_path(data_dir, name) for name in INPUTS)]
         self._store = ProductStore(spark, out_dir, f"{__version__}/{fingerprint(spark, paths)}")
 
-    @cached_property
-    def cell_months(self) -> DataFrame:
-        totals = effort.cell_totals(self._effort, "year", "month")
-        rows = totals.withColumnRenamed("total_fishing_hours", "fishing_hours")
-        return self._shared("cell_months", lambda: rows)
-
-    @cached_property
-    def vessel_activity(self) -> DataFrame:
-        fence = cohort.fence(self._layers["mpa_polygons"], study.CLOSURE)
-        return self._shared(
-            "vessel_activity", lambda: cohort.vessel_activity(fence.tag(self._effort, "left"))
-        )
-
-    def steps(self) -> dict[str, Callable[[], object]]:
-        """How to publish each product. A step reads only what comes before it."""
-        store = self._store
-
-        def monthly(region: str, box: study.Box) -> Callable[[], object]:
-            return lambda: effort.publish_monthly_grid(self.cell_months, region, box, store)
-
-        return {
-            "mean_yearly_effort": lambda: effort.publish_mean_yearly_hours(self.cell_months, store),
-            "galapagos_monthly_effort": monthly("galapagos", study.GALAPAGOS),
-            "central_pacific_monthly_effort": monthly("central_pacific", study.CENTRAL_PACIFIC),
-            "mexican_pacific_monthly_effort": monthly("mexican_pacific", study.MEXICAN_PACIFIC),
-            "annual_effort_raster": self._publish_raster,
-            "vessels_inside_area": self._publish_inside_months,
-            "mpa_piece_centroids": self._publish_centroids,
-            "coastline_layer": self._publish_coastlines,
-            "zone_masterdata": self._publish_master_table,
-            "policy_effect": self._publish_policy_effect,
-        }
+    def stages(self) -> list[dict[str, Callable[[], None]]]:
+        """How to publish each product. A stage reads only what earlier stages have stored."""
+        monthly = self._publish_monthly_grid
+        return [
+            {
+                "cell_months": self._publish_cell_months,
+                "vessel_activity": self._publish_activity,
+                "mpa_piece_centroids": self._publish_centroids,
+                "coastline_layer": self._publish_coastlines,
+            },
+            {
+                "mean_yearly_effort": self._publish_yearly_means,
+                "galapagos_monthly_effort": partial(monthly, "galapagos"),
+                "central_pacific_monthly_effort": partial(monthly, "central_pacific"),
+                "mexican_pacific_monthly_effort": partial(monthly, "mexican_pacific"),
+                "annual_effort_raster": self._publish_raster,
+                "vessels_inside_area": self._publish_inside_months,
+            },
+            {
+                "zone_masterdata": self._publish_master_table,
+                "policy_effect": self._publish_policy_effect,
+            },
+        ]
 
     def run(self) -> DataFrame:
         """Bring every product up to date, and describe each as read back from the store."""
-        steps = self.steps()
-        for name, publish in steps.items():
-            if self._store.latest(name):
-                _log.info("%s is up to date", name)
-            else:
-                _log.info("building %s", name)
-                publish()
-        return reduce(DataFrame.unionByName, map(self._describe, steps))
-
-    def _publish_raster(self) -> None:
-        rasters.publish_annual_raster(self.cell_months, study.LAST_YEAR, self._store)
-
-    def _publish_inside_months(self) -> None:
-        cohort.publish_inside_months(cohort.inside_months(self.vessel_activity), self._store)
+        stages = self.stages()
+        for stage in stages:
+            due = {name: publish for name, publish in stage.items() if not self._store.latest(name)}
+            if due:
+                _log.info("building %s", ", ".join(due))
+                concurrently(self._spark, *due.values())
+        products = (name for stage in stages for name in stage if name not in SHARED_RESULTS)
+        return reduce(DataFrame.unionByName, map(self._describe, products))
+
+    def _publish_cell_months(self) -> None:
+        self._store.publish_table("cell_months", effort.cell_months(self._effort))
+
+    def _publish_activity(self) -> None:
+        fence = cohort.fence(self._inputs["mpa_polygons"], study.CLOSURE)
+        activity = cohort.vessel_activity(fence.tag(self._effort, "left"))
+        self._store.publish_table("vessel_activity", activity)
 
     def _publish_centroids(self) -> None:
-        points = protected_areas.piece_centroids(self._layers["mpa_polygons"])
+        points = piece_centroids(self._inputs["mpa_polygons"])
         self._store.publish_table("mpa_piece_centroids", with_bounds(points))
 
     def _publish_coastlines(self) -> None:
-        outlines = layers.coastlines(self._layers["world_countries"])
+        outlines = layers.coastlines(self._inputs["world_countries"])
         self._store.publish_table("coastline_layer", with_bounds(outlines))
 
+    def _publish_yearly_means(self) -> None:
+        effort.publish_mean_yearly_hours(self._store.read("cell_months"), self._store)
+
+    def _publish_monthly_grid(self, region: str) -> None:
+        cells = self._store.read("cell_months")
+        effort.publish_monthly_grid(cells, region, study.REGIONS[region], self._store)
+
+    def _publish_raster(self) -> None:
+        rasters.publish_annual_raster(self._store.read("cell_months"), study.LAST_YEAR, self._store)
+
+    def _publish_inside_months(self) -> None:
+        inside = cohort.inside_months(self._store.read("vessel_activity"))
+        cohort.publish_inside_months(inside, self._store)
+
     def _publish_master_table(self) -> None:
-        cells = self._store.read("mean_yearly_effort")
-        masterdata.publish_regional_table(self._data_dir, cells, self._store)
+        zones = masterdata.zones_of_regions(self._spark, self._data_dir)
+        masterdata.publish_master_table(zones, self._store.read("mean_yearly_effort"), self._store)
 
     def _publish_policy_effect(self) -> None:
-        inside = self._store.read("vessels_inside_area")
-        table = policy.cohort_effect(inside, self.vessel_activity, study.CLOSURE)
+        inside, activity = map(self._store.read, ("vessels_inside_area", "vessel_activity"))
+        table = policy.cohort_effect(inside, activity, study.CLOSURE)
         self._store.publish_table("policy_effect", table)
 
-    def _shared(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return (self._store.latest(name) or self._store.publish_table(name, compute())).read()
-
     def _describe(self, name: str) -> DataFrame:
         product = self._store.get(name)
         rows = rasters.raster_cells(product) if "grid" in product.notes else product.read()
-        hours = next((F.col(c) for c in HOURS_COLUMNS if c in rows.columns), F.lit(None))
+        hours = next((F.col(c) for c in _HOURS_COLUMNS if c in rows.columns), F.lit(None))
         return rows.agg(
             F.lit(name).alias("product"),
             F.count("*").alias("n_rows"),

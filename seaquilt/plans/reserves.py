@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.jobs import job
-from seaquilt.operators.cell_cover import CellCover
+from seaquilt.operators.cell_cover import CellCover, scan_runs
 from seaquilt.operators.dissolve import dissolve, union_area
 from seaquilt.operators.features import explode_pieces
 from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans import study
-from seaquilt.plans.coverage import read_footprints
+from seaquilt.plans.coverage import read_footprints_and_zones
 from seaquilt.plans.effort import mean_yearly_hours
 from seaquilt.plans.layers import publish_layer
 from seaquilt.plans.protected_areas import PIECE_KEY
-from seaquilt.plans.zones import read_zones, zone_cover
+from seaquilt.plans.zones import zone_cover
 from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
 
@@ -63,7 +63,7 @@ def appraise_units(
     clipped = PolygonLayer(units.drop("area_km2"), tile_degrees=2 * degrees).clip(footprints)
     protected = union_area(clipped, UNIT_KEY).withColumnRenamed("area_km2", "protected_km2")
 
-    closed = CellCover.of(footprints.withColumn("closed", F.lit(True)), ["closed"])
+    closed = CellCover.of_any(scan_runs(footprints.drop("area_km2")), "closed")
     open_cells = closed.tag(cells, "left").where("closed IS NULL")
     corner = {"south": F.floor(F.col("lat") / degrees), "west": F.floor(F.col("lon") / degrees)}
     fishing = (
@@ -117,7 +117,7 @@ def reserve_network_design(
     One row per chosen unit, in the order of its ``pick``. ``fraction_before`` is the share of the
     ecoregion's national waters protected today, and ``fraction_after`` that with this unit too.
     """
-    zones, footprints = read_zones(spark, data_dir), read_footprints(spark, data_dir)
+    footprints, zones = read_footprints_and_zones(spark, data_dir)
     cells = mean_yearly_hours(read_effort(spark, data_dir))
     chosen = choose_units(appraise_units(zones, footprints, cells, unit_degrees), target).select(
         *UNIT_KEY, "pick", "added_km2", "displaced_hours", "sea_km2", "fraction_before", "fraction_after", "geom"

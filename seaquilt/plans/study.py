@@ -13,12 +13,19 @@ GALAPAGOS = Box(west=-100, east=-80, south=-8, north=8)
 MEXICAN_PACIFIC = Box(west=-120, east=-108, south=15, north=22)
 # Everything east of 170 and west of -145, without those two meridians themselves.
 CENTRAL_PACIFIC = Box(west=170.1, east=-145.1, south=-15, north=10)
+REGIONS = {
+    "galapagos": GALAPAGOS,
+    "central_pacific": CENTRAL_PACIFIC,
+    "mexican_pacific": MEXICAN_PACIFIC,
+}
 
 # The world regions that make up the Americas, spelt as in the country table.
 AMERICAS = ("Latin America and Caribbe", "North America")
 # The countries of the Latin American Pacific coast, and the box around their waters.
 LATIN_AMERICA = ("MEX", "GTM", "SLV", "HND", "NIC", "CRI", "PAN", "COL", "PER", "ECU", "CHL")
 LATIN_AMERICAN_SEAS = Box(west=-118, east=-55, south=-67, north=33)
+# The tolerance to which zone outlines are thinned for regional work.
+SIMPLIFY_DEGREES = 0.1
 # The countries whose zones frame the maps of the central and Mexican Pacific.
 PACIFIC_MAP_COUNTRIES = ("KIR", "USA", "TKL", "ASM", "COK", "PYF", "MEX")
 

@@ -18,11 +18,10 @@ from seaquilt.operators.cell_cover import CellCover
 from seaquilt.operators.dissolve import dissolve
 from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans import study
-from seaquilt.plans.effort import mean_yearly_hours, publish_mean_yearly_hours
+from seaquilt.plans.effort import mean_yearly_effort, mean_yearly_hours
 from seaquilt.plans.layers import publish_layer, realms
-from seaquilt.session import materialize
+from seaquilt.session import concurrently, materialize
 from seaquilt.sources.effort import read_effort
-from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import read_table
 
 ZONE_KEY = ["iso3", "ecoregion"]
@@ -59,8 +58,12 @@ def cut_realm_zones(claimed: DataFrame, ecoregions: DataFrame) -> DataFrame:
 
 
 def _cut_waters(claimed: DataFrame, regions: DataFrame) -> DataFrame:
-    waters = dissolve(claimed, ["iso3"]).select("iso3", "area_km2", "geom")
-    return PolygonLayer(regions, tile_degrees=32.0).clip(waters)
+    waters, layer = concurrently(
+        claimed.sparkSession,
+        lambda: materialize(dissolve(claimed, ["iso3"]).select("iso3", "area_km2", "geom")),
+        lambda: PolygonLayer(regions, tile_degrees=32.0),
+    )
+    return layer.clip(waters)
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +78,16 @@ def zone_cover(zones: DataFrame, key: Sequence[str]) -> CellCover:
     return CellCover.of(zones.select(*key, "geom"), key)
 
 
-def with_pressure(zones: DataFrame, cells: DataFrame, key: Sequence[str], km2: str) -> DataFrame:
+def with_pressure(zones: DataFrame, cover: CellCover, cells: DataFrame, km2: str) -> DataFrame:
     """Add the ``n_cells`` fished in each zone, their mean yearly ``hours``, and hours per km2.
 
     A cell centre on a shared border counts on both sides. ``hours`` is null without any cell.
     """
-    inside = zone_cover(zones, key).tag(cells.where("mean_fishing_hours > 0"))
-    totals = inside.groupBy(*key).agg(
+    inside = cover.tag(cells.where("mean_fishing_hours > 0"))
+    totals = inside.groupBy(*cover.keys).agg(
         F.count("*").alias("n_cells"), F.sum("mean_fishing_hours").alias("hours")
     )
-    return zones.join(totals, list(key), "left").withColumns(
+    return zones.join(totals, cover.keys, "left").withColumns(
         {"n_cells": F.zeroifnull("n_cells"), "norm_hours": F.try_divide("hours", km2)}
     )
 
@@ -116,17 +119,24 @@ def point_in_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def effort_by_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give mean yearly fishing hours, in all and per square kilometre, for every zone."""
-    cells = publish_mean_yearly_hours(read_effort(spark, data_dir), ProductStore(spark, out_dir))
-    zones = read_zones(spark, data_dir).select(*ZONE_KEY, "eez_ecoregion_area", "geom")
-    return with_pressure(zones, cells, ZONE_KEY, "eez_ecoregion_area").drop("geom")
+    cells, zones = concurrently(
+        spark,
+        lambda: mean_yearly_effort(spark, data_dir, out_dir),
+        lambda: read_zones(spark, data_dir).select(*ZONE_KEY, "eez_ecoregion_area", "geom"),
+    )
+    cover = zone_cover(zones, ZONE_KEY)
+    return with_pressure(zones, cover, cells, "eez_ecoregion_area").drop("geom")
 
 
 @job
 def effort_by_realm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give mean yearly fishing hours, in all and per square kilometre, for every realm zone."""
-    cells = publish_mean_yearly_hours(read_effort(spark, data_dir), ProductStore(spark, out_dir))
-    zones = read_realm_zones(spark, data_dir)
-    return with_pressure(zones, cells, REALM_ZONE_KEY, "area_km2").drop("geom")
+    cells, zones = concurrently(
+        spark,
+        lambda: mean_yearly_effort(spark, data_dir, out_dir),
+        lambda: read_realm_zones(spark, data_dir),
+    )
+    return with_pressure(zones, zone_cover(zones, REALM_ZONE_KEY), cells, "area_km2").drop("geom")
 
 
 @job
@@ -150,7 +160,7 @@ def realm_profile(
     cells = mean_yearly_hours(read_effort(spark, data_dir).where(box.contains()))
     fraction = F.zeroifnull(F.try_divide("protected_km2", "area_km2")).alias("protected_fraction")
     return (
-        with_pressure(regions, cells, ["ecoregion"], "area_km2")
+        with_pressure(regions, zone_cover(regions, ["ecoregion"]), cells, "area_km2")
         .join(protected, "ecoregion", "left")
         .select("ecoregion", "area_km2", "hours", "norm_hours", "protected_km2", fraction)
     )

@@ -6,7 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,6 +20,9 @@ _DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and geometry cost far more per byte than Spark assumes, so split small inputs finer.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -57,3 +64,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a result once and cut its lineage. The result survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose Spark jobs share the cluster instead of queueing."""
+    shared_folder(spark)
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]

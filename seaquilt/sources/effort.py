@@ -82,11 +82,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     placed = with_columns_once(
         lines.withColumn("_day_text", F.trim("date")),
         _date=parsing.iso_date("_day_text"),
-        _lat_bin=parsing.decimal("lat_bin"),
-        _lon_bin=parsing.decimal("lon_bin"),
+        _lat_bin=parsing.likely_integer("lat_bin"),
+        _lon_bin=parsing.likely_integer("lon_bin"),
     )
     numbers = with_columns_once(
-        placed, _mmsi=parsing.decimal("mmsi"), _hours=parsing.decimal("fishing_hours")
+        placed, _mmsi=parsing.likely_integer("mmsi"), _hours=parsing.decimal("fishing_hours")
     )
     lat_bin = parsing.whole(F.col("_lat_bin"), -grid.MAX_LAT_BIN, grid.MAX_LAT_BIN)
     lon_bin = parsing.whole(F.col("_lon_bin"), grid.MIN_LON_BIN, grid.MAX_LON_BIN)

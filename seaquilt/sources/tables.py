@@ -38,6 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return checked(spark.read.parquet(table_path(data_dir, name)), name)
 
 
+def read_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose polygons will be worked on, spread over all cores if its files are too few."""
+    layer, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * layer.rdd.getNumPartitions() > cores:
+        return layer
+    return layer.repartition(cores, REQUIRED_COLUMNS[name].split()[0])
+
+
 def checked(table: DataFrame, name: str) -> DataFrame:
     missing = [column for column in REQUIRED_COLUMNS[name].split() if column not in table.columns]
     if missing:
