@@ -11,7 +11,7 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.functions.shapes import SEARCH_MARGIN
 from seaquilt.kernels.edges import UNLABELLED
-from seaquilt.operators.evaluation import with_columns_once
+from seaquilt.operators.evaluation import spread, with_columns_once
 from seaquilt.operators.features import with_region
 from seaquilt.session import materialize
 
@@ -28,8 +28,7 @@ def dissolve(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     largest = features.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     outlines = features.select(*keys, shapes.even_odd_outline(F.col("geom.coords")).alias("_outline"))
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    merged = _merge_outlines(outlines, keys, largest, final_tasks=cores if keys else None)
+    merged = _merge_outlines(outlines, keys, largest, spread_results=bool(keys))
     return with_region(merged, F.col("_outline")).drop("_outline")
 
 
@@ -64,12 +63,9 @@ def union_area(
 
 
 def _merge_outlines(
-    outlines: DataFrame, keys: Sequence[str], largest: int, final_tasks: int | None = None
+    outlines: DataFrame, keys: Sequence[str], largest: int, spread_results: bool = False
 ) -> DataFrame:
-    """Unite each key's outlines, about ``FAN_IN`` to a group. Equal copies collapse on the way.
-
-    ``final_tasks`` keeps a few detailed results from being packed into one task for their size.
-    """
+    """Unite each key's outlines, about ``FAN_IN`` to a group. Equal copies collapse on the way."""
     n_buckets = 1
     while n_buckets * FAN_IN < largest:
         n_buckets *= FAN_IN
@@ -78,8 +74,8 @@ def _merge_outlines(
     united = F.when(several, shapes.union_outline(F.when(several, edges))).otherwise(edges)
     members = F.collect_set("_outline").alias("_members")
     while n_buckets:
-        if n_buckets == 1 and final_tasks:
-            merged = merged.repartition(final_tasks, *keys)
+        if n_buckets == 1 and spread_results:
+            merged = spread(merged, *keys)
         merged = (
             merged.groupBy(*keys, F.pmod("_salt", F.lit(n_buckets)).alias("_salt"))
             .agg(members, F.sum("n_features").alias("n_features"))

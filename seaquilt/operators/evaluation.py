@@ -1,4 +1,4 @@
-"""Control over what is evaluated once, and over what is broadcast."""
+"""Control over what is evaluated once, what is spread out, and what is broadcast."""
 
 from __future__ import annotations
 
@@ -21,6 +21,11 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(*frame.columns, F.inline(F.array(F.struct(*columns))))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that cost far more work than their size suggests."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def lookup_side(frame: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Compute one side of a join, measure it, and mark it for broadcast only if it is small.
 

@@ -9,6 +9,7 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.operators.box_join import TILE, box_join, meet_in_tile, on_tiles
 from seaquilt.operators.components import connected_components
+from seaquilt.operators.evaluation import spread
 from seaquilt.operators.features import repaired_pieces
 from seaquilt.operators.spatial_join import SLIVER_KM2, clip_pairs
 from seaquilt.session import materialize
@@ -95,9 +96,11 @@ class Overlaps:
 
     def _measure(self, candidates: DataFrame) -> DataFrame:
         """The pairs of shapes whose candidate pieces ``a`` and ``b`` share more than a sliver."""
-        pairs = candidates.select(F.least("a", "b").id.alias("id"), F.greatest("a", "b").id.alias("larger"))
-        fetched = pairs.join(self._pieces.drop("_bands"), "id").join(
-            self._pieces.selectExpr("id AS larger", "_bands"), "larger"
+        pairs = candidates.selectExpr("least(a, b).id AS id", "greatest(a, b).id AS larger")
+        fetched = (
+            spread(pairs, "id", "larger")
+            .join(self._pieces.drop("_bands"), "id")
+            .join(self._pieces.selectExpr("id AS larger", "_bands"), "larger")
         )
         owners = "id.shape", "larger.shape"
         return (

@@ -14,6 +14,7 @@ from seaquilt.functions import shapes
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, scan_runs
 from seaquilt.operators.dissolve import dissolve, union_area
+from seaquilt.operators.evaluation import spread
 from seaquilt.operators.features import explode_pieces
 from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans import study
@@ -43,7 +44,7 @@ def planning_units(seas: DataFrame, degrees: float) -> DataFrame:
         .select(G.envelope(F.col("geom")).alias("box"))
         .withColumn("column", steps(box.xmin, box.xmax))
         .select("column", steps(box.ymin, box.ymax).alias("row"))
-        .repartition(seas.sparkSession.sparkContext.defaultParallelism, "column", "row")
+        .transform(spread, "column", "row")
         .distinct()
         .withColumn("box", G.square(F.col("column"), F.col("row"), degrees))
         .select(box.ymin.alias("south"), box.xmin.alias("west"), G.polygonal(G.rectangle(box)).alias("geom"))

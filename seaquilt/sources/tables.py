@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaquilt.operators.evaluation import spread
+
 _SITE_COLUMNS = (
     "feature_id wdpaid wdpa_pid name orig_name iso3 iucn_cat rep_area rep_m_area status_yr geom"
 )
@@ -43,7 +45,7 @@ def read_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     layer, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     if 2 * layer.rdd.getNumPartitions() > cores:
         return layer
-    return layer.repartition(cores, REQUIRED_COLUMNS[name].split()[0])
+    return spread(layer, "feature_id")
 
 
 def checked(table: DataFrame, name: str) -> DataFrame:
