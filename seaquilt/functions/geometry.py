@@ -164,10 +164,13 @@ def distance_to_edge(x: Column, y: Column, edge: Column) -> Column:
 
 
 def encloses(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a ray eastwards from a point crosses the edges an odd number of times."""
+    """Whether a ray eastwards from a point crosses the edges an odd number of times.
+
+    Points on a south or west boundary are inside, and those on a north or east one are not.
+    """
 
     def crossed(edge: Column) -> Column:
         side = (edge.x1 - edge.x0) * (y - edge.y0) - (edge.y1 - edge.y0) * (x - edge.x0)
-        return ((edge.y0 > y) != (edge.y1 > y)) & ((side > 0) == (edge.y1 > y))
+        return ((edge.y0 > y) != (edge.y1 > y)) & (side * (edge.y1 - edge.y0) > 0)
 
     return F.array_size(F.filter(edges, crossed)) % 2 == 1

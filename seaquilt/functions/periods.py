@@ -8,8 +8,3 @@ from pyspark.sql import functions as F
 
 def month_start() -> Column:
     return F.make_date("year", "month", F.lit(1))
-
-
-def month_number() -> Column:
-    """Months counted from the start of the calendar."""
-    return F.col("year") * 12 + F.col("month") - 1

@@ -74,17 +74,11 @@ def assemble(edges: Edges) -> tuple[Rings, np.ndarray]:
     start, end, position = nodes(edges)
     order = np.argsort(start)
     start, end = start[order], end[order]
-    if not np.array_equal(start, np.sort(end)):
-        raise ArithmeticError("a polygon boundary does not close")
     edges = edges.take(order)._replace(start=position[start], end=position[end])
 
-    # Keeping to the inside at every junction separates polygons that meet at a point. Keeping to
-    # the outside within each such walk then separates a hole from a shell that it touches.
-    leader, to_leader = _cycles(_successors(edges, start, end, outside=False))
-    if len(position) < len(start):
-        walk = leader * len(position)
-        leader, to_leader = _cycles(_successors(edges, walk + start, walk + end, outside=True))
-    first, ring = np.unique(leader, return_inverse=True)
+    leader, to_leader = _trace(edges, start, end)
+    leads = to_leader == 0
+    first, ring = np.flatnonzero(leads), (np.cumsum(leads) - 1)[leader]
 
     origin = edges.start[leader]
     plane_area = np.bincount(ring, cross(edges.start - origin, edges.end - origin))
@@ -132,17 +126,32 @@ def enclosing_shells(edges: Edges, ring: np.ndarray, area: np.ndarray) -> np.nda
     return shell
 
 
-def _successors(edges: Edges, start: np.ndarray, end: np.ndarray, outside: bool) -> np.ndarray:
-    """The edge that follows each edge. Arriving and leaving edges alternate around a node."""
-    leaving, arriving = np.angle(edges.end - edges.start), np.angle(edges.start - edges.end)
-    exits, entries = np.lexsort((leaving, start)), np.lexsort((arriving, end))
-    node = start[exits]
-    first = np.searchsorted(node, node, "left")
-    degree = np.searchsorted(node, node, "right") - first
-    shift = int(outside) - (arriving[entries[first]] < leaving[exits[first]])
-    successor = np.empty_like(exits)
-    successor[entries] = exits[first + (np.arange(len(node)) - first + shift) % degree]
-    return successor
+def _trace(edges: Edges, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For edges sorted by start node, the first edge of their ring and the steps on to it."""
+    degree = np.bincount(start)
+    if not np.array_equal(degree, np.bincount(end)):
+        raise ArithmeticError("a polygon boundary does not close")
+    successor = (np.cumsum(degree) - degree)[end]
+    entries, exits = np.flatnonzero(degree[end] > 1), np.flatnonzero(degree[start] > 1)
+    arriving = np.angle((edges.start - edges.end)[entries])
+    leaving = np.angle((edges.end - edges.start)[exits])
+
+    def turn(entry_node: np.ndarray, exit_node: np.ndarray, outside: bool) -> None:
+        """Link each arriving edge to a leaving one beside it. They alternate around a node."""
+        ins, outs = np.lexsort((arriving, entry_node)), np.lexsort((leaving, exit_node))
+        node = exit_node[outs]
+        first, stop = np.searchsorted(node, node, "left"), np.searchsorted(node, node, "right")
+        shift = int(outside) - (arriving[ins[first]] < leaving[outs[first]])
+        beside = first + (np.arange(len(node)) - first + shift) % (stop - first)
+        successor[entries[ins]] = exits[outs[beside]]
+
+    # Keeping to the inside at every junction separates polygons that meet at a point. Keeping to
+    # the outside within each such walk then separates a hole from a shell that it touches.
+    if len(entries):
+        turn(end[entries], start[exits], outside=False)
+        walk = _cycles(successor)[0] * len(degree)
+        turn((walk + end)[entries], (walk + start)[exits], outside=True)
+    return _cycles(successor)
 
 
 def _cycles(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

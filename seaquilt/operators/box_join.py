@@ -14,22 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seaquilt.operators.evaluation import salted_join
+
 TILE = ("_side", "_column", "_row")
 
 
 def box_join(
-    left: DataFrame, left_box: str, right: DataFrame, right_box: str, sides: Sequence[float]
+    left: DataFrame,
+    left_box: str,
+    right: DataFrame,
+    right_box: str,
+    sides: Sequence[float],
+    salted: bool = False,
 ) -> DataFrame:
-    """Inner join on boxes that overlap or touch. ``sides`` are the tile sizes, ascending."""
+    """Inner join on boxes that overlap or touch. ``sides`` are the tile sizes, ascending.
+
+    Ask for a ``salted`` join where boxes of both sides can pile up in one place.
+    """
     # One equi-join covers both cases: the left box is at home, or else the right one must be.
     left_tiles = on_tiles(left, left_box, sides).withColumnRenamed("_home", "_left_home")
     cases = F.expr("explode(IF(_home, array(true, false), array(true)))")
     right_tiles = on_tiles(right, right_box, sides).withColumn("_left_home", cases)
-    return (
-        left_tiles.join(right_tiles, [*TILE, "_left_home"])
-        .where(meet_in_tile(left_box, right_box))
-        .drop(*TILE, "_home", "_left_home")
-    )
+    keys = [*TILE, "_left_home"]
+    met = salted_join(left_tiles, right_tiles, keys) if salted else left_tiles.join(right_tiles, keys)
+    return met.where(meet_in_tile(left_box, right_box)).drop(*keys, "_home")
 
 
 def on_tiles(frame: DataFrame, box: str, sides: Sequence[float]) -> DataFrame:

@@ -27,23 +27,51 @@ _SAME_SLOPE = 1e-8
 
 
 def scan_runs(
-    shapes: DataFrame, per_degree: int = grid.CELLS_PER_DEGREE, shift: float = 0.0
+    shapes: DataFrame,
+    per_degree: int = grid.CELLS_PER_DEGREE,
+    shift: float = 0.0,
+    half_open: bool = False,
 ) -> DataFrame:
     """The runs of grid points that each shape covers: a ``row``, and columns ``first`` to ``last``.
 
     Grid point ``(column, row)`` lies at ``(column + shift, row + shift) / per_degree``. A shape
-    covers its even-odd area and that area's boundary, so it needs no repair. The columns other
-    than ``geom`` are kept, and must tell the shapes apart. A shape's runs may overlap.
+    covers its even-odd area and that area's boundary, so it needs no repair. If ``half_open``, it
+    leaves its north and east boundaries to its neighbours. The columns other than ``geom`` are
+    kept, and must tell the shapes apart. A shape's runs may overlap.
     """
+    line = *shapes.drop("geom").columns, "row"
+    hits = _crossings(shapes, per_degree, shift).groupBy(*line).agg(F.collect_list("_hit").alias("_hits"))
+
+    # A boundary point has area just north or just south of it, so each line is read from both
+    # sides. A pair of crossings that coincide and stay together is a spike and encloses nothing.
+    north, south = (f"sort_array(filter(_hits, c -> c.goes_{side}))" for side in ("north", "south"))
+    one_side = f"{half_open} OR forall(_hits, c -> c.goes_north AND c.goes_south)"
+    pairs = "transform(sequence(0, size(_side) - 2, 2), i -> struct(_side[i] _in, _side[i + 1] _out))"
+    last = "ceil(_out.x) - 1" if half_open else "floor(_out.x)"
+    return (
+        hits.selectExpr(*line, f"explode(IF({one_side}, array({north}), array({north}, {south}))) _side")
+        .where("size(_side) > 1")
+        .selectExpr(*line, f"inline({pairs})")
+        .where(f"_in.x < _out.x OR _out.slope - _in.slope > {_SAME_SLOPE}D * (1 + abs(_in.slope))")
+        .selectExpr(*line, "ceil(_in.x) AS first", f"{last} AS last")
+        .where("first <= last")
+    )
+
+
+def _crossings(shapes: DataFrame, per_degree: int, shift: float) -> DataFrame:
+    """One ``_hit`` for each edge and each ``row`` that it reaches, in units of the grid."""
     identity = shapes.drop("geom").columns
 
     def snapped(value: str) -> str:
-        return f"IF(abs({value} - rint({value})) < {TOLERANCE * per_degree}D, rint({value}), {value})"
+        near = f"abs({value} - rint({value})) < {TOLERANCE * per_degree}D"
+        return f"IF({near}, rint({value}), {value})"
 
-    def in_grid_units(name: str) -> Column:
-        return F.expr(snapped(f"({name} * {per_degree} - {shift}D)"))
+    def in_grid_units(degrees: str) -> Column:
+        return F.expr(snapped(f"({degrees} * {per_degree} - {shift}D)"))
 
-    edges = (
+    x = snapped("(_from + (row - _south) * _slope)")
+    hit = f"struct({x} AS x, _slope AS slope, row < _north goes_north, row > _south goes_south)"
+    return (
         shapes.select(*identity, F.explode(G.rings(F.col("geom"))).alias("_ring"))
         .select(*identity, F.inline(G.ring_edges(F.col("_ring"))))
         .transform(
@@ -54,28 +82,9 @@ def scan_runs(
             _to=in_grid_units("IF(y0 < y1, x1, x0)"),
         )
         .where("_south < _north AND ceil(_south) <= floor(_north)")
-        .withColumn("_slope", F.expr("(_to - _from) / (_north - _south)"))
-        .withColumn("row", F.expr("explode(sequence(ceil(_south), floor(_north)))"))
-    )
-    crossing = f"""struct({snapped('(_from + (row - _south) * _slope)')} AS x, _slope AS slope,
-        row < _north AS goes_north, row > _south AS goes_south)"""
-    lines = edges.groupBy(*identity, "row").agg(F.collect_list(F.expr(crossing)).alias("_hits"))
-
-    # A boundary point has area just north or just south of it, so each line is read from both
-    # sides. A pair of crossings that coincide and stay together is a spike and encloses nothing.
-    both_sides = """IF(forall(_hits, c -> c.goes_north AND c.goes_south),
-        array(sort_array(_hits)),
-        array(sort_array(filter(_hits, c -> c.goes_north)),
-              sort_array(filter(_hits, c -> c.goes_south))))"""
-    pairs = """transform(sequence(0, size(_side) - 2, 2), i ->
-        struct(_side[i] AS _in, _side[i + 1] AS _out))"""
-    return (
-        lines.select(*identity, "row", F.explode(F.expr(both_sides)).alias("_side"))
-        .where("size(_side) > 1")
-        .select(*identity, "row", F.inline(F.expr(pairs)))
-        .where(f"_in.x < _out.x OR _out.slope - _in.slope > {_SAME_SLOPE}D * (1 + abs(_in.slope))")
-        .select(*identity, "row", F.ceil("_in.x").alias("first"), F.floor("_out.x").alias("last"))
-        .where("first <= last")
+        .selectExpr("*", "(_to - _from) / (_north - _south) AS _slope")
+        .selectExpr("*", "explode(sequence(ceil(_south), floor(_north))) AS row")
+        .selectExpr(*identity, "row", f"{hit} AS _hit")
     )
 
 
@@ -154,16 +163,34 @@ class CellCover:
     @classmethod
     def of_any(cls, runs: DataFrame, flag: str) -> CellCover:
         """The cells of all runs together, which tags rows with a true ``flag``."""
-        # There is at most one mask for each of the grid's 200,000 strips.
-        return cls(F.broadcast(pack_runs(runs, []).withColumn(flag, F.lit(True))), [flag])
+        return cls(_one_mask_per_strip(pack_runs(runs, [])).withColumn(flag, F.lit(True)), [flag])
 
     def tag(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have a cell centre in ``lat`` and ``lon`` to each key that covers it."""
-        column = grid.to_bin("lon")
-        strip = _strip(grid.to_bin("lat"), F.shiftright(column, _STRIP_BITS))
-        bit = F.getbit("_mask", column.bitwiseAND(_STRIP_WIDTH - 1).cast("int"))
-        covered = (strip == F.col("_strip")) & (bit == 1)
-        return rows.join(self._masks, covered, how).drop("_strip", "_mask")
+        return rows.join(self._masks, _covered(), how).drop("_strip", "_mask")
+
+    def tag_totals(self, rows: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
+        """Aggregate the covered rows per cell and ``by``, and :meth:`tag` the results.
+
+        This is the way to join a layer that grows. Uncovered rows never reach a shuffle, and a
+        busy harbour cell shrinks before it is repeated for each of the sites on top of it.
+        """
+        any_key = self._masks.groupBy("_strip").agg(F.bit_or("_mask").alias("_mask"))
+        inside = rows.join(_one_mask_per_strip(any_key), _covered(), "semi")
+        named = (total.alias(name) for name, total in totals.items())
+        return self.tag(inside.groupBy("lat", "lon", *by).agg(*named))
+
+
+def _one_mask_per_strip(masks: DataFrame) -> DataFrame:
+    """Such masks can always be broadcast: the effort grid has only 200,000 strips."""
+    return F.broadcast(masks)
+
+
+def _covered() -> Column:
+    column = grid.to_bin("lon")
+    strip = _strip(grid.to_bin("lat"), F.shiftright(column, _STRIP_BITS))
+    bit = F.getbit("_mask", column.bitwiseAND(_STRIP_WIDTH - 1).cast("int"))
+    return (strip == F.col("_strip")) & (bit == 1)
 
 
 def _strip(row: Column, block: Column) -> Column:

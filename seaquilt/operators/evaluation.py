@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from seaquilt.session import materialize
 
 BROADCAST_SETTING = "spark.seaquilt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
+ROWS_PER_BLOCK = 256
+
+_BYTES_PER_KEY = 32
 
 
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -37,3 +42,22 @@ def lookup_side(frame: DataFrame, row_bytes: Column | int) -> DataFrame:
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = stored.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
     return stored.hint("broadcast" if size <= limit else "merge")
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides.
+
+    Adaptive execution splits a key by the size of its input, but here it is the output that is
+    large. So the right rows of a crowded key are dealt into blocks, each a join key of its own.
+    """
+    keys = list(keys)
+    blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
+    crowded = lookup_side(blocks.where("_blocks > 1"), _BYTES_PER_KEY * len(keys))
+    n_blocks = F.coalesce("_blocks", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, keys, "left").select(*side.columns, salt.alias("_salt"))
+
+    every_block = salted(left, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    one_block = salted(right, F.pmod(F.xxhash64(*right.columns), n_blocks))
+    return every_block.join(one_block, [*keys, "_salt"]).drop("_salt")

@@ -9,7 +9,7 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.operators.box_join import TILE, box_join, meet_in_tile, on_tiles
 from seaquilt.operators.components import connected_components
-from seaquilt.operators.evaluation import spread
+from seaquilt.operators.evaluation import salted_join, spread
 from seaquilt.operators.features import repaired_pieces
 from seaquilt.operators.spatial_join import SLIVER_KM2, clip_pairs
 from seaquilt.session import materialize
@@ -51,18 +51,16 @@ class Overlaps:
 
     def pairs(self) -> DataFrame:
         """``feature_a < feature_b`` that overlap, with ``shared_km2`` and ``smaller_km2``."""
-        candidates = box_join(
-            self._boxes.toDF("a", "box_a"), "box_a", self._boxes.toDF("b", "box_b"), "box_b", _TILE_SIDES
-        )
-        distinct = self._measure(candidates.where("a.id.shape < b.id.shape"))
-        copies = self._areas.where(F.col("area_km2") > SLIVER_KM2).selectExpr(
+        left, right = self._boxes.toDF("a", "box_a"), self._boxes.toDF("b", "box_b")
+        candidates = box_join(left, "box_a", right, "box_b", _TILE_SIDES, salted=True)
+        different = self._measure(candidates.where("a.id.shape < b.id.shape"))
+        same = self._areas.where(F.col("area_km2") > SLIVER_KM2).selectExpr(
             "shape AS shape_a", "shape AS shape_b", "area_km2 AS shared_km2"
         )
         members = self._members.join(self._areas, "shape").select("shape", "feature", "area_km2")
+        halves = different.unionByName(same).join(members.toDF("shape_a", "a", "km2_a"), "shape_a")
         return (
-            distinct.unionByName(copies)
-            .join(members.toDF("shape_a", "a", "km2_a"), "shape_a")
-            .join(members.toDF("shape_b", "b", "km2_b"), "shape_b")
+            salted_join(halves, members.toDF("shape_b", "b", "km2_b"), ["shape_b"])
             .where("shape_a != shape_b OR a < b")
             .select(
                 F.least("a", "b").alias("feature_a"),
@@ -135,9 +133,7 @@ def _pairs_across_components(tiles: DataFrame) -> DataFrame:
         )
 
     return (
-        side("a")
-        .where("NOT rank_a.is_main")
-        .join(side("b"), list(TILE))
+        salted_join(side("a").where("NOT rank_a.is_main"), side("b"), TILE)
         .where("(home_a OR home_b) AND rank_a < rank_b")
         .where(meet_in_tile("box_a", "box_b"))
     )

@@ -42,16 +42,17 @@ class PolygonLayer:
         size = F.col("_n_vertices") * _BYTES_PER_VERTEX + (columns + 2) * (rows + 2) * _BYTES_PER_TILE
         self._polygons = lookup_side(prepared, size)
 
-    def locate(self, points: DataFrame) -> DataFrame:
-        """One row per point (``lon``, ``lat``) and polygon that covers it, boundary included."""
+    def locate(self, points: DataFrame, half_open: bool = False) -> DataFrame:
+        """One row per point (``lon``, ``lat``) and polygon that covers it, boundary included.
+
+        If ``half_open``, a point on a shared border goes only to the polygon north or east of it.
+        """
         x, y = F.col("lon"), F.col("lat")
+        covered = G.encloses(F.col("_edges"), x, y)
+        if not half_open:
+            covered |= F.exists("_edges", lambda edge: G.distance_to_edge(x, y, edge) <= TOLERANCE)
         boxed = points.withColumn("_box", G.widened(G.box(x, y, x, y), TOLERANCE))
-        on_boundary = F.exists("_edges", lambda edge: G.distance_to_edge(x, y, edge) <= TOLERANCE)
-        return (
-            _with_level_edges(self._candidates(boxed))
-            .where(G.encloses(F.col("_edges"), x, y) | on_boundary)
-            .drop("_box", "_edges")
-        )
+        return _with_level_edges(self._candidates(boxed)).where(covered).drop("_box", "_edges")
 
     def clip(self, polygons: DataFrame) -> DataFrame:
         """One row per given polygon and polygon of the layer that share more than a sliver.

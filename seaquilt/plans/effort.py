@@ -10,7 +10,15 @@ from seaquilt.functions.periods import month_start
 from seaquilt.jobs import job
 from seaquilt.plans import study
 from seaquilt.session import materialize
-from seaquilt.sources.effort import file_day, parse_lines, read_effort, read_effort_lines, usable
+from seaquilt.sources.effort import (
+    TYPED_TABLE,
+    file_day,
+    parse_lines,
+    read_effort,
+    read_effort_lines,
+    typed_store,
+    usable,
+)
 from seaquilt.sources.store import ProductStore
 
 # Effort rows that agree in these columns are copies of one report.
@@ -71,12 +79,16 @@ def file_quality(parsed: DataFrame) -> DataFrame:
 def normalize_effort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the daily files into a typed table, and set unusable lines aside with a reason.
 
-    One pass writes both. Each year of usable rows has a folder of its own.
+    One pass writes both, and each year of usable rows has a folder of its own. With the data folder
+    as ``out_dir``, all other jobs read this table instead of parsing the text again.
     """
-    parsed = parse_lines(read_effort_lines(spark, data_dir))
-    parsed = parsed.withColumn("year", F.when(F.col("usable"), F.col("year")))
-    store = ProductStore(spark, out_dir)
-    return usable(store.publish_table("effort", parsed, partition_by=["usable", "year"]).read())
+    store, folders = typed_store(spark, data_dir, out_dir), ["usable", "year"]
+    parsed = (
+        parse_lines(read_effort_lines(spark, data_dir))
+        .withColumn("year", F.when(F.col("usable"), F.col("year")))
+        .sortWithinPartitions(*folders, "lon")
+    )
+    return usable(store.publish_table(TYPED_TABLE, parsed, partition_by=folders).read())
 
 
 @job

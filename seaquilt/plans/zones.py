@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seaquilt.functions.grid import Box
 from seaquilt.jobs import job
 from seaquilt.operators import features
-from seaquilt.operators.cell_cover import CellCover
+from seaquilt.operators.cell_cover import CellCover, scan_runs
 from seaquilt.operators.dissolve import dissolve
 from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans import study
@@ -74,14 +74,15 @@ def read_realm_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_realm_zones(read_claims(spark, data_dir), read_table(spark, data_dir, "ecoregions"))
 
 
-def zone_cover(zones: DataFrame, key: Sequence[str]) -> CellCover:
-    return CellCover.of(zones.select(*key, "geom"), key)
+def zone_cover(zones: DataFrame, key: Sequence[str], half_open: bool = False) -> CellCover:
+    """A cell centre on a shared border counts on both sides, unless zones are ``half_open``."""
+    return CellCover.of_runs(scan_runs(zones.select(*key, "geom"), half_open=half_open), key)
 
 
 def with_pressure(zones: DataFrame, cover: CellCover, cells: DataFrame, km2: str) -> DataFrame:
     """Add the ``n_cells`` fished in each zone, their mean yearly ``hours``, and hours per km2.
 
-    A cell centre on a shared border counts on both sides. ``hours`` is null without any cell.
+    ``hours`` is null without any cell.
     """
     inside = cover.tag(cells.where("mean_fishing_hours > 0"))
     totals = inside.groupBy(*cover.keys).agg(
@@ -108,12 +109,16 @@ def build_zones(
 
 
 @job
-def point_in_polygon_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_polygon_join(spark: SparkSession, data_dir: str, half_open: bool = False) -> DataFrame:
     """Tag every fished cell with each zone that covers its centre."""
-    zones = read_zones(spark, data_dir)
-    cells = mean_yearly_hours(read_effort(spark, data_dir)).where("mean_fishing_hours > 0")
     labels = [*ZONE_KEY, "realm", "province"]
-    return zone_cover(zones, labels).tag(cells).select("lat", "lon", *labels, "mean_fishing_hours")
+    fished = mean_yearly_hours(read_effort(spark, data_dir)).where("mean_fishing_hours > 0")
+    cells, cover = concurrently(
+        spark,
+        lambda: materialize(fished),
+        lambda: zone_cover(read_zones(spark, data_dir), labels, half_open),
+    )
+    return cover.tag(cells).select("lat", "lon", *labels, "mean_fishing_hours")
 
 
 @job

@@ -48,12 +48,14 @@ def stream_mpa_incursions(
     cover = protected_since(read_table(spark, data_dir, "mpa_polygons"), ["wdpaid"])
 
     def process(parsed: DataFrame, batch: int) -> None:
-        hits = (
-            cover.tag(usable(parsed).where("mmsi IS NOT NULL AND fishing_hours > 0"))
-            .where("status_yr <= year")
-            .selectExpr("*", "fishing_hours hours", "1 n_points", "source_file first_file")
+        hits = cover.tag_totals(
+            usable(parsed).where("mmsi IS NOT NULL AND fishing_hours > 0"),
+            ["mmsi", "date"],
+            hours=F.sum("fishing_hours"),
+            n_points=F.count("*"),
+            first_file=F.min("source_file"),
         )
-        alerts.upsert(batch, hits, merge_alerts)
+        alerts.upsert(batch, hits.where("status_yr <= year(date)"), merge_alerts)
 
     return feed.follow(data_dir, alerts, process)
 

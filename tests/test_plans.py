@@ -1,10 +1,13 @@
 """The shape of the physical plans that carry the large tables."""
 
+import re
+
 import pytest
 
-from seaquilt.plans import cohort, coverage, geofence, movement
+from seaquilt.plans import cohort, coverage, effort, geofence, movement
 from seaquilt.plans.study import CLOSURE
 from seaquilt.sources.effort import read_effort
+from tests.support import report, write_daily_files
 
 
 @pytest.fixture
@@ -22,6 +25,19 @@ def test_each_value_is_parsed_once_whatever_is_filtered_on(spark, data_dir, plan
     assert plan.count("try_cast(fishing_hours") == plan.count("as date)") == 1
 
 
+def test_jobs_use_the_typed_table_while_it_is_current(spark, tmp_path, plan_of):
+    write_daily_files(tmp_path, [report(f"{year}-01-01", 0, 5, 1, 1) for year in (2013, 2014)])
+    effort.normalize_effort(spark, tmp_path, tmp_path)
+    rows = read_effort(spark, tmp_path).where("year = 2014 AND lon > 3").select("lat")
+    plan = plan_of(rows)
+    assert re.search(r"PartitionFilters: [^]]*= 2014", plan)
+    assert "GreaterThan(lon,3.0)" in plan and "struct<lat:double,lon:double>" in plan
+    assert rows.count() == 1
+
+    write_daily_files(tmp_path, [report("2015-01-01", 0, 5, 1, 1)])
+    assert read_effort(spark, tmp_path).count() == 3
+
+
 def test_the_panel_takes_one_scan_of_the_archive_and_no_python(spark, data_dir, plan_of):
     plan = plan_of(cohort.read_panel(spark, data_dir, CLOSURE))
     assert plan.count("FileScan parquet [date") == 1
@@ -29,9 +45,13 @@ def test_the_panel_takes_one_scan_of_the_archive_and_no_python(spark, data_dir,
 
 
 def test_a_cover_is_broadcast_only_if_it_measures_small(spark, data_dir, plan_of, settings):
-    assert "BroadcastHashJoin" in plan_of(geofence.all_mpa_vessel_months(spark, data_dir))
+    def keyed_join():
+        plan = plan_of(geofence.all_mpa_vessel_months(spark, data_dir))
+        return re.search(r"(\w+Join) .*Inner", plan)[1]
+
+    assert keyed_join() == "BroadcastHashJoin"
     settings({"spark.seaquilt.broadcastBytes": "1000"})
-    assert "Broadcast" not in plan_of(geofence.all_mpa_vessel_months(spark, data_dir))
+    assert keyed_join() == "SortMergeJoin"
 
 
 @pytest.mark.parametrize("job", [coverage.coverage_by_overlay, movement.effort_by_distance_band])

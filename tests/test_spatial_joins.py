@@ -52,6 +52,14 @@ def test_both_point_joins_agree_with_probing(spark, either_join):
     assert sorted(tagged.collect()) == sorted(located.collect()) == sorted(expected)
 
 
+def test_half_open_shapes_share_no_point(spark):
+    geoms = [polygon(box(0, 0, 1, 1)), polygon(box(1, 0, 2, 1)), polygon(box(0, 1, 2, 2))]
+    places = frame(spark, [(0, 0), (1, 0.5), (1, 1), (2, 0.5), (0.5, 2)], PLACES)
+    tagged = CellCover.of_runs(scan_runs(layer(spark, geoms), half_open=True), ["id"]).tag(places)
+    located = PolygonLayer(valid(spark, geoms)).locate(places, half_open=True)
+    assert tuples(tagged) == tuples(located) == {(0, 0, 0), (1, 0.5, 1), (1, 1, 2)}
+
+
 def test_spikes_and_lines_cover_no_cell(spark):
     spike = [(0, 0), (0.1, 0), (0.1, 0.1), (0.4, 0.7), (0.25, 0.4), (0.1, 0.1), (0, 0.1)]
     geoms = [polygon(spike), polygon([(1, 1), (1, 2)]), polygon([(1, 1), (2, 1)]), polygon(), None]

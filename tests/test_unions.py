@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from seaquilt.operators import evaluation
 from seaquilt.operators.components import connected_components
 from seaquilt.operators.dissolve import FAN_IN, dissolve, union_area
 from seaquilt.operators.features import repair
@@ -45,7 +46,8 @@ def test_union_area_does_not_depend_on_the_tiles(spark, tile_degrees, tile_verti
     assert dict(areas.collect()) == pytest.approx(expected, rel=1e-9)
 
 
-def test_overlaps_among_copies_chains_and_touching_shapes(spark, as_on_a_cluster):
+def test_overlaps_among_copies_chains_and_touching_shapes(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_BLOCK", 2)
     geoms = triangles(4, 40, spread=1, size=0.3) + triangles(5, 2, spread=0.1, size=3)
     geoms += [polygon(box(x, 0, x + 1.5, 1)) for x in range(12)] + [polygon(box(0, 1, 1, 2))]
     geoms += [polygon(box(40, 0, 41, 1))] * 5 + [polygon([(0, 0), (1, 1)])] * 2 + [None] * 2
