@@ -32,7 +32,7 @@ def job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
 def _overlay(default: Any, value: Any) -> Any:
     """An object changes only the fields that it names in a default such as a box or a closure."""
     if isinstance(value, dict) and hasattr(default, "_replace"):
-        fields = {name: _overlay(getattr(default, name, None), item) for name, item in value.items()}
+        fields = {key: _overlay(getattr(default, key, None), item) for key, item in value.items()}
         return default._replace(**fields)
     return value
 

@@ -36,7 +36,10 @@ def box_join(
     cases = F.expr("explode(IF(_home, array(true, false), array(true)))")
     right_tiles = on_tiles(right, right_box, sides).withColumn("_left_home", cases)
     keys = [*TILE, "_left_home"]
-    met = salted_join(left_tiles, right_tiles, keys) if salted else left_tiles.join(right_tiles, keys)
+    if salted:
+        met = salted_join(left_tiles, right_tiles, keys)
+    else:
+        met = left_tiles.join(right_tiles, keys)
     return met.where(meet_in_tile(left_box, right_box)).drop(*keys, "_home")
 
 

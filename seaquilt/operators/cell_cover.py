@@ -40,16 +40,20 @@ def scan_runs(
     kept, and must tell the shapes apart. A shape's runs may overlap.
     """
     line = *shapes.drop("geom").columns, "row"
-    hits = _crossings(shapes, per_degree, shift).groupBy(*line).agg(F.collect_list("_hit").alias("_hits"))
+    crossings = _crossings(shapes, per_degree, shift)
 
     # A boundary point has area just north or just south of it, so each line is read from both
     # sides. A pair of crossings that coincide and stay together is a spike and encloses nothing.
     north, south = (f"sort_array(filter(_hits, c -> c.goes_{side}))" for side in ("north", "south"))
     one_side = f"{half_open} OR forall(_hits, c -> c.goes_north AND c.goes_south)"
-    pairs = "transform(sequence(0, size(_side) - 2, 2), i -> struct(_side[i] _in, _side[i + 1] _out))"
+    sides = f"IF({one_side}, array({north}), array({north}, {south}))"
+    pairs = """transform(sequence(0, size(_side) - 2, 2),
+        i -> struct(_side[i] AS _in, _side[i + 1] AS _out))"""
     last = "ceil(_out.x) - 1" if half_open else "floor(_out.x)"
     return (
-        hits.selectExpr(*line, f"explode(IF({one_side}, array({north}), array({north}, {south}))) _side")
+        crossings.groupBy(*line)
+        .agg(F.collect_list("_hit").alias("_hits"))
+        .selectExpr(*line, f"explode({sides}) AS _side")
         .where("size(_side) > 1")
         .selectExpr(*line, f"inline({pairs})")
         .where(f"_in.x < _out.x OR _out.slope - _in.slope > {_SAME_SLOPE}D * (1 + abs(_in.slope))")
@@ -97,9 +101,10 @@ def crop_runs(runs: DataFrame, box: grid.Box) -> DataFrame:
         last = math.floor(round(east * grid.CELLS_PER_DEGREE, 9))
         return F.expr(f"struct(greatest(first, {first}) AS first, least(last, {last}) AS last)")
 
+    parts = F.inline(F.array(*(within(*span) for span in spans)))
     return (
         runs.where(grid.to_degrees(F.col("row")).between(box.south, box.north))
-        .select(*runs.drop("first", "last").columns, F.inline(F.array(*(within(*s) for s in spans))))
+        .select(*runs.drop("first", "last").columns, parts)
         .where("first <= last")
     )
 

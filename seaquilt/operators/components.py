@@ -1,4 +1,4 @@
-"""Connected components by contracting partitions and jumping pointers."""
+"""Connected components by shrinking partitions and jumping pointers."""
 
 from __future__ import annotations
 
@@ -20,14 +20,14 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every linked node but the least of its component, which names it.
 
     Links are kept as pointers from a node to a smaller one. Each pass gathers the pointers of a
-    node in one partition, contracts every partition into stars, and lets each pointer skip its
+    node in one partition, shrinks every partition into stars, and lets each pointer skip its
     parent. Rows are never grouped by parent, so a giant component is no hot spot, and a chain of
     any length settles in a logarithmic number of passes.
     """
     ends = F.greatest(a, b).cast("long").alias("node"), F.least(a, b).cast("long").alias("parent")
-    pointers = links.select(*ends).mapInArrow(_contract, _POINTERS)
+    pointers = links.select(*ends).mapInArrow(_shrink, _POINTERS)
     for _ in range(_MAX_PASSES):
-        stars = materialize(pointers.repartition("node").mapInArrow(_contract, _POINTERS))
+        stars = materialize(pointers.repartition("node").mapInArrow(_shrink, _POINTERS))
         if _settled(stars):
             return stars.withColumnRenamed("parent", "component")
         above = stars.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
@@ -44,7 +44,7 @@ def _settled(stars: DataFrame) -> bool:
     return ties.where("ties > 1").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's links by one pointer per node, keeping few links in memory."""
     held, backlog = [np.empty((2, 0), np.int64)], 0
     for batch in batches:

@@ -27,7 +27,8 @@ def dissolve(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     the area is wanted, :func:`union_area` has no such limit.
     """
     largest = features.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    outlines = features.select(*keys, shapes.even_odd_outline(F.col("geom.coords")).alias("_outline"))
+    outline = shapes.even_odd_outline(F.col("geom.coords"))
+    outlines = features.select(*keys, _salt(), outline.alias("_outline"))
     merged = _merge_outlines(outlines, keys, largest, spread_results=bool(keys))
     return with_region(merged, F.col("_outline")).drop("_outline")
 
@@ -46,6 +47,7 @@ def union_area(
     geom = F.col("geom")
     prepared = polygons.where(G.n_polygons(geom) > 0).select(
         *keys,
+        _salt(),
         G.envelope(geom).alias("_box"),
         G.n_vertices(geom).alias("_n_vertices"),
         shapes.latitude_bands(geom.coords).alias("_bands"),
@@ -62,6 +64,11 @@ def union_area(
     return _seamless_area(merged, keys)
 
 
+def _salt() -> Column:
+    """A hash of the input shape, so that a task that is run again deals its rows the same way."""
+    return F.xxhash64("geom.coords").alias("_salt")
+
+
 def _merge_outlines(
     outlines: DataFrame, keys: Sequence[str], largest: int, spread_results: bool = False
 ) -> DataFrame:
@@ -69,7 +76,7 @@ def _merge_outlines(
     n_buckets = 1
     while n_buckets * FAN_IN < largest:
         n_buckets *= FAN_IN
-    merged = outlines.selectExpr("*", "xxhash64(_outline) AS _salt", "1 AS n_features")
+    merged = outlines.withColumn("n_features", F.lit(1))
     several, edges = F.array_size("_members") > 1, F.flatten("_members")
     united = F.when(several, shapes.union_outline(F.when(several, edges))).otherwise(edges)
     members = F.collect_set("_outline").alias("_members")
@@ -115,6 +122,7 @@ def _crowding(placed: DataFrame, keys: Sequence[str], side: float, budget: int)
 def _divide_crowded(
     placed: DataFrame, crowding: DataFrame, keys: Sequence[str], side: float
 ) -> DataFrame:
+    """Move each shape from its tile to those parts of the tile that its box reaches."""
     box, whole = F.col("_box"), G.widened(F.col("_whole"), -SEARCH_MARGIN)
 
     def clamped(name: str) -> Column:
@@ -127,6 +135,7 @@ def _divide_crowded(
 
 
 def _cut_to_tiles(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_outline`` of each shape within its tile. Only overhanging shapes need cutting."""
     edges = F.col("_edges")
     overhangs = F.expr(
         """_box.xmin < _tile.xmin OR _box.xmax > _tile.xmax
@@ -134,7 +143,8 @@ def _cut_to_tiles(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     tile = G.rectangle(F.col("_tile"))
     cut = shapes.shared_outline(F.when(overhangs, tile), F.when(overhangs, edges))
-    return placed.select(*keys, "_tile", F.when(overhangs, cut).otherwise(edges).alias("_outline"))
+    outline = F.when(overhangs, cut).otherwise(edges)
+    return placed.select(*keys, "_tile", "_salt", outline.alias("_outline"))
 
 
 def _seamless_area(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:

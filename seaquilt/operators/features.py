@@ -114,9 +114,10 @@ def explode_rings(features: DataFrame, key: str) -> DataFrame:
     sizes = features.select(key, G.n_rings(F.col("geom")).alias("n"))
     offsets = total_before(sizes, [key], F.col("n"), "_before").drop("n")
     rings = F.expr(
-        """flatten(transform(geom.coords, (polygon, i) ->
-            transform(polygon, (ring, j) -> struct(i AS polygon_no, j AS ring_no, ring AS path))))"""
+        """flatten(transform(geom.coords, (polygon, i) -> transform(polygon, (ring, j) ->
+            struct(i AS polygon_no, j AS ring_no, ring AS path))))"""
     )
+    line = G.geometry("LINESTRING", G.single_ring(F.col("_ring.path")), F.col("crs"))
     return (
         features.join(offsets, key)
         .select(*attributes, "_before", "geom.crs", F.posexplode(rings).alias("_index", "_ring"))
@@ -125,7 +126,7 @@ def explode_rings(features: DataFrame, key: str) -> DataFrame:
             *attributes,
             "_ring.polygon_no",
             "_ring.ring_no",
-            G.geometry("LINESTRING", G.single_ring(F.col("_ring.path")), F.col("crs")).alias("geom"),
+            line.alias("geom"),
         )
     )
 

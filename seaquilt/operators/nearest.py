@@ -65,7 +65,8 @@ def _shortlist(patches: DataFrame, stretches: DataFrame) -> DataFrame:
         F.greatest(box.xmin - patch.xmax, patch.xmin - box.xmax, F.lit(0.0)),
         F.greatest(box.ymin - patch.ymax, patch.ymin - box.ymax, F.lit(0.0)),
     )
-    searches = _with_reach(patches, stretches).withColumn("_area", G.widened(patch, F.col("_reach")))
+    area = G.widened(patch, F.col("_reach"))
+    searches = _with_reach(patches, stretches).withColumn("_area", area)
     tighter = F.min(_reach(patch, F.col("_path")[0])).over(Window.partitionBy("_patch"))
     return (
         box_join(searches, "_area", stretches, "_path_box", _TILE_SIDES[1:6:2])

@@ -89,7 +89,8 @@ class Overlaps:
         components = connected_components(other_links.union(known), "shape_a", "shape_b")
 
         members = _with_component(self._members, components).join(self._areas, "shape", "left")
-        group = F.when(F.col("area_km2") > SLIVER_KM2, F.col("component")).otherwise(F.col("feature"))
+        has_area = F.col("area_km2") > SLIVER_KM2
+        group = F.when(has_area, F.col("component")).otherwise(F.col("feature"))
         return members.select("feature", group.alias("group_id"))
 
     def _measure(self, candidates: DataFrame) -> DataFrame:
@@ -120,7 +121,8 @@ def _pairs_across_components(tiles: DataFrame) -> DataFrame:
     The largest component of a tile stands on one side of the join only, so it never meets itself.
     """
     sizes = tiles.where("_home").groupBy(*TILE, "component").count()
-    largest = sizes.groupBy(*TILE).agg(F.max(F.struct("count", "component")).component.alias("main"))
+    main = F.max(F.struct("count", "component")).component.alias("main")
+    largest = sizes.groupBy(*TILE).agg(main)
     tiles = materialize(tiles.join(largest, list(TILE)))
 
     def side(name: str) -> DataFrame:

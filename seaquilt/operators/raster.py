@@ -57,11 +57,13 @@ class RasterGrid:
         return cls(*extent) if extent.nrows else cls()
 
     def place(self, cells: DataFrame) -> DataFrame:
-        """Put ``grid_row`` and ``grid_col`` before the columns of cells with ``lat`` and ``lon``."""
-        steps = {"grid_row": self.ymax - F.col("lat"), "grid_col": F.col("lon") - self.xmin}
-        return cells.select(
-            *(F.floor(d * grid.CELLS_PER_DEGREE).cast("int").alias(n) for n, d in steps.items()), "*"
-        )
+        """Put ``grid_row`` and ``grid_col`` in front of cells that have ``lat`` and ``lon``."""
+
+        def steps(degrees: Column) -> Column:
+            return F.floor(degrees * grid.CELLS_PER_DEGREE).cast("int")
+
+        row, column = steps(self.ymax - F.col("lat")), steps(F.col("lon") - self.xmin)
+        return cells.select(row.alias("grid_row"), column.alias("grid_col"), "*")
 
     def band(self, placed: DataFrame, value: str) -> DataFrame:
         """Every row of the grid as 32-bit ``values``, with the nodata value where there is none."""
@@ -74,7 +76,8 @@ class RasterGrid:
         all_rows = placed.sparkSession.range(self.nrows).selectExpr("CAST(id AS INT) AS grid_row")
         before = gap("c.grid_col - coalesce(get(cells, i - 1).grid_col, -1) - 1")
         after = gap(f"{self.ncols} - coalesce(array_max(cells.grid_col), -1) - 1")
-        values = f"concat(flatten(transform(cells, (c, i) -> array_append({before}, c.value))), {after})"
+        up_to_last = f"flatten(transform(cells, (c, i) -> array_append({before}, c.value)))"
+        values = f"concat({up_to_last}, {after})"
         return (
             all_rows.unionByName(known, allowMissingColumns=True)
             .groupBy("grid_row")

@@ -73,7 +73,8 @@ class Panel:
     def __init__(self, rows: DataFrame, outcome: str, unit: str, by: Sequence[str]):
         observation = F.struct(*by, F.xxhash64(*by).alias("cell"), F.col(outcome).alias("y"))
         units = rows.groupBy(unit).agg(F.collect_list(observation).alias("observations"))
-        self._units = materialize(units.select(F.col(unit).cast("string").alias("unit"), "observations"))
+        label = F.col(unit).cast("string").alias("unit")
+        self._units = materialize(units.select(label, "observations"))
         summary = (
             self._units.select("unit", F.inline("observations"))
             .groupBy("cell", *by)
@@ -87,7 +88,8 @@ class Panel:
                 F.max("unit").alias("last_unit"),
             )
         )
-        self._cells = pd.DataFrame(summary.orderBy("cell").take(MAX_CELLS + 1), columns=summary.columns)
+        cells = summary.orderBy("cell").take(MAX_CELLS + 1)
+        self._cells = pd.DataFrame(cells, columns=summary.columns)
         if len(self._cells) > MAX_CELLS:
             raise ValueError(f"{', '.join(by)} take more than {MAX_CELLS} combinations of values")
         self.cells = self._cells[list(by)]

@@ -39,7 +39,8 @@ class PolygonLayer:
         )
         box = F.col("_polygon_box")
         columns, rows = (box.xmax - box.xmin) / tile_degrees, (box.ymax - box.ymin) / tile_degrees
-        size = F.col("_n_vertices") * _BYTES_PER_VERTEX + (columns + 2) * (rows + 2) * _BYTES_PER_TILE
+        n_tiles = (columns + 2) * (rows + 2)
+        size = F.col("_n_vertices") * _BYTES_PER_VERTEX + n_tiles * _BYTES_PER_TILE
         self._polygons = lookup_side(prepared, size)
 
     def locate(self, points: DataFrame, half_open: bool = False) -> DataFrame:

@@ -81,8 +81,8 @@ def _visits_by_unit(rows: DataFrame, variables: Sequence[str], unit: str, place:
     """One row per unit with its sums, and at most one visit per place."""
     values = [F.col(name).cast("double") for name in variables]
     sums = {"n": F.lit(1)} | {f"sum_{i}": value for i, value in enumerate(values)}
-    products = {f"product_{i}_{j}": a * b for (i, a), (j, b) in product(enumerate(values), repeat=2)}
-    totals = sums | products
+    pairs = product(enumerate(values), repeat=2)
+    totals = sums | {f"product_{i}_{j}": a * b for (i, a), (j, b) in pairs}
     visits = rows.groupBy(unit, F.col(place).cast("long").alias("place")).agg(
         *(F.sum(value).alias(name) for name, value in totals.items())
     )
@@ -199,7 +199,9 @@ def _conjugate_gradients(
             direction = (corrected + direction * error / np.where(moving, previous, 1)) * moving
             response = multiply(direction)
             step = error / np.where(moving, (direction * response).sum(axis=0), np.inf)
-            solution, residual, previous = solution + step * direction, residual - step * response, error
+            solution += step * direction
+            residual -= step * response
+            previous = error
     raise NotConverged(f"place effects did not converge in {max_passes} passes")
 
 

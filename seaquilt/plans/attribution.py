@@ -63,7 +63,7 @@ def realm_coverage_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def overcoverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sites that, alone or with others, are credited with more area than their zone has."""
+    """List the sites that, alone or together, are credited with more area than their zone has."""
     names = ("wdpa_pid", "orig_name")
     credited = credit_to_zones(read_centroids(spark, data_dir, *names), read_zones(spark, data_dir))
     return credited.where("own_share > 1 OR zone_share > 1").select(

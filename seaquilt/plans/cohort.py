@@ -149,7 +149,8 @@ def match_controls(vessels: DataFrame) -> DataFrame:
     return (
         vessels.where("in_cohort")
         .join(matches, ["geartype", "n_months"], "left")
-        .selectExpr("mmsi", "geartype", "n_months", "best.mmsi control_mmsi", "best.n_months control_months")
+        .withColumns({"control_mmsi": F.col("best.mmsi"), "control_months": F.col("best.n_months")})
+        .select("mmsi", "geartype", "n_months", "control_mmsi", "control_months")
     )
 
 
@@ -202,12 +203,30 @@ def inside_monthly_series(
     return monthly.unpivot(["date", "month", "post"], None, "variable", "value")
 
 
+@job
+def displaced_effort_share(
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure = CLOSURE,
+    region: Box = study.CENTRAL_PACIFIC,
+) -> DataFrame:
+    """Give the yearly share of the wider region's fishing hours that fell inside the site."""
+    regional = read_effort(spark, data_dir).where(region.contains())
+    return (
+        vessel_activity(read_fence(spark, data_dir, closure).tag(regional, "left"))
+        .groupBy("year", post(closure))
+        .agg(F.sum("hours").alias("region_hours"), F.sum("inside_hours").alias("inside_hours"))
+        .withColumn("inside_share", F.try_divide("inside_hours", "region_hours"))
+    )
+
+
 @job
 def vessel_month_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, closure: Closure = CLOSURE
 ) -> DataFrame:
     """Publish the regression panel: each vessel's worldwide hours per month, with its marks."""
-    rows = read_panel(spark, data_dir, closure).select(*VESSEL_MONTH, "hours", "post", "kir", "in_cohort")
+    columns = *VESSEL_MONTH, "hours", "post", "kir", "in_cohort"
+    rows = read_panel(spark, data_dir, closure).select(*columns)
     return ProductStore(spark, out_dir).publish_csv("vessel_month_panel", rows).read()
 
 
@@ -229,9 +248,12 @@ def cohort_monthly_series(
 
 @job
 def resident_vessels(
-    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, min_months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure = CLOSURE,
+    min_months: int = study.RESIDENT_MONTHS,
 ) -> DataFrame:
-    """Measure how much each displaced vessel relied on the site, and tell residents from visitors."""
+    """Measure how much each displaced vessel relied on the site, and mark the residents."""
     return (
         read_activity(spark, data_dir, closure)
         .where(F.col("mmsi").isNotNull() & ~post(closure))

@@ -49,6 +49,15 @@ FROM inside_months
 WHERE mmsi IS NOT NULL
 GROUP BY year, month"""
 
+DISPLACED_EFFORT_SHARE = f"""
+WITH {EFFORT_CTE}, {COHORT_CTE}
+SELECT year, year >= 2015 AS post, coalesce(sum(fishing_hours), 0) AS region_hours,
+       coalesce(sum(fishing_hours) FILTER (inside), 0) AS inside_hours,
+       inside_hours / nullif(region_hours, 0) AS inside_share
+FROM effort LEFT JOIN (SELECT *, true AS inside FROM fence) USING (lat, lon)
+WHERE (lon < -145 OR lon > 170) AND lat BETWEEN -15 AND 10
+GROUP BY year"""
+
 COHORT_MONTHLY_SERIES = f"""
 WITH {EFFORT_CTE}, {COHORT_CTE}
 SELECT "sample", make_date(year, month, 1) AS date, month, post,

@@ -22,7 +22,7 @@ MAX_MOVE_KM = 1000.0
 class FuelModel(NamedTuple):
     """Fuel use as engine power times load, running hours and specific consumption.
 
-    The defaults are round figures for diesel fishing vessels, and are assumptions rather than
+    The defaults are rough figures for diesel fishing vessels, and are assumptions rather than
     measurements. They set the scale of the costs and matter much less to relative changes.
     """
 
@@ -112,4 +112,5 @@ def fuel_cost_difference(
 @job
 def distance_effect(spark: SparkSession, data_dir: str, closure: Closure = CLOSURE) -> DataFrame:
     """Estimate how the displaced vessels' monthly distance changed, in four nested regressions."""
-    return before_after_table(read_travel(spark, data_dir, closure).where("in_cohort"), "distance_km")
+    displaced = read_travel(spark, data_dir, closure).where("in_cohort")
+    return before_after_table(displaced, "distance_km")

@@ -16,7 +16,7 @@ from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans import study
 from seaquilt.plans.layers import publish_layer
 from seaquilt.plans.protected_areas import PIECE_KEY, footprints, read_sites
-from seaquilt.plans.zones import ZONE_KEY, read_zones
+from seaquilt.plans.zones import ZONE_KEY, national_seas, read_zones
 from seaquilt.session import concurrently
 
 
@@ -84,7 +84,8 @@ def sampled_protection(shapes: DataFrame, zones: DataFrame, per_degree: int) ->
         .agg(F.sum(n_points * point_km2).alias("km2"))
     )
     fraction = F.least(F.zeroifnull("km2") / F.col("eez_ecoregion_area"), F.lit(1.0))
-    return zones.join(covered, ZONE_KEY, "left").select(*ZONE_KEY, fraction.alias("approx_fraction"))
+    estimates = zones.join(covered, ZONE_KEY, "left")
+    return estimates.select(*ZONE_KEY, fraction.alias("approx_fraction"))
 
 
 @job
@@ -165,3 +166,30 @@ def protection_gaps(
         )
         .where("n_countries > 1")
     )
+
+
+@job
+def protection_by_region(
+    spark: SparkSession, data_dir: str, target: float = study.PROTECTION_TARGET
+) -> DataFrame:
+    """Give the protected share of national waters by ecoregion, province and realm, and overall.
+
+    The shortfall is summed over ecoregions, so a huge reserve in one cannot make up for another.
+    """
+    shapes, zones = read_footprints_and_zones(spark, data_dir)
+    seas = national_seas(zones)
+    clipped = PolygonLayer(seas.select("ecoregion", "geom")).clip(shapes.select("area_km2", "geom"))
+    covered = union_area(clipped, ["ecoregion"]).withColumnRenamed("area_km2", "protected_km2")
+    area, protected = F.col("area_km2"), F.zeroifnull("protected_km2")
+    levels = F.lit(["ecoregion", "province", "realm", "world"])
+    return (
+        seas.join(covered, "ecoregion", "left")
+        .rollup("realm", "province", "ecoregion")
+        .agg(
+            levels[F.bit_count(F.grouping_id())].alias("level"),
+            F.sum(area).alias("sea_km2"),
+            F.sum(protected).alias("protected_km2"),
+            (F.sum(protected) / F.sum(area)).alias("protected_fraction"),
+            F.sum(F.greatest(area * target - protected, F.lit(0.0))).alias("shortfall_km2"),
+        )
+    )

@@ -10,7 +10,8 @@ curves AS (
     SELECT variable, unnest(range(512))::INT AS point_no,
            0.9 * count(*) ** -0.2 * least(
                stddev_samp(value),
-               nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0) / 1.34) AS bandwidth
+               nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0) / 1.34
+           ) AS bandwidth
     FROM areas
     GROUP BY variable
     HAVING min(value) < max(value)),

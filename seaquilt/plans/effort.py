@@ -54,7 +54,9 @@ def publish_mean_yearly_hours(effort: DataFrame, store: ProductStore) -> DataFra
     return store.publish_csv_file("mean_yearly_effort", cells, max_rows=N_CELLS).read()
 
 
-def publish_monthly_grid(effort: DataFrame, region: str, box: Box, store: ProductStore) -> DataFrame:
+def publish_monthly_grid(
+    effort: DataFrame, region: str, box: Box, store: ProductStore
+) -> DataFrame:
     cells = cell_totals(effort.where(box.contains()), "year", "month")
     return store.publish_csv_file(f"{region}_monthly_effort", cells).read()
 
@@ -69,10 +71,15 @@ def file_quality(parsed: DataFrame) -> DataFrame:
         F.count_if(is_usable & F.col("fishing_hours").isNull()).alias("n_no_hours"),
         F.count_if(is_usable & (F.col("date") < file_day())).alias("n_late"),
     )
-    first_seen = usable(parsed).groupBy(*REPORT_COLUMNS).agg(F.min("source_file").alias("source_file"))
-    originals = first_seen.groupBy("source_file").count()
-    repeats = F.col("n_rows") - F.col("n_unusable") - F.zeroifnull("count")
-    return counts.join(originals, "source_file", "left").withColumn("n_repeats", repeats).drop("count")
+    originals = (
+        usable(parsed)
+        .groupBy(*REPORT_COLUMNS)
+        .agg(F.min("source_file").alias("source_file"))
+        .groupBy("source_file")
+        .agg(F.count("*").alias("n_originals"))
+    )
+    repeats = "n_rows - n_unusable - zeroifnull(n_originals) AS n_repeats"
+    return counts.join(originals, "source_file", "left").selectExpr(*counts.columns, repeats)
 
 
 @job
@@ -132,7 +139,7 @@ def mexican_pacific_monthly_effort(
 
 @job
 def period_grids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Map the fished cells around the Galapagos for the whole period, each year and each quarter."""
+    """Map the fished cells around the Galapagos overall, by year and by quarter."""
     fished = galapagos_monthly_effort(spark, data_dir, out_dir).where("total_fishing_hours > 0")
     periods = """stack(3,
         'total', 'all',
@@ -156,7 +163,8 @@ def monthly_calendar_series(
     return (
         fished.groupBy(month_start().alias("date"))
         .agg(F.sum("total_fishing_hours").alias("hours"), F.count("*").alias("n_cells"))
-        .selectExpr("date", "monthname(date) AS month_t", "quarter(date) AS quarter", "hours", "n_cells")
+        .withColumns({"month_t": F.monthname("date"), "quarter": F.quarter("date")})
+        .select("date", "month_t", "quarter", "hours", "n_cells")
     )
 
 

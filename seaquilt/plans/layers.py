@@ -105,7 +105,8 @@ def feature_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     eez = read_table(spark, data_dir, "eez").select("feature_id", "iso_ter1", "geoname")
 
     def pick(name: str, countries: Sequence[str], first: int, last: int) -> DataFrame:
-        rows = slice_rows(eez.where(F.col("iso_ter1").isin(*countries)), ["feature_id"], first, last)
+        chosen = eez.where(F.col("iso_ter1").isin(*countries))
+        rows = slice_rows(chosen, ["feature_id"], first, last)
         return rows.select(F.lit(name).alias("slice"), "position", *eez.columns)
 
     return pick("kir", ["KIR"], 1, 2).unionByName(pick("ecu_per", ["ECU", "PER"], 3, 5))
@@ -145,7 +146,8 @@ def islands_from_zones(
     countries: Sequence[str] | None = None,
 ) -> DataFrame:
     """Recover islands, which coarse coastlines lack, from the holes of the economic zones."""
-    stored = publish_layer(islands(read_table(spark, data_dir, "eez"), countries), "islands", out_dir)
+    polygons = islands(read_table(spark, data_dir, "eez"), countries)
+    stored = publish_layer(polygons, "islands", out_dir)
     return stored.select("ring_id", "feature_id", "iso3", "n_vertices", "area_km2")
 
 

@@ -47,7 +47,8 @@ rough AS (SELECT *, {_corrected("guess")} AS near FROM metres),
 fine AS (SELECT *, {_corrected("near")} AS sine FROM rough),
 converted AS (
     SELECT feature_id,
-           {{x: degrees(x / (6378137 * {SCALE})), y: degrees(asin(least(greatest(sine, -1), 1)))}} AS v
+           {{x: degrees(x / (6378137 * {SCALE})),
+             y: degrees(asin(least(greatest(sine, -1), 1)))}} AS v
     FROM fine)
 SELECT feature_id, iso_a3 AS iso3, name, n_polygons, count(v) AS n_vertices, {BOUNDS}
 FROM (SELECT * EXCLUDE (geom), coalesce(len(geom.coords), 0)::INT AS n_polygons

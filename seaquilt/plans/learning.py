@@ -51,8 +51,8 @@ def standardized(vessels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add a ``features`` vector of mean 0 and variance 1. Unknown and constant values give 0."""
     moments = vessels.select(*(F.struct(F.avg(c), F.stddev_pop(c)) for c in columns)).first()
     scaled = [
-        F.zeroifnull((F.col(name) - mean) / spread) if (spread or 0) > _CONSTANT_SPREAD else F.lit(0.0)
-        for name, (mean, spread) in zip(columns, moments)
+        F.zeroifnull((F.col(name) - mean) / sd) if (sd or 0) > _CONSTANT_SPREAD else F.lit(0.0)
+        for name, (mean, sd) in zip(columns, moments)
     ]
     return vessels.withColumn("features", array_to_vector(F.array(*scaled)))
 
@@ -149,7 +149,8 @@ def counterfactual_effort(
     rows = materialize(
         cohort.read_panel(spark, data_dir, closure)
         .join(read_table(spark, data_dir, "vessels"), "mmsi", "left")
-        .select(*cohort.VESSEL_MONTH, F.when(F.col("post"), role).alias("role"), "hours", "geartype")
+        .withColumn("role", F.when(F.col("post"), role))
+        .select(*cohort.VESSEL_MONTH, "role", "hours", "geartype")
     )
     predictions = with_expected_hours(rows.where("role IS NULL"), rows.where("role IS NOT NULL"))
     return predictions.drop("geartype")

@@ -26,14 +26,17 @@ _BEYOND_BANDS = -1
 
 def daily_visits(effort: DataFrame) -> DataFrame:
     """The ``hours`` of each identified vessel per day and cell."""
-    identified = effort.where("mmsi IS NOT NULL")
-    return identified.groupBy("mmsi", "date", "lat", "lon").agg(F.sum("fishing_hours").alias("hours"))
+    return (
+        effort.where("mmsi IS NOT NULL")
+        .groupBy("mmsi", "date", "lat", "lon")
+        .agg(F.sum("fishing_hours").alias("hours"))
+    )
 
 
 def trips(effort: DataFrame, max_gap_days: int) -> DataFrame:
     """Each vessel's fishing days, grouped into trips by the gaps between them."""
     visits = materialize(daily_visits(effort.where("fishing_hours > 0")))
-    days = visits.select("mmsi", "date").distinct().selectExpr("*", "date start_date", "date end_date")
+    days = visits.selectExpr("mmsi", "date", "date AS start_date", "date AS end_date").distinct()
     trip = Window.partitionBy("mmsi", "trip_no")
     numbered = number_spells(days, "mmsi", max_gap_days, "trip_no").select(
         "mmsi", "date", "trip_no", F.count("*").over(trip).alias("n_days")
@@ -60,8 +63,9 @@ def monthly_travel(effort: DataFrame, max_move_km: float = math.inf) -> DataFram
     in_order = Window.partitionBy("mmsi").orderBy("date")
     follows = F.datediff("date", F.lag("date").over(in_order)) == 1
     move = F.when(F.col("km") <= max_move_km, F.col("km"))
+    position = F.when(sphere.length(F.col("sum")) >= _MIN_DIRECTION, F.col("sum"))
     return (
-        days.withColumn("position", F.when(sphere.length(F.col("sum")) >= _MIN_DIRECTION, F.col("sum")))
+        days.withColumn("position", position)
         .withColumn("origin", F.when(follows, F.lag("position").over(in_order)))
         .withColumn("km", sphere.great_circle_km(F.col("origin"), F.col("position")))
         .groupBy("mmsi", F.year("date").alias("year"), F.month("date").alias("month"))
@@ -101,7 +105,8 @@ def effort_displacement(
     by_vessel = (
         CellCover.of_runs(runs, [], least=["outside", "place"])
         .tag(read_effort(spark, data_dir).where("mmsi IS NOT NULL"), "left")
-        .groupBy("mmsi", "outside", F.coalesce("place", F.lit("high_seas")).alias("place"), cohort.post(closure))
+        .fillna("high_seas", "place")
+        .groupBy("mmsi", "outside", "place", cohort.post(closure))
         .agg(F.sum("fishing_hours").alias("hours"))
     )
     in_cohort = F.some(~F.col("outside") & ~F.col("post")).over(Window.partitionBy("mmsi"))
@@ -135,5 +140,8 @@ def effort_by_distance_band(
         CellCover.of_runs(runs, [], least=["band_km"])
         .tag(effort, "left")
         .groupBy("year", F.coalesce("band_km", F.lit(_BEYOND_BANDS)).alias("band_km"))
-        .agg(sum_or_zero("fishing_hours").alias("hours"), F.count_distinct("mmsi").alias("n_vessels"))
+        .agg(
+            sum_or_zero("fishing_hours").alias("hours"),
+            F.count_distinct("mmsi").alias("n_vessels"),
+        )
     )

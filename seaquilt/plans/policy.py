@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,7 @@ from seaquilt.operators.moments import t_test_p_value
 from seaquilt.operators.regression import STATISTICS, Model, Panel, indicators
 from seaquilt.operators.two_way import fit_two_way
 from seaquilt.plans import cohort
-from seaquilt.plans.study import CLOSURE, Closure
+from seaquilt.plans.study import CLOSURE, RESIDENT_MONTHS, Closure
 from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
 from seaquilt.sources.store import ProductStore
@@ -141,6 +141,30 @@ def difference_in_differences(
     return treated_against_controls(sample, "hours", closure)
 
 
+@job
+def effect_by_dependence(
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure = CLOSURE,
+    min_months: int = RESIDENT_MONTHS,
+) -> DataFrame:
+    """Ask who bore the closure: its effect on the site's residents, and on mere passers-by."""
+    months_inside = F.count_if(~F.col("post") & (F.col("inside_hours") > 0))
+    resident = months_inside.over(Window.partitionBy("mmsi")) >= min_months
+    sample = materialize(
+        cohort.read_panel(spark, data_dir, closure)
+        .where("in_cohort OR eligible")
+        .withColumn("dependence", F.when(resident, "resident").otherwise("passer_by"))
+    )
+
+    def effect_on(dependence: str) -> DataFrame:
+        rows = sample.where(F.col("eligible") | (F.col("dependence") == dependence))
+        table = treated_against_controls(rows, "hours", closure)
+        return table.select(F.lit(dependence).alias("dependence"), "*")
+
+    return effect_on("resident").unionByName(effect_on("passer_by"))
+
+
 @job
 def vessel_ground_fixed_effects(
     spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, max_passes: int = 200
@@ -155,16 +179,19 @@ def vessel_ground_fixed_effects(
         .tag(identified, "left")
         .groupBy(*cohort.VESSEL_MONTH, *grid.degree_square())
         .agg(sum_or_zero("fishing_hours").alias("hours"), F.some("inside").alias("inside"))
-        .select("mmsi", F.expr("lat_deg * 360 + lon_deg AS square"), "hours", "inside", cohort.post(closure))
+        .withColumn("square", F.col("lat_deg") * 360 + F.col("lon_deg"))
+        .select("mmsi", "square", "hours", "inside", cohort.post(closure))
     )
     displaced = observations.where("inside AND NOT post").selectExpr("mmsi", "true AS displaced")
     marked = observations.join(displaced.distinct(), "mmsi", "left").withColumn(
         "cohort_post", F.col("post") & F.col("displaced").isNotNull()
     )
-    fit = fit_two_way(marked, "hours", ["post", "cohort_post"], "mmsi", "square", max_passes=max_passes)
+    terms = ["post", "cohort_post"]
+    fit = fit_two_way(marked, "hours", terms, "mmsi", "square", max_passes=max_passes)
     sizes = fit.n, fit.n_units, fit.n_places
     table = [(term, estimate, *sizes) for term, estimate in fit.estimates.items() if fit.n]
-    return _result(spark, table, "term string, estimate double, n long, n_vessels long, n_squares long")
+    schema = "term string, estimate double, n long, n_vessels long, n_squares long"
+    return _result(spark, table, schema)
 
 
 def _fleet_panel(spark: SparkSession, data_dir: str, closure: Closure) -> Panel:

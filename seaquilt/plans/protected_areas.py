@@ -45,19 +45,25 @@ def piece_centroids(polygons: DataFrame) -> DataFrame:
 
 
 def centroids(polygons: DataFrame, points: DataFrame) -> DataFrame:
-    """``lon`` and ``lat`` for each piece and point of the sites that are not uncategorised."""
+    """One point, also as ``lon`` and ``lat``, per piece and point of the categorised sites.
+
+    A missing category is no reason to leave a site out. All points have the same kind.
+    """
     categorised = F.col("iucn_cat").isNull() | ~F.col("iucn_cat").isin(*study.UNCATEGORISED)
-    return _stack(
+    places = _stack(
         piece_centroids(polygons.where(categorised)).drop("geom"),
         features.explode_points(points.where(categorised)),
     )
+    return places.withColumn("geom", G.point(kind="MULTIPOINT"))
 
 
 def merge_sites(polygons: DataFrame, points: DataFrame) -> DataFrame:
     """One row per site, described by its first polygon feature or else its first point feature."""
     details = ("name", "iso3", "iucn_cat", "status_yr")
     is_point = F.col("source") == "points"
-    presence = F.when(F.every(is_point), "points").when(F.some(is_point), "both").otherwise("polygons")
+    presence = (
+        F.when(F.every(is_point), "points").when(F.some(is_point), "both").otherwise("polygons")
+    )
     sites = _stack(polygons, points).groupBy("wdpaid").agg(
         presence.alias("presence"),
         F.count_if(~is_point).alias("n_polygon_features"),
@@ -138,14 +144,14 @@ def mpa_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def buffer_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the area of each circle around a point site with the area that the site reports."""
-    return circles(read_table(spark, data_dir, "mpa_points")).selectExpr(
-        "feature_id", "piece", "rep_area", "radius", "area_km2 test_area", "area_km2 - rep_area diff"
-    )
+    measured = "area_km2 AS test_area", "area_km2 - rep_area AS diff"
+    drawn = circles(read_table(spark, data_dir, "mpa_points"))
+    return drawn.selectExpr("feature_id", "piece", "rep_area", "radius", *measured)
 
 
 @job
 def mpa_footprints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish all footprints as one layer. Pieces state their measured area, circles the reported."""
+    """Publish all footprints as one layer. Circles state the reported area, not the measured."""
     area = F.expr("IF(source = 'points', rep_area, area_km2)").alias("mpa_area")
     layer = footprints(*read_sites(spark, data_dir)).select(
         *PIECE_KEY, "wdpaid", "name", "iso3", "iucn_cat", area, "geom"

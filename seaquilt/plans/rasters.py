@@ -36,7 +36,7 @@ def publish_annual_raster(effort: DataFrame, year: int, store: ProductStore) ->
 
 
 def monthly_means(effort: DataFrame, year: int, whole_year: bool = False) -> DataFrame:
-    """Per cell, a year's total and its mean over the months with known hours, or over all twelve."""
+    """Per cell, a year's total and its mean over the months with known hours, or all twelve."""
     total, n_months = F.sum("total_fishing_hours"), F.count("total_fishing_hours")
     return (
         cell_totals(effort.where(F.col("year") == year), "month")
@@ -66,7 +66,8 @@ def monthly_mean_raster(
     whole_year: bool = False,
 ) -> DataFrame:
     """Publish one year's mean monthly fishing hours, on the same grid as its total."""
-    cells = monthly_means(read_effort(spark, data_dir), year, whole_year).drop("total_fishing_hours")
+    means = monthly_means(read_effort(spark, data_dir), year, whole_year)
+    cells = means.drop("total_fishing_hours")
     store = ProductStore(spark, out_dir)
     return publish_raster(cells, "mean_fishing_hours", "monthly_mean_raster", store)
 
@@ -76,4 +77,5 @@ def raster_summary(spark: SparkSession, data_dir: str, year: int = study.LAST_YE
     """Describe both rasters of a year: their size, extent and range of values."""
     bands = "stack(2, 'total', total_fishing_hours, 'monthly_mean', mean_fishing_hours)"
     cells = monthly_means(read_effort(spark, data_dir), year)
-    return summarize(cells.selectExpr("lat", "lon", f"{bands} AS (raster, value)"), "raster", "value")
+    values = cells.selectExpr("lat", "lon", f"{bands} AS (raster, value)")
+    return summarize(values, "raster", "value")

@@ -13,7 +13,7 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, scan_runs
-from seaquilt.operators.dissolve import dissolve, union_area
+from seaquilt.operators.dissolve import union_area
 from seaquilt.operators.evaluation import spread
 from seaquilt.operators.features import explode_pieces
 from seaquilt.operators.spatial_join import PolygonLayer
@@ -22,7 +22,7 @@ from seaquilt.plans.coverage import read_footprints_and_zones
 from seaquilt.plans.effort import mean_yearly_hours
 from seaquilt.plans.layers import publish_layer
 from seaquilt.plans.protected_areas import PIECE_KEY
-from seaquilt.plans.zones import zone_cover
+from seaquilt.plans.zones import national_seas, zone_cover
 from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
 
@@ -47,7 +47,8 @@ def planning_units(seas: DataFrame, degrees: float) -> DataFrame:
         .transform(spread, "column", "row")
         .distinct()
         .withColumn("box", G.square(F.col("column"), F.col("row"), degrees))
-        .select(box.ymin.alias("south"), box.xmin.alias("west"), G.polygonal(G.rectangle(box)).alias("geom"))
+        .withColumn("geom", G.polygonal(G.rectangle(box)))
+        .select(box.ymin.alias("south"), box.xmin.alias("west"), "geom")
         .withColumn("area_km2", shapes.polygon_km2(F.col("geom.coords")))
     )
     return PolygonLayer(seas.select("ecoregion", "geom")).clip(squares)
@@ -57,7 +58,7 @@ def appraise_units(
     zones: DataFrame, footprints: DataFrame, cells: DataFrame, degrees: float
 ) -> DataFrame:
     """Every unit with its ``area_km2``, ``protected_km2`` and mean yearly ``displaced_hours``."""
-    seas = materialize(dissolve(zones, ["ecoregion"]))
+    seas = national_seas(zones)
     units = materialize(planning_units(seas, degrees))
     footprints = materialize(footprints.select(*PIECE_KEY, "area_km2", "geom"))
 
@@ -68,7 +69,7 @@ def appraise_units(
     open_cells = closed.tag(cells, "left").where("closed IS NULL")
     corner = {"south": F.floor(F.col("lat") / degrees), "west": F.floor(F.col("lon") / degrees)}
     fishing = (
-        zone_cover(seas, ["ecoregion"])
+        zone_cover(seas, ["ecoregion"], half_open=True)
         .tag(open_cells)
         .groupBy("ecoregion", *((steps * degrees).alias(name) for name, steps in corner.items()))
         .agg(F.sum("mean_fishing_hours").alias("displaced_hours"))
@@ -120,7 +121,6 @@ def reserve_network_design(
     """
     footprints, zones = read_footprints_and_zones(spark, data_dir)
     cells = mean_yearly_hours(read_effort(spark, data_dir))
-    chosen = choose_units(appraise_units(zones, footprints, cells, unit_degrees), target).select(
-        *UNIT_KEY, "pick", "added_km2", "displaced_hours", "sea_km2", "fraction_before", "fraction_after", "geom"
-    )
-    return publish_layer(chosen, "proposed_reserves", out_dir).drop("geom", *G.BOUNDS)
+    chosen = choose_units(appraise_units(zones, footprints, cells, unit_degrees), target)
+    measures = "added_km2", "displaced_hours", "sea_km2", "fraction_before", "fraction_after"
+    return publish_layer(chosen, "proposed_reserves", out_dir).select(*UNIT_KEY, "pick", *measures)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from seaquilt.functions.grid import Box
+from seaquilt.functions.grid import WORLD, Box
 
 FIRST_YEAR = 2012
 LAST_YEAR = 2016
@@ -43,16 +43,22 @@ NO_COUNTRY = "NA"
 PROTECTION_TARGET = 0.1
 AMBITIOUS_TARGET = 0.3
 
+# A vessel that fished inside a site in this many months depended on it.
+RESIDENT_MONTHS = 3
+
 
 class Closure(NamedTuple):
-    """A site closed to fishing from ``year`` on, a box around it, and its state's id prefix."""
+    """A site closed to fishing from ``year`` on, and how its state's vessel ids begin.
+
+    Only effort in ``box`` can be inside the site. A tight box spares the reading of other rows.
+    """
 
     site: int
-    box: Box
     year: int
     local_prefix: str
+    box: Box = WORLD
 
 
 CLOSURE = Closure(
-    site=309888, box=Box(west=-176, east=-169, south=-7, north=0), year=2015, local_prefix="529"
+    site=309888, year=2015, local_prefix="529", box=Box(west=-176, east=-169, south=-7, north=0)
 )

@@ -66,6 +66,11 @@ def _cut_waters(claimed: DataFrame, regions: DataFrame) -> DataFrame:
     return layer.clip(waters)
 
 
+def national_seas(zones: DataFrame) -> DataFrame:
+    """Each ecoregion's zones as one shape, in which waters with two claimants count once."""
+    return materialize(dissolve(zones, ["realm", "province", "ecoregion"]))
+
+
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_zones(read_claims(spark, data_dir), read_table(spark, data_dir, "ecoregions"))
 

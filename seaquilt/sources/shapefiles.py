@@ -72,7 +72,8 @@ def decode_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     chunks = _expand(labelled, _split, _CHUNK).hint("rebalance")
     records = materialize(_expand(chunks, decode_chunk, _RECORD))
 
-    rejected = records.where("reason IS NOT NULL").groupBy("layer").agg(F.min("reason").alias("reason"))
+    faults = records.where("reason IS NOT NULL")
+    rejected = faults.groupBy("layer").agg(F.min("reason").alias("reason"))
     kind = F.expr("IF(kind = 'POLYGON' AND size(coords) > 1, 'MULTIPOLYGON', kind)")
     geom = F.when(F.col("kind").isNotNull(), G.geometry(kind, F.col("coords"), F.col("crs")))
     features = (

@@ -94,6 +94,16 @@ class ProductStore:
     def read(self, name: str) -> DataFrame:
         return self.get(name).read()
 
+    def superseded(self, name: str) -> list[str]:
+        """The paths that new readers no longer need, for whoever clears storage.
+
+        A version that builds on earlier ones names them in its ``holdings`` note.
+        """
+        latest = self.get(name)
+        needed = latest.notes.get("holdings", ())
+        older = (version for version in self.versions(name) if version < latest.version)
+        return [f"{self.folder(name)}/{version}" for version in older if version not in needed]
+
     def publish_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
     ) -> Product:

@@ -76,7 +76,8 @@ def stream_monthly_grid(
 ) -> DataFrame:
     """Maintain the worldwide monthly effort grid. Late rows update the month of their own date."""
     store = ProductStore(spark, out_dir)
-    grid = BatchTable(store, "monthly_grid", f"year int, month int, {_CELL}, n_points long", BY_MONTH)
+    schema = f"year int, month int, {_CELL}, n_points long"
+    grid = BatchTable(store, "monthly_grid", schema, BY_MONTH)
     quarantine = quarantine_table(store)
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -109,10 +110,14 @@ def stream_zone_effort(
     keys = *ZONE_KEY, "year", "month"
     sums = sum_or_zero("hours").alias("hours"), F.sum("n_points").alias("n_points")
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "mmsi").agg(*sums)
+
     def process(parsed: DataFrame, batch: int) -> None:
         changes = cover.tag(usable(parsed)).selectExpr("*", "fishing_hours hours", "1 n_points")
-        months = by_vessel.upsert(batch, changes, lambda rows: rows.groupBy(*keys, "mmsi").agg(*sums))
-        totals = by_vessel.read(months).groupBy(*keys).agg(*sums, F.count("mmsi").alias("n_vessels"))
+        months = by_vessel.upsert(batch, changes, add_up)
+        n_vessels = F.count("mmsi").alias("n_vessels")
+        totals = by_vessel.read(months).groupBy(*keys).agg(*sums, n_vessels)
         by_zone.replace(batch, totals, months)
 
     return feed.follow(data_dir, by_zone, process)

@@ -36,9 +36,9 @@ class BatchTable:
         self._stored_schema = f"{schema}, _batch long, _partition long"
 
     def notes(self) -> dict[str, Any]:
-        """The last ``batch`` applied, the ``holdings`` of each version, and the batch's notes."""
+        """The last ``batch`` applied, and whatever was noted with it."""
         latest = self._store.latest(self._name)
-        return latest.notes if latest else {"batch": -1, "holdings": []}
+        return latest.notes if latest else {"batch": -1}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         return set(rows.agg(F.collect_set(F.expr(self._partition))).first()[0])
@@ -48,13 +48,15 @@ class BatchTable:
         holdings = self._holdings(lambda partition: partitions is None or partition in partitions)
         if not holdings:
             return self.spark.createDataFrame([], self._schema).limit(0)
-        wanted = {partition for _, _, held in holdings for partition in held}
-        current = [(batch << 32) + partition for _, batch, held in holdings for partition in held]
+        current = [(batch, partition) for batch, held in holdings.values() for partition in held]
+        wanted = ", ".join({str(partition) for _, partition in current})
+        pairs = ", ".join(str((batch << 32) + partition) for batch, partition in current)
+        # The first filter reaches the scan. The second drops rows that a later batch replaced.
         return (
             self.spark.read.schema(self._stored_schema)
-            .parquet(*(f"{self.folder}/{version}" for version, _, _ in holdings))
-            .where(f"_partition IN ({', '.join(map(str, wanted))})")
-            .where(f"shiftleft(_batch, 32) + _partition IN ({', '.join(map(str, current))})")
+            .parquet(*(f"{self.folder}/{version}" for version in holdings))
+            .where(f"_partition IN ({wanted})")
+            .where(f"shiftleft(_batch, 32) + _partition IN ({pairs})")
             .select(*self._schema.names)
         )
 
@@ -67,7 +69,11 @@ class BatchTable:
         self._commit(batch, rows, partitions, replaced=partitions, notes={})
 
     def upsert(
-        self, batch: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
+        self,
+        batch: int,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        **notes: Any,
     ) -> set[int]:
         """Merge changes into the stored rows, and return the partitions that they touch.
 
@@ -80,14 +86,17 @@ class BatchTable:
         self._commit(batch, merged, touched, replaced=touched, notes=notes)
         return touched
 
-    def _holdings(self, keep: Callable[[int], bool]) -> list[tuple[str, int, list[int]]]:
-        """(version, batch, partitions) for each version that holds any partition to keep."""
+    def _holdings(self, keep: Callable[[int], bool]) -> dict[str, tuple[int, list[int]]]:
+        """The batch and the current partitions of each version that holds any to keep."""
         latest = self._store.latest(self._name)
         if latest is None:
-            return []
-        own = latest.version, latest.notes["batch"], latest.notes["partitions"]
-        holdings = [(v, b, list(filter(keep, held))) for v, b, held in [*latest.notes["holdings"], own]]
-        return [holding for holding in holdings if holding[2]]
+            return {}
+        own = {latest.version: (latest.notes["batch"], latest.notes["partitions"])}
+        return {
+            version: (batch, kept)
+            for version, (batch, held) in (latest.notes["holdings"] | own).items()
+            if (kept := list(filter(keep, held)))
+        }
 
     def _commit(
         self,

@@ -40,7 +40,7 @@ def inside(edges, x, y):
     for part in np.array_split(np.argsort(y), len(y) // BLOCK + 1):
         if len(part):
             px, py = x[part, None], y[part, None]
-            level = (edges[:, 1::2].max(axis=1) >= py.min()) & (edges[:, 1::2].min(axis=1) <= py.max())
+            level = (edges[:, 1::2].max(1) >= py.min()) & (edges[:, 1::2].min(1) <= py.max())
             x0, y0, x1, y1 = edges[level & (edges[:, 1] != edges[:, 3])].T
             crossed = ((y0 > py) != (y1 > py)) & (px < x0 + (py - y0) * (x1 - x0) / (y1 - y0))
             odd[part] = crossed.sum(axis=1) % 2
@@ -71,7 +71,7 @@ def boundary(groups):
     middle, step = (fragments[:, :2] + fragments[:, 2:]) / 2, fragments[:, 2:] - fragments[:, :2]
     normal = 1e-10 * step[:, ::-1] * [-1, 1] / np.hypot(*step.T)[:, None]
     left, right = (
-        np.all([np.any([inside(shape, *side.T) for shape in group], axis=0) for group in groups], axis=0)
+        np.all([np.any([inside(shape, *side.T) for shape in group], 0) for group in groups], 0)
         for side in (middle + normal, middle - normal)
     )
     kept = np.vstack([fragments[left & ~right], fragments[right & ~left][:, [2, 3, 0, 1]]])
@@ -131,7 +131,7 @@ def distance(edges, x, y):
 def circle(lon, lat, area):
     radius = math.sqrt(area / math.pi) / (math.cos(math.radians(lat)) * 111.32)
     angles = np.radians([*range(0, 360, 3), 0])
-    return edges_of([np.column_stack([lon + radius * np.cos(angles), lat + radius * np.sin(angles)])])
+    return edges_of([[lon, lat] + radius * np.column_stack([np.cos(angles), np.sin(angles)])])
 
 
 def douglas_peucker(path, tolerance):
@@ -140,7 +140,8 @@ def douglas_peucker(path, tolerance):
     if not distances or max(distances) <= tolerance:
         return path[[0, -1]]
     split = 1 + int(np.argmax(np.round(distances, 12)))
-    before, after = douglas_peucker(path[: split + 1], tolerance), douglas_peucker(path[split:], tolerance)
+    before = douglas_peucker(path[: split + 1], tolerance)
+    after = douglas_peucker(path[split:], tolerance)
     return np.vstack([before[:-1], after])
 
 
@@ -192,7 +193,8 @@ def least_squares(columns, outcome):
     if n > rank:
         squares, slack = np.where(slack > 1e-9, residual**2, 0), np.maximum(slack, 1e-9)
         classical = np.full(n, squares.sum() / (n - rank))
-        weights = [classical, squares, squares * n / (n - rank), squares / slack, squares / slack**2]
+        scaled = squares * n / (n - rank)
+        weights = [classical, squares, scaled, squares / slack, squares / slack**2]
         errors = np.sqrt(np.array(weights) @ influence.T**2)
     r2 = 1 - residual @ residual / (n * y.var()) if y.min() < y.max() else np.nan
     return dict(zip(names, np.vstack([estimates, errors]).T)), r2, rank

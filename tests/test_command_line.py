@@ -9,7 +9,8 @@ from tests.support import report, tuples, write_tables
 
 
 def test_options_change_only_the_fields_that_they_name():
-    options = job_options(vessels_inside_area, ["out_dir=/out", 'closure={"site":7,"box":{"west":1}}'])
+    assignments = ["out_dir=/out", 'closure={"site":7,"box":{"west":1}}']
+    options = job_options(vessels_inside_area, assignments)
     closure = CLOSURE._replace(site=7, box=CLOSURE.box._replace(west=1))
     assert options == {"out_dir": "/out", "closure": closure}
 

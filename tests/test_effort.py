@@ -100,7 +100,8 @@ def test_yearly_mean_counts_years_with_known_hours(spark, tmp_path):
     write_daily_files(tmp_path, lines + [report("2012-01-01", 2, 2, 1, "NA")])
     means = effort.mean_yearly_effort(spark, tmp_path, tmp_path / "out")
     assert tuples(means) == {(0, 0, 8), (1, 1, 3), (2, 2, None)}
-    (file,) = Path(ProductStore(spark, tmp_path / "out").get("mean_yearly_effort").path).glob("*.csv")
+    stored = ProductStore(spark, tmp_path / "out").get("mean_yearly_effort")
+    (file,) = Path(stored.path).glob("*.csv")
     assert file.read_text().startswith("lat,lon,mean_fishing_hours\n")
 
 

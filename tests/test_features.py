@@ -93,7 +93,8 @@ def test_outlines_are_ordered_closed_and_checked(spark, tmp_path):
     }
     rows = [(number, *vertex) for number, vertices in outlines.items() for vertex in vertices]
     data_dir = write_tables(tmp_path, outline_vertices=rows)
-    plain, holed, *rejected = sorted(protected_areas.polygons_from_vertices(spark, data_dir).collect())
+    assembled = protected_areas.polygons_from_vertices(spark, data_dir)
+    plain, holed, *rejected = sorted(assembled.collect())
     assert plain == (1, True, 1, 5, pytest.approx(12308.78, abs=0.01))
     assert holed[:4] == (2, True, 2, 9)
     assert rejected == [(number, False, None, None, None) for number in (3, 4, 5, 6)]
@@ -101,7 +102,8 @@ def test_outlines_are_ordered_closed_and_checked(spark, tmp_path):
 
 def test_islands_of_chosen_countries(spark):
     atoll = polygon(box(0, 0, 4, 4), box(1, 1, 3, 3))
-    eez = frame(spark, [(1, "", "PER", atoll), (2, "", "KIR", None), (3, "", "KIR", atoll)], SCHEMAS["eez"])
+    rows = [(1, "", "PER", atoll), (2, "", "KIR", None), (3, "", "KIR", atoll)]
+    eez = frame(spark, rows, SCHEMAS["eez"])
     assert tuples(layers.islands(eez), "ring_id", "feature_id") == {(2, 1), (4, 3)}
     chosen = features.with_bounds(layers.islands(eez, ["KIR"]))
     assert tuples(chosen, "feature_id", "geom.kind", *G.BOUNDS) == {(3, "POLYGON", 1, 1, 3, 3)}

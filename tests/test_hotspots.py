@@ -48,7 +48,11 @@ def test_grounds_match_a_flood_fill(spark, data_dir, duck):
     ).fetchall()
     hours = {(row, column): total for row, column, total in active}
     steps = list(product([-1, 0, 1], repeat=2))
-    links = (((r, c), (r + dr, (c + dc + 1800) % 3600 - 1800)) for r, c in hours for dr, dc in steps)
+    links = (
+        ((row, column), (row + north, (column + east + 1800) % 3600 - 1800))
+        for row, column in hours
+        for north, east in steps
+    )
     least = brute_force.components(hours, (link for link in links if link[1] in hours))
     cells = pd.DataFrame([(*np.divide(least[cell], 10), total) for cell, total in hours.items()])
     expected = cells.groupby([0, 1])[2].agg(n_cells="count", hours="sum")

@@ -77,7 +77,8 @@ def test_rows_of_a_batch_do_not_affect_each_other(rows):
 @examples
 @given(st.lists(corners, min_size=3, max_size=30), st.sampled_from([0.013, 0.13, 0.27]))
 def test_thinning_follows_the_recursive_rule(ring, tolerance):
-    (actual,) = brute_force.rings_of({"coords": shapes.thinner(tolerance)(column([ring]))[0].as_py()})
+    (coords,) = shapes.thinner(tolerance)(column([ring])).to_pylist()
+    (actual,) = brute_force.rings_of({"coords": coords})
     expected = brute_force.douglas_peucker(np.array([*ring, ring[0]]), tolerance)
     assert actual.tolist() == expected.tolist()
 

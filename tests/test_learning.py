@@ -23,7 +23,7 @@ def test_gear_is_recognised_on_held_out_vessels(spark, data_dir):
 
 def test_held_out_labels_do_not_reach_the_classifier(spark):
     signs = {name: F.sin(F.col("id") * (i + 1)) for i, name in enumerate(learning.GEAR_SIGNS)}
-    vessels = spark.range(60).withColumns(signs).selectExpr("*", "IF(id < 40, 'train', 'test') split")
+    vessels = spark.range(60).withColumns(signs | {"split": F.expr("IF(id < 40, 'train', 'test')")})
 
     def predictions(held_out_label):
         label = f"IF(split = 'test', '{held_out_label}', IF(log_hours > 0, 'seine', 'trawl'))"
@@ -58,7 +58,8 @@ def test_segments_are_tight_and_settled(spark, data_dir, duck):
     distances = ((scaled.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == list(range(6))
     assert (distances.argmin(axis=1) == rows["segment"]).mean() >= 0.97
-    assert distances[np.arange(len(rows)), rows["segment"]].sum() <= 0.3 * (scaled**2).sum(axis=0).sum()
+    to_own_centre = distances[np.arange(len(rows)), rows["segment"]]
+    assert to_own_centre.sum() <= 0.3 * (scaled.to_numpy() ** 2).sum()
 
 
 def test_predicted_hours_beat_the_median(spark, data_dir, duck):

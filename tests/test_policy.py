@@ -10,7 +10,7 @@ from seaquilt.operators.moments import t_test_p_value
 from seaquilt.operators.regression import MAX_CELLS, STATISTICS, Model, Panel
 from seaquilt.operators.two_way import NotConverged, fit_two_way
 from seaquilt.plans import policy
-from seaquilt.plans.cohort_sql import COHORT_CTE, CONTROLS_CTE, VESSEL_MONTH_PANEL
+from seaquilt.plans.cohort_sql import COHORT_CTE, CONTROLS_CTE, RESIDENT_VESSELS, VESSEL_MONTH_PANEL
 from seaquilt.plans.effort_sql import EFFORT_CTE
 from seaquilt.plans.study import CLOSURE
 from tests.brute_force import dummies, least_squares
@@ -33,8 +33,10 @@ def before_after(rows):
     for sample, part in {"all": rows, "kir": rows[rows["kir"]]}.items():
         for model, (terms, r2, _) in enumerate(nested_fits(part) if len(part) else [], start=1):
             for term in ("intercept", "post"):
-                table.append((sample, model, term, *terms.get(term, UNDEFINED)[[0, 4]], len(part), r2))
-    return pd.DataFrame(table, columns=["sample", "model", "term", "estimate", "robust_se", "n", "r2"])
+                estimate, error = terms.get(term, UNDEFINED)[[0, 4]]
+                table.append((sample, model, term, estimate, error, len(part), r2))
+    columns = ["sample", "model", "term", "estimate", "robust_se", "n", "r2"]
+    return pd.DataFrame(table, columns=columns)
 
 
 def against_controls(rows):
@@ -98,7 +100,8 @@ def test_post_survives_when_no_vessel_is_seen_on_both_sides(spark):
 
 
 def test_constant_hours_show_no_effect(spark):
-    table = policy.before_after_table(spark.createDataFrame(sparse_panel(5).assign(hours=0.3)), "hours")
+    rows = spark.createDataFrame(sparse_panel(5).assign(hours=0.3))
+    table = policy.before_after_table(rows, "hours")
     assert tuples(table.where("term = 'post'"), "estimate", "stars", "r2") == {(0.0, "", None)}
 
 
@@ -116,12 +119,26 @@ def test_fleet_wide_effects_and_errors(spark, data_dir, panel, as_on_a_cluster):
     assert_same_rows(policy.ols_fixed_effects(spark, data_dir), effects, **CLOSE)
 
 
-def test_difference_in_differences(spark, data_dir, duck):
-    sample = duck.sql(
+@pytest.fixture(scope="module")
+def comparison(duck):
+    return duck.sql(
         f"""WITH {EFFORT_CTE}, {COHORT_CTE}, {CONTROLS_CTE}
         FROM panel WHERE in_cohort OR mmsi IN (FROM controls)"""
     ).df()
-    assert_same_rows(policy.difference_in_differences(spark, data_dir), against_controls(sample), **CLOSE)
+
+
+def test_difference_in_differences(spark, data_dir, comparison):
+    actual = policy.difference_in_differences(spark, data_dir)
+    assert_same_rows(actual, against_controls(comparison), **CLOSE)
+
+
+def test_effect_by_dependence(spark, data_dir, duck, comparison):
+    resident = comparison["mmsi"].isin(duck.sql(RESIDENT_VESSELS).df().query("resident")["mmsi"])
+    samples = {"resident": resident | ~comparison["in_cohort"], "passer_by": ~resident}
+    table = policy.effect_by_dependence(spark, data_dir)
+    for name, chosen in samples.items():
+        actual = table.where(table.dependence == name).drop("dependence")
+        assert_same_rows(actual, against_controls(comparison[chosen]), **CLOSE)
 
 
 def test_errors_of_a_case_worked_by_hand(spark):
@@ -164,11 +181,12 @@ def test_vessel_and_square_effects(spark, data_dir, duck):
                year >= 2015 AS post, post AND mmsi IN (SELECT mmsi FROM cohort_years) AS cohort_post
         FROM effort WHERE mmsi IS NOT NULL GROUP BY mmsi, square, year, month"""
     ).df()
-    values = pd.get_dummies(rows[["y", "post", "cohort_post", "mmsi"]], columns=["mmsi"]).astype(float)
+    values = rows[["y", "post", "cohort_post"]].join(pd.get_dummies(rows["mmsi"])).astype(float)
     within = (values - values.groupby(rows["square"]).transform("mean")).to_numpy()
     estimates = np.linalg.lstsq(within[:, 1:], within[:, 0], rcond=1e-9)[0][:2]
-    expected = pd.DataFrame({"term": ["post", "cohort_post"], "estimate": estimates, "n": len(rows)})
-    expected = expected.assign(n_vessels=rows["mmsi"].nunique(), n_squares=rows["square"].nunique())
+    expected = pd.DataFrame({"term": ["post", "cohort_post"], "estimate": estimates}).assign(
+        n=len(rows), n_vessels=rows["mmsi"].nunique(), n_squares=rows["square"].nunique()
+    )
     assert_same_rows(policy.vessel_ground_fixed_effects(spark, data_dir), expected, **CLOSE)
 
 

@@ -20,7 +20,9 @@ WORLD = {
     "eez": [(1, "", "ECU", polygon(box(-95, -5, -85, 5)))],
     "ecoregions": [("Islands", "East", "Pacific", polygon(box(-100, -9, -80, 9)))],
     "country_regions": [("ECU", "Latin America and Caribbe")],
-    "mpa_polygons": [{"feature_id": 1, "wdpaid": CLOSURE.site, "geom": polygon(box(-175, -5, -170, -1))}],
+    "mpa_polygons": [
+        {"feature_id": 1, "wdpaid": CLOSURE.site, "geom": polygon(box(-175, -5, -170, -1))}
+    ],
     "world_countries": [(1, "ECU", "", polygon(box(0, 0, 1e5, 1e5), crs=EQUAL_AREA))],
 }
 PRODUCTS = {
@@ -38,7 +40,7 @@ PRODUCTS = {
 
 
 def finished(out_dir):
-    return {record.parent.relative_to(out_dir).parts for record in out_dir.glob("*/*/_product.json")}
+    return {record.parts[-3:-1] for record in out_dir.glob("*/*/_product.json")}
 
 
 def test_only_unfinished_or_outdated_products_are_rebuilt(spark, tmp_path, monkeypatch):

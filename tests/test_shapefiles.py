@@ -11,7 +11,9 @@ from seaquilt.sources.store import ProductStore
 from tests.brute_force import rings_of
 from tests.support import box, polygon, read_rows, to_pandas, tuples, write_tables
 
-EQUAL_AREA = 'PROJCS["x",PROJECTION["Cylindrical_Equal_Area"],PARAMETER["Standard_Parallel_1",45.0]]'
+EQUAL_AREA = (
+    'PROJCS["x",PROJECTION["Cylindrical_Equal_Area"],PARAMETER["Standard_Parallel_1",45.0]]'
+)
 NULL_SHAPE = struct.pack("<i", 0)
 
 
@@ -40,7 +42,7 @@ def shapefile(name, shapes, table=None, deleted=(), prj=None, cpg=None):
     for number, shape in enumerate(shapes, start=1):
         index += struct.pack(">ii", 50 + len(body) // 2, len(shape) // 2)
         body += struct.pack(">ii", number, len(shape) // 2) + shape
-    shp, shx = (struct.pack(">i20xi72x", 9994, 50 + len(part) // 2) + part for part in (body, index))
+    shp, shx = (struct.pack(">i20xi72x", 9994, 50 + len(raw) // 2) + raw for raw in (body, index))
     dbf = struct.pack("<B3xIHH20x", 3, len(shapes), 33 + 32 * len(table), 1 + 12 * len(table))
     dbf += b"".join(struct.pack("11sc4xB15x", field.encode(), b"C", 12) for field in table) + b"\r"
     for number, values in enumerate(zip(*table.values()), start=1):

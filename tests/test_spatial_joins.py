@@ -85,11 +85,13 @@ def test_runs_are_cropped_and_grown_across_the_antimeridian(spark):
 
 def test_boxes_of_all_sizes_meet_exactly_once(spark):
     random = np.random.default_rng(2)
-    corners, sizes = random.integers(-64, 64, (300, 2)) / 16, 2.0 ** random.integers(-6, 5, (300, 2))
+    corners = random.integers(-64, 64, (300, 2)) / 16
+    sizes = 2.0 ** random.integers(-6, 5, (300, 2))
     boxes = np.hstack([corners, corners + sizes])
     rows = [(number, tuple(bounds)) for number, bounds in enumerate(boxes)]
     schema = "{0} long, box_{0} struct<xmin double, ymin double, xmax double, ymax double>"
-    left, right = frame(spark, rows[:150], schema.format("a")), frame(spark, rows[150:], schema.format("b"))
+    left = frame(spark, rows[:150], schema.format("a"))
+    right = frame(spark, rows[150:], schema.format("b"))
     pairs = box_join(left, "box_a", right, "box_b", [1 / 16, 0.5, 4]).select("a", "b")
     assert sorted(pairs.collect()) == [
         (a, b)
@@ -109,7 +111,8 @@ def test_overlay_agrees_with_brute_force(spark, either_join):
         for a, b in product(range(len(small)), range(len(large)))
     }
     expected = {pair: area for pair, area in areas.items() if area > 1e-6}
-    assert {(r.id, r.zone): r.area_km2 for r in clipped.collect()} == pytest.approx(expected, rel=1e-6)
+    actual = {(row.id, row.zone): row.area_km2 for row in clipped.collect()}
+    assert actual == pytest.approx(expected, rel=1e-6)
 
 
 def test_touching_is_no_overlap_and_a_split_overlap_is_one_row(spark):
@@ -121,12 +124,13 @@ def test_touching_is_no_overlap_and_a_split_overlap_is_one_row(spark):
 def test_nearest_boundaries_at_any_distance(spark, either_join):
     random = np.random.default_rng(6)
     geoms = [RING, polygon(box(6, 0, 7, 4)), polygon(box(-170, -80, 170, -79)), *tangles(7, 5)]
-    places = [(2.0, 2.5), (5.0, 2.0), (180.0, 90.0), *(random.uniform(-90, 90, (60, 2)) * [2, 1]).tolist()]
+    places = [(2.0, 2.5), (5.0, 2.0), (180.0, 90.0)]
+    places += (random.uniform(-90, 90, (60, 2)) * [2, 1]).tolist()
     places += random.uniform(-6, 8, (60, 2)).tolist()
     nearest = nearest_boundary(frame(spark, places, PLACES), layer(spark, geoms)).collect()
     assert len(nearest) == len(places)
     for row in nearest:
-        distances = np.array([brute_force.distance(edges_of(geom), row.lon, row.lat) for geom in geoms])
+        distances = np.array([brute_force.distance(edges_of(g), row.lon, row.lat) for g in geoms])
         assert row.distance_deg == pytest.approx(distances.min())
         assert row.id == np.argmax(distances <= distances.min() + 1e-9)
 

@@ -21,6 +21,7 @@ def test_a_new_version_replaces_the_old_and_a_failed_one_does_not(spark, tmp_pat
         store.publish_table("numbers", spark.range(9).where("assert_true(id < 8) IS NULL"))
     assert store.read("numbers").count() == 2
     assert first.read().count() == 5
+    assert store.superseded("numbers") == [first.path]
 
 
 def test_data_without_a_record_is_not_a_product(spark, tmp_path):
@@ -46,7 +47,8 @@ def test_layers_reload_with_their_types(spark, tmp_path):
 
 
 @pytest.mark.parametrize("limit", [100, 3])
-def test_sorted_csv_is_one_file_unless_it_is_long(spark, tmp_path, monkeypatch, as_on_a_cluster, limit):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_sorted_csv_is_one_file_unless_it_is_long(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(stores, "SINGLE_FILE_ROWS", limit)
     rows = frame(spark, [(None, 0.1), (30, None), (4, 1 / 3), (200, 2.0)], "id long, hours double")
     product = ProductStore(spark, tmp_path).publish_csv_file("rows", rows, [F.asc_nulls_last("id")])

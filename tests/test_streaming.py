@@ -10,7 +10,8 @@ from seaquilt.sources.files import Files
 from seaquilt.sources.store import ProductStore
 from seaquilt.streaming import alerts, grids
 from seaquilt.streaming.feed import Feed
-from tests.support import box, polygon, report, tuples, write_daily_files, write_tables
+from seaquilt.streaming.table import BY_YEAR, BatchTable
+from tests.support import box, frame, polygon, report, tuples, write_daily_files, write_tables
 
 FILE_BY_FILE = Feed(files_per_batch=1)
 
@@ -34,10 +35,22 @@ def stop_at(monkeypatch):
     return arrange
 
 
+def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    store = ProductStore(spark, tmp_path)
+    table = BatchTable(store, "counts", "year int, n long", BY_YEAR)
+    for batch, years in [(0, [2012]), (1, [2012, 2013]), (1, [2012, 2013]), (2, [2013, 2013])]:
+        changes = frame(spark, [(year, 1) for year in years], "year int, n long")
+        table.upsert(batch, changes, lambda rows: rows.groupBy("year").sum("n").toDF("year", "n"))
+    assert sorted(table.read().collect()) == [(2012, 2), (2013, 3)]
+    assert tuples(store.read("counts"), "year") == {(2013,)}
+    assert store.superseded("counts") == [f"{tmp_path}/counts/v00000001"]
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_the_monthly_grid_counts_each_row_once_across_a_stop(spark, tmp_path, stop_at, after):
     lines = [report("2014-01-31", 0, 0, 1, 2), report("2014-01-31", 1, 1, 1, None)]
-    lines += [report("2015-06-01", 0, 0, 1, 1), report("2014-01-02", 0, 0, 1, 3, filed="2015-06-01")]
+    later = {"2015-06-01": 1, "2014-01-02": 3}
+    lines += [report(day, 0, 0, 1, hours, filed="2015-06-01") for day, hours in later.items()]
     write_daily_files(tmp_path, lines + [report("2015-06-01", 99, 0, 1, 1)])
     stop_at("monthly_grid/v00000002", after)
     with pytest.raises(StreamingQueryException):
@@ -54,7 +67,8 @@ def test_the_monthly_grid_counts_each_row_once_across_a_stop(spark, tmp_path, st
 def test_daily_totals_drop_resent_rows_and_close(spark, tmp_path, stop_at):
     day = "2014-01-01"
     lines = [report(day, 0, 0, None, None)] * 2 + [report(day, 0, 0, 1, 2)]
-    lines += [report(day, 0, 0, mmsi, hours, "2014-01-31") for mmsi, hours in [(None, "NA"), (1, 2.0), (1, 3)]]
+    resent = [(None, "NA"), (1, 2.0), (1, 3)]
+    lines += [report(day, 0, 0, mmsi, hours, filed="2014-01-31") for mmsi, hours in resent]
     write_daily_files(tmp_path, lines + [report(day, 0, 0, 2, 50, filed="2014-02-01")])
     stop_at("daily_totals/v00000002", after=False)
     with pytest.raises(StreamingQueryException):
@@ -108,7 +122,8 @@ def test_incremental_loads_apply_each_file_once(spark, tmp_path, stop_at):
     def load():
         return grids.incremental_mean_yearly_effort(spark, tmp_path, tmp_path / "out").collect()
 
-    write_daily_files(tmp_path, [report("2012-01-01", 0, 0, 1, 2), report("2013-01-01", 0, 0, 1, 0)])
+    lines = [report("2012-01-01", 0, 0, 1, 2), report("2013-01-01", 0, 0, 1, 0)]
+    write_daily_files(tmp_path, lines)
     assert load() == [(0, 0, 2, 1)]
 
     # The applied file is changed here only to show that it is never read again.

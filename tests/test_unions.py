@@ -32,7 +32,7 @@ def test_dissolving_removes_shared_borders_and_keeps_holes(spark):
     assert (nothing.n_features, nothing.area_km2, nothing.geom.coords) == (1, 0, [])
 
 
-@pytest.mark.parametrize(("tile_degrees", "tile_vertices"), [(30.0, 10**6), (1.0, 10**6), (1.0, 40)])
+@pytest.mark.parametrize("tile_degrees, tile_vertices", [(30.0, 10**6), (1.0, 10**6), (1.0, 40)])
 def test_union_area_does_not_depend_on_the_tiles(spark, tile_degrees, tile_vertices):
     groups = {
         1: [polygon(box(0, 55, 9, 62), box(2, 57, 4, 59)), polygon([(3, 50), (12, 66), (1, 58)])],

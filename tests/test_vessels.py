@@ -29,7 +29,8 @@ def test_presence_before_the_closure_makes_the_cohort(spark, tmp_path):
         (529000001, 2014, 1, 5, 1),
         (None, 2014, 1, 1, 1),
     ]
-    assert tuples(cohort.vessel_month_panel(spark, data_dir), "mmsi", "post", "kir", "in_cohort") == {
+    panel = cohort.vessel_month_panel(spark, data_dir)
+    assert tuples(panel, "mmsi", "post", "kir", "in_cohort") == {
         (529000001, False, True, True),
         (529000001, True, True, True),
         (52900001, False, False, True),
@@ -70,7 +71,7 @@ def test_moves_cross_the_antimeridian_and_need_two_positions(spark, tmp_path):
 def test_fuel_follows_size_and_activity(spark):
     register = [(1, "", "seine", 10, 100), (2, "", "seine", 40, 1600), (3, "", "trawl", 30, None)]
     register += [(4, "", "seine", None, 0), (5, "", "trawl", None, None)]
-    travel = frame(spark, [(n, 10, 180) for n in range(1, 7)], "mmsi long, hours double, distance_km double")
+    travel = spark.range(1, 7).selectExpr("id AS mmsi", "10D AS hours", "180D AS distance_km")
     model = costs.FuelModel(kw_at_one_ton=10, tonnage_exponent=0.5, fishing_load=0.25)
     rows = costs.with_fuel_cost(travel, frame(spark, register, SCHEMAS["vessels"]), model)
     rows = to_pandas(rows).sort_values("mmsi")
@@ -97,6 +98,7 @@ def test_effects_on_distance_and_fuel(spark, data_dir):
 
     rows = rows.query("in_cohort or eligible").eval("period = year * 100 + month")
     columns = {"intercept": 1} | dummies(rows, "mmsi") | dummies(rows, "period")
-    fit, _, _ = least_squares(columns | {"post": rows.eval("post & in_cohort")}, rows["fuel_cost_usd"])
+    columns["post"] = rows.eval("post & in_cohort")
+    fit, _, _ = least_squares(columns, rows["fuel_cost_usd"])
     effect = costs.fuel_cost_difference(spark, data_dir).where("model = 'pooled'").first()
     assert effect.estimate == pytest.approx(fit["post"][0])

@@ -11,7 +11,15 @@ from seaquilt.plans.effort_sql import EFFORT_CTE, YEARLY_MEANS_CTE
 from seaquilt.plans.geofence_sql import ECOREGION_PROBES_CTE
 from seaquilt.plans.zones_sql import POINT_IN_POLYGON_JOIN
 from tests import brute_force
-from tests.support import SCHEMAS, arrow_table, assert_same_rows, connect, polygon, read_rows, to_pandas
+from tests.support import (
+    SCHEMAS,
+    arrow_table,
+    assert_same_rows,
+    connect,
+    polygon,
+    read_rows,
+    to_pandas,
+)
 
 ZONE = ["iso3", "ecoregion"]
 PIECE = ["source", "feature_id", "piece"]
@@ -101,7 +109,8 @@ def united(parts, zone_table, waters, regions):
         (iso3, ecoregion): brute_force.km2(list(edges), waters[iso3], regions[ecoregion])
         for (iso3, ecoregion), edges in parts.groupby(ZONE)["edges"]
     }
-    table = zone_table.assign(protected_km2=[areas.get(tuple(k), 0) for k in zone_table[ZONE].values])
+    keys = map(tuple, zone_table[ZONE].values)
+    table = zone_table.assign(protected_km2=[areas.get(key, 0) for key in keys])
     return table.eval(f"protected_fraction = protected_km2 / {AREA}")
 
 
@@ -116,7 +125,7 @@ def americas(data_dir, zone_table, cells, parts, ecoregions):
 @pytest.fixture(scope="module")
 def latin_america(spark, data_dir, regions, footprints, ecoregions):
     thinned = [
-        row | {"geom": polygon(*(ring[:-1] for ring in brute_force.simplified_rings(row["geom"], 0.1)))}
+        row | {"geom": polygon(*brute_force.simplified_rings(row["geom"], 0.1))}
         for row in read_rows(data_dir, "eez")
         if row["iso_ter1"] in study.LATIN_AMERICA
     ]
@@ -124,7 +133,8 @@ def latin_america(spark, data_dir, regions, footprints, ecoregions):
     zone_table = cut(waters, regions, [*ZONE, AREA])
     with connect(data_dir) as duck:
         duck.register("eez", arrow_table(thinned, SCHEMAS["eez"]))
-        cells = duck.sql(POINT_IN_POLYGON_JOIN).df().query("-118 <= lon <= -55 and -67 <= lat <= 33")
+        cells = duck.sql(POINT_IN_POLYGON_JOIN).df()
+    cells = cells.query("-118 <= lon <= -55 and -67 <= lat <= 33")
     own = footprints[footprints["iso3"].isin(study.LATIN_AMERICA)]
     table = master(zone_table, cells, overlay(own, zone_table, waters, regions), ecoregions)
     return table.fillna({"norm_hours": 0, "percent_protected": 0})
@@ -140,7 +150,7 @@ def credited(centroids, zone_table, waters, regions):
     found = []
     for iso3, ecoregion, area in zone_table.values:
         west, south, east, north = brute_force.bounds(np.vstack(waters[iso3]))
-        near = centroids[centroids["lon"].between(west, east) & centroids["lat"].between(south, north)]
+        near = centroids.query(f"{west} <= lon <= {east} and {south} <= lat <= {north}")
         for point in near.to_dict("records"):
             sides = ([water, *regions[ecoregion]] for water in waters[iso3])
             if any(brute_force.covers(side, point["lon"], point["lat"]) for side in sides):
@@ -195,7 +205,8 @@ def test_realm_profile(spark, data_dir, duck, ecoregions, regions, footprints):
         FROM yearly_means JOIN ecoregion_probes USING (lat, lon)
         WHERE mean_fishing_hours > 0 AND lon <= -100 AND abs(lat) <= 30"""
     ).df()
-    check(zones.realm_profile, spark, data_dir, with_pressure(table, cells, ["ecoregion"], "area_km2"))
+    expected = with_pressure(table, cells, ["ecoregion"], "area_km2")
+    check(zones.realm_profile, spark, data_dir, expected)
 
 
 def test_overlay_join(spark, data_dir, parts):
@@ -224,7 +235,8 @@ def test_cumulative_protection(spark, data_dir, zone_table, parts, ecoregions):
     dated = parts.assign(year=parts["status_yr"].fillna(0).clip(lower=0))
     table = dated.groupby(["ecoregion", "year"])["cropped_mpa_area"].agg(added_km2="sum")
     table["cumulative_km2"] = table.groupby("ecoregion")["added_km2"].cumsum()
-    table["cumulative_fraction"] = table["cumulative_km2"] / zone_table.groupby("ecoregion")[AREA].sum()
+    whole = zone_table.groupby("ecoregion")[AREA].sum()
+    table["cumulative_fraction"] = table["cumulative_km2"] / whole
     expected = table.reset_index().merge(pd.DataFrame(ecoregions))
     check(coverage.cumulative_protection, spark, data_dir, expected)
 
@@ -238,6 +250,24 @@ def test_protection_gaps(spark, data_dir, united):
     check(coverage.protection_gaps, spark, data_dir, table.query("n_countries > 1"))
 
 
+def test_protection_by_region(spark, data_dir, zone_table, parts, waters, regions, ecoregions):
+    rows = []
+    for ecoregion, countries in zone_table.groupby("ecoregion")["iso3"]:
+        sea = [brute_force.boundary([waters[iso3], regions[ecoregion]]) for iso3 in countries]
+        sites = list(parts["edges"][parts["ecoregion"] == ecoregion])
+        rows.append((ecoregion, brute_force.km2(sea), brute_force.km2(sea, sites) if sites else 0))
+    measures = ["sea_km2", "protected_km2", "shortfall_km2"]
+    table = pd.DataFrame(rows, columns=["ecoregion", *measures[:2]]).merge(pd.DataFrame(ecoregions))
+    table["shortfall_km2"] = (table["sea_km2"] / 10 - table["protected_km2"]).clip(lower=0)
+
+    result = to_pandas(coverage.protection_by_region(spark, data_dir))
+    hierarchy = ["realm", "province", "ecoregion"]
+    for depth, level in enumerate(["world", *hierarchy]):
+        sums = table.assign(level=level).groupby(["level", *hierarchy[:depth]])[measures].sum()
+        expected = sums.reset_index().eval("protected_fraction = protected_km2 / sea_km2")
+        assert_same_rows(result[result["level"] == level][expected.columns], expected, **CLOSE)
+
+
 def test_master_table_of_the_americas(spark, data_dir, americas):
     check(masterdata.zone_masterdata, spark, data_dir, americas)
 
@@ -248,7 +278,8 @@ def test_master_table_of_latin_america(spark, data_dir, latin_america):
 
 def test_protection_against_pressure(spark, data_dir, americas, latin_america):
     trimmed = americas.query("norm_hours < 3 and percent_protected < 1")
-    table = pd.concat([trimmed.assign(scope="americas"), latin_america.assign(scope="latin_america")])
+    scopes = {"americas": trimmed, "latin_america": latin_america}
+    table = pd.concat(rows.assign(scope=scope) for scope, rows in scopes.items())
     classes = np.array(["under_10", "10_to_30", "30_or_more"])
     table["protection"] = classes[np.digitize(table["percent_protected"], [0.1, 0.3])]
     table["mean_norm_hours"] = table.groupby("scope")["norm_hours"].transform("mean")
