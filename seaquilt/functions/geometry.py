@@ -155,6 +155,11 @@ def ring_edges(ring: Column) -> Column:
     return F.arrays_zip(*ends)
 
 
+def outline(coords: Column) -> Column:
+    """The edges of all rings together."""
+    return F.flatten(F.transform(F.flatten(coords), ring_edges))
+
+
 def distance_to_edge(x: Column, y: Column, edge: Column) -> Column:
     """Plane distance from a point to the nearest place on an edge."""
     run, rise, dx, dy = edge.x1 - edge.x0, edge.y1 - edge.y0, x - edge.x0, y - edge.y0

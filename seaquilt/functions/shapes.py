@@ -48,12 +48,9 @@ def union_outline(outlines: Column) -> Column:
     return _batched(kernels.union_outline, _OUTLINE)(outlines)
 
 
-def shared_outline(coords: Column, outline: Column) -> Column:
-    """The outline of what valid coordinates share with another region.
-
-    Of that region's ``outline`` only the edges level with the coordinates need be given.
-    """
-    return _batched(kernels.shared_outline, _OUTLINE)(coords, outline)
+def shared_outline(outline: Column, other: Column) -> Column:
+    """The outline of what two regions share. Of ``other``, the edges level with the first do."""
+    return _batched(kernels.shared_outline, _OUTLINE)(outline, other)
 
 
 def region(outline: Column) -> Column:

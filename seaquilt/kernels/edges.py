@@ -37,7 +37,9 @@ class Edges(NamedTuple):
     def from_arrow(cls, outlines: pa.Array) -> Edges:
         row, values = arrays.unnest(outlines)
         start, end = arrays.points(values, "x0", "y0"), arrays.points(values, "x1", "y1")
-        return cls(row, start, end, values.field("label").to_numpy(), np.ones_like(row))
+        labelled = "label" in values.type.names
+        label = values.field("label").to_numpy() if labelled else np.full_like(row, UNLABELLED)
+        return cls(row, start, end, label, np.ones_like(row))
 
     @classmethod
     def concat(cls, parts: Sequence[Edges]) -> Edges:

@@ -43,9 +43,9 @@ def union_outline(outlines: pa.Array) -> pa.Array:
 
 
 @_sliced
-def shared_outline(coords: pa.Array, outlines: pa.Array) -> pa.Array:
-    size = len(coords)
-    sides = Rings.from_arrow(coords).edges(), Edges.from_arrow(outlines)
+def shared_outline(outlines: pa.Array, others: pa.Array) -> pa.Array:
+    size = len(outlines)
+    sides = Edges.from_arrow(outlines), Edges.from_arrow(others)
     souths, norths = zip(*(_extent(side.row, *side.latitude_span(), size) for side in sides))
     wests, _ = zip(*(_extent(side.row, *side.longitude_span(), size) for side in sides))
     south, north, west = np.maximum(*souths), np.minimum(*norths), np.maximum(*wests)

@@ -4,75 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
-from seaquilt.functions.shapes import SEARCH_MARGIN
-from seaquilt.kernels.edges import UNLABELLED
-from seaquilt.operators.evaluation import spread, with_columns_once
+from seaquilt.operators.evaluation import spread
 from seaquilt.operators.features import with_region
-from seaquilt.session import materialize
 
 FAN_IN = 16
-# Tile borders are shifted off the whole and decimal degrees on which people draw boundaries.
-_TILE_ORIGIN = 0.0123456789
 
 
 def dissolve(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One valid shape per key: the union of its features' even-odd areas.
 
-    Adds ``n_features``, ``area_km2`` and ``piece_km2``. Each result must fit in a row; where only
-    the area is wanted, :func:`union_area` has no such limit.
+    Adds ``n_features``, ``area_km2`` and ``piece_km2``. Each result must fit in a row. For layers
+    that grow, see :class:`~seaquilt.operators.tiled_union.TiledUnion`.
     """
     largest = features.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     outline = shapes.even_odd_outline(F.col("geom.coords"))
-    outlines = features.select(*keys, _salt(), outline.alias("_outline"))
-    merged = _merge_outlines(outlines, keys, largest, spread_results=bool(keys))
+    outlines = features.select(*keys, shape_salt(), outline.alias("_outline"))
+    merged = merge_outlines(outlines, keys, largest)
     return with_region(merged, F.col("_outline")).drop("_outline")
 
 
-def union_area(
-    polygons: DataFrame,
-    keys: Sequence[str],
-    tile_degrees: float = 1.0,
-    tile_vertices: int = 50_000,
-) -> DataFrame:
-    """``area_km2`` of the union of each non-null key's valid polygons, however many there are.
-
-    The polygons are cut into tiles that are merged independently. A tile that holds more than
-    ``tile_vertices`` in small shapes is divided further.
-    """
-    geom = F.col("geom")
-    prepared = polygons.where(G.n_polygons(geom) > 0).select(
-        *keys,
-        _salt(),
-        G.envelope(geom).alias("_box"),
-        G.n_vertices(geom).alias("_n_vertices"),
-        shapes.latitude_bands(geom.coords).alias("_bands"),
-    )
-    placed = _on_tiles(materialize(prepared), F.col("_box"), F.lit(tile_degrees))
-    crowding = _crowding(placed, keys, tile_degrees, tile_vertices)
-    largest, finest = crowding.agg(F.max("_n_shapes"), F.max("_parts")).first()
-
-    level_edges = shapes.edges_level_with(F.col("_bands"), F.col("_tile"))
-    placed = with_columns_once(placed, _edges=level_edges).drop("_bands")
-    if finest and finest > 1:
-        placed = _divide_crowded(placed, crowding, keys, tile_degrees)
-    merged = _merge_outlines(_cut_to_tiles(placed, keys), [*keys, "_tile"], largest or 0)
-    return _seamless_area(merged, keys)
-
-
-def _salt() -> Column:
+def shape_salt() -> Column:
     """A hash of the input shape, so that a task that is run again deals its rows the same way."""
     return F.xxhash64("geom.coords").alias("_salt")
 
 
-def _merge_outlines(
-    outlines: DataFrame, keys: Sequence[str], largest: int, spread_results: bool = False
-) -> DataFrame:
-    """Unite each key's outlines, about ``FAN_IN`` to a group. Equal copies collapse on the way."""
+def merge_outlines(outlines: DataFrame, keys: Sequence[str], largest: int) -> DataFrame:
+    """Unite the ``_outline`` of each key's rows, of which no key has more than ``largest``.
+
+    The :func:`shape_salt` deals them into groups of about ``FAN_IN``, whose unions are grouped in
+    turn. Equal copies share a group, and collapse before they are shuffled.
+    """
     n_buckets = 1
     while n_buckets * FAN_IN < largest:
         n_buckets *= FAN_IN
@@ -81,7 +46,7 @@ def _merge_outlines(
     united = F.when(several, shapes.union_outline(F.when(several, edges))).otherwise(edges)
     members = F.collect_set("_outline").alias("_members")
     while n_buckets:
-        if n_buckets == 1 and spread_results:
+        if n_buckets == 1 and keys:
             merged = spread(merged, *keys)
         merged = (
             merged.groupBy(*keys, F.pmod("_salt", F.lit(n_buckets)).alias("_salt"))
@@ -90,98 +55,3 @@ def _merge_outlines(
         )
         n_buckets //= FAN_IN
     return merged.select(*keys, "n_features", "_outline")
-
-
-def _on_tiles(frame: DataFrame, box: Column, side: Column) -> DataFrame:
-    """One row per ``_tile`` of the given side that a box reaches."""
-
-    def span(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(*(F.floor((end - _TILE_ORIGIN) / side) for end in (low, high))))
-
-    return (
-        frame.withColumn("_column", span(box.xmin, box.xmax))
-        .withColumn("_row", span(box.ymin, box.ymax))
-        .withColumn("_tile", G.square(F.col("_column"), F.col("_row"), side, _TILE_ORIGIN))
-        .drop("_column", "_row")
-    )
-
-
-def _crowding(placed: DataFrame, keys: Sequence[str], side: float, budget: int) -> DataFrame:
-    """Per tile, its shapes and the ``_parts`` into which to divide each of its sides.
-
-    Dividing helps only while the parts stay larger than the shapes. Stacks of large shapes are
-    left to the merge tree, in which they shrink at every level.
-    """
-    size = F.least(G.longer_side(F.col("_box")), F.lit(side))
-    wanted = F.ceil(F.sqrt(F.sum("_n_vertices") / budget))
-    useful = F.floor(F.try_divide(F.lit(side / 4), F.sqrt(F.avg(size * size))))
-    parts = F.least(wanted, useful).alias("_parts")
-    return placed.groupBy(*keys, "_tile").agg(F.count("*").alias("_n_shapes"), parts)
-
-
-def _divide_crowded(
-    placed: DataFrame, crowding: DataFrame, keys: Sequence[str], side: float
-) -> DataFrame:
-    """Move each shape from its tile to those parts of the tile that its box reaches."""
-    box, whole = F.col("_box"), G.widened(F.col("_whole"), -SEARCH_MARGIN)
-
-    def clamped(name: str) -> Column:
-        axis = name[0]
-        return F.least(F.greatest(box[name], whole[f"{axis}min"]), whole[f"{axis}max"])
-
-    crowded = crowding.where("_parts > 1").drop("_n_shapes")
-    marked = placed.join(crowded, [*keys, "_tile"], "left").withColumnRenamed("_tile", "_whole")
-    return _on_tiles(marked, G.box(*map(clamped, G.BOUNDS)), side / F.coalesce("_parts", F.lit(1)))
-
-
-def _cut_to_tiles(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``_outline`` of each shape within its tile. Only overhanging shapes need cutting."""
-    edges = F.col("_edges")
-    overhangs = F.expr(
-        """_box.xmin < _tile.xmin OR _box.xmax > _tile.xmax
-        OR _box.ymin < _tile.ymin OR _box.ymax > _tile.ymax"""
-    )
-    tile = G.rectangle(F.col("_tile"))
-    cut = shapes.shared_outline(F.when(overhangs, tile), F.when(overhangs, edges))
-    outline = F.when(overhangs, cut).otherwise(edges)
-    return placed.select(*keys, "_tile", "_salt", outline.alias("_outline"))
-
-
-def _seamless_area(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum the area of tiled outlines as if they had never been cut.
-
-    An edge is measured along the shortest path between its ends, so cutting it changes the area.
-    Tile borders are therefore dropped, and edges that reach one are joined up again first.
-    """
-    reaches_border = f"""least(
-        least(e.x0, e.x1) - _tile.xmin, _tile.xmax - greatest(e.x0, e.x1),
-        least(e.y0, e.y1) - _tile.ymin, _tile.ymax - greatest(e.y0, e.y1)) <= {SEARCH_MARGIN}D"""
-    inner = F.expr(f"filter(_outline, e -> NOT {reaches_border})")
-    severed = F.expr(f"filter(_outline, e -> e.label != {UNLABELLED} AND {reaches_border})")
-    measured = materialize(
-        tiles.select(*keys, shapes.outline_km2(inner).alias("_km2"), severed.alias("_severed"))
-    )
-    rejoined = _rejoin(measured.select(*keys, F.inline("_severed")), keys)
-    return (
-        rejoined.select(*keys, shapes.outline_km2(F.array("_edge")).alias("_km2"))
-        .unionByName(measured.drop("_severed"))
-        .groupBy(*keys)
-        .agg(F.greatest(F.sum("_km2"), F.lit(0.0)).alias("area_km2"))
-    )
-
-
-def _rejoin(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join fragments of one labelled edge where each starts at the end of the one before."""
-    of_edge = Window.partitionBy(*keys, "label")
-    run, rise = (F.sum(F.col(f"{axis}1") - F.col(f"{axis}0")).over(of_edge) for axis in "xy")
-    along = of_edge.orderBy("_progress")
-    gap = F.hypot(F.col("x0") - F.lag("x1").over(along), F.col("y0") - F.lag("y1").over(along))
-    edge = """struct(min_by(x0, _progress) AS x0, min_by(y0, _progress) AS y0,
-        max_by(x1, _progress) AS x1, max_by(y1, _progress) AS y1, label)"""
-    return (
-        fragments.withColumn("_progress", F.col("x0") * run + F.col("y0") * rise)
-        .withColumn("_opens", F.when(gap <= SEARCH_MARGIN, 0).otherwise(1))
-        .withColumn("_stretch", F.sum("_opens").over(along))
-        .groupBy(*keys, "label", "_stretch")
-        .agg(F.expr(edge).alias("_edge"))
-    )

@@ -28,10 +28,10 @@ class PolygonLayer:
 
     def __init__(self, polygons: DataFrame, tile_degrees: float = 4.0):
         geom = F.col("geom")
-        self._attributes = polygons.drop("geom").columns
+        self.attributes = polygons.drop("geom").columns
         self._tile_degrees = tile_degrees
         prepared = polygons.where(G.n_polygons(geom) > 0).select(
-            *self._attributes,
+            *self.attributes,
             F.monotonically_increasing_id().alias("_polygon"),
             G.envelope(geom).alias("_polygon_box"),
             G.n_vertices(geom).cast("long").alias("_n_vertices"),
@@ -63,44 +63,61 @@ class PolygonLayer:
         boxed = with_columns_once(polygons, _box=G.envelope(F.col("geom")))
         return clip_pairs(self._candidates(boxed)).where(F.col("area_km2") > SLIVER_KM2)
 
+    def clip_outlines(self, outlines: DataFrame) -> DataFrame:
+        """Like :meth:`clip` for an ``_outline`` column, whose edges keep their labels."""
+        outline, crossed = F.col("_outline"), F.col("_crossed")
+        corners = F.arrays_zip(outline.x0.alias("x"), outline.y0.alias("y"))
+        boxed = with_columns_once(outlines.where("size(_outline) > 0"), _box=G.box_around(corners))
+        return (
+            _inside_or_crossed(self._candidates(boxed))
+            .withColumn("_outline", F.when(crossed, _shared_if_crossed(outline)).otherwise(outline))
+            .drop("_box", "_edges", "_crossed")
+        )
+
     def _candidates(self, boxed: DataFrame) -> DataFrame:
         boxes = self._polygons.select("_polygon", "_polygon_box")
         return (
             box_join(boxed, "_box", boxes, "_polygon_box", [self._tile_degrees])
-            .join(self._polygons.select("_polygon", *self._attributes, "_bands"), "_polygon")
+            .join(self._polygons.select("_polygon", *self.attributes, "_bands"), "_polygon")
             .drop("_polygon", "_polygon_box")
         )
 
 
 def clip_pairs(pairs: DataFrame) -> DataFrame:
-    """Cut each ``geom``, with its ``area_km2`` and ``_box``, to the region of its ``_bands``.
-
-    Where no edge of the region reaches into the box, the shape lies wholly inside or wholly
-    outside. That is the common case, and it is settled without sending a vertex to Python.
-    """
-    box, edges, crossed, cut = map(F.col, ("_box", "_edges", "_crossed", "_cut"))
-
-    def reaches_box(edge: Column) -> Column:
-        def along(axis: str) -> Column:
-            ends = edge[f"{axis}0"], edge[f"{axis}1"]
-            return (F.least(*ends) <= box[f"{axis}max"]) & (F.greatest(*ends) >= box[f"{axis}min"])
-
-        return along("x") & along("y")
-
-    shared = shapes.shared_outline(F.when(crossed, F.col("geom.coords")), F.when(crossed, edges))
+    """Cut each ``geom``, with its ``area_km2`` and ``_box``, to the region of its ``_bands``."""
+    crossed, cut = F.col("_crossed"), F.col("_cut")
     columns = {
         "geom": F.when(crossed, G.polygonal(cut.coords)).otherwise(F.col("geom")),
         "area_km2": F.when(crossed, cut.km2).otherwise(F.col("area_km2")),
     }
     return (
-        with_columns_once(_with_level_edges(pairs), _crossed=F.exists(edges, reaches_box))
-        .where(crossed | G.encloses(edges, box.xmin, box.ymin))
-        .withColumn("_cut", shapes.region(shared))
+        _inside_or_crossed(pairs)
+        .withColumn("_cut", shapes.region(_shared_if_crossed(G.outline(F.col("geom.coords")))))
         .withColumns(columns)
         .drop("_box", "_edges", "_crossed", "_cut")
     )
 
 
+def _inside_or_crossed(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``_box`` lies inside the region, or is ``_crossed`` by its ``_edges``.
+
+    Where no edge reaches into the box, the shape lies wholly inside or wholly outside. That is the
+    common case, and it is settled without sending a vertex to Python.
+    """
+    crossed = F.expr(
+        """exists(_edges, e -> least(e.x0, e.x1) <= _box.xmax AND greatest(e.x0, e.x1) >= _box.xmin
+            AND least(e.y0, e.y1) <= _box.ymax AND greatest(e.y0, e.y1) >= _box.ymin)"""
+    )
+    inside = G.encloses(F.col("_edges"), F.col("_box.xmin"), F.col("_box.ymin"))
+    judged = with_columns_once(_with_level_edges(pairs), _crossed=crossed)
+    return judged.where(F.col("_crossed") | inside)
+
+
+def _shared_if_crossed(outline: Column) -> Column:
+    crossed = F.col("_crossed")
+    return shapes.shared_outline(F.when(crossed, outline), F.when(crossed, F.col("_edges")))
+
+
 def _with_level_edges(pairs: DataFrame) -> DataFrame:
     edges = shapes.edges_level_with(F.col("_bands"), F.col("_box"))
     return with_columns_once(pairs, _edges=edges).drop("_bands")

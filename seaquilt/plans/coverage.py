@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions.projection import strip_km2
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import pack_runs, scan_runs
-from seaquilt.operators.dissolve import union_area
 from seaquilt.operators.spatial_join import PolygonLayer
+from seaquilt.operators.tiled_union import TiledUnion
 from seaquilt.plans import study
 from seaquilt.plans.layers import publish_layer
 from seaquilt.plans.protected_areas import PIECE_KEY, footprints, read_sites
@@ -54,15 +54,22 @@ def with_summed_protection(zones: DataFrame, shapes: DataFrame) -> DataFrame:
     )
 
 
-def united_protection(shapes: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per zone, the km2 and the share that lie under at least one footprint."""
-    covered = union_area(clip_to_zones(shapes, zones), ZONE_KEY)
-    return zones.join(covered, ZONE_KEY, "left").select(
-        *ZONE_KEY,
-        "eez_ecoregion_area",
-        F.zeroifnull("area_km2").alias("protected_km2"),
-        (F.zeroifnull("area_km2") / F.col("eez_ecoregion_area")).alias("protected_fraction"),
-    )
+def with_united_protection(
+    shapes: DataFrame, make_areas: Callable[[], DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """Areas with the ``protected_km2`` of each that lie under at least one footprint.
+
+    The areas are made while the footprints are being merged.
+    """
+
+    def prepare_areas() -> tuple[DataFrame, PolygonLayer]:
+        areas = make_areas()
+        return areas, PolygonLayer(areas.select(*key, "geom"))
+
+    spark = shapes.sparkSession
+    union, (areas, layer) = concurrently(spark, lambda: TiledUnion(shapes), prepare_areas)
+    covered = union.area_within(layer, "protected_km2")
+    return areas.join(covered, list(key), "left").fillna(0.0, "protected_km2")
 
 
 def sampled_protection(shapes: DataFrame, zones: DataFrame, per_degree: int) -> DataFrame:
@@ -111,7 +118,10 @@ def coverage_by_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def coverage_by_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the true protected share of every zone, counting overlaps once."""
-    return united_protection(*read_footprints_and_zones(spark, data_dir))
+    shapes = read_footprints(spark, data_dir)
+    zones = with_united_protection(shapes, lambda: read_zones(spark, data_dir), ZONE_KEY)
+    fraction = "protected_km2 / eez_ecoregion_area AS protected_fraction"
+    return zones.selectExpr(*ZONE_KEY, "eez_ecoregion_area", "protected_km2", fraction)
 
 
 @job
@@ -176,15 +186,15 @@ def protection_by_region(
 
     The shortfall is summed over ecoregions, so a huge reserve in one cannot make up for another.
     """
-    shapes, zones = read_footprints_and_zones(spark, data_dir)
-    seas = national_seas(zones)
-    clipped = PolygonLayer(seas.select("ecoregion", "geom")).clip(shapes.select("area_km2", "geom"))
-    covered = union_area(clipped, ["ecoregion"]).withColumnRenamed("area_km2", "protected_km2")
-    area, protected = F.col("area_km2"), F.zeroifnull("protected_km2")
+    seas = with_united_protection(
+        read_footprints(spark, data_dir),
+        lambda: national_seas(read_zones(spark, data_dir)),
+        ["ecoregion"],
+    )
+    area, protected = F.col("area_km2"), F.col("protected_km2")
     levels = F.lit(["ecoregion", "province", "realm", "world"])
     return (
-        seas.join(covered, "ecoregion", "left")
-        .rollup("realm", "province", "ecoregion")
+        seas.rollup("realm", "province", "ecoregion")
         .agg(
             levels[F.bit_count(F.grouping_id())].alias("level"),
             F.sum(area).alias("sea_km2"),

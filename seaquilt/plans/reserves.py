@@ -13,17 +13,16 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, scan_runs
-from seaquilt.operators.dissolve import union_area
 from seaquilt.operators.evaluation import spread
 from seaquilt.operators.features import explode_pieces
 from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans import study
-from seaquilt.plans.coverage import read_footprints_and_zones
+from seaquilt.plans.coverage import read_footprints, with_united_protection
 from seaquilt.plans.effort import mean_yearly_hours
 from seaquilt.plans.layers import publish_layer
 from seaquilt.plans.protected_areas import PIECE_KEY
-from seaquilt.plans.zones import national_seas, zone_cover
-from seaquilt.session import materialize
+from seaquilt.plans.zones import national_seas, read_zones, zone_cover
+from seaquilt.session import concurrently, materialize
 from seaquilt.sources.effort import read_effort
 
 UNIT_KEY = ["ecoregion", "south", "west"]
@@ -54,27 +53,34 @@ def planning_units(seas: DataFrame, degrees: float) -> DataFrame:
     return PolygonLayer(seas.select("ecoregion", "geom")).clip(squares)
 
 
-def appraise_units(
-    zones: DataFrame, footprints: DataFrame, cells: DataFrame, degrees: float
+def open_water_hours(
+    seas: DataFrame, footprints: DataFrame, cells: DataFrame, degrees: float
 ) -> DataFrame:
-    """Every unit with its ``area_km2``, ``protected_km2`` and mean yearly ``displaced_hours``."""
-    seas = national_seas(zones)
-    units = materialize(planning_units(seas, degrees))
-    footprints = materialize(footprints.select(*PIECE_KEY, "area_km2", "geom"))
-
-    clipped = PolygonLayer(units.drop("area_km2"), tile_degrees=2 * degrees).clip(footprints)
-    protected = union_area(clipped, UNIT_KEY).withColumnRenamed("area_km2", "protected_km2")
-
-    closed = CellCover.of_any(scan_runs(footprints.drop("area_km2")), "closed")
-    open_cells = closed.tag(cells, "left").where("closed IS NULL")
+    """Per unit, the mean yearly hours of the cells that no footprint covers yet."""
+    closed = CellCover.of_any(scan_runs(footprints), "closed")
     corner = {"south": F.floor(F.col("lat") / degrees), "west": F.floor(F.col("lon") / degrees)}
-    fishing = (
+    return (
         zone_cover(seas, ["ecoregion"], half_open=True)
-        .tag(open_cells)
+        .tag(closed.tag(cells, "left").where("closed IS NULL"))
         .groupBy("ecoregion", *((steps * degrees).alias(name) for name, steps in corner.items()))
         .agg(F.sum("mean_fishing_hours").alias("displaced_hours"))
     )
-    return units.join(protected, UNIT_KEY, "left").join(fishing, UNIT_KEY, "left").fillna(0.0)
+
+
+def appraise_units(
+    seas: DataFrame, footprints: DataFrame, cells: DataFrame, degrees: float
+) -> DataFrame:
+    """Every unit with its ``area_km2``, ``protected_km2`` and ``displaced_hours``."""
+
+    def make_units() -> DataFrame:
+        return materialize(planning_units(seas, degrees))
+
+    units, fishing = concurrently(
+        seas.sparkSession,
+        lambda: with_united_protection(footprints, make_units, UNIT_KEY),
+        lambda: materialize(open_water_hours(seas, footprints, cells, degrees)),
+    )
+    return units.join(fishing, UNIT_KEY, "left").fillna(0.0, "displaced_hours")
 
 
 def choose_units(units: DataFrame, target: float) -> DataFrame:
@@ -119,8 +125,12 @@ def reserve_network_design(
     One row per chosen unit, in the order of its ``pick``. ``fraction_before`` is the share of the
     ecoregion's national waters protected today, and ``fraction_after`` that with this unit too.
     """
-    footprints, zones = read_footprints_and_zones(spark, data_dir)
+    footprints, seas = concurrently(
+        spark,
+        lambda: materialize(read_footprints(spark, data_dir).select(*PIECE_KEY, "geom")),
+        lambda: national_seas(read_zones(spark, data_dir)),
+    )
     cells = mean_yearly_hours(read_effort(spark, data_dir))
-    chosen = choose_units(appraise_units(zones, footprints, cells, unit_degrees), target)
+    chosen = choose_units(appraise_units(seas, footprints, cells, unit_degrees), target)
     measures = "added_km2", "displaced_hours", "sea_km2", "fraction_before", "fraction_after"
     return publish_layer(chosen, "proposed_reserves", out_dir).select(*UNIT_KEY, "pick", *measures)

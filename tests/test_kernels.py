@@ -60,7 +60,7 @@ def test_repair_gives_simple_oriented_rings_and_is_idempotent(rings):
 def test_union_and_intersection_add_up_to_both_areas(first, second):
     both = repaired(column(first, second))
     a, b = outlines = shapes.even_odd_outline(both)
-    shared = shapes.polygons(shapes.shared_outline(both[:1], outlines[1:])).field("coords")
+    shared = shapes.polygons(shapes.shared_outline(outlines[:1], outlines[1:])).field("coords")
     united = shapes.union_outline(pa.array([a.as_py() + b.as_py()], outlines.type))
     total = plane_area(shared) + plane_area(shapes.polygons(united).field("coords"))
     assert total == pytest.approx(plane_area(both, 0) + plane_area(both, 1), abs=1e-9)

@@ -7,9 +7,11 @@ import pytest
 
 from seaquilt.operators import evaluation
 from seaquilt.operators.components import connected_components
-from seaquilt.operators.dissolve import FAN_IN, dissolve, union_area
+from seaquilt.operators.dissolve import FAN_IN, dissolve
 from seaquilt.operators.features import repair
 from seaquilt.operators.overlaps import Overlaps
+from seaquilt.operators.spatial_join import PolygonLayer
+from seaquilt.operators.tiled_union import TiledUnion
 from tests import brute_force
 from tests.brute_force import edges_of, km2
 from tests.support import box, frame, layer, polygon, tuples
@@ -34,15 +36,16 @@ def test_dissolving_removes_shared_borders_and_keeps_holes(spark):
 
 @pytest.mark.parametrize("tile_degrees, tile_vertices", [(30.0, 10**6), (1.0, 10**6), (1.0, 40)])
 def test_union_area_does_not_depend_on_the_tiles(spark, tile_degrees, tile_vertices):
-    groups = {
-        1: [polygon(box(0, 55, 9, 62), box(2, 57, 4, 59)), polygon([(3, 50), (12, 66), (1, 58)])],
-        2: triangles(1, 300, spread=0.9, size=0.06) + triangles(2, 2, spread=0.2, size=1.5),
-        3: triangles(3, 4, spread=0.1, size=0.5) * 80,
-    }
-    shapes = repair(layer(spark, [(key, geom) for key, geoms in groups.items() for geom in geoms]))
-    groups[3] = groups[3][:4]
-    expected = {key: km2([edges_of(geom) for geom in geoms]) for key, geoms in groups.items()}
-    areas = union_area(shapes, ["id"], tile_degrees, tile_vertices)
+    geoms = [polygon(box(0, 55, 9, 62), box(2, 57, 4, 59)), polygon([(3, 50), (12, 66), (1, 58)])]
+    geoms += triangles(1, 300, spread=0.9, size=0.06) + triangles(2, 2, spread=0.2, size=1.5)
+    copies = geoms[2:6] * 80
+    regions = [polygon(box(-9, 40, 40, 70)), polygon([(5, 49), (20.6, 49), (20.3, 61), (5, 62)])]
+    regions += [polygon(box(5.2, 58, 5.3, 58.1)), polygon(box(-3, 55, 0, 62))]
+    edges = [edges_of(geom) for geom in geoms]
+    expected = {number: km2(edges, [edges_of(regions[number])]) for number in range(3)}
+
+    union = TiledUnion(repair(layer(spark, geoms + copies)), tile_degrees, tile_vertices)
+    areas = union.area_within(PolygonLayer(repair(layer(spark, regions)).drop("area_km2")), "km2")
     assert dict(areas.collect()) == pytest.approx(expected, rel=1e-9)
 
 
