@@ -21,7 +21,6 @@ from seaquilt.operators.evaluation import lookup_side, with_columns_once
 _STRIP_BITS = 5
 _STRIP_WIDTH = 1 << _STRIP_BITS
 _STRIPS_PER_ROW = 1 << 12
-_ROW_BYTES = 64
 # Edges through one point whose slopes differ by less than this share lie on top of each other.
 _SAME_SLOPE = 1e-8
 
@@ -163,7 +162,7 @@ class CellCover:
             taken = F.bit_or("mask").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
             free = F.col("mask").bitwiseAND(F.bitwise_not(F.zeroifnull(taken)))
             masks = masks.withColumn("mask", free).where("mask != 0")
-        return cls(lookup_side(masks.drop("row"), _ROW_BYTES), [*keys, *least])
+        return cls(lookup_side(masks.drop("row")), [*keys, *least])
 
     @classmethod
     def of_any(cls, runs: DataFrame, flag: str) -> CellCover:

@@ -13,7 +13,8 @@ BROADCAST_SETTING = "spark.seaquilt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 ROWS_PER_BLOCK = 256
 
-_BYTES_PER_KEY = 32
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
 
 
 def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -31,13 +32,17 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def lookup_side(frame: DataFrame, row_bytes: Column | int) -> DataFrame:
+def lookup_side(frame: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:
     """Compute one side of a join, measure it, and mark it for broadcast only if it is small.
 
     Spark's own estimate is of little use after an explode. Measuring first means that the large
     side is never shuffled in vain. Beyond ``spark.seaquilt.broadcastBytes`` the join is a
-    sort-merge join, whose hot keys adaptive execution splits.
+    sort-merge join, whose hot keys adaptive execution splits. ``nested_bytes`` is what a row holds
+    in arrays.
     """
+    texts = (name for name, kind in frame.dtypes if kind == "string")
+    text_bytes = sum(F.zeroifnull(F.octet_length(name)) for name in texts)
+    row_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns) + text_bytes + nested_bytes
     stored = materialize(frame)
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = stored.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
@@ -52,7 +57,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """
     keys = list(keys)
     blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
-    crowded = lookup_side(blocks.where("_blocks > 1"), _BYTES_PER_KEY * len(keys))
+    crowded = lookup_side(blocks.where("_blocks > 1"))
     n_blocks = F.coalesce("_blocks", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -16,6 +16,12 @@ from seaquilt.operators.ordering import total_before
 KM_PER_DEGREE = 111.32
 
 
+def with_area(features: DataFrame) -> DataFrame:
+    """Add the ``area_km2`` of each shape's even-odd area, 0 if it has none. The shape is kept."""
+    km2 = shapes.outline_km2(shapes.even_odd_outline(F.col("geom.coords")))
+    return features.withColumn("area_km2", F.abs(km2))
+
+
 def with_region(features: DataFrame, outline: Column) -> DataFrame:
     """Set ``geom`` to the valid polygons inside an outline, with ``area_km2`` and ``piece_km2``."""
     region = F.col("_region")

@@ -15,7 +15,7 @@ from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.operators.tiled_union import TiledUnion
 from seaquilt.plans import study
 from seaquilt.plans.layers import publish_layer
-from seaquilt.plans.protected_areas import PIECE_KEY, footprints, read_sites
+from seaquilt.plans.protected_areas import PIECE_KEY, footprints, read_sites, unrepaired_footprints
 from seaquilt.plans.zones import ZONE_KEY, national_seas, read_zones
 from seaquilt.session import concurrently
 
@@ -75,11 +75,12 @@ def with_united_protection(
 def sampled_protection(shapes: DataFrame, zones: DataFrame, per_degree: int) -> DataFrame:
     """Per zone, the share of its area that is protected, judged at the points of a fine grid.
 
-    Overlaps vanish in a bitwise OR before the shuffle, so no polygon is ever cut or merged.
+    Overlaps vanish in a bitwise OR before the shuffle, so no site is ever repaired, cut or merged.
     """
 
     def masks(polygons: DataFrame, identity: Sequence[str], key: Sequence[str]) -> DataFrame:
-        return pack_runs(scan_runs(polygons.select(*identity, "geom"), per_degree, 0.5), key)
+        runs = scan_runs(polygons.select(*identity, "geom"), per_degree, shift=0.5, half_open=True)
+        return pack_runs(runs, key)
 
     protected = masks(shapes, PIECE_KEY, []).withColumnRenamed("mask", "protected")
     n_points = F.bit_count(F.col("mask").bitwiseAND(F.col("protected")))
@@ -127,8 +128,8 @@ def coverage_by_union(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_zone_coverage(spark: SparkSession, data_dir: str, per_degree: int = 100) -> DataFrame:
     """Estimate the true protected share of every zone from points about a kilometre apart."""
-    shapes, zones = read_footprints_and_zones(spark, data_dir)
-    return sampled_protection(shapes, zones, per_degree)
+    shapes = unrepaired_footprints(*read_sites(spark, data_dir))
+    return sampled_protection(shapes, read_zones(spark, data_dir), per_degree)
 
 
 @job

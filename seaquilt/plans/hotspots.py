@@ -20,6 +20,8 @@ _SKETCH_BITS = 13
 _RANK_ACCURACY = 5000
 # Steps north and east to the neighbours that come after a cell. The others find it themselves.
 _LATER_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# Links start out in belts of latitude, within which most grounds close at once.
+_BELT_DEGREES = 5
 
 
 def grounds(effort: DataFrame, min_days: int) -> DataFrame:
@@ -32,8 +34,12 @@ def grounds(effort: DataFrame, min_days: int) -> DataFrame:
         .withColumn("node", grid.cell_id())
     )
     neighbours = F.array(*(grid.cell_id(north, east) for north, east in _LATER_NEIGHBOURS))
-    links = active.select(F.col("node").alias("origin"), F.explode(neighbours).alias("node"))
-    components = connected_components(links.join(active, "node", "semi"), "origin", "node")
+    links = (
+        active.select(F.col("node").alias("origin"), F.explode(neighbours).alias("node"), "lat")
+        .join(active, "node", "semi")
+        .repartition(F.floor(F.col("lat") / _BELT_DEGREES))
+    )
+    components = connected_components(links, "origin", "node")
     return (
         active.join(components, "node", "left")
         .groupBy(F.coalesce("component", "node"))

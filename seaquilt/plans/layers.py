@@ -85,8 +85,9 @@ def eez_layer_union(
         .where("territory IS NOT NULL")
         .selectExpr("'layer_files' source", "layer", "record_no", "territory.value iso3", "geom")
     )
-    stacked = publish_layer(features.repair(chosen.unionByName(downloaded)), "stacked_eez", out_dir)
-    return stacked.select("source", "layer", "record_no", "iso3", "area_km2")
+    stacked = features.with_area(chosen.unionByName(downloaded))
+    stored = publish_layer(stacked, "stacked_eez", out_dir)
+    return stored.select("source", "layer", "record_no", "iso3", "area_km2")
 
 
 @job
@@ -121,7 +122,7 @@ def geodesic_area(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, name).select(*label, "geom")
 
     shapes = labelled("eez", "feature_id").unionByName(labelled("ecoregions", "ecoregion"))
-    return features.repair(shapes).drop("geom")
+    return features.with_area(shapes).drop("geom")
 
 
 @job
@@ -135,7 +136,7 @@ def simplify_polygons(
     thinned = features.simplify(read_table(spark, data_dir, "eez"), tolerance)
     stored = publish_layer(thinned, "simplified_eez", out_dir)
     n_rings = G.n_rings(F.col("geom")).alias("n_rings")
-    return features.repair(stored.select("feature_id", n_rings, _n_vertices(), "geom")).drop("geom")
+    return features.with_area(stored).select("feature_id", n_rings, _n_vertices(), "area_km2")
 
 
 @job

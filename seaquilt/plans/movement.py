@@ -35,14 +35,15 @@ def daily_visits(effort: DataFrame) -> DataFrame:
 
 def trips(effort: DataFrame, max_gap_days: int) -> DataFrame:
     """Each vessel's fishing days, grouped into trips by the gaps between them."""
-    visits = materialize(daily_visits(effort.where("fishing_hours > 0")))
-    days = visits.selectExpr("mmsi", "date", "date AS start_date", "date AS end_date").distinct()
+    fishing = effort.where("mmsi IS NOT NULL AND fishing_hours > 0")
+    days = fishing.selectExpr("mmsi", "date", "date AS start_date", "date AS end_date").distinct()
     trip = Window.partitionBy("mmsi", "trip_no")
     numbered = number_spells(days, "mmsi", max_gap_days, "trip_no").select(
         "mmsi", "date", "trip_no", F.count("*").over(trip).alias("n_days")
     )
     return (
-        visits.join(numbered, ["mmsi", "date"])
+        daily_visits(fishing)
+        .join(numbered, ["mmsi", "date"])
         .groupBy("mmsi", "trip_no")
         .agg(
             F.min("date").alias("start_date"),

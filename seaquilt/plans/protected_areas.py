@@ -40,6 +40,11 @@ def footprints(polygons: DataFrame, points: DataFrame) -> DataFrame:
     return _stack(features.repaired_pieces(polygons), circles(points).drop("radius"))
 
 
+def unrepaired_footprints(polygons: DataFrame, points: DataFrame) -> DataFrame:
+    """The same ground as :func:`footprints`, for methods that need no valid polygons."""
+    return _stack(polygons, circles(points)).select(*PIECE_KEY, "geom")
+
+
 def piece_centroids(polygons: DataFrame) -> DataFrame:
     return features.to_centroids(features.repaired_pieces(polygons))
 
@@ -169,7 +174,7 @@ def polygons_from_vertices(
     stored = publish_layer(outlines, "proposed_closures", out_dir)
     counted = stored.withColumns({"n_rings": G.n_rings(geom), "n_vertices": G.n_vertices(geom)})
     measures = ("n_rings", "n_vertices", "area_km2")
-    return features.repair(counted).select(
+    return features.with_area(counted).select(
         "outline_id", "accepted", *(F.when(F.col("accepted"), F.col(m)).alias(m) for m in measures)
     )
 

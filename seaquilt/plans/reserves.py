@@ -6,7 +6,7 @@ unit offers the water in it that is not yet protected, at the cost of the fishin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seaquilt.functions import geometry as G
@@ -83,35 +83,62 @@ def appraise_units(
     return units.join(fishing, UNIT_KEY, "left").fillna(0.0, "displaced_hours")
 
 
-def choose_units(units: DataFrame, target: float) -> DataFrame:
-    """In each ecoregion below the target, take the least fished open water until it is reached.
+def rank_units(units: DataFrame) -> DataFrame:
+    """The units with open water, each with its ``rank`` in its ecoregion and the km2 it adds.
 
-    This order is optimal but for the last unit, which overshoots. Among equally fished units it
-    first extends existing reserves, and then keeps close to one spot so that units adjoin.
+    The least fished water comes first. Among equally fished units, those that extend a reserve go
+    before the rest, which keep close to one spot so that they adjoin.
     """
-    ecoregion = Window.partitionBy("ecoregion")
-    added, intensity = F.col("added_km2"), F.col("displaced_hours") / F.col("added_km2")
-    preference = [intensity, F.desc(F.col("protected_km2") > 0)]
+    added = F.col("added_km2")
+    preference = [F.col("displaced_hours") / added, F.desc(F.col("protected_km2") > 0)]
     seed = F.first(F.struct("south", "west")).over(
-        ecoregion.orderBy(*preference, F.desc(F.round(added)), "south", "west")
+        _ecoregion().orderBy(*preference, F.desc(F.round(added)), "south", "west")
     )
     distance = F.hypot(F.col("south") - F.col("seed.south"), F.col("west") - F.col("seed.west"))
-    in_order = ecoregion.orderBy(*preference, distance, "south", "west")
+    rank = F.row_number().over(_ecoregion().orderBy(*preference, distance, "south", "west"))
     return (
-        units.withColumn("sea_km2", F.sum("area_km2").over(ecoregion))
-        .withColumn("before_km2", F.sum("protected_km2").over(ecoregion))
-        .withColumn("added_km2", F.col("area_km2") - F.col("protected_km2"))
+        units.withColumn("added_km2", F.col("area_km2") - F.col("protected_km2"))
         .where(added > _MIN_OPEN_SHARE * F.col("area_km2"))
         .withColumn("seed", seed)
-        .withColumn("pick", F.row_number().over(in_order))
-        .withColumn("after_km2", F.col("before_km2") + F.sum(added).over(in_order))
-        .where(F.col("after_km2") - added < target * F.col("sea_km2"))
-        .withColumn("fraction_before", F.col("before_km2") / F.col("sea_km2"))
-        .withColumn("fraction_after", F.col("after_km2") / F.col("sea_km2"))
-        .drop("seed", "before_km2", "after_km2")
+        .withColumn("rank", rank)
+        .drop("seed")
+    )
+
+
+def choose_units(units: DataFrame, target: float) -> DataFrame:
+    """In each ecoregion below the target, take units in rank order until one more reaches it.
+
+    That much is optimal for the area that it adds. The last gap is closed by whichever single unit
+    can do so at the least cost, and then with the least overshoot.
+    """
+    added, sea = F.col("added_km2"), F.col("sea_km2")
+    totals = {
+        "sea_km2": F.sum("area_km2").over(_ecoregion()),
+        "before_km2": F.sum("protected_km2").over(_ecoregion()),
+    }
+    so_far = F.sum(added).over(_ecoregion().orderBy("rank"))
+    needed = target * sea - F.col("before_km2")
+    early = F.col("so_far") < needed
+    gap = needed - F.zeroifnull(F.max(F.when(early, F.col("so_far"))).over(_ecoregion()))
+    offer = F.when(~early & (added >= F.col("gap")), F.struct("displaced_hours", added, "rank"))
+    return (
+        rank_units(units.withColumns(totals).where(needed > 0))
+        .withColumn("so_far", so_far)
+        .withColumn("gap", gap)
+        .withColumn("closer", F.min(offer).over(_ecoregion()))
+        .where(early | (F.col("rank") == F.col("closer.rank")))
+        .withColumn("pick", F.row_number().over(_ecoregion().orderBy("rank")))
+        .withColumn("fraction_before", F.col("before_km2") / sea)
+        .withColumn("fraction_after", (F.col("before_km2") + so_far) / sea)
+        .drop("before_km2", "rank", "so_far", "gap", "closer")
     )
 
 
+def _ecoregion() -> WindowSpec:
+    """A window whose size the grid of squares bounds."""
+    return Window.partitionBy("ecoregion")
+
+
 @job
 def reserve_network_design(
     spark: SparkSession,

@@ -7,7 +7,7 @@ import numpy as np
 FLATTENING = 1 / 298.257223563
 E2 = FLATTENING * (2 - FLATTENING)
 AUTHALIC_RADIUS_KM = 6371.0071809
-BLOCK = 500
+BLOCK = 64
 
 
 def rings_of(geom):
@@ -36,12 +36,11 @@ def common_box(*boxes):
 
 def inside(edges, x, y):
     """The even-odd rule for arrays of points."""
-    odd = np.zeros(len(x), bool)
+    odd, (south, north) = np.zeros(len(x), bool), np.sort(edges[:, 1::2]).T
     for part in np.array_split(np.argsort(y), len(y) // BLOCK + 1):
         if len(part):
             px, py = x[part, None], y[part, None]
-            level = (edges[:, 1::2].max(1) >= py.min()) & (edges[:, 1::2].min(1) <= py.max())
-            x0, y0, x1, y1 = edges[level & (edges[:, 1] != edges[:, 3])].T
+            x0, y0, x1, y1 = edges[(north >= py.min()) & (south <= py.max()) & (south < north)].T
             crossed = ((y0 > py) != (y1 > py)) & (px < x0 + (py - y0) * (x1 - x0) / (y1 - y0))
             odd[part] = crossed.sum(axis=1) % 2
     return odd
@@ -63,11 +62,8 @@ def boundary(groups):
     if window is None:
         return np.empty((0, 4))
     edges = _touching(np.vstack([edges for group in groups for edges in group]), window)
-    fragments = [np.empty((0, 4))]
-    for block in np.array_split(edges, len(edges) // 50 + 1):
-        near = _touching(edges, bounds(block))
-        fragments += [_fragments(edge, near) for edge in block]
-    fragments = np.vstack(fragments)
+    blocks = np.array_split(edges, len(edges) // BLOCK + 1)
+    fragments = np.vstack([_fragments(block, _touching(edges, bounds(block))) for block in blocks])
     middle, step = (fragments[:, :2] + fragments[:, 2:]) / 2, fragments[:, 2:] - fragments[:, :2]
     normal = 1e-10 * step[:, ::-1] * [-1, 1] / np.hypot(*step.T)[:, None]
     left, right = (
@@ -84,23 +80,30 @@ def union(shapes):
 
 
 def _touching(edges, box):
-    x, y = edges[:, ::2], edges[:, 1::2]
-    low, high = np.column_stack([x.min(1), y.min(1)]), np.column_stack([x.max(1), y.max(1)])
-    return edges[((low <= box[2:] + 1e-9) & (high >= box[:2] - 1e-9)).all(axis=1)]
-
-
-def _fragments(edge, others):
-    start, step = edge[:2], edge[2:] - edge[:2]
-    length = math.hypot(*step)
-    frame = np.array([step, [-step[1], step[0]]]).T / length
-    (s0, d0), (s1, d1) = ((others[:, :2] - start) @ frame).T, ((others[:, 2:] - start) @ frame).T
-    on0, on1 = abs(d0) < 1e-12, abs(d1) < 1e-12
-    across = (d0 * d1 < 0) & ~on0 & ~on1
-    crossings = s0[across] + (s1 - s0)[across] * d0[across] / (d0 - d1)[across]
-    cuts = np.sort(np.concatenate([s0[on0], s1[on1], crossings]))
-    cuts = cuts[(cuts > 1e-11) & (cuts < length - 1e-11) & (np.diff(cuts, prepend=-1) > 1e-11)]
-    stops = np.vstack([start, start + np.outer(cuts / length, step), edge[2:]])
-    return np.hstack([stops[:-1], stops[1:]])
+    low, high = np.minimum(edges[:, :2], edges[:, 2:]), np.maximum(edges[:, :2], edges[:, 2:])
+    across, along = ((low <= box[2:] + 1e-9) & (high >= box[:2] - 1e-9)).T
+    return edges[across & along]
+
+
+def _fragments(edges, others):
+    """Edges cut wherever one of the others crosses them or ends on them."""
+    (start, end), (first, second) = (e.copy().view(complex).T for e in (edges, others))
+    length = abs(end - start)[:, None]
+    heading = (end - start)[:, None] / length
+    a, b = (first - start[:, None]) / heading, (second - start[:, None]) / heading
+    a_on, b_on = abs(a.imag) < 1e-12, abs(b.imag) < 1e-12
+    across = (a.imag * b.imag < 0) & ~a_on & ~b_on
+    crossings = a.real + (b - a).real * a.imag / np.where(across, (a - b).imag, 1)
+    cuts = np.hstack([a.real * a_on, b.real * b_on, crossings * across])
+    within = (cuts > 1e-11) & (cuts < length - 1e-11)
+
+    fragments = [edges[~within.any(axis=1)]]
+    for i in np.flatnonzero(within.any(axis=1)):
+        along = np.sort(cuts[i, within[i]])
+        along = along[np.diff(along, prepend=0) > 1e-11]
+        stops = [start[i], *start[i] + along * heading[i], end[i]]
+        fragments.append(np.column_stack([stops[:-1], stops[1:]]).view(float))
+    return np.vstack(fragments)
 
 
 def km2(*groups):

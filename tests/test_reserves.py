@@ -3,7 +3,7 @@
 import pytest
 
 from seaquilt.plans import reserves
-from tests.support import box, polygon, report, to_pandas, tuples, write_tables
+from tests.support import box, frame, polygon, report, to_pandas, tuples, write_tables
 
 
 def test_the_least_fished_open_water_is_chosen(spark, tmp_path):
@@ -29,6 +29,15 @@ def test_the_least_fished_open_water_is_chosen(spark, tmp_path):
     assert (last.fraction_before, last.fraction_after) == pytest.approx((0.15, 0.3), abs=1e-4)
 
 
+def test_the_last_gap_is_closed_by_the_cheapest_unit_that_can(spark):
+    offers = [(8, 0), (50, 25), (3, 6), (1, 1), (38, 99)]
+    rows = [("Sea", 0, west, km2, 0, hours) for west, (km2, hours) in enumerate(offers)]
+    schema = """ecoregion string, south double, west double,
+        area_km2 double, protected_km2 double, displaced_hours double"""
+    chosen = reserves.choose_units(frame(spark, rows, schema), target=0.1)
+    assert tuples(chosen, "pick", "west", "fraction_after") == {(1, 0, 0.08), (2, 2, 0.11)}
+
+
 def test_every_ecoregion_just_reaches_the_target(spark, data_dir):
     chosen = to_pandas(reserves.reserve_network_design(spark, data_dir)).sort_values("pick")
     assert (chosen["added_km2"] > 0).all()
