@@ -36,7 +36,7 @@ class Overlaps:
         originals = self._members.where("feature = shape").select("shape")
         distinct = features.select(F.col(key).alias("shape"), geom).join(originals, "shape", "semi")
         self._pieces = materialize(
-            repaired_pieces(distinct).select(
+            repaired_pieces(spread(distinct, "shape")).select(
                 F.struct("shape", "piece").alias("id"),
                 "area_km2",
                 geom,

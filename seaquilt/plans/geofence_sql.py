@@ -7,7 +7,8 @@ from seaquilt.plans.protected_areas_sql import OUTLINES_CTE
 def probes_cte(name: str, table: str, key: str, cells: str = "effort") -> str:
     """Which of sixteen points right around each cell centre lie in each feature of ``table``.
 
-    A feature covers a centre, boundary included, if any of them lies in its even-odd area.
+    A feature covers a centre, boundary included, if any of them lies in its even-odd area. This
+    can miss a centre on the very tip of a corner sharper than 22 degrees.
     """
     return f"""
 {name}_edges AS (

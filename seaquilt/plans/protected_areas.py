@@ -26,7 +26,7 @@ PIECE_KEY = ("source", "feature_id", "piece")
 
 def read_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The polygon layer and the point layer."""
-    return read_layer(spark, data_dir, "mpa_polygons"), read_table(spark, data_dir, "mpa_points")
+    return read_layer(spark, data_dir, "mpa_polygons"), read_layer(spark, data_dir, "mpa_points")
 
 
 def circles(points: DataFrame) -> DataFrame:
@@ -93,7 +93,8 @@ def _stack(from_polygons: DataFrame, from_points: DataFrame) -> DataFrame:
 @job
 def mpa_layer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the polygon and the point layer into one list of protected sites."""
-    return merge_sites(*read_sites(spark, data_dir))
+    polygons = read_table(spark, data_dir, "mpa_polygons")
+    return merge_sites(polygons, read_table(spark, data_dir, "mpa_points"))
 
 
 @job
@@ -150,7 +151,7 @@ def mpa_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def buffer_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the area of each circle around a point site with the area that the site reports."""
     measured = "area_km2 AS test_area", "area_km2 - rep_area AS diff"
-    drawn = circles(read_table(spark, data_dir, "mpa_points"))
+    drawn = circles(read_layer(spark, data_dir, "mpa_points"))
     return drawn.selectExpr("feature_id", "piece", "rep_area", "radius", *measured)
 
 
@@ -182,7 +183,7 @@ def polygons_from_vertices(
 @job
 def mpa_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mapped sites that overlap, and which summed coverage therefore counts twice."""
-    polygons = read_layer(spark, data_dir, "mpa_polygons")
+    polygons = read_table(spark, data_dir, "mpa_polygons")
     sites = polygons.select("feature_id", "wdpaid")
     return (
         Overlaps(polygons, "feature_id")
@@ -202,7 +203,7 @@ def mpa_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mpa_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the mapped sites that overlap, directly or through others, into complexes."""
-    polygons = read_layer(spark, data_dir, "mpa_polygons")
+    polygons = read_table(spark, data_dir, "mpa_polygons")
     groups = Overlaps(polygons, "feature_id").groups().withColumnRenamed("feature", "feature_id")
     members = materialize(groups.join(polygons.select("feature_id", "wdpaid"), "feature_id"))
     sizes = members.groupBy("group_id").agg(

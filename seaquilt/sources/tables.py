@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose polygons will be worked on, spread over all cores if its files are too few."""
+    """A table whose shapes will be worked on, spread over all cores if its files are too few."""
     layer, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     if 2 * layer.rdd.getNumPartitions() > cores:
         return layer

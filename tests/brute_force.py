@@ -64,7 +64,8 @@ def boundary(groups):
     edges = _touching(np.vstack([edges for group in groups for edges in group]), window)
     blocks = np.array_split(edges, len(edges) // BLOCK + 1)
     fragments = np.vstack([_fragments(block, _touching(edges, bounds(block))) for block in blocks])
-    middle, step = (fragments[:, :2] + fragments[:, 2:]) / 2, fragments[:, 2:] - fragments[:, :2]
+    step = fragments[:, 2:] - fragments[:, :2]
+    middle = fragments[:, :2] + step * math.pi / 6
     normal = 1e-10 * step[:, ::-1] * [-1, 1] / np.hypot(*step.T)[:, None]
     left, right = (
         np.all([np.any([inside(shape, *side.T) for shape in group], 0) for group in groups], 0)
