@@ -43,6 +43,7 @@ def single_ring(ring: Column) -> Column:
 
 
 def closed(ring: Column) -> Column:
+    """A path with its first vertex appended, unless it already ends there."""
     first = F.get(ring, 0)
     is_closed = first == F.get(ring, F.array_size(ring) - 1)
     return F.when(is_closed, ring).otherwise(F.array_append(ring, first))

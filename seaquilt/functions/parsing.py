@@ -26,10 +26,12 @@ def likely_integer(name: str) -> Column:
 
 
 def non_negative(number: Column) -> Column:
+    """The number if it is finite and not below zero."""
     return F.when((number >= 0) & (number < math.inf), F.abs(number))
 
 
 def whole(number: Column, lowest: int, highest: int) -> Column:
+    """The number as an integer, if it is one and lies within the bounds."""
     return F.when((number == F.rint(number)) & number.between(lowest, highest), number.cast("long"))
 
 

@@ -21,6 +21,7 @@ def job(function: Job) -> Job:
 
 
 def catalogue() -> dict[str, Job]:
+    """All jobs by name."""
     for name in _JOB_PACKAGES:
         for module in pkgutil.iter_modules(importlib.import_module(name).__path__):
             importlib.import_module(f"{name}.{module.name}")

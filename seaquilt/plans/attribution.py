@@ -35,6 +35,7 @@ def credit_to_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def outside_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """The points that no zone covers: ashore, on the high seas, or outside every ecoregion."""
     points = materialize(points)
     covered = PolygonLayer(zones.select("geom")).locate(points.select(*PIECE_KEY, "lon", "lat"))
     return points.join(covered, list(PIECE_KEY), "anti")

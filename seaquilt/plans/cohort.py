@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seaquilt.functions.grid import Box
 from seaquilt.functions.periods import month_start
 from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, crop_runs, scan_runs
-from seaquilt.plans import study
-from seaquilt.plans.study import CLOSURE, Closure
+from seaquilt.plans.study import CLOSURE, RESIDENT_MONTHS, Closure
 from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
 from seaquilt.sources.store import ProductStore
@@ -28,6 +26,7 @@ _MMSI_DIGITS = 9
 
 
 def fence_runs(polygons: DataFrame, closure: Closure) -> DataFrame:
+    """The runs of grid cells that any parcel of the closed site covers within its box."""
     parcels = polygons.where(F.col("wdpaid") == closure.site).select("feature_id", "geom")
     return crop_runs(scan_runs(parcels), closure.box).drop("feature_id")
 
@@ -42,6 +41,7 @@ def read_fence(spark: SparkSession, data_dir: str, closure: Closure) -> CellCove
 
 
 def post(closure: Closure) -> Column:
+    """Whether the site was closed in a row's ``year``."""
     return (F.col("year") >= closure.year).alias("post")
 
 
@@ -51,8 +51,8 @@ def worldwide_hours(effort: DataFrame) -> DataFrame:
     return identified.groupBy(*VESSEL_MONTH).agg(sum_or_zero("fishing_hours").alias("hours"))
 
 
-def vessel_activity(tagged: DataFrame, region: Box = study.CENTRAL_PACIFIC) -> DataFrame:
-    """Per vessel and month: all hours, those inside the fence, and presence in a wider region.
+def vessel_activity(tagged: DataFrame, closure: Closure) -> DataFrame:
+    """Per vessel and month: all hours, those inside the fence, and presence in the region.
 
     ``tagged`` is effort that went through :func:`fence`. Rows without an id form one vessel.
     """
@@ -60,16 +60,17 @@ def vessel_activity(tagged: DataFrame, region: Box = study.CENTRAL_PACIFIC) -> D
         sum_or_zero("fishing_hours").alias("hours"),
         sum_or_zero(F.when(F.col("inside"), F.col("fishing_hours"))).alias("inside_hours"),
         F.count("inside").alias("inside_points"),
-        F.some(region.contains()).alias("in_region"),
+        F.some(closure.region.contains()).alias("in_region"),
     )
 
 
 def read_activity(spark: SparkSession, data_dir: str, closure: Closure) -> DataFrame:
     tagged = read_fence(spark, data_dir, closure).tag(read_effort(spark, data_dir), "left")
-    return vessel_activity(tagged)
+    return vessel_activity(tagged, closure)
 
 
 def inside_months(activity: DataFrame) -> DataFrame:
+    """The vessel-months with any record inside the fence, also those without fishing."""
     return activity.where("inside_points > 0").selectExpr(
         *VESSEL_MONTH, "inside_hours AS total_fishing_hours", "inside_points AS n_points"
     )
@@ -78,7 +79,7 @@ def inside_months(activity: DataFrame) -> DataFrame:
 def months_inside_fence(effort: DataFrame, polygons: DataFrame, closure: Closure) -> DataFrame:
     """:func:`inside_months` on their own, for which only rows in the site's box need be read."""
     inside = fence(polygons, closure).tag(effort.where(closure.box.contains()))
-    return inside_months(vessel_activity(inside))
+    return inside_months(vessel_activity(inside, closure))
 
 
 def read_inside_months(spark: SparkSession, data_dir: str, closure: Closure) -> DataFrame:
@@ -119,6 +120,7 @@ def panel(activity: DataFrame, closure: Closure) -> DataFrame:
 
 
 def local_flag(closure: Closure) -> Column:
+    """Whether the id belongs to the closing state. Ids lose their leading zeros as numbers."""
     digits = F.lpad(F.col("mmsi").cast("string"), _MMSI_DIGITS, "0")
     return digits.startswith(closure.local_prefix).alias("kir")
 
@@ -205,15 +207,12 @@ def inside_monthly_series(
 
 @job
 def displaced_effort_share(
-    spark: SparkSession,
-    data_dir: str,
-    closure: Closure = CLOSURE,
-    region: Box = study.CENTRAL_PACIFIC,
+    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE
 ) -> DataFrame:
     """Give the yearly share of the wider region's fishing hours that fell inside the site."""
-    regional = read_effort(spark, data_dir).where(region.contains())
+    regional = read_effort(spark, data_dir).where(closure.region.contains())
     return (
-        vessel_activity(read_fence(spark, data_dir, closure).tag(regional, "left"))
+        vessel_activity(read_fence(spark, data_dir, closure).tag(regional, "left"), closure)
         .groupBy("year", post(closure))
         .agg(F.sum("hours").alias("region_hours"), F.sum("inside_hours").alias("inside_hours"))
         .withColumn("inside_share", F.try_divide("inside_hours", "region_hours"))
@@ -251,7 +250,7 @@ def resident_vessels(
     spark: SparkSession,
     data_dir: str,
     closure: Closure = CLOSURE,
-    min_months: int = study.RESIDENT_MONTHS,
+    min_months: int = RESIDENT_MONTHS,
 ) -> DataFrame:
     """Measure how much each displaced vessel relied on the site, and mark the residents."""
     return (

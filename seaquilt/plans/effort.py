@@ -46,10 +46,12 @@ def yearly_means(yearly_totals: DataFrame) -> DataFrame:
 
 
 def mean_yearly_hours(effort: DataFrame) -> DataFrame:
+    """Per cell, ``mean_fishing_hours``. Years without rows stay out of it; years of zeros count."""
     return yearly_means(cell_totals(effort, "year")).drop("n_years")
 
 
 def publish_mean_yearly_hours(effort: DataFrame, store: ProductStore) -> DataFrame:
+    """Store the yearly means as one CSV file, and read them back."""
     cells = mean_yearly_hours(effort)
     return store.publish_csv_file("mean_yearly_effort", cells, max_rows=N_CELLS).read()
 
@@ -57,6 +59,7 @@ def publish_mean_yearly_hours(effort: DataFrame, store: ProductStore) -> DataFra
 def publish_monthly_grid(
     effort: DataFrame, region: str, box: Box, store: ProductStore
 ) -> DataFrame:
+    """Store the monthly cell totals in a region's box as one CSV file, and read them back."""
     cells = cell_totals(effort.where(box.contains()), "year", "month")
     return store.publish_csv_file(f"{region}_monthly_effort", cells).read()
 

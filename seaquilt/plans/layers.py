@@ -29,11 +29,13 @@ def publish_layer(layer: DataFrame, name: str, out_dir: str | None) -> DataFrame
 
 
 def coastlines(countries: DataFrame) -> DataFrame:
+    """Country outlines in WGS84 degrees, with the code column named as in the other layers."""
     geom = reproject(F.col("geom")).alias("geom")
     return countries.select("feature_id", F.col("iso_a3").alias("iso3"), "name", geom)
 
 
 def realms(ecoregions: DataFrame) -> DataFrame:
+    """One shape per realm, without the borders between its ecoregions."""
     return dissolve(ecoregions, ["realm"]).drop("piece_km2")
 
 

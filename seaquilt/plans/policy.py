@@ -98,6 +98,21 @@ def treated_against_controls(rows: DataFrame, outcome: str, closure: Closure) ->
     return _result(rows.sparkSession, table, schema)
 
 
+def square_months(tagged: DataFrame, closure: Closure) -> DataFrame:
+    """Hours per vessel, month and one-degree ``square``, from effort tagged by the fence."""
+    observations = materialize(
+        tagged.where("mmsi IS NOT NULL")
+        .groupBy(*cohort.VESSEL_MONTH, *grid.degree_square())
+        .agg(sum_or_zero("fishing_hours").alias("hours"), F.some("inside").alias("inside"))
+        .withColumn("square", F.col("lat_deg") * 360 + F.col("lon_deg"))
+        .select("mmsi", "square", "hours", "inside", cohort.post(closure))
+    )
+    displaced = observations.where("inside AND NOT post").selectExpr("mmsi", "true AS displaced")
+    cohort_post = F.col("post") & F.col("displaced").isNotNull()
+    marked = observations.join(displaced.distinct(), "mmsi", "left")
+    return marked.withColumn("cohort_post", cohort_post)
+
+
 @job
 def policy_effect(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, closure: Closure = CLOSURE
@@ -173,21 +188,9 @@ def vessel_ground_fixed_effects(
 
     Raises :class:`~seaquilt.operators.two_way.NotConverged` rather than report a rough estimate.
     """
-    identified = read_effort(spark, data_dir).where("mmsi IS NOT NULL")
-    observations = materialize(
-        cohort.read_fence(spark, data_dir, closure)
-        .tag(identified, "left")
-        .groupBy(*cohort.VESSEL_MONTH, *grid.degree_square())
-        .agg(sum_or_zero("fishing_hours").alias("hours"), F.some("inside").alias("inside"))
-        .withColumn("square", F.col("lat_deg") * 360 + F.col("lon_deg"))
-        .select("mmsi", "square", "hours", "inside", cohort.post(closure))
-    )
-    displaced = observations.where("inside AND NOT post").selectExpr("mmsi", "true AS displaced")
-    marked = observations.join(displaced.distinct(), "mmsi", "left").withColumn(
-        "cohort_post", F.col("post") & F.col("displaced").isNotNull()
-    )
-    terms = ["post", "cohort_post"]
-    fit = fit_two_way(marked, "hours", terms, "mmsi", "square", max_passes=max_passes)
+    tagged = cohort.read_fence(spark, data_dir, closure).tag(read_effort(spark, data_dir), "left")
+    rows, terms = square_months(tagged, closure), ["post", "cohort_post"]
+    fit = fit_two_way(rows, "hours", terms, "mmsi", "square", max_passes=max_passes)
     sizes = fit.n, fit.n_units, fit.n_places
     table = [(term, estimate, *sizes) for term, estimate in fit.estimates.items() if fit.n]
     schema = "term string, estimate double, n long, n_vessels long, n_squares long"

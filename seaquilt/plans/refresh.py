@@ -81,7 +81,7 @@ class Refresh:
 
     def _publish_activity(self) -> None:
         fence = cohort.fence(self._inputs["mpa_polygons"], study.CLOSURE)
-        activity = cohort.vessel_activity(fence.tag(self._effort, "left"))
+        activity = cohort.vessel_activity(fence.tag(self._effort, "left"), study.CLOSURE)
         self._store.publish_table("vessel_activity", activity)
 
     def _publish_centroids(self) -> None:

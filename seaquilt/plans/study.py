@@ -50,15 +50,21 @@ RESIDENT_MONTHS = 3
 class Closure(NamedTuple):
     """A site closed to fishing from ``year`` on, and how its state's vessel ids begin.
 
-    Only effort in ``box`` can be inside the site. A tight box spares the reading of other rows.
+    Only effort in ``box`` can be inside the site, so a tight box spares the reading of other rows.
+    ``region`` is the wider sea whose vessels the displaced ones are compared with.
     """
 
     site: int
     year: int
     local_prefix: str
     box: Box = WORLD
+    region: Box = WORLD
 
 
 CLOSURE = Closure(
-    site=309888, year=2015, local_prefix="529", box=Box(west=-176, east=-169, south=-7, north=0)
+    site=309888,
+    year=2015,
+    local_prefix="529",
+    box=Box(west=-176, east=-169, south=-7, north=0),
+    region=CENTRAL_PACIFIC,
 )

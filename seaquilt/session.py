@@ -18,12 +18,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and geometry cost far more per byte than Spark assumes, so split small inputs finer.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A few jobs together have more stages than the default cache of compiled code can hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

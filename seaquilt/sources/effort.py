@@ -37,6 +37,7 @@ def effort_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def read_effort_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as unparsed text, each line with its ``source_file``."""
     path = effort_path(spark, data_dir)
     if path == table_path(data_dir, "effort_raw"):
         return read_table(spark, data_dir, "effort_raw")
@@ -84,6 +85,7 @@ def effort_rows(lines: DataFrame) -> DataFrame:
 
 
 def usable(parsed: DataFrame) -> DataFrame:
+    """The effort rows among parsed lines."""
     return parsed.where("usable").select(*EFFORT_COLUMNS)
 
 

@@ -37,6 +37,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table. Raises :class:`MissingColumns` before any job can start on a wrong one."""
     return checked(spark.read.parquet(table_path(data_dir, name)), name)
 
 

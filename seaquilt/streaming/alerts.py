@@ -19,6 +19,7 @@ from seaquilt.streaming.table import BY_DAY, BY_VESSEL, BatchTable
 
 
 def merge_alerts(hits: DataFrame) -> DataFrame:
+    """One alert per site, vessel and day, from new hits and stored alerts alike."""
     return hits.groupBy("wdpaid", "mmsi", "date").agg(
         F.sum("hours").alias("hours"),
         F.sum("n_points").alias("n_points"),
