@@ -16,7 +16,9 @@ from seaquilt.kernels.arrays import cross, dot
 
 # Degrees within which a point lies on an edge: about a micrometre, and far above rounding error.
 TOLERANCE = 1e-11
-UNLABELLED = np.iinfo(np.int64).max
+UNLABELLED = 0
+# The label of a tile's border. Of edges that coincide, the least label survives.
+SEAM = np.iinfo(np.int64).max
 _MAX_PASSES = 32
 
 
@@ -82,6 +84,18 @@ def boundary(edges: Edges, inside: Callable[[np.ndarray], np.ndarray]) -> Edges:
     ).take(on_left != on_right)
 
 
+def fuse_seams(edges: Edges) -> Edges:
+    """Join the fragments of each side of a tile, which would otherwise grow with every union."""
+    seams = edges.take(edges.label == SEAM)
+    heading = np.round(np.sign(seams.end - seams.start))
+    order = np.lexsort((dot(heading, seams.start), heading.real, heading.imag, seams.row))
+    seams, heading = seams.take(order), heading[order]
+    opens = arrays.run_starts(seams.row)
+    opens[1:] |= (heading[1:] != heading[:-1]) | (seams.start[1:] != seams.end[:-1])
+    fused = seams.take(opens)._replace(end=seams.end[np.roll(opens, -1)])
+    return Edges.concat([edges.take(edges.label != SEAM), fused])
+
+
 def eastward_hits(
     edges: Edges, row: np.ndarray, origin: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

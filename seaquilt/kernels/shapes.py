@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from seaquilt.kernels import arrays
-from seaquilt.kernels.edges import TOLERANCE, Edges, boundary
+from seaquilt.kernels.edges import TOLERANCE, Edges, boundary, fuse_seams
 from seaquilt.kernels.ellipsoid import swept_km2
 from seaquilt.kernels.rings import Rings, assemble, thin
 
@@ -39,7 +39,8 @@ def even_odd_outline(coords: pa.Array) -> pa.Array:
 
 @_sliced
 def union_outline(outlines: pa.Array) -> pa.Array:
-    return boundary(Edges.from_arrow(outlines), lambda winding: winding > 0).to_arrow(len(outlines))
+    united = boundary(Edges.from_arrow(outlines), lambda winding: winding > 0)
+    return fuse_seams(united).to_arrow(len(outlines))
 
 
 @_sliced

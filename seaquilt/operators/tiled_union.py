@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.functions.shapes import SEARCH_MARGIN
-from seaquilt.kernels.edges import UNLABELLED
+from seaquilt.kernels.edges import SEAM
 from seaquilt.operators.dissolve import merge_outlines, shape_salt
-from seaquilt.operators.evaluation import with_columns_once
+from seaquilt.operators.evaluation import spread, with_columns_once
 from seaquilt.operators.spatial_join import SLIVER_KM2, PolygonLayer
 from seaquilt.session import materialize
 
@@ -27,7 +27,7 @@ class TiledUnion:
     ``tile_vertices`` in small shapes is divided further.
     """
 
-    def __init__(self, polygons: DataFrame, tile_degrees: float = 1.0, tile_vertices: int = 50_000):
+    def __init__(self, polygons: DataFrame, tile_degrees: float = 1.0, tile_vertices: int = 20_000):
         geom = F.col("geom")
         prepared = polygons.where(G.n_polygons(geom) > 0).select(
             shape_salt(),
@@ -43,7 +43,8 @@ class TiledUnion:
         placed = with_columns_once(placed, _edges=level_edges).drop("_bands")
         if finest and finest > 1:
             placed = _divide_crowded(placed, crowding, tile_degrees)
-        merged = merge_outlines(_cut_to_tiles(placed), ["_tile"], largest or 0)
+        outlines = _cut_to_tiles(spread(placed, "_tile", "_salt"))
+        merged = merge_outlines(outlines, ["_tile"], largest or 0)
         self._tiles = materialize(merged.select("_tile", "_outline"))
 
     def area_within(self, layer: PolygonLayer, name: str) -> DataFrame:
@@ -99,7 +100,8 @@ def _cut_to_tiles(placed: DataFrame) -> DataFrame:
         """_box.xmin < _tile.xmin OR _box.xmax > _tile.xmax
         OR _box.ymin < _tile.ymin OR _box.ymax > _tile.ymax"""
     )
-    border = G.outline(G.rectangle(F.col("_tile")))
+    sides = G.outline(G.rectangle(F.col("_tile")))
+    border = F.transform(sides, lambda side: side.withField("label", F.lit(SEAM)))
     cut = shapes.shared_outline(F.when(overhangs, border), F.when(overhangs, edges))
     outline = F.when(overhangs, cut).otherwise(edges)
     return placed.select("_tile", "_salt", outline.alias("_outline"))
@@ -109,14 +111,13 @@ def _seamless_area(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the area of tiled outlines as if they had never been cut.
 
     An edge is measured along the shortest path between its ends, so cutting it changes the area.
-    Tile borders, the only edges without a label, are therefore dropped, and edges that reach one
-    are joined up again first.
+    Tile borders are therefore dropped, and edges that reach one are joined up again first.
     """
     reaches_border = f"""least(
         least(e.x0, e.x1) - _tile.xmin, _tile.xmax - greatest(e.x0, e.x1),
         least(e.y0, e.y1) - _tile.ymin, _tile.ymax - greatest(e.y0, e.y1)) <= {SEARCH_MARGIN}D"""
     inner = F.expr(f"filter(_outline, e -> NOT {reaches_border})")
-    severed = F.expr(f"filter(_outline, e -> e.label != {UNLABELLED} AND {reaches_border})")
+    severed = F.expr(f"filter(_outline, e -> e.label != {SEAM} AND {reaches_border})")
     measured = materialize(
         tiles.select(*keys, shapes.outline_km2(inner).alias("_km2"), severed.alias("_severed"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from seaquilt.functions.geometry import COORDS
 from seaquilt.kernels import shapes
+from seaquilt.kernels.edges import SEAM
 from tests import brute_force
 from tests.support import box, polygon
 
@@ -102,6 +103,16 @@ def test_pieces_with_the_same_least_vertex_come_larger_first():
     assert larger > smaller
 
 
+def test_tile_borders_do_not_fragment_as_shapes_are_merged():
+    squares = column(*([box(x, 0, x + 2, 1)] for x in (0, 1, 1.5, 7)))
+    edges = [
+        edge | {"label": SEAM if edge["y0"] == edge["y1"] == 0 else number}
+        for number, edge in enumerate(shapes.even_odd_outline(squares).flatten().to_pylist())
+    ]
+    (united,) = shapes.union_outline(pa.array([edges])).to_pylist()
+    assert [(e["x0"], e["x1"]) for e in united if e["label"] == SEAM] == [(0, 3.5), (7, 9)]
+
+
 def test_missing_and_empty_shapes_have_no_region():
     coords = pa.array([None, [], [[]], [[[]]]], to_arrow_type(COORDS))
     assert repaired(coords).to_pylist() == [[]] * 4
