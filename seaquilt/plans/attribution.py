@@ -43,7 +43,10 @@ def outside_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
 
 @job
 def coverage_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each site's reported area to the zone that holds its centroid."""
+    """Credit each site's reported area to the zone that holds its centroid.
+
+    ``zone_share`` is unknown as soon as one site in the zone reports no area.
+    """
     credited = credit_to_zones(read_centroids(spark, data_dir), read_zones(spark, data_dir))
     return credited.select(*PIECE_KEY, *ZONE_KEY, "wdpaid", *_SHARES)
 

@@ -160,7 +160,10 @@ def match_controls(vessels: DataFrame) -> DataFrame:
 def vessels_inside_area(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, closure: Closure = CLOSURE
 ) -> DataFrame:
-    """Publish the hours and records of each vessel inside the closed site, month by month."""
+    """Publish the hours and records of each vessel inside the closed site, month by month.
+
+    Records without fishing count as presence, and those without a vessel id form one group.
+    """
     inside = read_inside_months(spark, data_dir, closure)
     return publish_inside_months(inside, ProductStore(spark, out_dir))
 
@@ -252,7 +255,11 @@ def resident_vessels(
     closure: Closure = CLOSURE,
     min_months: int = RESIDENT_MONTHS,
 ) -> DataFrame:
-    """Measure how much each displaced vessel relied on the site, and mark the residents."""
+    """Measure how much each displaced vessel relied on the site, and mark the residents.
+
+    Only the years before the closure count. A resident fished inside in ``min_months`` of their
+    months.
+    """
     return (
         read_activity(spark, data_dir, closure)
         .where(F.col("mmsi").isNotNull() & ~post(closure))

@@ -86,7 +86,11 @@ def read_fuel_costs(
 def fuel_cost_effect(
     spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, model: FuelModel = FuelModel()
 ) -> DataFrame:
-    """Estimate each vessel's monthly fuel cost, beside its mean before and after the closure."""
+    """Estimate each vessel's monthly fuel cost, beside its mean before and after the closure.
+
+    Engines run for the hours fished and for the time needed to steam the distance travelled.
+    ``size_source`` tells what the vessel's engine power was estimated from.
+    """
     cost, vessel = F.col("fuel_cost_usd"), Window.partitionBy("mmsi")
     before = F.avg(F.when(~F.col("post"), cost)).over(vessel)
     after = F.avg(F.when(F.col("post"), cost)).over(vessel)

@@ -160,7 +160,10 @@ def cumulative_protection(spark: SparkSession, data_dir: str) -> DataFrame:
 def protection_gaps(
     spark: SparkSession, data_dir: str, target: float = study.PROTECTION_TARGET
 ) -> DataFrame:
-    """Compare the countries that share an ecoregion, and show how far each is from the target."""
+    """Compare the countries that share an ecoregion, and show how far each is from the target.
+
+    Disputed waters are left out, and so are ecoregions that then have a single country.
+    """
     peers = Window.partitionBy("ecoregion")
     shortfall = F.col("eez_ecoregion_area") * target - F.col("protected_km2")
     return (

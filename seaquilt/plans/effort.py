@@ -103,7 +103,11 @@ def normalize_effort(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @job
 def effort_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the unusable, incomplete, late and repeated lines of each daily file."""
+    """Count the unusable, incomplete, late and repeated lines of each daily file.
+
+    A late line is dated before the day in its file's name. Of equal reports, one in the earliest
+    file is the original and the others are repeats. The counts may overlap.
+    """
     return file_quality(parse_lines(read_effort_lines(spark, data_dir)))
 
 

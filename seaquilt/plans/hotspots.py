@@ -55,7 +55,11 @@ def grounds(effort: DataFrame, min_days: int) -> DataFrame:
 
 @job
 def fishing_grounds(spark: SparkSession, data_dir: str, min_days: int = 2) -> DataFrame:
-    """Join neighbouring cells that were fished repeatedly into contiguous fishing grounds."""
+    """Join neighbouring cells that were fished repeatedly into contiguous fishing grounds.
+
+    Cells touch by an edge or a corner, also across 180 degrees. A ground is named by its
+    southernmost cell, the westernmost of those.
+    """
     return grounds(read_effort(spark, data_dir), min_days)
 
 

@@ -50,7 +50,11 @@ def islands(eez: DataFrame, countries: Sequence[str] | None = None) -> DataFrame
 
 @job
 def layer_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all shapefile sets into one WGS84 feature table, and list broken sets with a reason."""
+    """Load all shapefile sets into one WGS84 feature table, and list broken sets with a reason.
+
+    One row per record that is not marked as deleted, with its ring counts and bounds in degrees.
+    Records keep their position in the file as ``record_no``.
+    """
     records, rejected = decode_sets(read_layer_files(spark, data_dir))
     store = ProductStore(spark, out_dir)
     store.publish_table("rejected_layers", rejected)
@@ -94,7 +98,10 @@ def eez_layer_union(
 
 @job
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the size and extent of every spatial table, as a check before the heavy jobs."""
+    """Report the size and extent of every spatial table, as a check before the heavy jobs.
+
+    Counts are of what is stored, without repair, and bounds are in each layer's own units.
+    """
     rows = (
         features.describe(read_table(spark, data_dir, name)).select(F.lit(name).alias("layer"), "*")
         for name in SPATIAL_TABLES
@@ -134,7 +141,11 @@ def simplify_polygons(
     out_dir: str | None = None,
     tolerance: float = study.SIMPLIFY_DEGREES,
 ) -> DataFrame:
-    """Thin the outlines of the economic zones to a tolerance in degrees."""
+    """Thin the outlines of the economic zones to a tolerance in degrees.
+
+    Each ring is thinned on its own, so neighbours may no longer fit exactly and small islands
+    vanish. The counts and area are of what is left.
+    """
     thinned = features.simplify(read_table(spark, data_dir, "eez"), tolerance)
     stored = publish_layer(thinned, "simplified_eez", out_dir)
     n_rings = G.n_rings(F.col("geom")).alias("n_rings")
@@ -148,7 +159,10 @@ def islands_from_zones(
     out_dir: str | None = None,
     countries: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Recover islands, which coarse coastlines lack, from the holes of the economic zones."""
+    """Recover islands, which coarse coastlines lack, from the holes of the economic zones.
+
+    ``ring_id`` numbers all rings of the layer, so its gaps are the zones' shells.
+    """
     polygons = islands(read_table(spark, data_dir, "eez"), countries)
     stored = publish_layer(polygons, "islands", out_dir)
     return stored.select("ring_id", "feature_id", "iso3", "n_vertices", "area_km2")

@@ -126,7 +126,11 @@ def fleet_segments(spark: SparkSession, data_dir: str, n_segments: int = 6) -> D
 
 @job
 def gear_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn gear type from behaviour and size, so that unlabelled vessels can serve as controls."""
+    """Learn gear type from behaviour and size, so that unlabelled vessels can serve as controls.
+
+    Every fifth labelled vessel is held out as the ``test`` split, on which accuracy can be read
+    off.
+    """
     split = F.when(F.col("geartype").isNull(), "unlabelled").when(_held_out(), "test")
     vessels = (
         behaviour(read_effort(spark, data_dir))

@@ -106,7 +106,12 @@ def zone_masterdata(
     out_dir: str | None = None,
     regions: Sequence[str] = study.AMERICAS,
 ) -> DataFrame:
-    """Publish fishing pressure and protected coverage for every zone of the Americas."""
+    """Publish fishing pressure and protected coverage for every zone of the Americas.
+
+    ``hours`` sums the mean yearly hours of the zone's cells. ``total_protected`` sums the km2 of
+    the footprints that belong to any of the chosen countries, overlapping ones each time.
+    ``norm_hours`` and ``percent_protected`` divide the two by the zone's area.
+    """
     cells, zones = concurrently(
         spark,
         lambda: mean_yearly_effort(spark, data_dir, out_dir),

@@ -117,7 +117,11 @@ def square_months(tagged: DataFrame, closure: Closure) -> DataFrame:
 def policy_effect(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, closure: Closure = CLOSURE
 ) -> DataFrame:
-    """Estimate how the displaced vessels' monthly hours changed, in four nested regressions."""
+    """Estimate how the displaced vessels' monthly hours changed, in four nested regressions.
+
+    The models run on all displaced vessels and on those with the local flag. Errors are HC2. There
+    is no control group; for that, see :func:`difference_in_differences`.
+    """
     activity = materialize(cohort.read_activity(spark, data_dir, closure))
     store = ProductStore(spark, out_dir)
     inside = cohort.publish_inside_months(cohort.inside_months(activity), store)

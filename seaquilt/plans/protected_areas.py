@@ -99,7 +99,10 @@ def mpa_layer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def repair_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Make every mapped site valid, and tell sites with area from collapsed ones."""
+    """Make every mapped site valid, and tell sites with area from collapsed ones.
+
+    ``dimension`` is 2 for an area, 1 for a line, 0 for a point and null for no shape at all.
+    """
     geom = F.col("geom")
     sites = read_layer(spark, data_dir, "mpa_polygons")
     repaired = features.repair(sites.withColumn("dimension", G.collapsed_dimension(geom)))
@@ -134,7 +137,10 @@ def reproject_equal_area(
 def mpa_piece_centroids(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the area and centroid of each piece of the mapped sites as a point layer."""
+    """Publish the area and centroid of each piece of the mapped sites as a point layer.
+
+    Pieces are numbered from west to east. The centroid of a bent piece may lie outside it.
+    """
     points = piece_centroids(read_layer(spark, data_dir, "mpa_polygons"))
     stored = publish_layer(points, "mpa_piece_centroids", out_dir)
     return stored.select("feature_id", "piece", "wdpaid", "area_km2", "lon", "lat")
@@ -149,7 +155,11 @@ def mpa_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def buffer_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the area of each circle around a point site with the area that the site reports."""
+    """Compare the area of each circle around a point site with the area that the site reports.
+
+    The circles match at the equator and have twice the reported area at 60 degrees, which is worth
+    knowing before their coverage is trusted.
+    """
     measured = "area_km2 AS test_area", "area_km2 - rep_area AS diff"
     drawn = circles(read_layer(spark, data_dir, "mpa_points"))
     return drawn.selectExpr("feature_id", "piece", "rep_area", "radius", *measured)
@@ -182,7 +192,11 @@ def polygons_from_vertices(
 
 @job
 def mpa_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the mapped sites that overlap, and which summed coverage therefore counts twice."""
+    """List the mapped sites that overlap, and which summed coverage therefore counts twice.
+
+    ``share_of_smaller`` is 1 where one feature lies within the other. A pile of n features has n
+    squared pairs; :func:`mpa_overlap_groups` describes it without listing them.
+    """
     polygons = read_table(spark, data_dir, "mpa_polygons")
     sites = polygons.select("feature_id", "wdpaid")
     return (

@@ -53,7 +53,11 @@ def monthly_means(effort: DataFrame, year: int, whole_year: bool = False) -> Dat
 def annual_effort_raster(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = study.LAST_YEAR
 ) -> DataFrame:
-    """Publish one year's fishing hours as a global raster."""
+    """Publish one year's fishing hours as a global raster.
+
+    The grid just spans the year's cells, with row 0 in the north. The stored band is dense, while
+    the result lists only the cells that have rows.
+    """
     return publish_annual_raster(read_effort(spark, data_dir), year, ProductStore(spark, out_dir))
 
 

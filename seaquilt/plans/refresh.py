@@ -128,5 +128,8 @@ class Refresh:
 
 @job
 def study_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild every stored product that is missing, unfinished or made from other input files."""
+    """Rebuild every stored product that is missing, unfinished or made from other input files.
+
+    One row per product, with the rows and hours found when it is read back.
+    """
     return Refresh(spark, data_dir, out_dir).run()

@@ -105,7 +105,10 @@ def build_zones(
     out_dir: str | None = None,
     countries: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Cut the waters of all countries, or of some, by marine ecoregion."""
+    """Cut the waters of all countries, or of some, by marine ecoregion.
+
+    Waters that two countries claim count for both, and disputed waters belong to the code ``NA``.
+    """
     claimed = read_claims(spark, data_dir)
     if countries is not None:
         claimed = claimed.where(F.col("iso3").isin(*countries))
@@ -157,7 +160,10 @@ def realm_profile(
     box: Box = study.PROFILE_BOX,
     sites: Sequence[int] = study.PROFILE_SITES,
 ) -> DataFrame:
-    """Set fishing density against the cover of some large reserves, per ecoregion of one realm."""
+    """Set fishing density against the cover of some large reserves, per ecoregion of one realm.
+
+    Ecoregions are taken whole here, high seas included. Overlapping reserves each count.
+    """
     ecoregions = read_table(spark, data_dir, "ecoregions").where(F.col("realm") == realm)
     regions = materialize(features.repair(ecoregions.select("ecoregion", "geom")))
     reserves = read_table(spark, data_dir, "mpa_polygons").where(F.col("wdpaid").isin(*sites))

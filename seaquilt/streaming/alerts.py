@@ -43,7 +43,11 @@ def merge_visits(spans: DataFrame, max_gap_days: int) -> DataFrame:
 def stream_mpa_incursions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep one alert for each vessel and day with fishing inside a site that is in force."""
+    """Keep one alert for each vessel and day with fishing inside a site that is in force.
+
+    A parcel is in force from its ``status_yr`` on, and never if that is unknown. Late rows add to
+    the alert of their own day.
+    """
     schema = "wdpaid long, mmsi long, date date, hours double, n_points long, first_file string"
     alerts = BatchTable(ProductStore(spark, out_dir), "incursions", schema, BY_DAY)
     cover = protected_since(read_table(spark, data_dir, "mpa_polygons"), ["wdpaid"])

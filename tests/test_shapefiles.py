@@ -95,6 +95,7 @@ def test_each_hole_goes_to_the_innermost_shell_around_it(spark, tmp_path):
 
 def test_broken_sets_are_rejected_whole(spark, tmp_path):
     sound = shapefile("sound", [point(1, 2)], {"NAME": ["Bah\xeda"]})
+    # The damage to these sets is made up for the test.
     broken = [
         sound | {"layer": "cut_short", "shp": sound["shp"][:-4]},
         sound | {"layer": "stub", "shp": b"\0\0"},

@@ -1,6 +1,8 @@
 """Streams and incremental loads: late rows, re-sent rows, stops and restarts."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from queue import Queue
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,6 +66,26 @@ def test_the_monthly_grid_counts_each_row_once_across_a_stop(spark, tmp_path, st
     assert set_aside.select("lat_bin", "reason").collect() == [("990", "invalid lat_bin")]
 
 
+def test_a_polling_feed_picks_up_files_while_it_runs(spark, tmp_path):
+    table, batches = BatchTable(ProductStore(spark, tmp_path / "out"), "seen", "n int"), Queue()
+
+    def note(parsed, _):
+        batches.put(parsed.first().source_file)
+
+    write_daily_files(tmp_path, [report("2014-01-01", 0, 0, 1, 1)])
+    write_daily_files(tmp_path / "inbox", [report("2014-01-02", 0, 0, 1, 1)])
+    with ThreadPoolExecutor() as pool:
+        pool.submit(Feed(poll_seconds=1).follow, tmp_path, table, note)
+        try:
+            assert batches.get(timeout=120) == "2014-01-01.csv"
+            later = "effort_raw/2014-01-02.csv"
+            (tmp_path / later).hardlink_to(tmp_path / "inbox" / later)
+            assert batches.get(timeout=120) == "2014-01-02.csv"
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_daily_totals_drop_resent_rows_and_close(spark, tmp_path, stop_at):
     day = "2014-01-01"
     lines = [report(day, 0, 0, None, None)] * 2 + [report(day, 0, 0, 1, 2)]
