@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.session import materialize
 
 _POINTERS = "node long, parent long"
@@ -21,8 +22,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     Links are kept as pointers from a node to a smaller one. Each pass gathers the pointers of a
     node in one partition, shrinks every partition into stars, and lets each pointer skip its
-    parent. Rows are never grouped by parent, so a giant component is no hot spot, and a chain of
-    any length settles in a logarithmic number of passes.
+    parent. The children of one parent are never gathered, so a giant component is no hot spot,
+    and a long chain settles in a logarithmic number of passes.
     """
     ends = F.greatest(a, b).cast("long").alias("node"), F.least(a, b).cast("long").alias("parent")
     pointers = links.select(*ends).mapInArrow(_shrink, _POINTERS)
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         if _settled(stars):
             return stars.withColumnRenamed("parent", "component")
         above = stars.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        pointers = stars.join(above, "parent", "left").select(
+        pointers = stars.join(lookup_side(above), "parent", "left").select(
             "node", F.coalesce("above", "parent").alias("parent")
         )
     raise RuntimeError(f"components did not settle in {_MAX_PASSES} passes")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.operators.ordering import exact_quantiles
 from seaquilt.session import materialize
 
@@ -38,7 +39,7 @@ def kernel_density(
     last = F.least(F.ceil((value + reach - F.col("origin")) / step), F.lit(n_points - 1))
     distance = (x - value) / bandwidth
     sums = (
-        counts.join(curves, "group")
+        counts.join(lookup_side(curves), "group")
         .withColumn("point_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
         .groupBy("group", "point_no")
         .agg(F.sum(F.col("count") * F.exp(-distance * distance / 2)).alias("kernels"))

@@ -37,8 +37,10 @@ def lookup_side(frame: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:
 
     Spark's own estimate is of little use after an explode. Measuring first means that the large
     side is never shuffled in vain. Beyond ``spark.seaquilt.broadcastBytes`` the join is a
-    sort-merge join, whose hot keys adaptive execution splits. ``nested_bytes`` is what a row holds
-    in arrays.
+    sort-merge join, whose hot keys adaptive execution splits. It cannot do that if an aggregation
+    feeds the join directly, so totals that go back onto their rows should pass through here too.
+
+    ``nested_bytes`` is what a row holds in arrays and structs.
     """
     texts = (name for name, kind in frame.dtypes if kind == "string")
     text_bytes = sum(F.zeroifnull(F.octet_length(name)) for name in texts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from seaquilt.functions import geometry as G
 from seaquilt.operators.box_join import TILE, box_join
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.session import materialize
 
 # Distances that differ by no more than this many degrees are a tie.
@@ -14,6 +15,7 @@ TIE_DEGREES = 1e-9
 
 _PATCH_DEGREES = 0.25
 _EDGES_PER_STRETCH = 16
+_PATH_BYTES = 40 * _EDGES_PER_STRETCH
 # The coarsest tiles are so large that a tile and its neighbours span the globe.
 _TILE_SIDES = (1, 2, 4, 8, 16, 32, 64, 128, 256)
 
@@ -34,7 +36,7 @@ def nearest_boundary(points: DataFrame, polygons: DataFrame) -> DataFrame:
 
     shortest = F.min("_distance").over(Window.partitionBy(x, y))
     nearest = (
-        places.join(shortlist, "_patch")
+        places.join(lookup_side(shortlist.select("_patch", *keys, "_path"), _PATH_BYTES), "_patch")
         .select(x, y, *keys, F.explode(G.ring_edges(F.col("_path"))).alias("_edge"))
         .groupBy(x, y, *keys)
         .agg(F.min(G.distance_to_edge(x, y, F.col("_edge"))).alias("_distance"))
@@ -42,8 +44,11 @@ def nearest_boundary(points: DataFrame, polygons: DataFrame) -> DataFrame:
         .where(F.col("_distance") <= F.col("distance_deg") + TIE_DEGREES)
         .groupBy(x, y)
         .agg(F.min(F.struct(*keys, "distance_deg")).alias("_best"))
+        .select(x, y, "_best.*")
+    )
+    return points.join(lookup_side(nearest), ["lon", "lat"], "left").select(
+        *points.columns, *keys, "distance_deg"
     )
-    return points.join(nearest, ["lon", "lat"], "left").select(*points.columns, "_best.*")
 
 
 def _stretches(polygons: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.operators.box_join import TILE, box_join, meet_in_tile, on_tiles
 from seaquilt.operators.components import connected_components
-from seaquilt.operators.evaluation import salted_join, spread
+from seaquilt.operators.evaluation import lookup_side, salted_join, spread
 from seaquilt.operators.features import repaired_pieces
 from seaquilt.operators.spatial_join import SLIVER_KM2, clip_pairs
 from seaquilt.session import materialize
 
 _TILE_SIDES = tuple(4.0**power for power in range(-3, 3))
+_PIECE_BYTES = 48
 
 
 class Overlaps:
@@ -26,13 +27,7 @@ class Overlaps:
 
     def __init__(self, features: DataFrame, key: str):
         geom = F.col("geom")
-        fingerprint = F.struct(
-            F.xxhash64(geom.coords), F.hash(geom.coords), G.n_rings(geom), G.envelope(geom)
-        )
-        prints = features.select(F.col(key).alias("feature"), fingerprint.alias("print"))
-        named = prints.groupBy("print").agg(F.min("feature").alias("shape"))
-        self._members = materialize(prints.join(named, "print").select("feature", "shape"))
-
+        self._members = materialize(_name_shapes(features, key))
         originals = self._members.where("feature = shape").select("shape")
         distinct = features.select(F.col(key).alias("shape"), geom).join(originals, "shape", "semi")
         self._pieces = materialize(
@@ -44,7 +39,9 @@ class Overlaps:
                 shapes.latitude_bands(geom.coords).alias("_bands"),
             )
         )
-        self._areas = self._pieces.groupBy("id.shape").agg(F.sum("area_km2").alias("area_km2"))
+        self._areas = materialize(
+            self._pieces.groupBy("id.shape").agg(F.sum("area_km2").alias("area_km2"))
+        )
         self._boxes = self._pieces.select(
             F.struct("area_km2", "id").alias("piece"), F.col("_box").alias("box")
         )
@@ -57,7 +54,9 @@ class Overlaps:
         same = self._areas.where(F.col("area_km2") > SLIVER_KM2).selectExpr(
             "shape AS shape_a", "shape AS shape_b", "area_km2 AS shared_km2"
         )
-        members = self._members.join(self._areas, "shape").select("shape", "feature", "area_km2")
+        members = materialize(
+            self._members.join(self._areas, "shape").select("shape", "feature", "area_km2")
+        )
         halves = different.unionByName(same).join(members.toDF("shape_a", "a", "km2_a"), "shape_a")
         return (
             salted_join(halves, members.toDF("shape_b", "b", "km2_b"), ["shape_b"])
@@ -79,7 +78,7 @@ class Overlaps:
         """
         tiles = on_tiles(self._boxes, "box", _TILE_SIDES)
         at_home = tiles.where("_home")
-        anchors = at_home.groupBy(*TILE).agg(F.max("piece").alias("b"))
+        anchors = lookup_side(at_home.groupBy(*TILE).agg(F.max("piece").alias("b")), _PIECE_BYTES)
         trials = at_home.join(anchors, list(TILE)).selectExpr("piece AS a", "b").distinct()
         first_links = self._measure(trials.where("a.id.shape != b.id.shape"))
         known = connected_components(first_links, "shape_a", "shape_b")
@@ -110,6 +109,17 @@ class Overlaps:
         )
 
 
+def _name_shapes(features: DataFrame, key: str) -> DataFrame:
+    """Each ``feature`` with its ``shape``: the least feature that has the same coordinates."""
+    geom = F.col("geom")
+    hashes = F.xxhash64(geom.coords), F.hash(geom.coords), F.xxhash64(G.envelope(geom))
+    fingerprint = F.concat_ws(" ", *hashes, G.n_rings(geom)).alias("print")
+    prints = materialize(features.select(F.col(key).alias("feature"), fingerprint))
+    copies = prints.groupBy("print").agg(F.min("feature").alias("least"), F.count("*").alias("n"))
+    named = prints.join(lookup_side(copies.where("n > 1")), "print", "left")
+    return named.select("feature", F.coalesce("least", "feature").alias("shape"))
+
+
 def _with_component(frame: DataFrame, components: DataFrame) -> DataFrame:
     labelled = frame.join(components.withColumnRenamed("node", "shape"), "shape", "left")
     return labelled.withColumn("component", F.coalesce("component", "shape"))
@@ -122,7 +132,7 @@ def _pairs_across_components(tiles: DataFrame) -> DataFrame:
     """
     sizes = tiles.where("_home").groupBy(*TILE, "component").count()
     main = F.max(F.struct("count", "component")).component.alias("main")
-    largest = sizes.groupBy(*TILE).agg(main)
+    largest = lookup_side(sizes.groupBy(*TILE).agg(main))
     tiles = materialize(tiles.join(largest, list(TILE)))
 
     def side(name: str) -> DataFrame:

@@ -12,12 +12,13 @@ from seaquilt.functions import shapes
 from seaquilt.functions.shapes import SEARCH_MARGIN
 from seaquilt.kernels.edges import SEAM
 from seaquilt.operators.dissolve import merge_outlines, shape_salt
-from seaquilt.operators.evaluation import spread, with_columns_once
+from seaquilt.operators.evaluation import lookup_side, spread, with_columns_once
 from seaquilt.operators.spatial_join import SLIVER_KM2, PolygonLayer
 from seaquilt.session import materialize
 
 # Tile borders are shifted off the whole and decimal degrees on which people draw boundaries.
 _TILE_ORIGIN = 0.0123456789
+_BOX_BYTES = 40
 
 
 class TiledUnion:
@@ -88,7 +89,7 @@ def _divide_crowded(placed: DataFrame, crowding: DataFrame, side: float) -> Data
         axis = name[0]
         return F.least(F.greatest(box[name], whole[f"{axis}min"]), whole[f"{axis}max"])
 
-    crowded = crowding.where("_parts > 1").drop("_n_shapes")
+    crowded = lookup_side(crowding.where("_parts > 1").drop("_n_shapes"), _BOX_BYTES)
     marked = placed.join(crowded, "_tile", "left").withColumnRenamed("_tile", "_whole")
     return _on_tiles(marked, G.box(*map(clamped, G.BOUNDS)), side / F.coalesce("_parts", F.lit(1)))
 

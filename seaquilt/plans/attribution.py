@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seaquilt.functions.totals import sum_if_complete
 from seaquilt.jobs import job
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.operators.nearest import nearest_boundary
 from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans.protected_areas import PIECE_KEY, centroids, read_sites
@@ -31,7 +32,7 @@ def credit_to_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     credited = materialize(PolygonLayer(zones.select(*ZONE_KEY, area, "geom")).locate(points))
     totals = credited.groupBy(*ZONE_KEY).agg(sum_if_complete("rep_area").alias("zone_total"))
     shares = {"own_share": F.col("rep_area") / area, "zone_share": F.col("zone_total") / area}
-    return credited.join(totals, ZONE_KEY).withColumns(shares).drop("zone_total")
+    return credited.join(lookup_side(totals), ZONE_KEY).withColumns(shares).drop("zone_total")
 
 
 def outside_zones(points: DataFrame, zones: DataFrame) -> DataFrame:

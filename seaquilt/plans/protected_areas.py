@@ -14,6 +14,7 @@ from seaquilt.functions import shapes
 from seaquilt.functions.projection import EQUAL_AREA, reproject
 from seaquilt.jobs import job
 from seaquilt.operators import features
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.operators.overlaps import Overlaps
 from seaquilt.plans import study
 from seaquilt.plans.layers import publish_layer
@@ -223,4 +224,4 @@ def mpa_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("n_features"), F.count_distinct("wdpaid").alias("n_sites")
     )
-    return members.join(sizes, "group_id").select("feature_id", *sizes.columns)
+    return members.join(lookup_side(sizes), "group_id").select("feature_id", *sizes.columns)

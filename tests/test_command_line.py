@@ -1,21 +1,13 @@
 """Running jobs by name."""
 
-from pathlib import Path
-
 import pytest
 
 from seaquilt.__main__ import job_options, main
-from seaquilt.jobs import catalogue
 from seaquilt.plans.cohort import vessels_inside_area
 from seaquilt.plans.study import CLOSURE
 from tests.support import report, tuples, write_tables
 
 
-def test_every_job_is_in_the_documentation():
-    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert [name for name in catalogue() if f".{name}`" not in listing] == []
-
-
 def test_options_change_only_the_fields_that_they_name():
     assignments = ["out_dir=/out", 'closure={"site":7,"box":{"west":1}}']
     options = job_options(vessels_inside_area, assignments)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.plans import cohort, coverage, effort, geofence, movement
 from seaquilt.plans.study import CLOSURE
 from seaquilt.sources.effort import read_effort
@@ -54,6 +55,20 @@ def test_a_cover_is_broadcast_only_if_it_measures_small(spark, data_dir, plan_of
     assert keyed_join() == "SortMergeJoin"
 
 
+def test_a_hot_key_is_split_when_its_total_is_joined_back(spark, plan_of, settings):
+    settings(
+        {
+            "spark.seaquilt.broadcastBytes": "0",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
+    joined = rows.join(lookup_side(rows.groupBy("key").count()), "key", "left")
+    assert joined.toArrow().num_rows == 200_000
+    assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 @pytest.mark.parametrize("job", [coverage.coverage_by_overlay, movement.effort_by_distance_band])
 def test_spatial_joins_are_equi_joins(spark, data_dir, plan_of, job):
     plan = plan_of(job(spark, data_dir))
