@@ -1,4 +1,4 @@
-"""Areas on the WGS84 ellipsoid, through its equal-area sphere (Snyder 1987, chapter 3)."""
+"""Areas on the WGS84 ellipsoid, between parallels and under geodesics."""
 
 from __future__ import annotations
 
@@ -21,18 +21,45 @@ def zone_area(sin_latitude: np.ndarray | float) -> np.ndarray:
 
 HEMISPHERE = float(zone_area(1.0))
 
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(3)
+# Each refinement shrinks the error of an edge's span by the flattening, about 300 times.
+_REFINEMENTS = 3
+
 
 def swept_km2(start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Signed area between the equator and the shortest path from ``start`` to ``end``.
+    """Signed area between the equator and the geodesic from ``start`` to ``end``.
 
-    Summed over a closed boundary it gives the area on the boundary's left.
+    Summed over a closed boundary it gives the area on the boundary's left. A geodesic is a great
+    circle on the sphere of reduced latitudes, where it spans a little more longitude. The area is
+    its spherical excess plus a small integral (Karney 2013, "Algorithms for geodesics").
     """
-    t0, t1 = _half_tangent(start.imag), _half_tangent(end.imag)
-    spread = np.tan(np.radians(start.real - end.real) / 2)
-    return HEMISPHERE * (SEMI_MAJOR_AXIS / 1000) ** 2 * np.arctan2(spread * (t0 + t1), 1 + t0 * t1)
+    (sin0, cos0), (sin1, cos1) = _reduced(start.imag), _reduced(end.imag)
+    along = (_NODES[:, None] + 1) / 2
+    turn = span = np.radians(start.real - end.real)
+    for _ in range(_REFINEMENTS + 1):
+        squared_chord = 2 * (1 - sin0 * sin1 - cos0 * cos1 * np.cos(turn))
+        squared_radius = np.maximum(1 - along * (1 - along) * squared_chord, FLATTENING)
+        sine = (sin0 + along * (sin1 - sin0)) / np.sqrt(squared_radius)
+        step = ECCENTRICITY_SQUARED * cos0 * cos1 * np.sin(turn) / (2 * squared_radius)
+        turn = span + _WEIGHTS @ (step / (1 + np.sqrt(1 - ECCENTRICITY_SQUARED * (1 - sine**2))))
+
+    t0, t1 = sin0 / (1 + cos0), sin1 / (1 + cos1)
+    half_excess = np.arctan2(np.tan(turn / 2) * (t0 + t1), 1 + t0 * t1)
+    # An edge along a pole has no length, but it closes a cap over all the longitudes that it spans.
+    half_excess = np.where(np.abs(start.imag + end.imag) == 180, span * sin0 / 2, half_excess)
+    bulge = _WEIGHTS @ (step * sine * _bulge_factor(sine))
+    return (SEMI_MAJOR_AXIS / 1000) ** 2 * (HEMISPHERE * half_excess - bulge)
+
+
+def _reduced(latitude: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sine and cosine of the reduced latitude."""
+    sine, cosine = (1 - FLATTENING) * np.sin(np.radians(latitude)), np.cos(np.radians(latitude))
+    radius = np.sqrt(sine**2 + cosine**2)
+    return sine / radius, np.abs(cosine) / radius
 
 
-def _half_tangent(latitude: np.ndarray) -> np.ndarray:
-    """Tangent of half the latitude on the equal-area sphere."""
-    sine = np.clip(zone_area(np.sin(np.radians(latitude))) / HEMISPHERE, -1, 1)
-    return sine / (1 + np.sqrt(1 - sine**2))
+def _bulge_factor(sine: np.ndarray) -> np.ndarray:
+    """The smooth factor of the area integral, as a series in the second eccentricity."""
+    polar = ECCENTRICITY_SQUARED / (1 - ECCENTRICITY_SQUARED)
+    local = polar * sine**2
+    return 2 / 3 - (polar + local) / 15 + 4 / 105 * (polar**2 + polar * local + local**2)

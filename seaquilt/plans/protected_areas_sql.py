@@ -1,5 +1,6 @@
 """The results of :mod:`seaquilt.plans.protected_areas` that DuckDB SQL can state."""
 
+from seaquilt.kernels.ellipsoid import ECCENTRICITY_SQUARED
 from seaquilt.plans.layers_sql import BOUNDS, SCALE, zone_area
 
 OUTLINES_CTE = """
@@ -64,15 +65,20 @@ WITH circles AS (
 corners AS (
     SELECT *, radians(radius * cos(step * pi() / 60)) AS east,
            sin(radians(centre.y + radius * sin(step * pi() / 60))) AS sine,
-           tan(asin({zone_area("sine")} / {zone_area("1")}) / 2) AS t
+           asin({zone_area("sine")} / {zone_area("1")}) AS b, tan(b / 2) AS t
     FROM (SELECT *, unnest(generate_series(0, 120)) AS step FROM circles)),
 edges AS (
-    SELECT *, atan2(tan((lag(east) OVER ring - east) / 2) * (lag(t) OVER ring + t),
-                    1 + lag(t) OVER ring * t) AS half_excess
+    SELECT *, lag(east) OVER ring - east AS turn, lag(t) OVER ring AS t0, lag(b) OVER ring AS b0
     FROM corners
-    WINDOW ring AS (PARTITION BY feature_id, piece ORDER BY step))
+    WINDOW ring AS (PARTITION BY feature_id, piece ORDER BY step)),
+-- The excess on the equal-area sphere, and the lens between a short geodesic and its great circle.
+swept AS (
+    SELECT *, atan2(tan(turn / 2) * (t0 + t), 1 + t0 * t)
+              + {ECCENTRICITY_SQUARED} * cos(b0) * cos(b) * turn * (sin(b0) + sin(b))
+                * ((b - b0) ** 2 + cos(b0) * cos(b) * turn ** 2) / 48 AS half_excess
+    FROM edges)
 SELECT feature_id, piece, rep_area, radius,
        6378.137 ** 2 * {zone_area("1")} * sum(half_excess) AS test_area,
        test_area - rep_area AS diff
-FROM edges
+FROM swept
 GROUP BY feature_id, piece, rep_area, radius"""

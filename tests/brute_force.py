@@ -6,7 +6,7 @@ import numpy as np
 
 FLATTENING = 1 / 298.257223563
 E2 = FLATTENING * (2 - FLATTENING)
-AUTHALIC_RADIUS_KM = 6371.0071809
+EQUATOR_RADIUS_KM = 6378.137
 BLOCK = 64
 
 
@@ -109,16 +109,24 @@ def _fragments(edges, others):
 
 def km2(*groups):
     """The area on the ellipsoid that lies in at least one shape of every group."""
-
-    def q(sine):
-        return (1 - E2) * (sine / (1 - E2 * sine**2) + np.arctanh(E2**0.5 * sine) / E2**0.5)
-
     if len(groups) > 1:
         groups = [[union(group)] for group in groups]
-    x0, y0, x1, y1 = boundary(groups).T
-    b0, b1 = (np.arcsin(q(np.sin(np.radians(y))) / q(1.0)) for y in (y0, y1))
-    tangent = np.tan(np.radians(x0 - x1) / 2) * np.sin((b0 + b1) / 2) / np.cos((b0 - b1) / 2)
-    return abs(2 * AUTHALIC_RADIUS_KM**2 * np.arctan(tangent).sum())
+    return abs(km2_under_geodesics(boundary(groups)))
+
+
+def km2_under_geodesics(edges):
+    """The strips between the equator and each edge's shortest path, added up along its length."""
+    lon0, lat0, lon1, lat1 = np.radians(edges).T[:, :, None]
+    nodes, weights = np.polynomial.legendre.leggauss(16)
+    along, turn = (nodes + 1) / 2, lon1 - lon0
+    for _ in range(6):
+        first, last = (t * np.sinc(t * turn / math.pi) for t in (1 - along, along))
+        tangent = (np.tan(lat0) * first + np.tan(lat1) * last) / np.sinc(turn / math.pi)
+        pace = np.sqrt(1 - E2 / (1 + (1 - E2) * tangent**2)) * weights / 2
+        turn = (lon1 - lon0) / pace.sum(axis=1, keepdims=True)
+    sine = np.sin(np.arctan(tangent))
+    strip = (1 - E2) * (sine / (1 - E2 * sine**2) + np.arctanh(E2**0.5 * sine) / E2**0.5)
+    return EQUATOR_RADIUS_KM**2 / 2 * (strip * pace * turn).sum()
 
 
 def plane_area(edges):

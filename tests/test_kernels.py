@@ -125,4 +125,20 @@ def test_missing_and_empty_shapes_have_no_region():
 )
 def test_areas_agree_with_exact_geodesics(bounds, geodesic_km2):
     (area,) = shapes.polygon_km2(column([box(*bounds)])).to_pylist()
-    assert area == pytest.approx(geodesic_km2, rel=2e-6)
+    assert area == pytest.approx(geodesic_km2, rel=5e-8)
+
+
+@pytest.mark.parametrize(
+    "ring", [[(0, 20), (10, 30), (0, 22)], [(0, -40), (15, -41.5), (30, -40)], box(0, 70, 60, 80)]
+)
+def test_thin_shapes_with_long_edges_follow_the_geodesics(ring):
+    (area,) = shapes.polygon_km2(column([ring])).to_pylist()
+    expected = brute_force.km2_under_geodesics(brute_force.edges_of(polygon(ring)))
+    assert area == pytest.approx(abs(expected), rel=1e-5)
+
+
+@pytest.mark.parametrize("pole", [-90, 90])
+def test_a_cap_is_closed_by_its_edge_along_the_pole(pole):
+    equator = [(lon, 0) for lon in range(-180, 181, 10)]
+    (area,) = shapes.polygon_km2(column([[*equator, (180, pole), (-180, pole)]])).to_pylist()
+    assert area == pytest.approx(510_065_621.724 / 2)
