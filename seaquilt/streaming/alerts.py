@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
+from seaquilt.operators.cell_cover import CellCover
 from seaquilt.operators.ordering import number_spells
-from seaquilt.plans.cohort import read_fence
+from seaquilt.plans.cohort import fence_runs
 from seaquilt.plans.geofence import protected_since
 from seaquilt.plans.study import CLOSURE, Closure
-from seaquilt.sources.effort import usable
 from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import read_table
 from seaquilt.streaming.feed import Feed
@@ -51,10 +51,11 @@ def stream_mpa_incursions(
     schema = "wdpaid long, mmsi long, date date, hours double, n_points long, first_file string"
     alerts = BatchTable(ProductStore(spark, out_dir), "incursions", schema, BY_DAY)
     cover = protected_since(read_table(spark, data_dir, "mpa_polygons"), ["wdpaid"])
+    fishing = feed.effort(spark, data_dir).where("mmsi IS NOT NULL AND fishing_hours > 0")
 
-    def process(parsed: DataFrame, batch: int) -> None:
+    def process(rows: DataFrame, batch: int) -> None:
         hits = cover.tag_totals(
-            usable(parsed).where("mmsi IS NOT NULL AND fishing_hours > 0"),
+            rows,
             ["mmsi", "date"],
             hours=F.sum("fishing_hours"),
             n_points=F.count("*"),
@@ -62,7 +63,7 @@ def stream_mpa_incursions(
         )
         alerts.upsert(batch, hits.where("status_yr <= year(date)"), merge_alerts)
 
-    return feed.follow(data_dir, alerts, process)
+    return feed.follow(fishing, alerts, process)
 
 
 @job
@@ -77,12 +78,13 @@ def stream_vessel_visits(
     """Track each vessel's visits to the closed site. Late rows can extend visits or join them."""
     schema = "mmsi long, start_date date, end_date date, n_points long, hours double"
     visits = BatchTable(ProductStore(spark, out_dir), "vessel_visits", schema, BY_VESSEL)
-    fence = read_fence(spark, data_dir, closure)
+    fence = CellCover.of_runs(fence_runs(read_table(spark, data_dir, "mpa_polygons"), closure), [])
+    nearby = feed.effort(spark, data_dir).where(closure.box.contains() & F.col("mmsi").isNotNull())
+    days = fence.tag(nearby).selectExpr(
+        "mmsi", "date start_date", "date end_date", "1 n_points", "fishing_hours hours"
+    )
 
-    def process(parsed: DataFrame, batch: int) -> None:
-        days = fence.tag(usable(parsed).where("mmsi IS NOT NULL")).selectExpr(
-            "mmsi", "date start_date", "date end_date", "1 n_points", "fishing_hours hours"
-        )
-        visits.upsert(batch, days, lambda spans: merge_visits(spans, max_gap_days))
+    def process(rows: DataFrame, batch: int) -> None:
+        visits.upsert(batch, rows, lambda spans: merge_visits(spans, max_gap_days))
 
-    return feed.follow(data_dir, visits, process)
+    return feed.follow(days, visits, process)

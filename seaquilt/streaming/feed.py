@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seaquilt.sources.effort import (
     CSV_OPTIONS,
     DAILY_COLUMNS,
     daily_folder,
     parse_lines,
+    usable,
     with_source_file,
 )
 from seaquilt.streaming.table import BatchTable
@@ -29,27 +31,28 @@ class Feed(NamedTuple):
     files_per_batch: int = 32
     poll_seconds: int | None = None
 
+    def parsed_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The lines of the files as a streaming DataFrame, with their typed values."""
+        lines = (
+            spark.readStream.schema(", ".join(f"{name} string" for name in self.columns))
+            .options(maxFilesPerTrigger=self.files_per_batch, **CSV_OPTIONS)
+            .csv(self.folder or daily_folder(data_dir))
+        )
+        return parse_lines(with_source_file(lines))
+
+    def effort(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The stream's usable lines as effort rows."""
+        return usable(self.parsed_lines(spark, data_dir))
+
     def follow(
-        self, data_dir: str, table: BatchTable, process: Callable[[DataFrame, int], None]
+        self, stream: DataFrame, table: BatchTable, process: Callable[[DataFrame, int], object]
     ) -> DataFrame:
-        """Give each new batch of parsed lines to ``process``, then return the rows of ``table``.
+        """Give each new batch of a stream to ``process``, then return the rows of ``table``.
 
         Progress is kept with the table. After a stop, the batch in hand comes again with its id.
+        Filters and joins belong in ``stream``, because Catalyst cannot move them out of a batch.
         """
-
-        def process_cached(parsed: DataFrame, batch: int) -> None:
-            parsed.persist()
-            try:
-                process(parsed, batch)
-            finally:
-                parsed.unpersist()
-
-        lines = (
-            table.spark.readStream.schema(", ".join(f"{name} string" for name in self.columns))
-            .options(maxFilesPerTrigger=self.files_per_batch, **CSV_OPTIONS)
-            .csv(self.folder or daily_folder(data_dir))
-        )
-        writer = parse_lines(with_source_file(lines)).writeStream.foreachBatch(process_cached)
+        writer = stream.writeStream.foreachBatch(process)
         if self.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -60,3 +63,13 @@ class Feed(NamedTuple):
         finally:
             query.stop()
         return table.read()
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch that feeds several tables, so that its files are read only once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

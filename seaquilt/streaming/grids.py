@@ -20,7 +20,7 @@ from seaquilt.sources.effort import (
 )
 from seaquilt.sources.files import Files
 from seaquilt.sources.store import ProductStore
-from seaquilt.streaming.feed import Feed
+from seaquilt.streaming.feed import Feed, cached
 from seaquilt.streaming.table import BY_DAY, BY_MONTH, BY_YEAR, BatchTable
 
 _CELL = "lat double, lon double, total_fishing_hours double"
@@ -85,11 +85,12 @@ def stream_monthly_grid(
         return rows.groupBy("year", "month", "lat", "lon").agg(*sums)
 
     def process(parsed: DataFrame, batch: int) -> None:
-        quarantine.append(batch, quarantined(parsed))
         changes = usable(parsed).selectExpr("*", "fishing_hours total_fishing_hours", "1 n_points")
-        grid.upsert(batch, changes, add_up)
+        with cached(parsed):
+            quarantine.append(batch, quarantined(parsed))
+            grid.upsert(batch, changes, add_up)
 
-    return feed.follow(data_dir, grid, process)
+    return feed.follow(feed.parsed_lines(spark, data_dir), grid, process)
 
 
 @job
@@ -113,14 +114,15 @@ def stream_zone_effort(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys, "mmsi").agg(*sums)
 
-    def process(parsed: DataFrame, batch: int) -> None:
-        changes = cover.tag(usable(parsed)).selectExpr("*", "fishing_hours hours", "1 n_points")
+    def process(changes: DataFrame, batch: int) -> None:
         months = by_vessel.upsert(batch, changes, add_up)
         n_vessels = F.count("mmsi").alias("n_vessels")
         totals = by_vessel.read(months).groupBy(*keys).agg(*sums, n_vessels)
         by_zone.replace(batch, totals, months)
 
-    return feed.follow(data_dir, by_zone, process)
+    inside = cover.tag(feed.effort(spark, data_dir))
+    stream = inside.selectExpr(*keys, "mmsi", "fishing_hours hours", "1 n_points")
+    return feed.follow(stream, by_zone, process)
 
 
 @job
@@ -142,11 +144,12 @@ def stream_daily_totals(
     totals, late = BatchTable(store, "daily_totals", schema, BY_DAY), late_reports_table(store)
     too_late = F.coalesce(F.datediff(file_day(), "date") > allowance_days, F.lit(False))
 
-    def process(parsed: DataFrame, batch: int) -> None:
-        late.append(batch, usable(parsed).where(too_late))
-        accepted = usable(parsed).where(~too_late).select(*REPORT_COLUMNS)
-        days = reports.partitions_of(accepted)
-        reports.append(batch, accepted.subtract(reports.read(days)), days)
+    def process(rows: DataFrame, batch: int) -> None:
+        accepted = rows.where("NOT too_late").select(*REPORT_COLUMNS)
+        with cached(rows):
+            late.append(batch, rows.where("too_late"))
+            days = reports.partitions_of(accepted)
+            reports.append(batch, accepted.subtract(reports.read(days)), days)
         daily = reports.read(days).groupBy("date").agg(
             F.count("*").alias("n_points"),
             F.count_distinct("mmsi").alias("n_vessels"),
@@ -154,4 +157,5 @@ def stream_daily_totals(
         )
         totals.replace(batch, daily, days)
 
-    return feed.follow(data_dir, totals, process)
+    stream = feed.effort(spark, data_dir).withColumn("too_late", too_late).drop("year", "month")
+    return feed.follow(stream, totals, process)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from seaquilt.plans.geofence import catch_share_series
 from seaquilt.session import CHECKPOINT_SETTING, shared_folder
 from seaquilt.sources import store as stores
 from seaquilt.sources.store import ProductStore, read_typed_csv
@@ -73,3 +74,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_job_tunes_only_the_settings_that_were_left_open(spark, data_dir, settings):
+    chosen, left = "spark.sql.files.openCostInBytes", "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    settings({chosen: "8m"})
+    spark.conf.unset(left)
+    catch_share_series(spark, data_dir)
+    assert (spark.conf.get(chosen), spark.conf.get(left)) == ("8m", "true")

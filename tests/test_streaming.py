@@ -74,8 +74,9 @@ def test_a_polling_feed_picks_up_files_while_it_runs(spark, tmp_path):
 
     write_daily_files(tmp_path, [report("2014-01-01", 0, 0, 1, 1)])
     write_daily_files(tmp_path / "inbox", [report("2014-01-02", 0, 0, 1, 1)])
+    feed = Feed(poll_seconds=1)
     with ThreadPoolExecutor() as pool:
-        pool.submit(Feed(poll_seconds=1).follow, tmp_path, table, note)
+        pool.submit(feed.follow, feed.parsed_lines(spark, tmp_path), table, note)
         try:
             assert batches.get(timeout=120) == "2014-01-01.csv"
             later = "effort_raw/2014-01-02.csv"
