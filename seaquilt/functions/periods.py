@@ -1,4 +1,4 @@
-"""Calendar expressions over ``year`` and ``month`` columns."""
+"""Calendar expressions over ``date``, ``year`` and ``month`` columns."""
 
 from __future__ import annotations
 
@@ -8,3 +8,17 @@ from pyspark.sql import functions as F
 
 def month_start() -> Column:
     return F.make_date("year", "month", F.lit(1))
+
+
+def day_set(condition: Column | bool = True) -> Column:
+    """Aggregate: the days of one month on which a row meets the condition, as one bit each.
+
+    Counting different dates would shuffle a row per day. This shuffles one per month.
+    """
+    return F.bit_or(F.when(F.lit(condition), F.expr("shiftleft(1L, day(date) - 1)")).otherwise(0))
+
+
+def days_in_set(days: Column) -> Column:
+    """The dates in a :func:`day_set` of the row's month."""
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda bit: F.getbit(days, bit) == 1)
+    return F.transform(offsets, lambda offset: F.date_add(month_start(), offset))

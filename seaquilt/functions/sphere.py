@@ -10,18 +10,38 @@ EARTH_RADIUS_KM = 6371.0
 
 def summed_direction() -> Column:
     """Aggregate: the sum of the unit vectors that point at (``lon``, ``lat``)."""
-    return F.expr(
-        """struct(
-            sum(cos(radians(lat)) * cos(radians(lon))) AS x,
-            sum(cos(radians(lat)) * sin(radians(lon))) AS y,
-            sum(sin(radians(lat))) AS z)"""
-    )
+    return F.struct(*(F.sum(part).alias(axis) for axis, part in _direction().items()))
+
+
+def centre_of_mass(weight: Column) -> Column:
+    """Aggregate: the weighted mean of those unit vectors. Its parts are null without weight."""
+    parts = _direction().items()
+    return F.struct(*(F.try_divide(F.sum(p * weight), F.sum(weight)).alias(a) for a, p in parts))
+
+
+def extent_km() -> Column:
+    """Aggregate: how far places differ along any one axis. Two are at least that far apart."""
+    parts = _direction().values()
+    return EARTH_RADIUS_KM * F.greatest(*(F.max(part) - F.min(part) for part in parts))
 
 
 def length(vector: Column) -> Column:
     return F.sqrt(_dot(vector, vector))
 
 
+def latitude(vector: Column) -> Column:
+    return F.degrees(F.atan2(vector.z, F.hypot(vector.x, vector.y)))
+
+
+def longitude(vector: Column) -> Column:
+    return F.degrees(F.atan2(vector.y, vector.x))
+
+
+def gyration_km(centre: Column) -> Column:
+    """The root mean square distance of places from their :func:`centre_of_mass`, to the metre."""
+    return F.round(EARTH_RADIUS_KM * F.sqrt(F.abs(1 - _dot(centre, centre))), 3)
+
+
 def great_circle_km(a: Column, b: Column) -> Column:
     """Distance between the places that two vectors of any length point at."""
     x, y, z = a.y * b.z - a.z * b.y, a.z * b.x - a.x * b.z, a.x * b.y - a.y * b.x
@@ -38,6 +58,11 @@ def longitude_reach(from_lat: Column, to_lat: Column, km: Column) -> Column:
     return F.when(spare >= 0, F.degrees(2 * F.asin(F.sqrt(F.least(share, F.lit(1.0))))))
 
 
+def _direction() -> dict[str, Column]:
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+
+
 def _haversine(angle: Column) -> Column:
     return F.pow(F.sin(angle / 2), 2)
 

@@ -17,6 +17,7 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import grid, sphere
 from seaquilt.kernels.edges import TOLERANCE
 from seaquilt.operators.evaluation import lookup_side, with_columns_once
+from seaquilt.session import materialize
 
 _STRIP_BITS = 5
 _STRIP_WIDTH = 1 << _STRIP_BITS
@@ -179,11 +180,27 @@ class CellCover:
         This is the way to join a layer that grows. Uncovered rows never reach a shuffle, and a
         busy harbour cell shrinks before it is repeated for each of the sites on top of it.
         """
-        any_key = self._masks.groupBy("_strip").agg(F.bit_or("_mask").alias("_mask"))
-        inside = rows.join(_one_mask_per_strip(any_key), _covered(), "semi")
+        inside = rows.join(self._any_key(), _covered(), "semi")
         named = (total.alias(name) for name, total in totals.items())
         return self.tag(inside.groupBy("lat", "lon", *by).agg(*named))
 
+    def inside_and_anywhere(
+        self, rows: DataFrame, by: Sequence[str], value: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The sums of a value per key and ``by``, and per ``by`` over all rows, from one scan.
+
+        Uncovered rows give up their cell first, so they shrink to one row per ``by``.
+        """
+        covered, total = F.col("_strip").isNotNull(), F.sum(value).alias(value)
+        cell = (F.when(covered, F.col(axis)).alias(axis) for axis in ("lat", "lon"))
+        marked = rows.join(self._any_key(), _covered(), "left")
+        cells = materialize(marked.groupBy(*cell, *by).agg(total))
+        return self.tag(cells).groupBy(*self.keys, *by).agg(total), cells.groupBy(*by).agg(total)
+
+    def _any_key(self) -> DataFrame:
+        united = self._masks.groupBy("_strip").agg(F.bit_or("_mask").alias("_mask"))
+        return _one_mask_per_strip(united)
+
 
 def _one_mask_per_strip(masks: DataFrame) -> DataFrame:
     """Such masks can always be broadcast: the effort grid has only 200,000 strips."""

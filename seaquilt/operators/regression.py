@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Literal
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -49,9 +49,11 @@ class Fit:
     """``terms`` holds the :data:`STATISTICS` of each term. Undefined numbers are NaN.
 
     The robust errors are those of MacKinnon and White (1985), with leverages of the full model.
+    ``clustered_se`` also allows for any correlation within a unit (Liang and Zeger 1986).
     """
 
     terms: pd.DataFrame
+    clustered_se: pd.Series
     n: int
     n_units: int
     freedom: int
@@ -111,7 +113,7 @@ class Panel:
         sums = sum_arrays(
             self._units,
             lambda batch: [part for solution in solutions for part in solution.errors(batch)],
-            [shape for solution in solutions for shape in ((3,), (3, len(solution.estimates)))],
+            [shape for solution in solutions for shape in ((3,), (4, len(solution.estimates)))],
         )
         return list(map(self._report, models, solutions, sums[::2], sums[1::2]))
 
@@ -178,17 +180,29 @@ class Panel:
 
         terms = pd.DataFrame(np.nan, index=model.design.columns, columns=STATISTICS)
         terms.iloc[solution.layout.terms, 0] = solution.estimates
+        hc0, hc2, hc3, by_unit = sandwiches
         if freedom:
-            hc0, hc2, hc3 = sandwiches
             classical = solution.inverse.diagonal() * residual_squares / freedom
             variances = np.column_stack([classical, hc0, hc0 * n / freedom, hc2, hc3])
             terms.iloc[solution.layout.terms, 1:] = np.sqrt(variances)
+        clustered = pd.Series(np.nan, terms.index)
+        if freedom and n_units > 1:
+            clustered.iloc[solution.layout.terms] = np.sqrt(by_unit * n_units / (n_units - 1))
 
         r2 = np.nan
         if cells["least"].min() < cells["greatest"].max():
             spread = (cells["mean"] - np.average(cells["mean"], weights=cells["n"])) ** 2
             r2 = 1 - residual_squares / (cells["n"] @ (cells["variance"] + spread))
-        return Fit(terms, n, int(n_units), freedom, float(r2))
+        return Fit(terms, clustered, n, int(n_units), freedom, float(r2))
+
+
+class _Rows(NamedTuple):
+    """A batch's columns and outcome less unit means, and the leverage of those means."""
+
+    values: np.ndarray
+    leverage: np.ndarray
+    unit_starts: np.ndarray
+    n_absorbed: int
 
 
 @dataclass(frozen=True)
@@ -204,8 +218,7 @@ class _Layout:
     def with_columns(self, kept: np.ndarray) -> _Layout:
         return replace(self, design=self.design[:, kept], terms=self.terms[kept])
 
-    def rows(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[int]]:
-        """Columns and outcome less unit means, the leverage of those means, and unit counts."""
+    def rows(self, batch: pa.RecordBatch) -> _Rows:
         unit, observations = unnest(batch["observations"])
         cell = observations.field("cell").to_numpy()
         in_sample = np.isin(cell, self.cells)
@@ -217,7 +230,7 @@ class _Layout:
         absorbed = ~pooled.to_numpy(zero_copy_only=False)[present] & self.absorbs
         share = absorbed / sizes
         values -= np.repeat(np.add.reduceat(values, starts) * share[:, None], sizes, axis=0)
-        return values, np.repeat(share, sizes), [len(present), absorbed.sum()]
+        return _Rows(values, np.repeat(share, sizes), starts, absorbed.sum())
 
 
 @dataclass(frozen=True)
@@ -228,8 +241,8 @@ class _Solution:
     noise: float
 
     def errors(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """A batch's squared residuals and unit counts, and its part of the HC0, 2, 3 variances."""
-        values, leverage, unit_counts = self.layout.rows(batch)
+        """A batch's squared residuals and unit counts, and its part of the robust variances."""
+        values, leverage, unit_starts, n_absorbed = self.layout.rows(batch)
         columns, outcome = values[:, :-1], values[:, -1]
         residual = outcome - columns @ self.estimates
         influence = columns @ self.inverse
@@ -237,4 +250,6 @@ class _Solution:
         counts = (leverage < _FULL_LEVERAGE) & (np.abs(residual) > self.noise)
         squares, slack = residual[counts] ** 2, 1 - leverage[counts]
         weights = np.stack([squares, squares / slack, squares / slack**2])
-        return np.array([squares.sum(), *unit_counts]), weights @ influence[counts] ** 2
+        unit_scores = np.add.reduceat(influence * (residual * counts)[:, None], unit_starts)
+        variances = np.vstack([weights @ influence[counts] ** 2, (unit_scores**2).sum(axis=0)])
+        return np.array([squares.sum(), len(unit_starts), n_absorbed]), variances

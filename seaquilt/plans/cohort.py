@@ -51,16 +51,18 @@ def worldwide_hours(effort: DataFrame) -> DataFrame:
     return identified.groupBy(*VESSEL_MONTH).agg(sum_or_zero("fishing_hours").alias("hours"))
 
 
-def vessel_activity(tagged: DataFrame, closure: Closure) -> DataFrame:
+def vessel_activity(tagged: DataFrame, closure: Closure, *further: Column) -> DataFrame:
     """Per vessel and month: all hours, those inside the fence, and presence in the region.
 
     ``tagged`` is effort that went through :func:`fence`. Rows without an id form one vessel.
+    Any ``further`` aggregates are taken in the same pass.
     """
     return tagged.groupBy(*VESSEL_MONTH).agg(
         sum_or_zero("fishing_hours").alias("hours"),
         sum_or_zero(F.when(F.col("inside"), F.col("fishing_hours"))).alias("inside_hours"),
         F.count("inside").alias("inside_points"),
         F.some(closure.region.contains()).alias("in_region"),
+        *further,
     )
 
 
@@ -156,6 +158,17 @@ def match_controls(vessels: DataFrame) -> DataFrame:
     )
 
 
+def matched_controls(vessel_months: DataFrame, register: DataFrame) -> DataFrame:
+    """:func:`match_controls` for the vessels of a :func:`panel`, with their registered gear."""
+    vessels = (
+        vessel_months.where("in_cohort OR eligible")
+        .groupBy("mmsi", "in_cohort", "eligible")
+        .agg(F.count("*").alias("n_months"))
+        .join(register.select("mmsi", "geartype"), "mmsi", "left")
+    )
+    return match_controls(materialize(vessels))
+
+
 @job
 def vessels_inside_area(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, closure: Closure = CLOSURE
@@ -282,14 +295,41 @@ def control_vessel_matching(
     spark: SparkSession, data_dir: str, closure: Closure = CLOSURE
 ) -> DataFrame:
     """Match each displaced vessel to a similar one from the region that never entered the site."""
-    vessels = (
-        read_panel(spark, data_dir, closure)
-        .where("in_cohort OR eligible")
-        .groupBy("mmsi", "in_cohort", "eligible")
-        .agg(F.count("*").alias("n_months"))
+    register = read_table(spark, data_dir, "vessels")
+    return matched_controls(read_panel(spark, data_dir, closure), register)
+
+
+@job
+def matched_pair_effect(
+    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE
+) -> DataFrame:
+    """Compare each displaced vessel's change in monthly hours with that of its matched control.
+
+    One row per gear, and one with a null gear for all pairs. A pair counts if both vessels were
+    seen before and after the closure. A control may serve several pairs, which are then not
+    independent, so read ``effect`` beside ``n_controls``.
+    """
+    sample = materialize(read_panel(spark, data_dir, closure).where("in_cohort OR eligible"))
+    changes = (
+        sample.groupBy("mmsi")
+        .agg(F.expr("avg(IF(post, hours, NULL)) - avg(IF(post, NULL, hours)) AS change"))
+        .where("change IS NOT NULL")
+    )
+    return (
+        matched_controls(sample, read_table(spark, data_dir, "vessels"))
+        .join(changes.toDF("mmsi", "own"), "mmsi")
+        .groupBy("geartype", "control_mmsi")
+        .agg(F.count("*").alias("n"), F.sum("own").alias("own"))
+        .join(changes.toDF("control_mmsi", "control"), "control_mmsi")
+        .rollup("geartype")
+        .agg(
+            F.sum("n").alias("n_pairs"),
+            F.count("*").alias("n_controls"),
+            F.expr("sum(own) / sum(n) AS treated_change"),
+            F.expr("sum(n * control) / sum(n) AS control_change"),
+        )
+        .withColumn("effect", F.col("treated_change") - F.col("control_change"))
     )
-    gears = read_table(spark, data_dir, "vessels").select("mmsi", "geartype")
-    return match_controls(materialize(vessels.join(gears, "mmsi", "left")))
 
 
 def _monthly_measures(hours: str) -> list[Column]:

@@ -93,3 +93,15 @@ SELECT t.mmsi, t.geartype, t.n_months, c.mmsi AS control_mmsi, c.n_months AS con
 FROM records t LEFT JOIN (FROM records JOIN controls USING (mmsi)) c USING (geartype)
 WHERE t.in_cohort
 QUALIFY row_number() OVER (PARTITION BY t.mmsi ORDER BY abs(t.n_months - c.n_months), c.mmsi) = 1"""
+
+MATCHED_PAIR_EFFECT = f"""
+WITH changes AS (
+    SELECT mmsi, avg(hours) FILTER (post) - avg(hours) FILTER (NOT post) AS change
+    FROM ({VESSEL_MONTH_PANEL}) GROUP BY mmsi HAVING change IS NOT NULL)
+SELECT geartype, count(*) AS n_pairs, count(DISTINCT control_mmsi) AS n_controls,
+       avg(own.change) AS treated_change, avg(control.change) AS control_change,
+       avg(own.change - control.change) AS effect
+FROM ({CONTROL_VESSEL_MATCHING})
+JOIN changes own USING (mmsi) JOIN changes control ON control.mmsi = control_mmsi
+GROUP BY ROLLUP (geartype)
+HAVING n_pairs > 0"""

@@ -1,4 +1,4 @@
-"""What the closure cost the fleet in fuel and in distance travelled."""
+"""What the closure cost the fleet in fuel, in distance travelled and in time spent searching."""
 
 from __future__ import annotations
 
@@ -7,17 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seaquilt.functions.periods import day_set
 from seaquilt.jobs import job
 from seaquilt.plans import cohort
+from seaquilt.plans.fleet import of_single_vessels
 from seaquilt.plans.movement import monthly_travel
 from seaquilt.plans.policy import before_after_table, treated_against_controls
-from seaquilt.plans.study import CLOSURE, Closure
+from seaquilt.plans.study import CLOSURE, MAX_MOVE_KM, Closure
 from seaquilt.sources.effort import read_effort
 from seaquilt.sources.tables import read_table
 
-# No fishing vessel gets this far from one day to the next. Such a move is a position error.
-MAX_MOVE_KM = 1000.0
-
 
 class FuelModel(NamedTuple):
     """Fuel use as engine power times load, running hours and specific consumption.
@@ -118,3 +117,18 @@ def distance_effect(spark: SparkSession, data_dir: str, closure: Closure = CLOSU
     """Estimate how the displaced vessels' monthly distance changed, in four nested regressions."""
     displaced = read_travel(spark, data_dir, closure).where("in_cohort")
     return before_after_table(displaced, "distance_km")
+
+
+@job
+def search_time_effect(spark: SparkSession, data_dir: str, closure: Closure = CLOSURE) -> DataFrame:
+    """Estimate whether the displaced vessels spent more days searching than the controls did.
+
+    The archive has no hours at sea, so a search day is one on which a vessel is seen but does not
+    fish. Estimates are in such days per month.
+    """
+    idle = F.bit_count(day_set()) - F.bit_count(day_set(F.col("fishing_hours") > 0))
+    effort = of_single_vessels(read_effort(spark, data_dir))
+    tagged = cohort.read_fence(spark, data_dir, closure).tag(effort, "left")
+    activity = cohort.vessel_activity(tagged, closure, idle.cast("double").alias("search_days"))
+    sample = cohort.panel(activity, closure).where("in_cohort OR eligible")
+    return treated_against_controls(sample, "search_days", closure)

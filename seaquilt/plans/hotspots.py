@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaquilt.functions import grid
+from seaquilt.functions.periods import day_set
 from seaquilt.jobs import job
 from seaquilt.operators.components import connected_components
 from seaquilt.plans.effort import cell_totals
@@ -28,8 +29,10 @@ def grounds(effort: DataFrame, min_days: int) -> DataFrame:
     """Touching cells that were each fished on ``min_days`` days, named by their least cell."""
     active = materialize(
         effort.where("fishing_hours > 0")
+        .groupBy("lat", "lon", "year", "month")
+        .agg(F.bit_count(day_set()).alias("n_days"), F.sum("fishing_hours").alias("hours"))
         .groupBy("lat", "lon")
-        .agg(F.count_distinct("date").alias("n_days"), F.sum("fishing_hours").alias("hours"))
+        .agg(F.sum("n_days").alias("n_days"), F.sum("hours").alias("hours"))
         .where(F.col("n_days") >= min_days)
         .withColumn("node", grid.cell_id())
     )

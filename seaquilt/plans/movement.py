@@ -13,6 +13,7 @@ from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, grow_runs, scan_runs
 from seaquilt.operators.ordering import number_spells
 from seaquilt.plans import cohort
+from seaquilt.plans.fleet import of_single_vessels
 from seaquilt.plans.study import CLOSURE, Closure
 from seaquilt.plans.zones import read_claims
 from seaquilt.session import materialize
@@ -120,6 +121,36 @@ def effort_displacement(
     )
 
 
+@job
+def fishing_range_shift(
+    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE
+) -> DataFrame:
+    """Show how far each vessel's fishing moved after the closure, and whether it spread out.
+
+    A centre is the mean direction of a vessel's cells, weighted by hours. Its range is the root
+    mean square of the straight distances from their centre of mass. All vessels that fished in both
+    periods are listed, so that those not ``in_cohort`` show what shift is usual.
+    """
+    hours, closed = F.col("fishing_hours"), cohort.post(closure)
+    periods = {"before": F.when(~closed, hours), "after": F.when(closed, hours)}
+    vessels = (
+        cohort.read_fence(spark, data_dir, closure)
+        .tag(of_single_vessels(read_effort(spark, data_dir)), "left")
+        .groupBy("mmsi")
+        .agg(
+            F.some(F.col("inside").isNotNull() & ~closed).alias("in_cohort"),
+            *(sphere.centre_of_mass(weight).alias(name) for name, weight in periods.items()),
+        )
+    )
+    measures = {"lat": sphere.latitude, "lon": sphere.longitude, "range_km": sphere.gyration_km}
+    return vessels.select(
+        "mmsi",
+        "in_cohort",
+        *(of(F.col(when)).alias(f"{when}_{m}") for when in periods for m, of in measures.items()),
+        sphere.great_circle_km(F.col("before"), F.col("after")).alias("shift_km"),
+    ).where("shift_km IS NOT NULL")
+
+
 @job
 def effort_by_distance_band(
     spark: SparkSession,

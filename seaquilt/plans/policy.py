@@ -19,6 +19,7 @@ from seaquilt.operators.moments import t_test_p_value
 from seaquilt.operators.regression import STATISTICS, Model, Panel, indicators
 from seaquilt.operators.two_way import fit_two_way
 from seaquilt.plans import cohort
+from seaquilt.plans.fleet import of_single_vessels
 from seaquilt.plans.study import CLOSURE, RESIDENT_MONTHS, Closure
 from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
@@ -84,7 +85,7 @@ def treated_against_controls(rows: DataFrame, outcome: str, closure: Closure) ->
         "pooled": {"post": treated & (year >= closure.year)},
         "by_year": {f"year_{value}": treated & (year == value) for value in years},
     }
-    periods = indicators((year * 100 + panel.cells["month"]).rename("period"))
+    periods = _period_effects(panel.cells)
     models = [Model(periods.assign(**terms), "first") for terms in effects.values() if len(year)]
     sizes = dict(rows.groupBy("in_cohort").agg(F.count_distinct("mmsi")).collect())
     n_vessels = sizes.get(True, 0), sizes.get(False, 0)
@@ -160,6 +161,35 @@ def difference_in_differences(
     return treated_against_controls(sample, "hours", closure)
 
 
+@job
+def closure_event_study(
+    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, lead_quarters: int = 8
+) -> DataFrame:
+    """Trace the gap between displaced vessels and controls by quarter, from the rush onwards.
+
+    Quarter 0 is the first closed one. Each gap is measured against the time before the
+    ``lead_quarters``, so that a rush ahead of the closure does not inflate the baseline. A vessel's
+    months resemble each other, so ``p_value`` rests on errors that are clustered by vessel.
+    """
+    sample = cohort.read_panel(spark, data_dir, closure).where("in_cohort OR eligible")
+    panel = Panel(of_single_vessels(sample), "hours", "mmsi", ["year", "month", "in_cohort"])
+    cells = panel.cells
+    quarter = (cells["year"] - closure.year) * 4 + (cells["month"] - 1) // 3
+    traced = sorted(set(quarter[quarter >= -lead_quarters]))
+    gaps = {f"quarter_{value}": cells["in_cohort"] & (quarter == value) for value in traced}
+    models = [Model(_period_effects(cells).assign(**gaps), "first")] if gaps else []
+    table = []
+    for fit in panel.fit(models):
+        for value, term in zip(traced, gaps):
+            estimate, robust = fit.terms.loc[term, ["estimate", "se_hc2"]]
+            clustered = fit.clustered_se[term]
+            p_value = t_test_p_value(estimate, clustered, fit.n_units - 1)
+            table.append((value, estimate, robust, clustered, p_value, fit.n, fit.n_units))
+    schema = """quarter int, estimate double, robust_se double, clustered_se double,
+        p_value double, n long, n_vessels long"""
+    return _result(spark, table, schema)
+
+
 @job
 def effect_by_dependence(
     spark: SparkSession,
@@ -201,6 +231,10 @@ def vessel_ground_fixed_effects(
     return _result(spark, table, schema)
 
 
+def _period_effects(cells: pd.DataFrame) -> pd.DataFrame:
+    return indicators((cells["year"] * 100 + cells["month"]).rename("period"))
+
+
 def _fleet_panel(spark: SparkSession, data_dir: str, closure: Closure) -> Panel:
     rows = cohort.worldwide_hours(read_effort(spark, data_dir)).select("*", cohort.post(closure))
     return Panel(rows, "hours", "mmsi", ["year", "month", "post"])

@@ -9,10 +9,10 @@ import pytest
 from seaquilt.operators.moments import t_test_p_value
 from seaquilt.operators.regression import MAX_CELLS, STATISTICS, Model, Panel
 from seaquilt.operators.two_way import NotConverged, fit_two_way
-from seaquilt.plans import policy
+from seaquilt.plans import costs, policy
 from seaquilt.plans.cohort_sql import COHORT_CTE, CONTROLS_CTE, RESIDENT_VESSELS, VESSEL_MONTH_PANEL
 from seaquilt.plans.effort_sql import EFFORT_CTE
-from seaquilt.plans.study import CLOSURE
+from seaquilt.plans.study import CLOSURE, PLACEHOLDER_IDS
 from tests.brute_force import dummies, least_squares
 from tests.support import assert_same_rows, frame, tuples
 
@@ -141,6 +141,36 @@ def test_effect_by_dependence(spark, data_dir, duck, comparison):
         assert_same_rows(actual, against_controls(comparison[chosen]), **CLOSE)
 
 
+def test_event_study_with_errors_clustered_by_vessel(spark, data_dir, comparison):
+    rows = comparison[~comparison["mmsi"].isin(PLACEHOLDER_IDS)].eval("period = year * 100 + month")
+    quarter = (rows["year"] - 2015) * 4 + (rows["month"] - 1) // 3
+    columns = {"intercept": np.ones(len(rows))} | dummies(rows, "mmsi") | dummies(rows, "period")
+    columns |= {value: rows["in_cohort"] & (quarter == value) for value in range(-8, 8)}
+    terms, _, _ = least_squares(columns, rows["hours"])
+
+    x = np.column_stack([np.asarray(columns[name], float) for name in terms])
+    residual = rows["hours"].to_numpy() - x @ [values[0] for values in terms.values()]
+    scores = pd.DataFrame(np.linalg.pinv(x).T * residual[:, None], rows["mmsi"], list(terms))
+    by_vessel = scores.groupby(level=0).sum()
+    clustered = np.sqrt((by_vessel**2).sum() * len(by_vessel) / (len(by_vessel) - 1))
+
+    table = [(value, *terms[value][[0, 4]], clustered[value]) for value in range(-8, 8)]
+    expected = pd.DataFrame(table, columns=["quarter", "estimate", "robust_se", "clustered_se"])
+    actual = policy.closure_event_study(spark, data_dir).select(*expected)
+    assert_same_rows(actual, expected, **CLOSE)
+
+
+def test_search_time_effect(spark, data_dir, duck, comparison):
+    search_days = duck.sql(
+        f"""WITH {EFFORT_CTE}
+        SELECT mmsi, year, month,
+               count(DISTINCT date) - count(DISTINCT date) FILTER (fishing_hours > 0) AS hours
+        FROM effort WHERE mmsi NOT IN {list(PLACEHOLDER_IDS)} GROUP BY ALL"""
+    ).df()
+    expected = against_controls(comparison.drop(columns="hours").merge(search_days))
+    assert_same_rows(costs.search_time_effect(spark, data_dir), expected, **CLOSE)
+
+
 def test_errors_of_a_case_worked_by_hand(spark):
     rows = [(unit, unit > 3, hours) for unit, hours in enumerate([10, 12, 14, 20, 4, 6, 11])]
     panel = Panel(frame(spark, rows, "id int, post boolean, hours double"), "hours", "id", ["post"])
