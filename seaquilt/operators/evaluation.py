@@ -28,8 +28,13 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that cost far more work than their size suggests."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Give every core a share of rows that cost far more work than their size suggests.
+
+    A cluster that is still growing has few cores yet, so a stated shuffle width counts too.
+    """
+    spark = frame.sparkSession
+    stated = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, stated), *keys)
 
 
 def lookup_side(frame: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:

@@ -16,7 +16,7 @@ from seaquilt.operators.nearest import nearest_boundary
 from seaquilt.operators.spatial_join import PolygonLayer
 from seaquilt.plans.protected_areas import PIECE_KEY, centroids, read_sites
 from seaquilt.plans.zones import REALM_ZONE_KEY, ZONE_KEY, read_realm_zones, read_zones
-from seaquilt.session import materialize
+from seaquilt.session import concurrently, materialize
 
 _SHARES = ("rep_area", "own_share", "zone_share")
 
@@ -26,6 +26,17 @@ def read_centroids(spark: SparkSession, data_dir: str, *attributes: str) -> Data
     return points.select(*PIECE_KEY, "wdpaid", *attributes, "rep_area", "lon", "lat")
 
 
+def read_centroids_and_zones(
+    spark: SparkSession, data_dir: str, *attributes: str
+) -> list[DataFrame]:
+    """Both computed once, and at the same time."""
+    return concurrently(
+        spark,
+        lambda: materialize(read_centroids(spark, data_dir, *attributes)),
+        lambda: read_zones(spark, data_dir),
+    )
+
+
 def credit_to_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """Each point in each zone that covers it, with its own and all points' share of the zone."""
     area = F.col("eez_ecoregion_area")
@@ -37,7 +48,6 @@ def credit_to_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
 
 def outside_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     """The points that no zone covers: ashore, on the high seas, or outside every ecoregion."""
-    points = materialize(points)
     covered = PolygonLayer(zones.select("geom")).locate(points.select(*PIECE_KEY, "lon", "lat"))
     return points.join(covered, list(PIECE_KEY), "anti")
 
@@ -48,7 +58,7 @@ def coverage_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``zone_share`` is unknown as soon as one site in the zone reports no area.
     """
-    credited = credit_to_zones(read_centroids(spark, data_dir), read_zones(spark, data_dir))
+    credited = credit_to_zones(*read_centroids_and_zones(spark, data_dir))
     return credited.select(*PIECE_KEY, *ZONE_KEY, "wdpaid", *_SHARES)
 
 
@@ -70,7 +80,7 @@ def realm_coverage_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 def overcoverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sites that, alone or together, are credited with more area than their zone has."""
     names = ("wdpa_pid", "orig_name")
-    credited = credit_to_zones(read_centroids(spark, data_dir, *names), read_zones(spark, data_dir))
+    credited = credit_to_zones(*read_centroids_and_zones(spark, data_dir, *names))
     return credited.where("own_share > 1 OR zone_share > 1").select(
         *PIECE_KEY, *ZONE_KEY, "wdpaid", *names, "eez_ecoregion_area", *_SHARES
     )
@@ -79,12 +89,12 @@ def overcoverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def unassigned_mpas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sites that crediting by centroid loses, because no zone covers their centroid."""
-    return outside_zones(read_centroids(spark, data_dir), read_zones(spark, data_dir))
+    return outside_zones(*read_centroids_and_zones(spark, data_dir))
 
 
 @job
 def nearest_zone_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each site whose centroid lies in no zone to the nearest zone, however far that is."""
-    zones = read_zones(spark, data_dir).select(*ZONE_KEY, "geom")
-    lost = outside_zones(read_centroids(spark, data_dir), zones)
-    return nearest_boundary(lost, zones).select(*PIECE_KEY, *ZONE_KEY, "distance_deg")
+    points, zones = read_centroids_and_zones(spark, data_dir)
+    assigned = nearest_boundary(outside_zones(points, zones), zones.select(*ZONE_KEY, "geom"))
+    return assigned.select(*PIECE_KEY, *ZONE_KEY, "distance_deg")

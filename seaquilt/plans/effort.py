@@ -12,14 +12,15 @@ from seaquilt.plans import study
 from seaquilt.session import materialize
 from seaquilt.sources.effort import (
     TYPED_TABLE,
+    effort_path,
     file_day,
     parse_lines,
     read_effort,
     read_effort_lines,
-    typed_store,
     usable,
 )
 from seaquilt.sources.store import ProductStore
+from seaquilt.sources.tables import store_made_from
 
 # Effort rows that agree in these columns are copies of one report.
 REPORT_COLUMNS = ("date", "lat", "lon", "mmsi", "fishing_hours")
@@ -92,7 +93,8 @@ def normalize_effort(spark: SparkSession, data_dir: str, out_dir: str | None = N
     One pass writes both, and each year of usable rows has a folder of its own. With the data folder
     as ``out_dir``, all other jobs read this table instead of parsing the text again.
     """
-    store, folders = typed_store(spark, data_dir, out_dir), ["usable", "year"]
+    store = store_made_from(spark, out_dir, [effort_path(spark, data_dir)])
+    folders = ["usable", "year"]
     parsed = (
         parse_lines(read_effort_lines(spark, data_dir))
         .withColumn("year", F.when(F.col("usable"), F.col("year")))

@@ -19,14 +19,21 @@ def of_single_vessels(effort: DataFrame) -> DataFrame:
     return effort.where(F.col("mmsi").isNotNull() & ~F.col("mmsi").isin(*study.PLACEHOLDER_IDS))
 
 
-def fishing_gaps(effort: DataFrame) -> DataFrame:
-    """Per vessel, how many ``n_days`` of fishing followed each ``gap``. Its first day has none."""
-    previous = F.lag("date").over(Window.partitionBy("mmsi").orderBy("date"))
+def fishing_days(effort: DataFrame) -> DataFrame:
+    """Each ``date`` on which a vessel fished, once."""
     return (
         effort.where("fishing_hours > 0")
         .groupBy("mmsi", "year", "month")
         .agg(day_set().alias("days"))
         .select("mmsi", F.explode(days_in_set(F.col("days"))).alias("date"))
+    )
+
+
+def fishing_gaps(effort: DataFrame) -> DataFrame:
+    """Per vessel, how many ``n_days`` of fishing followed each ``gap``. Its first day has none."""
+    previous = F.lag("date").over(Window.partitionBy("mmsi").orderBy("date"))
+    return (
+        fishing_days(effort)
         .withColumn("gap", F.datediff("date", previous))
         .groupBy("mmsi", "gap")
         .agg(F.count("*").alias("n_days"))

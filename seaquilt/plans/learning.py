@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seaquilt.functions.periods import day_set
 from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
 from seaquilt.plans import cohort
@@ -32,17 +33,29 @@ _SEED = 7
 def behaviour(effort: DataFrame) -> DataFrame:
     """Per identified vessel, the daily intensity of its fishing and where it takes place."""
     log_hours = F.when(F.col("fishing_hours") > 0, F.log1p("fishing_hours"))
-    days = F.count_distinct("date")
+    totals = {
+        "days": F.bit_count(day_set()),
+        "points": F.count("*"),
+        "hours": sum_or_zero("fishing_hours"),
+        "fished": F.count(log_hours),
+        "logs": F.sum(log_hours),
+        "squares": F.sum(log_hours * log_hours),
+        "latitudes": F.sum(F.abs("lat")),
+    }
     return (
         effort.where("mmsi IS NOT NULL")
+        .groupBy(*cohort.VESSEL_MONTH)
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .groupBy("mmsi")
-        .agg(
-            F.log1p(sum_or_zero("fishing_hours") / days).alias("log_hours"),
-            F.log(F.count("*") / days).alias("log_points"),
-            (F.count(log_hours) / F.count("*")).alias("fishing_share"),
-            F.avg(log_hours).alias("typical_hours"),
-            F.stddev_pop(log_hours).alias("hours_spread"),
-            F.avg(F.abs("lat")).alias("latitude"),
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .selectExpr(
+            "mmsi",
+            "log1p(hours / days) AS log_hours",
+            "ln(points / days) AS log_points",
+            "fished / points AS fishing_share",
+            "try_divide(logs, fished) AS typical_hours",
+            "try_divide(sqrt(abs(fished * squares - logs * logs)), fished) AS hours_spread",
+            "latitudes / points AS latitude",
         )
     )
 

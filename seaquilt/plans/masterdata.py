@@ -5,7 +5,7 @@ The geometry of a table does not depend on the effort archive, so jobs work on b
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +22,10 @@ from seaquilt.plans.protected_areas import footprints, read_sites
 from seaquilt.plans.zones import (
     ZONE_COLUMNS,
     ZONE_KEY,
+    CountryFilter,
     cut_zones,
     read_claims,
+    read_zones,
     with_pressure,
     zone_cover,
 )
@@ -68,19 +70,18 @@ def simplified_zones(
 
 
 def _protected_zones(
-    spark: SparkSession,
-    data_dir: str,
-    choose: Callable[[DataFrame], DataFrame],
-    tolerance: float | None = None,
+    spark: SparkSession, data_dir: str, choose: CountryFilter, tolerance: float | None = None
 ) -> ProtectedZones:
-    """``choose`` narrows a layer to the wanted countries, before any geometry is worked on."""
-    claimed = choose(read_claims(spark, data_dir))
-    if tolerance is not None:
-        claimed = simplify(claimed, tolerance)
+    """The countries are chosen before any geometry is worked on."""
+
+    def make_zones() -> DataFrame:
+        if tolerance is None:
+            return read_zones(spark, data_dir, choose)
+        claimed = simplify(choose(read_claims(spark, data_dir)), tolerance)
+        return cut_zones(claimed, read_table(spark, data_dir, "ecoregions"))
+
     zones, shapes = concurrently(
-        spark,
-        lambda: cut_zones(claimed, read_table(spark, data_dir, "ecoregions")),
-        lambda: footprints(*map(choose, read_sites(spark, data_dir))),
+        spark, make_zones, lambda: footprints(*map(choose, read_sites(spark, data_dir)))
     )
     protected, cover = concurrently(
         spark,

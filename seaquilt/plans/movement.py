@@ -13,7 +13,7 @@ from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, grow_runs, scan_runs
 from seaquilt.operators.ordering import number_spells
 from seaquilt.plans import cohort
-from seaquilt.plans.fleet import of_single_vessels
+from seaquilt.plans.fleet import fishing_days, of_single_vessels
 from seaquilt.plans.study import CLOSURE, Closure
 from seaquilt.plans.zones import read_claims
 from seaquilt.session import materialize
@@ -37,7 +37,7 @@ def daily_visits(effort: DataFrame) -> DataFrame:
 def trips(effort: DataFrame, max_gap_days: int) -> DataFrame:
     """Each vessel's fishing days, grouped into trips by the gaps between them."""
     fishing = effort.where("mmsi IS NOT NULL AND fishing_hours > 0")
-    days = fishing.selectExpr("mmsi", "date", "date AS start_date", "date AS end_date").distinct()
+    days = fishing_days(fishing).selectExpr("*", "date AS start_date", "date AS end_date")
     trip = Window.partitionBy("mmsi", "trip_no")
     numbered = number_spells(days, "mmsi", max_gap_days, "trip_no").select(
         "mmsi", "date", "trip_no", F.count("*").over(trip).alias("n_days")

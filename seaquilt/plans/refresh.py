@@ -9,15 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaquilt import __version__
 from seaquilt.jobs import job
 from seaquilt.operators.features import with_bounds
 from seaquilt.plans import cohort, effort, layers, masterdata, policy, rasters, study
 from seaquilt.plans.protected_areas import piece_centroids
 from seaquilt.session import concurrently
 from seaquilt.sources.effort import effort_path, read_effort
-from seaquilt.sources.store import ProductStore
-from seaquilt.sources.tables import fingerprint, read_table, table_path
+from seaquilt.sources.tables import read_table, store_made_from, table_path
 
 INPUTS = ("eez", "ecoregions", "mpa_polygons", "mpa_points", "country_regions", "world_countries")
 SHARED_RESULTS = ("cell_months", "vessel_activity")
@@ -39,7 +37,7 @@ class Refresh:
         self._effort = read_effort(spark, data_dir)
         self._inputs = {name: read_table(spark, data_dir, name) for name in INPUTS}
         paths = [effort_path(spark, data_dir), *(table_path(data_dir, name) for name in INPUTS)]
-        self._store = ProductStore(spark, out_dir, f"{__version__}/{fingerprint(spark, paths)}")
+        self._store = store_made_from(spark, out_dir, paths)
 
     def stages(self) -> list[dict[str, Callable[[], None]]]:
         """How to publish each product. A stage reads only what earlier stages have stored."""

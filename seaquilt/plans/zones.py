@@ -6,7 +6,7 @@ one marine ecoregion, and a *realm zone* what they share with a whole realm.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,15 @@ from seaquilt.plans.effort import mean_yearly_effort, mean_yearly_hours
 from seaquilt.plans.layers import publish_layer, realms
 from seaquilt.session import concurrently, materialize
 from seaquilt.sources.effort import read_effort
-from seaquilt.sources.tables import read_table
+from seaquilt.sources.tables import kept_product, read_table, store_made_from, table_path
 
 ZONE_KEY = ["iso3", "ecoregion"]
 ZONE_COLUMNS = (*ZONE_KEY, "eez_ecoregion", "realm", "province", "eez_ecoregion_area")
 REALM_ZONE_KEY = ["iso3", "realm"]
 
+# Narrows a layer to the wanted countries by its ``iso3``.
+CountryFilter = Callable[[DataFrame], DataFrame]
+
 
 def claims(eez: DataFrame) -> DataFrame:
     """The economic zones with their country as ``iso3``, disputed waters included."""
@@ -71,8 +74,19 @@ def national_seas(zones: DataFrame) -> DataFrame:
     return materialize(dissolve(zones, ["realm", "province", "ecoregion"]))
 
 
-def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_zones(read_claims(spark, data_dir), read_table(spark, data_dir, "ecoregions"))
+def read_zones(
+    spark: SparkSession, data_dir: str, choose: CountryFilter = lambda layer: layer
+) -> DataFrame:
+    """The zones as :func:`build_zones` left them in the data folder, or else freshly cut."""
+    kept = kept_product(spark, data_dir, "zones", _zone_inputs(data_dir))
+    if kept:
+        return choose(kept.read()).select(*ZONE_COLUMNS, "geom")
+    claimed = choose(read_claims(spark, data_dir))
+    return cut_zones(claimed, read_table(spark, data_dir, "ecoregions"))
+
+
+def _zone_inputs(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in ("eez", "ecoregions")]
 
 
 def read_realm_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +122,14 @@ def build_zones(
     """Cut the waters of all countries, or of some, by marine ecoregion.
 
     Waters that two countries claim count for both, and disputed waters belong to the code ``NA``.
+    With the data folder as ``out_dir``, other jobs read the layer of all countries from there.
     """
-    claimed = read_claims(spark, data_dir)
     if countries is not None:
-        claimed = claimed.where(F.col("iso3").isin(*countries))
-    zones = cut_zones(claimed, read_table(spark, data_dir, "ecoregions"))
-    return publish_layer(zones, "zones", out_dir).select(*ZONE_COLUMNS)
+        some = read_zones(spark, data_dir, lambda rows: rows.where(F.col("iso3").isin(*countries)))
+        return publish_layer(some, "zones", out_dir).select(*ZONE_COLUMNS)
+    store = store_made_from(spark, out_dir, _zone_inputs(data_dir))
+    layer = features.with_bounds(read_zones(spark, data_dir))
+    return store.publish_table("zones", layer).read().select(*ZONE_COLUMNS)
 
 
 @job

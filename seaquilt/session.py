@@ -20,6 +20,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A stream checkpoints in every batch, so Spark should drop what is no longer referred to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A few jobs together have more stages than the default cache of compiled code can hold.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

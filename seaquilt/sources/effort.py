@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from seaquilt.functions import grid, parsing
 from seaquilt.operators.evaluation import with_columns_once
 from seaquilt.sources.files import Files
-from seaquilt.sources.store import ProductStore
-from seaquilt.sources.tables import checked, fingerprint, read_table, table_path
+from seaquilt.sources.tables import checked, kept_product, read_table, table_path
 
 DAILY_COLUMNS = ("date", "lat_bin", "lon_bin", "mmsi", "fishing_hours")
 EFFORT_COLUMNS = ("date", "year", "month", "lat", "lon", "mmsi", "fishing_hours", "source_file")
@@ -50,16 +49,8 @@ def read_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     They come from the typed table if that was published into the data folder and the daily files
     have not changed since. Filters on year and place then skip whole files and pages.
     """
-    if ProductStore(spark, data_dir).versions(TYPED_TABLE):
-        typed = typed_store(spark, data_dir, data_dir).latest(TYPED_TABLE)
-        if typed:
-            return usable(typed.read())
-    return effort_rows(read_effort_lines(spark, data_dir))
-
-
-def typed_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> ProductStore:
-    """A store whose products are current only as long as the daily files stay as they are."""
-    return ProductStore(spark, out_dir, fingerprint(spark, [effort_path(spark, data_dir)]))
+    typed = kept_product(spark, data_dir, TYPED_TABLE, [effort_path(spark, data_dir)])
+    return usable(typed.read()) if typed else effort_rows(read_effort_lines(spark, data_dir))
 
 
 def read_daily_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaquilt.operators.evaluation import spread
+from seaquilt import __version__
+from seaquilt.sources.store import Product, ProductStore
 
 _SITE_COLUMNS = (
     "feature_id wdpaid wdpa_pid name orig_name iso3 iucn_cat rep_area rep_m_area status_yr geom"
@@ -46,7 +47,7 @@ def read_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     layer, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
     if 2 * layer.rdd.getNumPartitions() > cores:
         return layer
-    return spread(layer, "feature_id")
+    return layer.repartition(cores, "feature_id")
 
 
 def checked(table: DataFrame, name: str) -> DataFrame:
@@ -56,7 +57,21 @@ def checked(table: DataFrame, name: str) -> DataFrame:
     return table
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+def store_made_from(spark: SparkSession, root: str | None, inputs: Sequence[str]) -> ProductStore:
+    """A store whose products are current only while these input files stay as they are."""
+    return ProductStore(spark, root, f"{__version__}/{_fingerprint(spark, inputs)}")
+
+
+def kept_product(
+    spark: SparkSession, data_dir: str, name: str, inputs: Sequence[str]
+) -> Product | None:
+    """A product that was published into the data folder, unless its inputs have changed since."""
+    if not ProductStore(spark, data_dir).versions(name):
+        return None
+    return store_made_from(spark, data_dir, inputs).latest(name)
+
+
+def _fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of all files under the paths. None is opened."""
     files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -5,10 +5,10 @@ import re
 import pytest
 
 from seaquilt.operators.evaluation import lookup_side
-from seaquilt.plans import cohort, coverage, effort, geofence, movement
+from seaquilt.plans import cohort, coverage, effort, geofence, movement, zones
 from seaquilt.plans.study import CLOSURE
 from seaquilt.sources.effort import read_effort
-from tests.support import report, write_daily_files
+from tests.support import box, polygon, report, tuples, write_daily_files, write_tables
 
 
 @pytest.fixture
@@ -39,6 +39,18 @@ def test_jobs_use_the_typed_table_while_it_is_current(spark, tmp_path, plan_of):
     assert read_effort(spark, tmp_path).count() == 3
 
 
+def test_jobs_use_the_stored_zones_while_they_are_whole_and_current(spark, tmp_path):
+    eez = [(n, "", code, polygon(box(n, 0, n + 1, 1))) for n, code in enumerate(["AAA", "BBB"])]
+    ecoregions = [("Reefs", "", "", polygon(box(-1, -1, 5, 5)))]
+    data_dir = write_tables(tmp_path, eez=eez, ecoregions=ecoregions)
+    zones.build_zones(spark, data_dir, data_dir, countries=["AAA"])
+    assert zones.build_zones(spark, data_dir, data_dir).count() == 2
+    assert "/zones/v00000002/" in zones.read_zones(spark, data_dir).inputFiles()[0]
+
+    write_tables(tmp_path, eez=eez[1:], ecoregions=ecoregions)
+    assert tuples(zones.read_zones(spark, data_dir), "iso3") == {("BBB",)}
+
+
 def test_the_panel_takes_one_scan_of_the_archive_and_no_python(spark, data_dir, plan_of):
     plan = plan_of(cohort.read_panel(spark, data_dir, CLOSURE))
     assert plan.count("FileScan parquet [date") == 1
