@@ -19,6 +19,8 @@ from seaquilt.operators.overlaps import Overlaps
 from seaquilt.plans import study
 from seaquilt.plans.layers import publish_layer
 from seaquilt.session import materialize
+from seaquilt.sources.geojson import from_feature_lines, to_feature_lines
+from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import read_layer, read_table
 
 # What tells footprints apart, and likewise centroids.
@@ -41,6 +43,13 @@ def footprints(polygons: DataFrame, points: DataFrame) -> DataFrame:
     return _stack(features.repaired_pieces(polygons), circles(points).drop("radius"))
 
 
+def footprint_layer(polygons: DataFrame, points: DataFrame) -> DataFrame:
+    """The footprints as they are published."""
+    area = F.expr("IF(source = 'points', rep_area, area_km2)").alias("mpa_area")
+    attributes = "wdpaid", "name", "iso3", "iucn_cat"
+    return footprints(polygons, points).select(*PIECE_KEY, *attributes, area, "geom")
+
+
 def unrepaired_footprints(polygons: DataFrame, points: DataFrame) -> DataFrame:
     """The same ground as :func:`footprints`, for methods that need no valid polygons."""
     return _stack(polygons, circles(points)).select(*PIECE_KEY, "geom")
@@ -148,10 +157,16 @@ def mpa_piece_centroids(
 
 
 @job
-def mpa_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every categorised site on one point layer, by centroid or by its own points."""
+def mpa_centroids(spark: SparkSession, data_dir: str, marine_only: bool = False) -> DataFrame:
+    """Place every categorised site on one point layer, by centroid or by its own points.
+
+    With ``marine_only``, a site must report some marine area.
+    """
+    sites = read_sites(spark, data_dir)
+    if marine_only:
+        sites = tuple(layer.where("rep_m_area > 0") for layer in sites)
     columns = ("wdpaid", "iucn_cat", "rep_area", "rep_m_area", "area_km2", "lon", "lat")
-    return centroids(*read_sites(spark, data_dir)).select(*PIECE_KEY, *columns)
+    return centroids(*sites).select(*PIECE_KEY, *columns)
 
 
 @job
@@ -169,13 +184,29 @@ def buffer_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def mpa_footprints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all footprints as one layer. Circles state the reported area, not the measured."""
-    area = F.expr("IF(source = 'points', rep_area, area_km2)").alias("mpa_area")
-    layer = footprints(*read_sites(spark, data_dir)).select(
-        *PIECE_KEY, "wdpaid", "name", "iso3", "iucn_cat", area, "geom"
-    )
+    layer = footprint_layer(*read_sites(spark, data_dir))
     return publish_layer(layer, "mpa_footprints", out_dir).drop("geom", *G.BOUNDS)
 
 
+@job
+def layer_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, product: str | None = None
+) -> DataFrame:
+    """Publish the footprints, or any layer stored in ``out_dir``, as GeoJSON for GIS programs.
+
+    One row per feature as read back from the text, with its attributes, vertices and bounds.
+    """
+    store = ProductStore(spark, out_dir)
+    if product:
+        layer = store.read(product).drop(*G.BOUNDS)
+    else:
+        product, layer = "mpa_footprints", footprint_layer(*read_sites(spark, data_dir))
+    lines = store.publish_text(f"{product}_geojson", to_feature_lines(layer)).read()
+    exported = from_feature_lines(lines, layer.drop("geom").schema)
+    counted = exported.withColumn("n_vertices", G.n_vertices(F.col("geom")))
+    return features.with_bounds(counted).drop("geom")
+
+
 @job
 def polygons_from_vertices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

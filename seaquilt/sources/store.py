@@ -50,7 +50,8 @@ class Product:
         """The stored rows, with the types that they were published with."""
         if self.file_format == "csv":
             return read_typed_csv(self.spark, self.path, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        rows = self.spark.read.load(self.path, self.file_format, self.schema)
+        return rows.select(*self.schema.names)
 
 
 class ProductStore:
@@ -111,6 +112,10 @@ class ProductStore:
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
         return self._publish(name, writer, "parquet", rows.schema, notes)
 
+    def publish_text(self, name: str, lines: DataFrame) -> Product:
+        """Publish a column of text, one line per row."""
+        return self._publish(name, lines.write, "text", lines.schema, {})
+
     def publish_csv(self, name: str, rows: DataFrame) -> Product:
         """Publish headed CSV in as many parts as ``rows`` has partitions."""
         writer = rows.write.options(

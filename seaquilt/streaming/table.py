@@ -25,7 +25,7 @@ class BatchTable:
 
     The newest version notes which batch it completes and in which versions each partition now
     lies. A batch that stopped halfway thus leaves no trace, and a batch that comes again after it
-    was applied is ignored.
+    was applied is ignored. Only the last one can come again, so an earlier id is refused.
     """
 
     def __init__(self, store: ProductStore, name: str, schema: str, partition: str = UNPARTITIONED):
@@ -106,7 +106,10 @@ class BatchTable:
         replaced: Collection[int],
         notes: dict[str, Any],
     ) -> None:
-        if batch <= self.notes()["batch"]:
+        applied = self.notes()["batch"]
+        if batch < applied:
+            raise RuntimeError(f"{self.folder} is past batch {batch}; was its checkpoint lost?")
+        if batch == applied:
             return
         labelled = rows.to(self._schema).selectExpr(
             "*", f"{batch}L AS _batch", f"CAST({self._partition} AS BIGINT) AS _partition"

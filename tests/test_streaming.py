@@ -48,6 +48,13 @@ def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert store.superseded("counts") == [f"{tmp_path}/counts/v00000001"]
 
 
+def test_a_stream_that_starts_over_is_refused_rather_than_ignored(spark, tmp_path):
+    table = BatchTable(ProductStore(spark, tmp_path), "ids", "id long")
+    table.append(3, spark.range(1))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.append(0, spark.range(1))
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_the_monthly_grid_counts_each_row_once_across_a_stop(spark, tmp_path, stop_at, after):
     lines = [report("2014-01-31", 0, 0, 1, 2), report("2014-01-31", 1, 1, 1, None)]
