@@ -27,6 +27,15 @@ def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return computed.select(*frame.columns, F.inline(F.array(F.struct(*columns))))
 
 
+def pinned(column: Column) -> Column:
+    """The same value, but no later filter moves below the ``select`` that computes it.
+
+    Catalyst takes the partition id for unpredictable. Unlike after :func:`with_columns_once`, the
+    other columns of that ``select`` are pruned if unused, and skipped for rows that are dropped.
+    """
+    return F.when(F.spark_partition_id() >= 0, column)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that cost far more work than their size suggests.
 

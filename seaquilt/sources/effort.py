@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaquilt.functions import grid, parsing
-from seaquilt.operators.evaluation import with_columns_once
+from seaquilt.operators.evaluation import pinned
 from seaquilt.sources.files import Files
 from seaquilt.sources.tables import checked, kept_product, read_table, table_path
 
@@ -87,15 +87,15 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed values; see :func:`usable` and :func:`quarantined`."""
-    # Day and cell are read first, so that filters on them spare the reading of the rest.
-    placed = with_columns_once(
-        lines.withColumn("_day_text", F.trim("date")),
-        _date=parsing.iso_date("_day_text"),
-        _lat_bin=parsing.likely_integer("lat_bin"),
-        _lon_bin=parsing.likely_integer("lon_bin"),
-    )
-    numbers = with_columns_once(
-        placed, _mmsi=parsing.likely_integer("mmsi"), _hours=parsing.decimal("fishing_hours")
+    # Every job needs the latitude, so pinning it keeps all parsing from being copied into filters.
+    numbers = lines.withColumn("_day_text", F.trim("date")).withColumns(
+        {
+            "_date": parsing.iso_date("_day_text"),
+            "_lat_bin": pinned(parsing.likely_integer("lat_bin")),
+            "_lon_bin": parsing.likely_integer("lon_bin"),
+            "_mmsi": parsing.likely_integer("mmsi"),
+            "_hours": parsing.decimal("fishing_hours"),
+        }
     )
     lat_bin = parsing.whole(F.col("_lat_bin"), -grid.MAX_LAT_BIN, grid.MAX_LAT_BIN)
     lon_bin = parsing.whole(F.col("_lon_bin"), grid.MIN_LON_BIN, grid.MAX_LON_BIN)

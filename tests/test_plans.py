@@ -26,6 +26,11 @@ def test_each_value_is_parsed_once_whatever_is_filtered_on(spark, data_dir, plan
     assert plan.count("try_cast(fishing_hours") == plan.count("as date)") == 1
 
 
+def test_only_the_needed_columns_of_the_archive_are_read(spark, data_dir, plan_of):
+    plan = plan_of(effort.mean_yearly_hours(read_effort(spark, data_dir)))
+    assert "struct<date:string,lat_bin:string,lon_bin:string,fishing_hours:string>" in plan
+
+
 def test_jobs_use_the_typed_table_while_it_is_current(spark, tmp_path, plan_of):
     write_daily_files(tmp_path, [report(f"{year}-01-01", 0, 5, 1, 1) for year in (2013, 2014)])
     effort.normalize_effort(spark, tmp_path, tmp_path)
