@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from seaquilt.functions.periods import day_set
 from seaquilt.jobs import job
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.plans import cohort
 from seaquilt.plans.fleet import of_single_vessels
 from seaquilt.plans.movement import monthly_travel
 from seaquilt.plans.policy import before_after_table, treated_against_controls
 from seaquilt.plans.study import CLOSURE, MAX_MOVE_KM, Closure
+from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
 from seaquilt.sources.tables import read_table
 
@@ -68,17 +70,29 @@ def with_fuel_cost(travel: DataFrame, vessels: DataFrame, model: FuelModel) -> D
     )
 
 
-def read_travel(spark: SparkSession, data_dir: str, closure: Closure) -> DataFrame:
-    """The panel with each month's ``distance_km``."""
-    travel = monthly_travel(read_effort(spark, data_dir), MAX_MOVE_KM)
-    return cohort.read_panel(spark, data_dir, closure).join(travel, list(cohort.VESSEL_MONTH))
+def read_travel(
+    spark: SparkSession, data_dir: str, closure: Closure, sample: str | None = None
+) -> DataFrame:
+    """The panel, or its rows that meet the ``sample`` condition, with their ``distance_km``.
+
+    Tracing a track shuffles its rows, so vessels outside the sample are left out beforehand.
+    """
+    panel, effort = cohort.read_panel(spark, data_dir, closure), read_effort(spark, data_dir)
+    if sample:
+        panel = materialize(panel.where(sample))
+        effort = effort.join(lookup_side(panel.select("mmsi").distinct()), "mmsi", "semi")
+    return panel.join(monthly_travel(effort, MAX_MOVE_KM), list(cohort.VESSEL_MONTH))
 
 
 def read_fuel_costs(
-    spark: SparkSession, data_dir: str, closure: Closure, model: FuelModel
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure,
+    model: FuelModel,
+    sample: str | None = None,
 ) -> DataFrame:
     vessels = read_table(spark, data_dir, "vessels")
-    return with_fuel_cost(read_travel(spark, data_dir, closure), vessels, model)
+    return with_fuel_cost(read_travel(spark, data_dir, closure, sample), vessels, model)
 
 
 @job
@@ -108,14 +122,14 @@ def fuel_cost_difference(
     spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, model: FuelModel = FuelModel()
 ) -> DataFrame:
     """Estimate the closure's effect on monthly fuel cost against vessels that it did not touch."""
-    costs = read_fuel_costs(spark, data_dir, closure, model).where("in_cohort OR eligible")
+    costs = read_fuel_costs(spark, data_dir, closure, model, "in_cohort OR eligible")
     return treated_against_controls(costs, "fuel_cost_usd", closure)
 
 
 @job
 def distance_effect(spark: SparkSession, data_dir: str, closure: Closure = CLOSURE) -> DataFrame:
     """Estimate how the displaced vessels' monthly distance changed, in four nested regressions."""
-    displaced = read_travel(spark, data_dir, closure).where("in_cohort")
+    displaced = read_travel(spark, data_dir, closure, "in_cohort")
     return before_after_table(displaced, "distance_km")
 
 
