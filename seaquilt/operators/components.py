@@ -52,11 +52,11 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(np.stack([column.to_numpy() for column in batch.columns]))
         backlog += batch.num_rows
         if backlog > max(_MIN_BACKLOG, held[0].shape[1]):
-            held, backlog = [_stars(np.hstack(held))], 0
-    yield pa.record_batch(list(_stars(np.hstack(held))), names=["node", "parent"])
+            held, backlog = [star_links(np.hstack(held))], 0
+    yield pa.record_batch(list(star_links(np.hstack(held))), names=["node", "parent"])
 
 
-def _stars(links: np.ndarray) -> np.ndarray:
+def star_links(links: np.ndarray) -> np.ndarray:
     """Links from each node to the least node that it is connected to."""
     nodes, ends = np.unique(links, return_inverse=True)
     ends, root = ends.reshape(links.shape), np.arange(len(nodes))
