@@ -1,8 +1,8 @@
 """Removal of lines that other documents already hold, batch by batch.
 
 The hashes of all lines seen so far are kept in sorted runs. A batch is merged against the runs, and
-what is new becomes a run of its own. Runs are bucketed tables, so they are never shuffled: a batch
-moves only its own hashes, however long the history is. Everything is Spark SQL.
+what is new becomes a run of its own. Runs are bucketed tables, so that merge shuffles only the
+batch's own hashes, however long the history is. Everything is Spark SQL.
 """
 
 from __future__ import annotations
@@ -66,15 +66,17 @@ class LineIndex:
         claim its hashes again, so a batch that is replayed gets the same answer.
         """
         claims = lines.groupBy(*_HASH).agg(F.min("owner").alias("owner"))
-        claims = claims.repartition(self.buckets, *_HASH)
+        # Unless pinned, the joins would move below the repartition and shuffle the runs instead.
+        owner = pinned(F.col("owner"))
+        claims = claims.repartition(self.buckets, *_HASH).withColumn("owner", owner)
         for run in self.runs:
-            held = self._read(run).hint("merge")
+            held = self._bucketed(run).hint("merge")
             same_hash = [claims[part] == held[part] for part in _HASH]
             by_another = ~claims["owner"].eqNullSafe(held["owner"])
             claims = claims.join(held, [*same_hash, by_another], "left_anti")
         added = self._write(claims, level=0)
         self._commit(self._compacted([*self.runs, added]))
-        return self._spark.read.schema(_RUN_SCHEMA).parquet(self._run_path(added.name))
+        return self._entries([added])
 
     def superseded(self) -> list[str]:
         """The paths that later batches no longer need, for whoever clears storage."""
@@ -84,8 +86,8 @@ class LineIndex:
     def _compacted(self, runs: list[Run]) -> list[Run]:
         level = 0
         while len(full := [run for run in runs if run.level == level]) >= self._fanout:
-            entries = reduce(DataFrame.unionByName, map(self._read, full))
-            merged = self._write(entries.repartition(self.buckets, *_HASH).distinct(), level + 1)
+            entries = self._entries(full).repartition(self.buckets, *_HASH).distinct()
+            merged = self._write(entries, level + 1)
             runs, level = [run for run in runs if run not in full] + [merged], level + 1
         return runs
 
@@ -96,7 +98,11 @@ class LineIndex:
         self._forget(run.name)
         return run
 
-    def _read(self, run: Run) -> DataFrame:
+    def _entries(self, runs: list[Run]) -> DataFrame:
+        paths = (self._run_path(run.name) for run in runs)
+        return self._spark.read.schema(_RUN_SCHEMA).parquet(*paths)
+
+    def _bucketed(self, run: Run) -> DataFrame:
         name = f"lines_{uuid.uuid4().hex}"
         location = self._run_path(run.name).replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
