@@ -65,7 +65,8 @@ def round_trip(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
         encoder, tokens = Encoder(vocabulary.value), vocabulary.value["tokens"]
         return lambda texts: [(ids, _decoded(ids, tokens)) for ids in encoder.encode(texts)]
 
-    return with_fields(docs, map_texts(text_of(text_col), "token_ids binary, decoded string", start))
+    both = map_texts(text_of(text_col), "token_ids binary, decoded string", start)
+    return with_fields(docs, both)
 
 
 def count_ids(ids_col: str) -> Column:
@@ -117,7 +118,8 @@ def load_vocabulary(path: str) -> dict:
     spelt |= {token["id"]: token["content"].encode() for token in added}
     symbol_ids = np.full(max(byte_of) + 1, GONE)
     symbol_ids[list(byte_of)] = [ids[chr(point)] for point in byte_of]
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in config["model"]["merges"])
+    listed = config["model"]["merges"]
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in listed)
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     return {
         "tokens": pa.array([spelt.get(i, b"") for i in range(max(spelt) + 1)], pa.binary()),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seaquilt.llm.columns import doc_key, let, text_of
 from seaquilt.llm.frames import stored, unused_name
 from seaquilt.llm.groups import linked_groups
-from seaquilt.llm.tasks import map_texts
+from seaquilt.llm.tasks import each, map_texts
 from seaquilt.operators.components import star_links
 from seaquilt.session import materialize
 
@@ -35,11 +35,7 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     Words lie between ASCII white space, with A to Z in lower case. A text of too few words is one
     shingle, and one without words has the fingerprint zero.
     """
-
-    def of_texts(texts: list[str]) -> list[int]:
-        return [_fingerprint(text.encode().lower().split(), shingle_words) for text in texts]
-
-    return map_texts(text, "long", lambda: of_texts)
+    return map_texts(text, "long", each(lambda whole: _fingerprint(whole, shingle_words)))
 
 
 def group_near_copies(
@@ -98,7 +94,8 @@ def hamming_links(
             yield pa.record_batch(list(links), names=["a", "b"])
 
     placed = _cells(fingerprints, max_distance, cell_rows)
-    return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
+    by_cell = placed.repartition("cell").sortWithinPartitions("cell")
+    return by_cell.mapInArrow(link, "a long, b long")
 
 
 def _led_rows(
@@ -113,7 +110,8 @@ def _led_rows(
     return rows.join(stored(nodes.join(groups, "node", "left").select("node", leader)), "node")
 
 
-def _fingerprint(words: list[bytes], shingle_words: int) -> int:
+def _fingerprint(text: str, shingle_words: int) -> int:
+    words = text.encode().lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
     hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED))
     votes, total = np.zeros(64, np.int64), 0

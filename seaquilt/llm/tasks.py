@@ -33,6 +33,11 @@ def map_texts(text: Column, result_type: str, start: Callable[[], TextFunction])
     return F.arrow_udf(run, spark_type)(text.cast("binary"))
 
 
+def each(function: Callable[[str], Any]) -> Callable[[], TextFunction]:
+    """The ``start`` of :func:`map_texts` for a function of one text that needs no preparing."""
+    return lambda: lambda texts: list(map(function, texts))
+
+
 def text_slices(encoded: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Decode UTF-8 texts about a megabyte at a time, with the rows that each slice covers."""
     lengths = pc.binary_length(encoded).to_numpy()

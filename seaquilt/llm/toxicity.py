@@ -3,6 +3,9 @@
 Features say which hashed words, word pairs and skip-grams a text holds. Every coordinate has its
 own learning rate, and the L1 penalty leaves nearly all weights at exactly zero, so the model that
 travels to the tasks is small.
+
+A few words make a text toxic, however much harmless text surrounds them. So each feature is scaled
+by the evidence that it gives for toxicity (Wang and Manning, 2012), and one that gives none is off.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from seaquilt.llm.columns import text_of
 from seaquilt.llm.frames import bounded_sample, majority_labels, stored, with_fields
-from seaquilt.llm.tasks import TextFunction, map_texts
+from seaquilt.llm.tasks import TextFunction, each, map_texts
 
 _WORD = re.compile(r"[^\W_]+")
 # Each word is paired with the next one, and with those one and two words further on.
@@ -28,28 +31,32 @@ _PAIR_GAPS = (1, 2, 3)
 _SLOT_BITS = 20
 _BIAS = (1 + len(_PAIR_GAPS)) << _SLOT_BITS
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# Pairs outnumber words and are mostly seen once, so they count for less.
-_PAIR_VALUE = 0.25
+# Pairs outnumber words, so more of them look telling by chance.
+_PAIR_WEIGHT = 0.5
 _BIAS_VALUE = 4.0
+# A feature's evidence is shrunk as if it had also been seen in this many average documents.
+_PRIOR_DOCUMENTS = 5
 
 
 class Ftrl(NamedTuple):
     """A coordinate's learning rate is ``alpha / (beta + sqrt(sum of its squared gradients))``.
 
     The examples are shown at least ``min_epochs`` times, and until ``min_steps`` are done.
-    ``l1`` and ``l2`` are the penalties per epoch.
+    ``l1`` and ``l2`` are the penalties per epoch. Each showing hides the share ``dropout`` of the
+    features, so that insults which come together in the examples are also caught one by one.
     """
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.5
-    l2: float = 0.0
-    min_epochs: int = 3
+    l1: float = 1.0
+    l2: float = 0.01
+    dropout: float = 0.4
+    min_epochs: int = 4
     min_steps: int = 10_000
 
 
 class ToxicityModel(NamedTuple):
-    """The weights that are not zero. The size of the hash table bounds them."""
+    """What each feature adds to the log-odds, where not zero. The hash table bounds its size."""
 
     slots: np.ndarray
     weights: np.ndarray
@@ -76,12 +83,8 @@ def train_toxicity_model(
     sample = texts.join(F.broadcast(drawn), "id").groupBy("id", "label")
     sample = stored(sample.agg(F.min("text").alias("text")))
 
-    size = F.struct(F.octet_length("text").cast("long").alias("bytes"), "id")
-    sizes = sorted(tuple(row[0]) for row in sample.select(size).collect())
-    if left_out := sizes[np.searchsorted(np.cumsum([n for n, _ in sizes]), max_bytes, "right") :]:
-        sample = sample.where(size < F.struct(*(F.lit(n).cast("long") for n in left_out[0])))
-    slots = map_texts(F.col("text"), "array<int>", lambda: lambda some: list(map(features, some)))
-    examples = sample.select("id", "label", slots.alias("slots"))
+    slots = map_texts(F.col("text"), "array<int>", each(features))
+    examples = _within_bytes(sample, max_bytes).select("id", "label", slots.alias("slots"))
     table = examples.toArrow().sort_by("id")
     rows = [row.values.to_numpy() for row in table["slots"]]
     return fit_ftrl(rows, table["label"].to_pylist(), settings)
@@ -97,7 +100,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def start() -> TextFunction:
         known, weights = ToxicityModel(*shared.value), np.zeros(_BIAS + 1, np.float32)
-        weights[known.slots] = known.weights * _values(known.slots)
+        weights[known.slots] = known.weights
         return lambda texts: [_sigmoid(weights[features(text)].sum(dtype=float)) for text in texts]
 
     return with_fields(docs, F.struct(map_texts(text_of(text_col), "double", start).alias("score")))
@@ -118,31 +121,52 @@ def features(text: str) -> np.ndarray:
 
 def fit_ftrl(rows: Sequence[np.ndarray], labels: Sequence[int], settings: Ftrl) -> ToxicityModel:
     """Run FTRL-Proximal over the examples, in a seeded order."""
-    alpha, beta, l1, l2, min_epochs, min_steps = settings
-    pulls, squares = np.zeros((2, _BIAS + 1), np.float32)
+    alpha, beta, l1, l2, dropout, min_epochs, min_steps = settings
+    scales = _feature_scales(rows, labels)
+    active = np.flatnonzero(scales)
+    examples = [np.searchsorted(active, slots[scales[slots] > 0]) for slots in rows]
+    scales, (pulls, squares) = scales[active], np.zeros((2, len(active)))
 
     def weights_of(pull: np.ndarray, root: np.ndarray, epochs: int) -> np.ndarray:
         excess = pull - np.clip(pull, -l1 * epochs, l1 * epochs)
         return -excess / ((beta + root) / alpha + l2 * epochs)
 
     n_epochs = max(min_epochs, math.ceil(min_steps / len(rows))) if rows else 1
-    shuffler = np.random.default_rng(0)
+    random = np.random.default_rng(0)
     for epoch in range(1, n_epochs + 1):
-        for example in shuffler.permutation(len(rows)):
-            slots = rows[example].astype(np.intp)
-            values, pull, square = _values(slots), pulls[slots], squares[slots]
-            root = np.sqrt(square)
-            weights = weights_of(pull, root, epoch)
-            gradient = (_sigmoid(weights @ values) - labels[example]) * values
-            squares[slots] = square = square + gradient**2
-            pulls[slots] = pull + gradient - (np.sqrt(square) - root) / alpha * weights
-    slots = np.flatnonzero(np.abs(pulls) > l1 * n_epochs)
-    return ToxicityModel(slots, weights_of(pulls[slots], np.sqrt(squares[slots]), n_epochs))
-
-
-def _values(slots: np.ndarray) -> np.ndarray:
-    by_kind = np.float32([1, *[_PAIR_VALUE] * len(_PAIR_GAPS), _BIAS_VALUE])
-    return by_kind[slots >> _SLOT_BITS]
+        for number in random.permutation(len(examples)):
+            held = examples[number]
+            shown = held[(random.random(len(held)) >= dropout) | (active[held] == _BIAS)]
+            root = np.sqrt(squares[shown])
+            weights = weights_of(pulls[shown], root, epoch)
+            gradient = (_sigmoid(weights @ scales[shown]) - labels[number]) * scales[shown]
+            squares[shown] += gradient**2
+            pulls[shown] += gradient - (np.sqrt(squares[shown]) - root) / alpha * weights
+    weights = weights_of(pulls, np.sqrt(squares), n_epochs) * scales
+    return ToxicityModel(active[weights != 0], weights[weights != 0])
+
+
+def _feature_scales(rows: Sequence[np.ndarray], labels: Sequence[int]) -> np.ndarray:
+    """By how much each feature raises the log-odds of toxicity. One sighting proves nothing."""
+    clean, toxic = counts = np.zeros((2, _BIAS + 1), np.float32)
+    for slots, label in zip(rows, labels, strict=True):
+        counts[label, slots] += 1
+    share = (sum(labels) + 1) / (len(labels) + 2)
+    ratio = ((toxic - 1) / share + _PRIOR_DOCUMENTS) / (clean / (1 - share) + _PRIOR_DOCUMENTS)
+    scales = np.log(np.maximum(ratio, 1))
+    scales[1 << _SLOT_BITS :] *= _PAIR_WEIGHT
+    scales[_BIAS] = _BIAS_VALUE
+    return scales
+
+
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The shortest texts of a bounded sample that fit into ``max_bytes`` together."""
+    size = F.octet_length("text").cast("long")
+    sizes = sorted(sample.select(size, "id").collect())
+    fitting = np.searchsorted(np.cumsum([row[0] for row in sizes]), max_bytes, "right")
+    if fitting == len(sizes):
+        return sample
+    return sample.where(F.array(size, "id") < F.lit(np.int64(sizes[fitting])))
 
 
 def _sigmoid(margin: float) -> float:
