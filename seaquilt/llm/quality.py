@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seaquilt.llm.columns import text_of
 from seaquilt.llm.frames import bounded_sample, majority_labels, stored, with_fields
-from seaquilt.llm.tasks import map_texts
+from seaquilt.llm.tasks import each, map_texts
 from seaquilt.session import materialize
 
 PASS_SCORE = 0.3
@@ -51,12 +51,14 @@ class QualityModel(NamedTuple):
     cut: float = 0.0
 
     def merit(self, text: Column) -> Column:
-        weights = np.array(self.weights)
+        """A blank text has the least merit there is."""
+        weights, offset = np.array(self.weights), self.offset
 
-        def of_texts(texts: list[str]) -> list[float]:
-            return [float(features(text) @ weights) for text in texts]
+        def of_text(whole: str) -> float:
+            merit = features(whole) @ weights + offset if whole.strip() else -_MAX_MERIT
+            return min(max(merit, -_MAX_MERIT), _MAX_MERIT)
 
-        return map_texts(text, "double", lambda: of_texts) + self.offset
+        return map_texts(text, "double", each(of_text))
 
 
 def train_on_preferences(
@@ -93,7 +95,7 @@ def train_on_labels(
 
     Pairs are formed among at most ``max_rows`` labelled documents, drawn by hashed id. The cut is
     the quantile of all ``docs`` that misjudges the fewest of them. Null ids and labels are ignored,
-    and repeated labels vote. Unless both labels occur, every document passes with score 0.5.
+    and repeated labels vote. Unless both labels occur, all but blank texts pass with score 0.5.
     """
     drawn = bounded_sample(stored(majority_labels(labels, id_col, label_col)), max_rows, "id")
     table = _with_features(drawn, docs, id_col, text_col).toArrow().sort_by("id")
@@ -113,8 +115,8 @@ def train_on_labels(
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """Add a ``score`` from 0 to 1, which rises with merit and is :data:`PASS_SCORE` at the cut.
 
-    A null or empty text is scored by its features like any other, and equal texts score equally.
-    Each row is scored by itself, without a shuffle.
+    A null, empty or blank text scores lowest of all, and equal texts score equally. Each row is
+    scored by itself, without a shuffle.
     """
     margin = model.merit(text_of(text_col)) - model.cut + _logit(PASS_SCORE)
     return with_fields(docs, F.struct((1 / (1 + F.exp(-margin))).alias("score")))
@@ -127,7 +129,7 @@ def merit_quantiles(
 
     A cut lies midway between the merits on either side, so documents that tie stay together.
     """
-    merit = F.least(F.greatest(model.merit(text_of(text_col)), F.lit(-_MAX_MERIT)), F.lit(_MAX_MERIT))
+    merit = model.merit(text_of(text_col))
     steps = docs.select(F.rint(merit / _MERIT_STEP).cast("int").alias("step"))
     histogram = steps.groupBy("step").count().toArrow().sort_by("step")
     merits, counts = histogram["step"].to_numpy() * _MERIT_STEP, histogram["count"].to_numpy()
@@ -180,16 +182,17 @@ def fit_bradley_terry(winners: np.ndarray, losers: np.ndarray) -> QualityModel:
 
 
 def _best_cut(cuts: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
-    """Of the cuts that misjudge the fewest merits, the one nearest to their middle."""
+    """Of the cuts that misjudge the fewest merits, the one that keeps furthest from any of them."""
     errors = np.searchsorted(np.sort(good), cuts) - np.searchsorted(np.sort(bad), cuts)
-    best = cuts[errors == errors.min()]
-    return float(best[np.abs(best - (best[0] + best[-1]) / 2).argmin()])
+    best, merits = cuts[errors == errors.min()], np.sort([-np.inf, *good, *bad, np.inf])
+    above = np.searchsorted(merits, best)
+    return float(best[np.minimum(merits[above] - best, best - merits[above - 1]).argmax()])
 
 
 def _with_features(sample: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Add ``features`` to the rows of a bounded sample, from one text per ``id``."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    vector = map_texts(F.col("text"), "array<double>", lambda: lambda some: [*map(features, some)])
+    vector = map_texts(F.col("text"), "array<double>", each(features))
     found = texts.join(F.broadcast(sample), "id").select(*sample.columns, vector.alias("features"))
     return found.groupBy(*sample.columns).agg(F.min("features").alias("features"))
 
