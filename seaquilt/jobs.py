@@ -5,12 +5,8 @@ from __future__ import annotations
 import importlib
 import pkgutil
 from collections.abc import Callable
-from functools import wraps
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-from seaquilt.session import tuned
+from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
@@ -19,14 +15,9 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """List a function in the catalogue under its own name, and tune the sessions it is given."""
-
-    @wraps(function)
-    def run(spark: SparkSession, *args: Any, **options: Any) -> DataFrame:
-        return function(tuned(spark), *args, **options)
-
-    _JOBS[function.__name__] = run
-    return run
+    """List a function in the catalogue under its own name."""
+    _JOBS[function.__name__] = function
+    return function
 
 
 def catalogue() -> dict[str, Job]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STARTUP_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -24,8 +24,6 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A few jobs together have more stages than the default cache of compiled code can hold.
     "spark.sql.codegen.cache.maxEntries": "1000",
-}
-_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and geometry cost far more per byte than Spark assumes, so split small inputs finer.
     "spark.sql.files.openCostInBytes": "512k",
@@ -40,15 +38,7 @@ def build_session(
     builder = SparkSession.builder.appName("seaquilt")
     if master:
         builder = builder.master(master)
-    return tuned(builder.config(map=_STARTUP_SETTINGS | (settings or {})).getOrCreate())
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """The session, with the settings for skew and splitting that its owner has left open."""
-    for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

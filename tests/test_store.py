@@ -76,9 +76,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_job_tunes_only_the_settings_that_were_left_open(spark, data_dir, settings):
-    chosen, left = "spark.sql.files.openCostInBytes", "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    settings({chosen: "8m"})
-    spark.conf.unset(left)
-    catch_share_series(spark, data_dir)
-    assert (spark.conf.get(chosen), spark.conf.get(left)) == ("8m", "true")
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, data_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    before = session.conf.getAll
+    catch_share_series(session, data_dir).collect()
+    assert session.conf.getAll == before
