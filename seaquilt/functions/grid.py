@@ -12,7 +12,6 @@ MAX_LAT_BIN = 90 * CELLS_PER_DEGREE
 MIN_LON_BIN = -180 * CELLS_PER_DEGREE
 MAX_LON_BIN = 180 * CELLS_PER_DEGREE - 1
 N_COLUMNS = 360 * CELLS_PER_DEGREE
-N_CELLS = (2 * MAX_LAT_BIN + 1) * N_COLUMNS
 
 
 class Box(NamedTuple):

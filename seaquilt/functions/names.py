@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
+from itertools import chain, count
 
 
 def clean_names(names: Iterable[str]) -> list[str]:
-    """``GeoName`` becomes ``geo_name``; later uses of a name get ``_2``, ``_3`` and so on."""
-    uses: Counter[str] = Counter()
+    """``GeoName`` becomes ``geo_name``. A name that is taken gets the first free ``_2``, ``_3``."""
     cleaned = []
     for name in names:
         words = re.findall("[a-z0-9]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", name).lower())
         stem = "_".join(words)
-        uses[stem] += 1
-        cleaned.append(stem if uses[stem] == 1 else f"{stem}_{uses[stem]}")
+        choices = chain([stem], (f"{stem}_{number}" for number in count(2)))
+        cleaned.append(next(choice for choice in choices if choice not in cleaned))
     return cleaned

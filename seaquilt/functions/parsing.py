@@ -25,6 +25,10 @@ def likely_integer(name: str) -> Column:
     return F.coalesce(_cast_unless_containing(name, "BIGINT", "."), decimal(name))
 
 
+def finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def non_negative(number: Column) -> Column:
     """The number if it is finite and not below zero."""
     return F.when((number >= 0) & (number < math.inf), F.abs(number))

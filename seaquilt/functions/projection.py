@@ -6,11 +6,12 @@ The formulas are those for the ellipsoid in Snyder (1987), chapter 10.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seaquilt.functions.geometry import WGS84, geometry, vertex
+from seaquilt.functions.geometry import WGS84, geometry, n_vertices, vertex
 from seaquilt.kernels.ellipsoid import ECCENTRICITY, HEMISPHERE, SEMI_MAJOR_AXIS
 from seaquilt.kernels.ellipsoid import ECCENTRICITY_SQUARED as E2
 
@@ -31,21 +32,33 @@ _LATITUDE_SERIES = (
 
 
 def reproject(geom: Column, crs: str = WGS84) -> Column:
-    """The geometry in ``crs``, vertex for vertex. An unknown coordinate system fails the job."""
+    """The geometry in ``crs``, vertex for vertex. Vertices in an unknown system fail the job."""
     conversions = {WGS84: (EQUAL_AREA, _to_degrees), EQUAL_AREA: (WGS84, _to_metres)}
     if crs not in conversions:
         raise ValueError(f"unknown coordinate system: {crs}")
     other, convert = conversions[crs]
-    coords = F.transform(
-        geom.coords, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, convert))
-    )
     return (
         F.when(geom.isNull() | (geom.crs == crs), geom)
-        .when(geom.crs == other, geometry(geom.kind, coords, crs))
+        .when(geom.crs == other, geometry(geom.kind, _each_vertex(geom.coords, convert), crs))
+        .when(n_vertices(geom) == 0, geometry(geom.kind, geom.coords, crs))
         .otherwise(F.raise_error(F.format_string("unknown coordinate system: %s", geom.crs)))
     )
 
 
+def from_any_equal_area(
+    coords: Column, parallel: Column, meridian: Column, easting: Column, northing: Column
+) -> Column:
+    """Degrees from that projection with any standard parallel, central meridian and offsets."""
+    angle = F.radians(parallel)
+    stretch = F.cos(angle) / F.sqrt(1 - E2 * F.sin(angle) ** 2) / _SCALE
+
+    def standard(place: Column) -> Column:
+        x = (place.x - easting) / stretch + meridian * _METRES_PER_DEGREE
+        return vertex(x, (place.y - northing) * stretch)
+
+    return _each_vertex(_each_vertex(coords, standard), _to_degrees)
+
+
 def zone_area(latitude: Column) -> Column:
     """Area between the equator and a latitude, in units of pi times the squared radius."""
     sine = F.sin(F.radians(latitude))
@@ -57,6 +70,12 @@ def strip_km2(south: Column, north: Column) -> Column:
     return (zone_area(north) - zone_area(south)) * _METRES_PER_ZONE_AREA * _METRES_PER_DEGREE / 1e6
 
 
+def _each_vertex(coords: Column, convert: Callable[[Column], Column]) -> Column:
+    return F.transform(
+        coords, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, convert))
+    )
+
+
 def _to_metres(place: Column) -> Column:
     return vertex(place.x * _METRES_PER_DEGREE, zone_area(place.y) * _METRES_PER_ZONE_AREA)
 

@@ -10,9 +10,10 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 from seaquilt.functions.names import clean_names
-from seaquilt.kernels.arrays import cross
+from seaquilt.kernels import arrays
 from seaquilt.kernels.rings import Rings, enclosing_shells
 
 RECORDS_PER_CHUNK = 256
@@ -69,6 +70,17 @@ def decode_chunk(chunk: dict) -> Iterator[dict]:
             yield {"record_no": number, "attributes": attributes} | _decode_shape(shape)
 
 
+def coordinate_column(records: list[list]) -> pa.ListArray:
+    """The decoded ``coords`` of some records as one Arrow array, made from whole buffers."""
+    polygons = [polygon for record in records for polygon in record]
+    rings = [ring for polygon in polygons for ring in polygon]
+    points = np.concatenate([np.empty(0, complex), *rings])
+    nested = arrays.struct(x=points.real, y=points.imag)
+    for lists in (rings, polygons, records):
+        nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, lists)], dtype=np.int32), nested)
+    return nested
+
+
 def _decode_shape(content: bytes) -> dict:
     (shape_type,) = struct.unpack_from("<i", content)
     if shape_type not in _SHAPE_KINDS:
@@ -83,8 +95,7 @@ def _decode_shape(content: bytes) -> dict:
         starts = np.frombuffer(content, "<i4", n_rings, 44)
         polygons, n_shells = _polygons(_points(content, 44 + 4 * n_rings, n_points), starts)
         n_holes = n_rings - n_shells
-    coords = [[list(zip(r.real.tolist(), r.imag.tolist())) for r in rings] for rings in polygons]
-    return {"kind": kind, "n_shells": n_shells, "n_holes": n_holes, "coords": coords}
+    return {"kind": kind, "n_shells": n_shells, "n_holes": n_holes, "coords": polygons}
 
 
 def _points(content: bytes, offset: int, count: int) -> np.ndarray:
@@ -105,7 +116,8 @@ def _polygons(points: np.ndarray, starts: np.ndarray) -> tuple[list, int]:
         raise ValueError("the rings of a polygon leave out vertices")
     edges = Rings(points, ring, each, each).edges()
     origin = points[starts[edges.row]]
-    area = np.bincount(edges.row, cross(edges.end - origin, edges.start - origin), len(each))
+    wedges = arrays.cross(edges.end - origin, edges.start - origin)
+    area = np.bincount(edges.row, wedges, len(each))
     shell = each
     if (area <= 0).any():
         shell = enclosing_shells(edges._replace(row=np.zeros_like(edges.row)), edges.row, area)

@@ -89,9 +89,11 @@ def read_inside_months(spark: SparkSession, data_dir: str, closure: Closure) ->
     return months_inside_fence(read_effort(spark, data_dir), polygons, closure)
 
 
-def publish_inside_months(inside: DataFrame, store: ProductStore) -> DataFrame:
+def publish_inside_months(
+    inside: DataFrame, store: ProductStore, single_file: bool = True
+) -> DataFrame:
     order = [F.asc_nulls_last(column) for column in VESSEL_MONTH]
-    return store.publish_csv_file("vessels_inside_area", inside, order).read()
+    return store.publish_csv("vessels_inside_area", inside, order, single_file).read()
 
 
 def cohort_years(inside: DataFrame, closure: Closure) -> DataFrame:
@@ -127,8 +129,14 @@ def local_flag(closure: Closure) -> Column:
     return digits.startswith(closure.local_prefix).alias("kir")
 
 
+def panel_of(effort: DataFrame, data_dir: str, closure: Closure, *further: Column) -> DataFrame:
+    """The :func:`panel` of some effort rows, against the fence in a data folder."""
+    tagged = read_fence(effort.sparkSession, data_dir, closure).tag(effort, "left")
+    return panel(vessel_activity(tagged, closure, *further), closure)
+
+
 def read_panel(spark: SparkSession, data_dir: str, closure: Closure) -> DataFrame:
-    return panel(read_activity(spark, data_dir, closure), closure)
+    return panel_of(read_effort(spark, data_dir), data_dir, closure)
 
 
 def match_controls(vessels: DataFrame) -> DataFrame:
@@ -171,14 +179,18 @@ def matched_controls(vessel_months: DataFrame, register: DataFrame) -> DataFrame
 
 @job
 def vessels_inside_area(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, closure: Closure = CLOSURE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    closure: Closure = CLOSURE,
+    single_file: bool = True,
 ) -> DataFrame:
     """Publish the hours and records of each vessel inside the closed site, month by month.
 
     Records without fishing count as presence, and those without a vessel id form one group.
     """
     inside = read_inside_months(spark, data_dir, closure)
-    return publish_inside_months(inside, ProductStore(spark, out_dir))
+    return publish_inside_months(inside, ProductStore(spark, out_dir), single_file)
 
 
 @job

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaquilt.functions.grid import N_CELLS, Box
+from seaquilt.functions.grid import Box
 from seaquilt.functions.periods import month_start
 from seaquilt.jobs import job
 from seaquilt.plans import study
@@ -52,38 +52,46 @@ def mean_yearly_hours(effort: DataFrame) -> DataFrame:
 
 
 def publish_mean_yearly_hours(effort: DataFrame, store: ProductStore) -> DataFrame:
-    """Store the yearly means as one CSV file, and read them back."""
+    """Store the yearly means as one CSV file, which the grid bounds, and read them back."""
     cells = mean_yearly_hours(effort)
-    return store.publish_csv_file("mean_yearly_effort", cells, max_rows=N_CELLS).read()
+    return store.publish_csv("mean_yearly_effort", cells, single_file=True).read()
 
 
 def publish_monthly_grid(
-    effort: DataFrame, region: str, box: Box, store: ProductStore
+    effort: DataFrame, region: str, box: Box, store: ProductStore, single_file: bool = True
 ) -> DataFrame:
-    """Store the monthly cell totals in a region's box as one CSV file, and read them back."""
+    """Store the monthly cell totals in a region's box as CSV, and read them back."""
     cells = cell_totals(effort.where(box.contains()), "year", "month")
-    return store.publish_csv_file(f"{region}_monthly_effort", cells).read()
+    return store.publish_csv(f"{region}_monthly_effort", cells, single_file=single_file).read()
 
 
 def file_quality(parsed: DataFrame) -> DataFrame:
-    """Per daily file, how many of its lines are unusable, incomplete, late or repeated."""
-    is_usable = F.col("usable")
-    counts = parsed.groupBy("source_file").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(~is_usable).alias("n_unusable"),
-        F.count_if(is_usable & F.col("mmsi").isNull()).alias("n_no_mmsi"),
-        F.count_if(is_usable & F.col("fishing_hours").isNull()).alias("n_no_hours"),
-        F.count_if(is_usable & (F.col("date") < file_day())).alias("n_late"),
+    """Per daily file, how many of its lines are unusable, incomplete, late or repeated.
+
+    One scan groups the lines both by file and by report. Each report then counts as an original in
+    its earliest file.
+    """
+    is_usable, of_file = F.col("usable"), F.col("of_file")
+    conditions = {
+        "n_rows": F.lit(True),
+        "n_unusable": ~is_usable,
+        "n_no_mmsi": is_usable & F.col("mmsi").isNull(),
+        "n_no_hours": is_usable & F.col("fishing_hours").isNull(),
+        "n_late": is_usable & (F.col("date") < file_day()),
+    }
+    report = ["usable", *REPORT_COLUMNS]
+    marked = parsed.withColumns(conditions).withColumn("file", F.col("source_file"))
+    groups = marked.groupingSets([["file"], report], "file", *report).agg(
+        (F.grouping("file") == 0).alias("of_file"),
+        F.min("source_file").alias("source_file"),
+        *(F.count_if(name).alias(name) for name in conditions),
     )
-    originals = (
-        usable(parsed)
-        .groupBy(*REPORT_COLUMNS)
-        .agg(F.min("source_file").alias("source_file"))
-        .groupBy("source_file")
-        .agg(F.count("*").alias("n_originals"))
+    counts = groups.groupBy("source_file").agg(
+        *(F.sum(F.when(of_file, F.col(name))).alias(name) for name in conditions),
+        F.count_if(is_usable).alias("n_originals"),
     )
-    repeats = "n_rows - n_unusable - zeroifnull(n_originals) AS n_repeats"
-    return counts.join(originals, "source_file", "left").selectExpr(*counts.columns, repeats)
+    repeats = "n_rows - n_unusable - n_originals AS n_repeats"
+    return counts.selectExpr("source_file", *conditions, repeats)
 
 
 @job
@@ -121,29 +129,41 @@ def mean_yearly_effort(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @job
 def galapagos_monthly_effort(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, box: Box = study.GALAPAGOS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    box: Box = study.GALAPAGOS,
+    single_file: bool = True,
 ) -> DataFrame:
     """Publish monthly fishing hours per cell around the Galapagos Islands."""
-    store = ProductStore(spark, out_dir)
-    return publish_monthly_grid(read_effort(spark, data_dir), "galapagos", box, store)
+    effort, store = read_effort(spark, data_dir), ProductStore(spark, out_dir)
+    return publish_monthly_grid(effort, "galapagos", box, store, single_file)
 
 
 @job
 def central_pacific_monthly_effort(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, box: Box = study.CENTRAL_PACIFIC
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    box: Box = study.CENTRAL_PACIFIC,
+    single_file: bool = True,
 ) -> DataFrame:
     """Publish monthly fishing hours per cell on both sides of the antimeridian."""
-    store = ProductStore(spark, out_dir)
-    return publish_monthly_grid(read_effort(spark, data_dir), "central_pacific", box, store)
+    effort, store = read_effort(spark, data_dir), ProductStore(spark, out_dir)
+    return publish_monthly_grid(effort, "central_pacific", box, store, single_file)
 
 
 @job
 def mexican_pacific_monthly_effort(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, box: Box = study.MEXICAN_PACIFIC
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    box: Box = study.MEXICAN_PACIFIC,
+    single_file: bool = True,
 ) -> DataFrame:
     """Publish monthly fishing hours per cell around Mexico's offshore Pacific reserves."""
-    store = ProductStore(spark, out_dir)
-    return publish_monthly_grid(read_effort(spark, data_dir), "mexican_pacific", box, store)
+    effort, store = read_effort(spark, data_dir), ProductStore(spark, out_dir)
+    return publish_monthly_grid(effort, "mexican_pacific", box, store, single_file)
 
 
 @job

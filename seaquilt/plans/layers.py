@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaquilt.functions import geometry as G
-from seaquilt.functions.projection import reproject
+from seaquilt.functions import parsing
 from seaquilt.jobs import job
 from seaquilt.operators import features
 from seaquilt.operators.dissolve import dissolve
-from seaquilt.operators.ordering import slice_rows
+from seaquilt.operators.evaluation import lookup_side
+from seaquilt.operators.ordering import slice_rows, total_before
 from seaquilt.plans import study
+from seaquilt.session import concurrently
 from seaquilt.sources.shapefiles import attribute, decode_sets, read_layer_files
 from seaquilt.sources.store import ProductStore
-from seaquilt.sources.tables import read_table
+from seaquilt.sources.tables import read_as_stored, read_table
 
 SPATIAL_TABLES = ("eez", "ecoregions", "mpa_polygons", "mpa_points", "world_countries")
 
+_ZONE_FIELDS = ("geoname", "iso_ter1")
+_SITE_FIELDS = "wdpaid wdpa_pid name orig_name iso3 iucn_cat rep_area rep_m_area status_yr".split()
+
 
 def publish_layer(layer: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Store a feature table with its bounds, and read it back."""
@@ -29,9 +34,50 @@ def publish_layer(layer: DataFrame, name: str, out_dir: str | None) -> DataFrame
 
 
 def coastlines(countries: DataFrame) -> DataFrame:
-    """Country outlines in WGS84 degrees, with the code column named as in the other layers."""
-    geom = reproject(F.col("geom")).alias("geom")
-    return countries.select("feature_id", F.col("iso_a3").alias("iso3"), "name", geom)
+    """Country outlines with the code column named as in the other layers."""
+    return countries.select("feature_id", F.col("iso_a3").alias("iso3"), "name", "geom")
+
+
+def typed_layers(records: DataFrame) -> dict[str, DataFrame]:
+    """The tables ``eez``, ``mpa_polygons`` and ``mpa_points`` from decoded shapefile records.
+
+    Polygons of layers with a field ``iso_ter1`` are economic zones. Shapes of the other layers are
+    protected areas if there is a field ``rep_area``. Missing fields and bad numbers are null.
+    ``feature_id`` rises by layer name and record, and stands in, negated, for a missing ``wdpaid``.
+    """
+    sizes = records.groupBy("layer").agg(F.max("record_no").alias("n"))
+    offsets = lookup_side(total_before(sizes, ["layer"], F.col("n"), "before"))
+    fields = records.join(offsets, "layer").select(
+        (F.col("before") + F.col("record_no")).alias("feature_id"),
+        attribute("iso_ter1").isNotNull().alias("is_zone"),
+        attribute("rep_area").isNotNull().alias("is_site"),
+        *(attribute(name).value.alias(name) for name in (*_ZONE_FIELDS, *_SITE_FIELDS)),
+        "kind",
+        "geom",
+    )
+    site_id = parsing.whole(parsing.decimal("wdpaid"), 0, 1 << 53)
+    numbers = {
+        "wdpaid": F.coalesce(site_id, -F.col("feature_id")),
+        "status_yr": parsing.whole(parsing.decimal("status_yr"), 0, 9999).cast("int"),
+        "rep_area": parsing.finite(parsing.decimal("rep_area")),
+        "rep_m_area": parsing.finite(parsing.decimal("rep_m_area")),
+    }
+    zones, sites = fields.where("is_zone"), fields.where("is_site AND NOT is_zone")
+    sites, is_polygon = sites.withColumns(numbers), F.col("kind") == "POLYGON"
+    return {
+        "eez": zones.where(is_polygon).select("feature_id", *_ZONE_FIELDS, "geom"),
+        "mpa_polygons": sites.where(is_polygon).select("feature_id", *_SITE_FIELDS, "geom"),
+        "mpa_points": sites.where(~is_polygon).select("feature_id", *_SITE_FIELDS, "geom"),
+    }
+
+
+def publish_typed_layers(sets: DataFrame, store: ProductStore) -> dict[str, DataFrame]:
+    """Store the :func:`typed_layers` of shapefile sets and the ``rejected_layers``, by name."""
+    records, rejected = decode_sets(sets)
+    tables = typed_layers(records) | {"rejected_layers": rejected}
+    steps = (partial(store.publish_table, name, rows) for name, rows in tables.items())
+    products = concurrently(store.spark, *steps)
+    return {name: product.read() for name, product in zip(tables, products)}
 
 
 def realms(ecoregions: DataFrame) -> DataFrame:
@@ -63,10 +109,24 @@ def layer_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+@job
+def import_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the shapefile sets into the typed layers that the analyses read, and count their rows.
+
+    With the data folder as ``out_dir``, every job takes these for the tables that the folder lacks.
+    """
+    tables = publish_typed_layers(read_layer_files(spark, data_dir), ProductStore(spark, out_dir))
+    counts = (
+        table.agg(F.lit(name).alias("product"), F.count("*").alias("n_rows"))
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
 @job
 def layer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every attribute of every shapefile record under a clean, unique field name."""
-    records, _ = decode_sets(read_layer_files(spark, data_dir))
+    records, _ = decode_sets(read_layer_files(spark, data_dir), with_shapes=False)
     values = records.select("layer", "record_no", F.posexplode("attributes").alias("index", "pair"))
     return values.select("layer", "record_no", (F.col("index") + 1).alias("field_no"), "pair.*")
 
@@ -82,7 +142,6 @@ def eez_layer_union(
     chosen = (
         read_table(spark, data_dir, "eez")
         .where(F.col("iso_ter1").isin(*countries))
-        .withColumn("geom", reproject(F.col("geom")))
         .selectExpr("'eez' source", "'eez' layer", "feature_id record_no", "iso_ter1 iso3", "geom")
     )
     records, _ = decode_sets(read_layer_files(spark, data_dir))
@@ -102,9 +161,10 @@ def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts are of what is stored, without repair, and bounds are in each layer's own units.
     """
+    tables = {name: read_as_stored(spark, data_dir, name) for name in SPATIAL_TABLES}
     rows = (
-        features.describe(read_table(spark, data_dir, name)).select(F.lit(name).alias("layer"), "*")
-        for name in SPATIAL_TABLES
+        features.describe(table).select(F.lit(name).alias("layer"), "*")
+        for name, table in tables.items()
     )
     return reduce(DataFrame.unionByName, rows)
 

@@ -16,8 +16,9 @@ from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover
 from seaquilt.operators.features import simplify
 from seaquilt.plans import study
-from seaquilt.plans.coverage import with_summed_protection
+from seaquilt.plans.coverage import read_footprints, with_summed_protection
 from seaquilt.plans.effort import mean_yearly_effort
+from seaquilt.plans.layers import publish_typed_layers
 from seaquilt.plans.protected_areas import footprints, read_sites
 from seaquilt.plans.zones import (
     ZONE_COLUMNS,
@@ -30,6 +31,7 @@ from seaquilt.plans.zones import (
     zone_cover,
 )
 from seaquilt.session import concurrently, materialize
+from seaquilt.sources.shapefiles import read_layer_files
 from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import read_table
 
@@ -42,6 +44,15 @@ class ProtectedZones(NamedTuple):
     zones: DataFrame
     cover: CellCover
 
+    @classmethod
+    def of(cls, zones: DataFrame, shapes: DataFrame) -> ProtectedZones:
+        protected, cover = concurrently(
+            zones.sparkSession,
+            lambda: materialize(with_summed_protection(zones, shapes)),
+            lambda: zone_cover(zones, ZONE_KEY),
+        )
+        return cls(protected, cover)
+
     def master_table(self, cells: DataFrame) -> DataFrame:
         """Every zone with its fishing hours and protected km2, also per km2. Gaps stay null."""
         table = with_pressure(self.zones, self.cover, cells, "eez_ecoregion_area")
@@ -83,12 +94,7 @@ def _protected_zones(
     zones, shapes = concurrently(
         spark, make_zones, lambda: footprints(*map(choose, read_sites(spark, data_dir)))
     )
-    protected, cover = concurrently(
-        spark,
-        lambda: materialize(with_summed_protection(zones, shapes)),
-        lambda: zone_cover(zones, ZONE_KEY),
-    )
-    return ProtectedZones(protected, cover)
+    return ProtectedZones.of(zones, shapes)
 
 
 def publish_master_table(zones: ProtectedZones, cells: DataFrame, store: ProductStore) -> DataFrame:
@@ -121,6 +127,29 @@ def zone_masterdata(
     return publish_master_table(zones, cells, ProductStore(spark, out_dir)).drop("geom")
 
 
+@job
+def masterdata_from_shapefiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the master table of all the zones and sites in the downloaded shapefile sets.
+
+    The sets may be in mixed projections. They are first published as the typed layers of
+    ``import_layers``. Every country and footprint counts, and overlapping ones each time.
+    """
+    store = ProductStore(spark, out_dir)
+
+    def protected_zones() -> ProtectedZones:
+        publish_typed_layers(read_layer_files(spark, data_dir), store)
+        zones = cut_zones(read_claims(spark, store.root), read_table(spark, data_dir, "ecoregions"))
+        return ProtectedZones.of(zones, read_footprints(spark, store.root))
+
+    cells, zones = concurrently(
+        spark, lambda: mean_yearly_effort(spark, data_dir, store.root), protected_zones
+    )
+    table = store.publish_table("shapefile_masterdata", zones.master_table(cells))
+    return table.read().drop("eez_ecoregion", "geom")
+
+
 @job
 def latin_america_masterdata(
     spark: SparkSession,

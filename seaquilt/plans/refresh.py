@@ -13,31 +13,37 @@ from seaquilt.jobs import job
 from seaquilt.operators.features import with_bounds
 from seaquilt.plans import cohort, effort, layers, masterdata, policy, rasters, study
 from seaquilt.plans.protected_areas import piece_centroids
+from seaquilt.plans.study import Closure
 from seaquilt.session import concurrently
 from seaquilt.sources.effort import effort_path, read_effort
-from seaquilt.sources.tables import read_table, store_made_from, table_path
+from seaquilt.sources.store import ProductStore
+from seaquilt.sources.tables import input_path, read_table, store_made_from
 
 INPUTS = ("eez", "ecoregions", "mpa_polygons", "mpa_points", "country_regions", "world_countries")
 SHARED_RESULTS = ("cell_months", "vessel_activity")
 
+_CLOSURE_PRODUCTS = ("vessel_activity", "vessels_inside_area", "policy_effect")
 _HOURS_COLUMNS = ("mean_fishing_hours", "total_fishing_hours", "hours")
 _log = logging.getLogger(__name__)
 
 
 class Refresh:
-    """Builds each product unless a finished one, made from the same input files, is in the store.
+    """Builds each product unless a finished one, of the same inputs and options, is in the store.
 
     Only the :data:`SHARED_RESULTS` read the daily archive. They are stored like products, so a run
     that resumes after them does not read it again.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, closure: Closure, year: int
+    ):
         # Reading checks the columns of each input, before anything is written.
-        self._spark, self._data_dir = spark, data_dir
+        self._spark, self._data_dir, self._closure, self._year = spark, data_dir, closure, year
         self._effort = read_effort(spark, data_dir)
         self._inputs = {name: read_table(spark, data_dir, name) for name in INPUTS}
-        paths = [effort_path(spark, data_dir), *(table_path(data_dir, name) for name in INPUTS)]
-        self._store = store_made_from(spark, out_dir, paths)
+        paths = [input_path(spark, data_dir, name) for name in INPUTS]
+        self._store = store_made_from(spark, out_dir, [effort_path(spark, data_dir), *paths])
+        self._of_closure, self._of_year = map(self._store.for_options, (closure, year))
 
     def stages(self) -> list[dict[str, Callable[[], None]]]:
         """How to publish each product. A stage reads only what earlier stages have stored."""
@@ -67,20 +73,25 @@ class Refresh:
         """Bring every product up to date, and describe each as read back from the store."""
         stages = self.stages()
         for stage in stages:
-            due = {name: publish for name, publish in stage.items() if not self._store.latest(name)}
+            due = {name: stage[name] for name in stage if not self._store_of(name).latest(name)}
             if due:
                 _log.info("building %s", ", ".join(due))
                 concurrently(self._spark, *due.values())
         products = (name for stage in stages for name in stage if name not in SHARED_RESULTS)
         return reduce(DataFrame.unionByName, map(self._describe, products))
 
+    def _store_of(self, name: str) -> ProductStore:
+        if name in _CLOSURE_PRODUCTS:
+            return self._of_closure
+        return self._of_year if name == "annual_effort_raster" else self._store
+
     def _publish_cell_months(self) -> None:
         self._store.publish_table("cell_months", effort.cell_months(self._effort))
 
     def _publish_activity(self) -> None:
-        fence = cohort.fence(self._inputs["mpa_polygons"], study.CLOSURE)
-        activity = cohort.vessel_activity(fence.tag(self._effort, "left"), study.CLOSURE)
-        self._store.publish_table("vessel_activity", activity)
+        fence = cohort.fence(self._inputs["mpa_polygons"], self._closure)
+        activity = cohort.vessel_activity(fence.tag(self._effort, "left"), self._closure)
+        self._of_closure.publish_table("vessel_activity", activity)
 
     def _publish_centroids(self) -> None:
         points = piece_centroids(self._inputs["mpa_polygons"])
@@ -98,23 +109,23 @@ class Refresh:
         effort.publish_monthly_grid(cells, region, study.REGIONS[region], self._store)
 
     def _publish_raster(self) -> None:
-        rasters.publish_annual_raster(self._store.read("cell_months"), study.LAST_YEAR, self._store)
+        rasters.publish_annual_raster(self._store.read("cell_months"), self._year, self._of_year)
 
     def _publish_inside_months(self) -> None:
-        inside = cohort.inside_months(self._store.read("vessel_activity"))
-        cohort.publish_inside_months(inside, self._store)
+        inside = cohort.inside_months(self._of_closure.read("vessel_activity"))
+        cohort.publish_inside_months(inside, self._of_closure)
 
     def _publish_master_table(self) -> None:
         zones = masterdata.zones_of_regions(self._spark, self._data_dir)
         masterdata.publish_master_table(zones, self._store.read("mean_yearly_effort"), self._store)
 
     def _publish_policy_effect(self) -> None:
-        inside, activity = map(self._store.read, ("vessels_inside_area", "vessel_activity"))
-        table = policy.cohort_effect(inside, activity, study.CLOSURE)
-        self._store.publish_table("policy_effect", table)
+        inside, activity = map(self._of_closure.read, ("vessels_inside_area", "vessel_activity"))
+        table = policy.cohort_effect(inside, activity, self._closure)
+        self._of_closure.publish_table("policy_effect", table)
 
     def _describe(self, name: str) -> DataFrame:
-        product = self._store.get(name)
+        product = self._store_of(name).get(name)
         rows = rasters.raster_cells(product) if "grid" in product.notes else product.read()
         hours = next((F.col(c) for c in _HOURS_COLUMNS if c in rows.columns), F.lit(None))
         return rows.agg(
@@ -125,9 +136,16 @@ class Refresh:
 
 
 @job
-def study_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def study_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    closure: Closure = study.CLOSURE,
+    year: int = study.LAST_YEAR,
+) -> DataFrame:
     """Rebuild every stored product that is missing, unfinished or made from other input files.
 
+    Another ``closure``, or another ``year`` for the raster, rebuilds just the products it affects.
     One row per product, with the rows and hours found when it is read back.
     """
-    return Refresh(spark, data_dir, out_dir).run()
+    return Refresh(spark, data_dir, out_dir, closure, year).run()

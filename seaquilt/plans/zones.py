@@ -22,7 +22,7 @@ from seaquilt.plans.effort import mean_yearly_effort, mean_yearly_hours
 from seaquilt.plans.layers import publish_layer, realms
 from seaquilt.session import concurrently, materialize
 from seaquilt.sources.effort import read_effort
-from seaquilt.sources.tables import kept_product, read_table, store_made_from, table_path
+from seaquilt.sources.tables import input_path, kept_product, read_table, store_made_from
 
 ZONE_KEY = ["iso3", "ecoregion"]
 ZONE_COLUMNS = (*ZONE_KEY, "eez_ecoregion", "realm", "province", "eez_ecoregion_area")
@@ -78,15 +78,15 @@ def read_zones(
     spark: SparkSession, data_dir: str, choose: CountryFilter = lambda layer: layer
 ) -> DataFrame:
     """The zones as :func:`build_zones` left them in the data folder, or else freshly cut."""
-    kept = kept_product(spark, data_dir, "zones", _zone_inputs(data_dir))
+    kept = kept_product(spark, data_dir, "zones", _zone_inputs(spark, data_dir))
     if kept:
         return choose(kept.read()).select(*ZONE_COLUMNS, "geom")
     claimed = choose(read_claims(spark, data_dir))
     return cut_zones(claimed, read_table(spark, data_dir, "ecoregions"))
 
 
-def _zone_inputs(data_dir: str) -> list[str]:
-    return [table_path(data_dir, name) for name in ("eez", "ecoregions")]
+def _zone_inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    return [input_path(spark, data_dir, name) for name in ("eez", "ecoregions")]
 
 
 def read_realm_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def build_zones(
     if countries is not None:
         some = read_zones(spark, data_dir, lambda rows: rows.where(F.col("iso3").isin(*countries)))
         return publish_layer(some, "zones", out_dir).select(*ZONE_COLUMNS)
-    store = store_made_from(spark, out_dir, _zone_inputs(data_dir))
+    store = store_made_from(spark, out_dir, _zone_inputs(spark, data_dir))
     layer = features.with_bounds(read_zones(spark, data_dir))
     return store.publish_table("zones", layer).read().select(*ZONE_COLUMNS)
 

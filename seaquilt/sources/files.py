@@ -12,7 +12,8 @@ class Files:
     """Listing, and tiny text records. Data itself always goes through Spark's readers."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         self._settings = spark._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -36,14 +37,27 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file under another name first, so that it appears whole or not at all."""
+        system, draft = self._draft(path, text)
+        if not system.rename(draft, self._path_class(path)):
+            raise OSError(f"could not create {path}")
+
+    def replace_text(self, path: str, text: str) -> None:
+        """Like :meth:`create_text`, for a file that may exist. No reader sees it half written."""
+        system, draft = self._draft(path, text)
+        rename = self._hadoop.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
+        context.rename(*map(system.makeQualified, (draft, self._path_class(path))), options)
+
+    def _draft(self, path: str, text: str) -> tuple[JavaObject, JavaObject]:
         system, draft = self._resolve(f"{path}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not system.rename(draft, self._path_class(path)):
-            raise OSError(f"could not create {path}")
+        return system, draft
 
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)

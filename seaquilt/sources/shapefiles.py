@@ -11,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seaquilt.functions import geometry as G
-from seaquilt.functions.projection import EQUAL_AREA, STANDARD_PARALLEL, reproject
-from seaquilt.kernels.shapefile import DECODING_ERRORS, decode_chunk, split_set
+from seaquilt.functions.projection import STANDARD_PARALLEL, from_any_equal_area
+from seaquilt.kernels.shapefile import DECODING_ERRORS, coordinate_column, decode_chunk, split_set
 from seaquilt.session import materialize
 from seaquilt.sources.files import Files
 from seaquilt.sources.tables import read_table
@@ -26,7 +26,7 @@ _CHUNK = """encoding string, fields array<string>, widths array<int>, first int,
 _RECORD = f"""record_no int, kind string, n_shells int, n_holes int,
     attributes array<struct<field string, value string>>, coords {G.COORDS.simpleString()}"""
 
-# The values that an equal-area prj file must have for whichever of these parameters it states.
+# The parameters of an equal-area prj file, and their values where it does not state them.
 _EQUAL_AREA_PARAMETERS = {
     "Standard_Parallel_1": STANDARD_PARALLEL,
     "Central_Meridian": 0.0,
@@ -57,31 +57,29 @@ def read_shapefile_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decode_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_sets(sets: DataFrame, with_shapes: bool = True) -> tuple[DataFrame, DataFrame]:
     """The features of all sound sets, and each rejected ``layer`` with its ``reason``.
 
     A feature has its ``layer``, ``record_no``, the ``kind`` of its shape, ``n_shells``,
-    ``n_holes``, ``attributes`` as (field, value) pairs and a WGS84 ``geom``. One bad record
-    rejects its whole set.
+    ``n_holes``, ``attributes`` as (field, value) pairs and, unless it is not wanted, a WGS84
+    ``geom``. One bad record rejects its whole set.
     """
     lacking = F.concat_ws(", ", *(F.when(F.col(part).isNull(), part) for part in _BINARY_PARTS))
     problem = F.when(lacking != "", F.concat(F.lit("missing "), lacking))
-    labelled = sets.withColumn("crs", _coordinate_system(F.col("prj"))).withColumn(
-        "reason", problem.when(F.col("crs").isNull(), "unknown projection")
+    prj = F.col("prj")
+    in_degrees = prj.isNull() | prj.rlike(r"^\s*GEOGCS")
+    labelled = sets.withColumn("projection", _equal_area_parameters(prj)).withColumn(
+        "reason", problem.when(~in_degrees & F.col("projection").isNull(), "unknown projection")
     )
     chunks = _expand(labelled, _split, _CHUNK).hint("rebalance")
-    records = materialize(_expand(chunks, decode_chunk, _RECORD))
+    records = _expand(chunks, decode_chunk, _RECORD)
+    if with_shapes:
+        records = records.withColumn("geom", _geometry())
+    records = materialize(records.drop("coords", "projection"))
 
     faults = records.where("reason IS NOT NULL")
     rejected = faults.groupBy("layer").agg(F.min("reason").alias("reason"))
-    kind = F.expr("IF(kind = 'POLYGON' AND size(coords) > 1, 'MULTIPOLYGON', kind)")
-    geom = F.when(F.col("kind").isNotNull(), G.geometry(kind, F.col("coords"), F.col("crs")))
-    features = (
-        records.join(rejected, "layer", "anti")
-        .withColumn("geom", geom)
-        .withColumn("geom", reproject(F.col("geom")))
-    )
-    return features.drop("coords", "crs", "reason"), rejected
+    return records.join(rejected, "layer", "anti").drop("reason"), rejected
 
 
 def attribute(field: str) -> Column:
@@ -89,12 +87,23 @@ def attribute(field: str) -> Column:
     return F.get(F.filter("attributes", lambda pair: pair.field == field), 0)
 
 
-def _coordinate_system(prj: Column) -> Column:
-    equal_area = prj.rlike(r"^\s*PROJCS") & prj.contains("Cylindrical_Equal_Area")
-    for name, expected in _EQUAL_AREA_PARAMETERS.items():
-        stated = F.regexp_extract(prj, rf'(?i)"{name}"\s*,([^\]]+)', 1).try_cast("double")
-        equal_area &= stated.isNull() | (stated == expected)
-    return F.when(prj.isNull() | prj.rlike(r"^\s*GEOGCS"), G.WGS84).when(equal_area, EQUAL_AREA)
+def _equal_area_parameters(prj: Column) -> Column:
+    """The values of :data:`_EQUAL_AREA_PARAMETERS`, or null for any other kind of system."""
+    stated = (
+        F.regexp_extract(prj, rf'(?i)"{name}"\s*,([^\]]+)', 1).try_cast("double")
+        for name in _EQUAL_AREA_PARAMETERS
+    )
+    values = list(map(F.coalesce, stated, map(F.lit, _EQUAL_AREA_PARAMETERS.values())))
+    named = prj.rlike(r"^\s*PROJCS") & prj.contains("Cylindrical_Equal_Area")
+    return F.when(named & (F.abs(values[0]) < 90), F.array(*values))
+
+
+def _geometry() -> Column:
+    projection, coords = F.col("projection"), F.col("coords")
+    parameters = (projection[i] for i in range(len(_EQUAL_AREA_PARAMETERS)))
+    converted = F.when(projection.isNotNull(), from_any_equal_area(coords, *parameters))
+    kind = F.expr("IF(kind = 'POLYGON' AND size(coords) > 1, 'MULTIPOLYGON', kind)")
+    return F.when(F.col("kind").isNotNull(), G.geometry(kind, converted.otherwise(coords)))
 
 
 def _split(files: dict) -> list[dict]:
@@ -104,9 +113,14 @@ def _split(files: dict) -> list[dict]:
 
 def _expand(rows: DataFrame, step: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
     """The rows that ``step`` makes of each row, or one row with the ``reason`` why it cannot."""
-    schema = StructType.fromDDL(f"layer string, crs string, reason string, {columns}")
+    schema = StructType.fromDDL(f"layer string, projection array<double>, reason string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
+    def column(results: list[dict], field: pa.Field) -> pa.Array:
+        if field.name == "coords":
+            return coordinate_column([result.get("coords", ()) for result in results])
+        return pa.array([result.get(field.name) for result in results], field.type)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -114,7 +128,9 @@ def _expand(rows: DataFrame, step: Callable[[dict], Iterable[dict]], columns: st
                     results = [{"reason": row["reason"]}] if row["reason"] else list(step(row))
                 except DECODING_ERRORS as error:
                     results = [{"reason": str(error)}]
-                origin = {"layer": row["layer"], "crs": row["crs"]}
-                yield pa.RecordBatch.from_pylist([origin | r for r in results], arrow_schema)
+                origin = {"layer": row["layer"], "projection": row["projection"]}
+                results = [origin | result for result in results]
+                arrays = [column(results, field) for field in arrow_schema]
+                yield pa.record_batch(arrays, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)

@@ -1,13 +1,14 @@
 """Where jobs publish their products.
 
-Each product has its own folder, and each run writes a new numbered version inside it. A version
-counts once its record, which is written last, exists. So a new version replaces the earlier one
-completely and at a stroke, a run that fails leaves the earlier one in service, and nothing is
-ever deleted from under a reader.
+Each product has its own folder, and each run writes a new numbered version inside it. The text file
+``_current`` in that folder names the version in service, and is changed last. So a new version
+replaces the earlier one completely and at a stroke, a run that fails leaves the earlier one in
+service, nothing is ever deleted from under a reader, and a reader needs no more than that file.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Sequence
@@ -17,11 +18,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from seaquilt.session import materialize, scratch_folder
+from seaquilt.session import scratch_folder
 from seaquilt.sources.files import Files
 
-# One task writes this many rows of CSV in well under a minute. Longer results get several parts.
-SINGLE_FILE_ROWS = 20_000_000
+POINTER = "_current"
 
 _RECORD = "_product.json"
 _VERSION = re.compile(r"v[0-9]{8}")
@@ -67,6 +67,11 @@ class ProductStore:
         self._stamp = stamp
         self._files = Files(spark)
 
+    def for_options(self, *options: Any) -> ProductStore:
+        """The same store, for products that are also out of date once these options change."""
+        digest = hashlib.sha256(json.dumps(options).encode()).hexdigest()
+        return ProductStore(self.spark, self.root, f"{self._stamp}/{digest}")
+
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -75,16 +80,16 @@ class ProductStore:
         return list(filter(_VERSION.fullmatch, self._files.names(self.folder(name))))
 
     def latest(self, name: str) -> Product | None:
-        """The newest finished version, unless it is out of date."""
-        for version in reversed(self.versions(name)):
-            path = f"{self.folder(name)}/{version}"
-            if self._files.exists(f"{path}/{_RECORD}"):
-                record = json.loads(self._files.read_text(f"{path}/{_RECORD}"))
-                if self._stamp not in (None, record["stamp"]):
-                    return None
-                schema = StructType.fromJson(record["schema"])
-                return Product(self.spark, path, record["format"], schema, record["notes"])
-        return None
+        """The version in service, unless it is out of date."""
+        version = self._current_version(name)
+        if version is None:
+            return None
+        path = f"{self.folder(name)}/{version}"
+        record = json.loads(self._files.read_text(f"{path}/{_RECORD}"))
+        if self._stamp not in (None, record["stamp"]):
+            return None
+        schema = StructType.fromJson(record["schema"])
+        return Product(self.spark, path, record["format"], schema, record["notes"])
 
     def get(self, name: str) -> Product:
         product = self.latest(name)
@@ -116,33 +121,33 @@ class ProductStore:
         """Publish a column of text, one line per row."""
         return self._publish(name, lines.write, "text", lines.schema, {})
 
-    def publish_csv(self, name: str, rows: DataFrame) -> Product:
-        """Publish headed CSV in as many parts as ``rows`` has partitions."""
+    def publish_csv(
+        self, name: str, rows: DataFrame, order: Sequence[Column] = (), single_file: bool = False
+    ) -> Product:
+        """Publish headed CSV as numbered parts, or as a single file, which one task must write."""
+        if single_file:
+            rows = rows.repartition(1)
+        if order:
+            rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
         writer = rows.write.options(
             header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
         return self._publish(name, writer, "csv", rows.schema, {})
 
-    def publish_csv_file(
-        self, name: str, rows: DataFrame, order: Sequence[Column] = (), max_rows: int | None = None
-    ) -> Product:
-        """Publish one headed CSV file, or numbered parts if there are too many rows for one.
-
-        The rows are counted first, unless the caller can prove ``max_rows``.
-        """
-        if max_rows is None:
-            rows = materialize(rows)
-            max_rows = rows.count()
-        if max_rows > SINGLE_FILE_ROWS:
-            return self.publish_csv(name, rows.orderBy(*order) if order else rows)
-        single = rows.repartition(1)
-        return self.publish_csv(name, single.sortWithinPartitions(*order) if order else single)
+    def _current_version(self, name: str) -> str | None:
+        """Where renaming is not atomic, a stop can lose the pointer. The records then tell."""
+        folder, files = self.folder(name), self._files
+        if files.exists(f"{folder}/{POINTER}"):
+            return files.read_text(f"{folder}/{POINTER}")
+        newest_first = reversed(self.versions(name))
+        return next((v for v in newest_first if files.exists(f"{folder}/{v}/{_RECORD}")), None)
 
     def _publish(
         self, name: str, writer: DataFrameWriter, file_format: str, schema: StructType, notes: dict
     ) -> Product:
-        number = max((int(version[1:]) for version in self.versions(name)), default=0) + 1
-        path = f"{self.folder(name)}/v{number:08d}"
+        number = int((self._current_version(name) or "v0")[1:]) + 1
+        while self._files.exists(path := f"{self.folder(name)}/v{number:08d}"):
+            number += 1
         writer.save(path, file_format)
         record = {
             "format": file_format,
@@ -151,4 +156,6 @@ class ProductStore:
             "notes": notes,
         }
         self._files.create_text(f"{path}/{_RECORD}", json.dumps(record))
-        return Product(self.spark, path, file_format, schema, notes)
+        product = Product(self.spark, path, file_format, schema, notes)
+        self._files.replace_text(f"{self.folder(name)}/{POINTER}", product.version)
+        return product

@@ -1,4 +1,8 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of a data folder.
+
+A table is stored as ``<name>.parquet``, or else is a product of that name in the folder, such as
+the layers made from shapefiles. Shapes are brought to WGS84 as they are read.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seaquilt import __version__
+from seaquilt.functions.projection import reproject
+from seaquilt.sources.files import Files
 from seaquilt.sources.store import Product, ProductStore
 
 _SITE_COLUMNS = (
@@ -26,6 +33,12 @@ REQUIRED_COLUMNS = {
     "world_countries": "feature_id iso_a3 name geom",
     "country_regions": "iso3v10 epi_regions",
     "catch_shares": "",
+    "species_ranges": "feature_id species_id geom",
+    "sea_days": "mmsi date hours_at_sea",
+}
+OPTIONAL_TABLES = {
+    "vessel_engines": "mmsi long, engine_kw double",
+    "fuel_prices": "year_month long, usd_per_tonne double",
 }
 
 
@@ -37,9 +50,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table's files are, be they given or published by a job."""
+    given = table_path(data_dir, name)
+    product = None if Files(spark).exists(given) else ProductStore(spark, data_dir).latest(name)
+    return product.path if product else given
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table. Raises :class:`MissingColumns` before any job can start on a wrong one."""
-    return checked(spark.read.parquet(table_path(data_dir, name)), name)
+    return checked(spark.read.parquet(input_path(spark, data_dir, name)), name)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with any shapes in WGS84. Those in an unknown system fail the job."""
+    table = read_as_stored(spark, data_dir, name)
+    return table.withColumn("geom", reproject(F.col("geom"))) if "geom" in table.columns else table
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the :data:`OPTIONAL_TABLES`, which has no rows if the folder lacks it."""
+    path, schema = table_path(data_dir, name), StructType.fromDDL(OPTIONAL_TABLES[name])
+    if not Files(spark).exists(path):
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.parquet(path).select(*schema.names).to(schema)
 
 
 def read_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,7 +100,7 @@ def kept_product(
     spark: SparkSession, data_dir: str, name: str, inputs: Sequence[str]
 ) -> Product | None:
     """A product that was published into the data folder, unless its inputs have changed since."""
-    if not ProductStore(spark, data_dir).versions(name):
+    if not ProductStore(spark, data_dir).latest(name):
         return None
     return store_made_from(spark, data_dir, inputs).latest(name)
 

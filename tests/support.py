@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seaquilt.sources.effort import DAILY_COLUMNS
+from seaquilt.sources.tables import OPTIONAL_TABLES
 
 GEOM = "struct<kind string, crs string, coords array<array<array<struct<x double, y double>>>>>"
 SITES = f"""feature_id long, wdpaid long, wdpa_pid string, name string, orig_name string,
@@ -27,6 +28,9 @@ SCHEMAS = {
     "world_countries": f"feature_id long, iso_a3 string, name string, geom {GEOM}",
     "country_regions": "iso3v10 string, epi_regions string",
     "catch_shares": "year long, eez_percent double, high_seas_percent double",
+    "species_ranges": f"feature_id long, species_id long, geom {GEOM}",
+    "sea_days": "mmsi long, date date, hours_at_sea double",
+    **OPTIONAL_TABLES,
 }
 
 

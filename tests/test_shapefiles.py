@@ -1,15 +1,29 @@
 """Shapefile sets that the tests write themselves, some of them damaged on purpose."""
 
+import math
 import struct
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from seaquilt.functions import projection
 from seaquilt.functions.names import clean_names
 from seaquilt.kernels.shapefile import RECORDS_PER_CHUNK
-from seaquilt.plans import layers
+from seaquilt.plans import layers, masterdata
 from seaquilt.sources.store import ProductStore
 from tests.brute_force import rings_of
-from tests.support import box, polygon, read_rows, to_pandas, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    box,
+    points,
+    polygon,
+    read_rows,
+    report,
+    to_pandas,
+    tuples,
+    write_tables,
+)
 
 EQUAL_AREA = (
     'PROJCS["x",PROJECTION["Cylindrical_Equal_Area"],PARAMETER["Standard_Parallel_1",45.0]]'
@@ -36,6 +50,20 @@ def clockwise(*bounds):
     return box(*bounds)[::-1]
 
 
+def in_metres(ring, parallel=45, meridian=0, easting=0, northing=0):
+    """The cylindrical equal-area projection of the WGS84 ellipsoid."""
+    axis, e, angle = 6378137, 0.0818191908426215, math.radians(parallel)
+    scale = math.cos(angle) / math.sqrt(1 - (e * math.sin(angle)) ** 2)
+
+    def project(lon, lat):
+        sine = math.sin(math.radians(lat))
+        area = (1 - e * e) * (sine / (1 - (e * sine) ** 2) + math.atanh(e * sine) / e)
+        x, y = axis * scale * math.radians(lon - meridian), axis * area / (2 * scale)
+        return easting + x, northing + y
+
+    return [project(*place) for place in ring]
+
+
 def shapefile(name, shapes, table=None, deleted=(), prj=None, cpg=None):
     table = table or {"ID": [str(i) for i in range(len(shapes))]}
     body = index = b""
@@ -64,6 +92,7 @@ def as_files(data_dir, sets):
 def test_names_are_cleaned_and_made_unique():
     names = ["GeoName", "ISO TER1", "Area (km2)", "NAME", "name", "_Name_"]
     assert clean_names(names) == ["geo_name", "iso_ter1", "area_km2", "name", "name_2", "name_3"]
+    assert clean_names(["a", "a", "a_2", "a_3", "a"]) == ["a", "a_2", "a_2_2", "a_3", "a_4"]
 
 
 def test_records_of_every_kind(spark, tmp_path):
@@ -103,7 +132,7 @@ def test_broken_sets_are_rejected_whole(spark, tmp_path):
         sound | {"layer": "short_table", "dbf": sound["dbf"][:-5]},
         sound | {"layer": "wrong_encoding", "cpg": "UTF-8"},
         sound | {"layer": "mercator", "prj": 'PROJCS["x",PROJECTION["Mercator"]]'},
-        sound | {"layer": "other_parallel", "prj": EQUAL_AREA.replace("45.0", "30.0")},
+        sound | {"layer": "polar_parallel", "prj": EQUAL_AREA.replace("45.0", "90.0")},
         shapefile("late_fault", [point(1, 2)] * RECORDS_PER_CHUNK + [struct.pack("<i", 3)]),
     ]
     records = layers.layer_ingest(spark, as_files(tmp_path, [sound, *broken]), tmp_path / "out")
@@ -135,6 +164,54 @@ def test_zone_layers_are_stacked_in_degrees(spark, tmp_path):
     assert blank == ("layer_files", "extra", 2, None, 0)
 
 
+def test_a_projection_is_undone_with_the_parameters_that_it_states(spark, tmp_path):
+    stated = {"standard_parallel_1": 30, "Central_Meridian": -150}
+    stated |= {"False_Easting": 5e5, "False_Northing": -1e6}
+    parameters = ",".join(f'PARAMETER["{name}",{value}]' for name, value in stated.items())
+    prj = f'PROJCS["x",PROJECTION["Cylindrical_Equal_Area"],{parameters}]'
+    shape = multipoint(*in_metres([(-170, -20), (-100, 60)], *stated.values()))
+    records = layers.layer_ingest(spark, as_files(tmp_path, [shapefile("a", [shape], prj=prj)]))
+    assert records.first()[-4:] == pytest.approx((-170, -20, -100, 60))
+
+
+def test_the_master_table_is_the_same_from_degrees_metres_and_shapefiles(spark, tmp_path):
+    waters, site, region = box(0.05, 0.05, 3.05, 2.05), box(2, 1, 4, 1.5), box(-1, -1, 2.5, 3)
+
+    def tables(name, shape, **others):
+        return write_tables(
+            tmp_path / name,
+            effort_raw=[report("2014-01-01", 1, lon, 1, 5) for lon in (1, 9)],
+            country_regions=[("AAA", "North America")],
+            ecoregions=[("Reefs", "Tropics", "Warm", shape(region))],
+            eez=[(1, "", "AAA", shape(waters))],
+            mpa_polygons=[{"feature_id": 1, "iso3": "AAA", "geom": shape(site)}],
+            mpa_points=[{"feature_id": 1, "iso3": "AAA", "rep_area": 50, "geom": points((1, 1))}],
+            **others,
+        )
+
+    expected = to_pandas(masterdata.zone_masterdata(spark, tables("degrees", polygon)))
+    assert list(expected["hours"]) == [5] and 0.05 < expected["percent_protected"][0] < 0.06
+    metres = tables("metres", lambda ring: polygon(in_metres(ring), crs=projection.EQUAL_AREA))
+    assert_same_rows(masterdata.zone_masterdata(spark, metres), expected, rtol=1e-6)
+    with pytest.raises((PySparkException, Py4JJavaError), match="unknown coordinate system"):
+        masterdata.zone_masterdata(spark, tables("other", lambda r: polygon(r, crs="EPSG:3857")))
+
+    sets = [
+        shapefile("z", [rings(in_metres(waters[::-1]))], {"ISO_Ter1": ["AAA"]}, prj=EQUAL_AREA),
+        shapefile("s", [rings(site[::-1])], {"ISO3": ["AAA"], "REP_AREA": ["1,5"]}),
+        shapefile("p", [point(1, 1), NULL_SHAPE], {"RepArea": ["5e1", "9"], "iso3": ["AAA", ""]}),
+        shapefile("neither", [rings(waters[::-1])]),
+    ]
+    data_dir = tables("files", polygon, layer_files=sets)
+    for name in ("eez", "mpa_polygons", "mpa_points"):
+        (tmp_path / "files" / f"{name}.parquet").unlink()
+    direct = masterdata.masterdata_from_shapefiles(spark, data_dir)
+    assert_same_rows(direct, expected.drop(columns="eez_ecoregion"), rtol=1e-6)
+    counts = dict(layers.import_layers(spark, data_dir, data_dir).collect())
+    assert counts == {"eez": 1, "mpa_polygons": 1, "mpa_points": 1, "rejected_layers": 0}
+    assert_same_rows(masterdata.zone_masterdata(spark, data_dir), expected, rtol=1e-6)
+
+
 def test_sample_sets_agree_with_their_own_headers(spark, data_dir):
     records = to_pandas(layers.layer_ingest(spark, data_dir)).set_index(["layer", "record_no"])
     expected = set()

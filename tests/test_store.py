@@ -3,13 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from seaquilt.plans.geofence import catch_share_series
 from seaquilt.session import CHECKPOINT_SETTING, shared_folder
-from seaquilt.sources import store as stores
 from seaquilt.sources.store import ProductStore, read_typed_csv
 from tests.support import box, frame, layer, polygon, tuples
 
@@ -47,15 +47,24 @@ def test_layers_reload_with_their_types(spark, tmp_path):
     assert sorted(reloaded.collect()) == shapes.collect()
 
 
-@pytest.mark.parametrize("limit", [100, 3])
+def test_a_reader_without_this_library_finds_exactly_the_current_rows(spark, tmp_path):
+    store, folder = ProductStore(spark, tmp_path), tmp_path / "numbers"
+    for size in (5, 2):
+        store.publish_table("numbers", spark.range(size))
+        assert pq.read_table(folder / (folder / "_current").read_text()).num_rows == size
+    (folder / "_current").unlink()
+    assert store.read("numbers").count() == 2
+
+
+@pytest.mark.parametrize("single_file", [True, False])
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_sorted_csv_is_one_file_unless_it_is_long(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(stores, "SINGLE_FILE_ROWS", limit)
+def test_sorted_csv_is_one_file_or_parts_as_asked(spark, tmp_path, single_file):
     rows = frame(spark, [(None, 0.1), (30, None), (4, 1 / 3), (200, 2.0)], "id long, hours double")
-    product = ProductStore(spark, tmp_path).publish_csv_file("rows", rows, [F.asc_nulls_last("id")])
+    order = [F.asc_nulls_last("id")]
+    product = ProductStore(spark, tmp_path).publish_csv("rows", rows, order, single_file)
     files = sorted(Path(product.path).glob("*.csv"))
     lines = [line for file in files for line in file.read_text().splitlines()[1:]]
-    assert (len(files) == 1) == (limit == 100)
+    assert (len(files) == 1) == single_file
     assert [line.split(",")[0] for line in lines] == ["4", "30", "200", ""]
     assert tuples(product.read()) == tuples(rows)
 
