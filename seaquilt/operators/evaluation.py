@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seaquilt.session import materialize
@@ -56,20 +56,37 @@ def lookup_side(frame: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:
 
     ``nested_bytes`` is what a row holds in arrays and structs.
     """
+    stored, is_small = stored_and_measured(frame, nested_bytes)
+    return stored.hint("broadcast" if is_small else "merge")
+
+
+def stored_and_measured(frame: DataFrame, nested_bytes: Column | int = 0) -> tuple[DataFrame, bool]:
+    """The materialized rows, and whether they may be broadcast. One job does both."""
     texts = (name for name, kind in frame.dtypes if kind == "string")
     text_bytes = sum(F.zeroifnull(F.octet_length(name)) for name in texts)
     row_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns) + text_bytes + nested_bytes
-    stored = materialize(frame)
+    size = Observation()
+    stored = materialize(frame.observe(size, F.sum(F.lit(row_bytes).cast("long")).alias("bytes")))
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = stored.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
-    return stored.hint("broadcast" if size <= limit else "merge")
+    return stored, (size.get["bytes"] or 0) <= limit
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that can have many rows on both sides.
 
     Adaptive execution splits a key by the size of its input, but here it is the output that is
-    large. So the right rows of a crowded key are dealt into blocks, each a join key of its own.
+    large.
+    """
+    every_block, one_block = salted_sides(left, right, keys)
+    return every_block.join(one_block, [*keys, "_salt"]).drop("_salt")
+
+
+def salted_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``_salt`` to add to its keys.
+
+    The right rows of a crowded key are dealt into blocks, and its left rows repeated for each.
     """
     keys = list(keys)
     blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
@@ -80,5 +97,4 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         return side.join(crowded, keys, "left").select(*side.columns, salt.alias("_salt"))
 
     every_block = salted(left, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-    one_block = salted(right, F.pmod(F.xxhash64(*right.columns), n_blocks))
-    return every_block.join(one_block, [*keys, "_salt"]).drop("_salt")
+    return every_block, salted(right, F.pmod(F.xxhash64(*right.columns), n_blocks))

@@ -9,7 +9,7 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.operators.box_join import TILE, box_join, meet_in_tile, on_tiles
 from seaquilt.operators.components import connected_components
-from seaquilt.operators.evaluation import lookup_side, salted_join, spread
+from seaquilt.operators.evaluation import lookup_side, salted_join, salted_sides, spread
 from seaquilt.operators.features import repaired_pieces
 from seaquilt.operators.spatial_join import SLIVER_KM2, clip_pairs
 from seaquilt.session import materialize
@@ -92,17 +92,23 @@ class Overlaps:
         group = F.when(has_area, F.col("component")).otherwise(F.col("feature"))
         return members.select("feature", group.alias("group_id"))
 
+    def _fetch(self, candidates: DataFrame) -> DataFrame:
+        """Each pair's smaller piece, with the edges of the larger one.
+
+        All of a pile is tried against one piece, and adaptive execution cannot see what clipping
+        costs, so the pairs of such a piece are salted and spread.
+        """
+        pairs = candidates.selectExpr("least(a, b).id AS id", "greatest(a, b).id AS larger")
+        bands = self._pieces.selectExpr("id AS larger", "_bands")
+        bands, pairs = salted_sides(bands, materialize(pairs), ["larger"])
+        smaller = pairs.join(self._pieces.drop("_bands"), "id")
+        return spread(smaller, "larger", "_salt").join(bands.hint("merge"), ["larger", "_salt"])
+
     def _measure(self, candidates: DataFrame) -> DataFrame:
         """The pairs of shapes whose candidate pieces ``a`` and ``b`` share more than a sliver."""
-        pairs = candidates.selectExpr("least(a, b).id AS id", "greatest(a, b).id AS larger")
-        fetched = (
-            spread(pairs, "id", "larger")
-            .join(self._pieces.drop("_bands"), "id")
-            .join(self._pieces.selectExpr("id AS larger", "_bands"), "larger")
-        )
         owners = "id.shape", "larger.shape"
         return (
-            clip_pairs(fetched)
+            clip_pairs(self._fetch(candidates))
             .groupBy(F.least(*owners).alias("shape_a"), F.greatest(*owners).alias("shape_b"))
             .agg(F.sum("area_km2").alias("shared_km2"))
             .where(F.col("shared_km2") > SLIVER_KM2)

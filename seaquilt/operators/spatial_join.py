@@ -9,7 +9,13 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.kernels.edges import TOLERANCE
 from seaquilt.operators.box_join import box_join
-from seaquilt.operators.evaluation import lookup_side, with_columns_once
+from seaquilt.operators.evaluation import (
+    lookup_side,
+    salted_join,
+    stored_and_measured,
+    with_columns_once,
+)
+from seaquilt.session import materialize
 
 # Shapes that share no more than a square metre merely touch.
 SLIVER_KM2 = 1e-6
@@ -41,7 +47,11 @@ class PolygonLayer:
         columns, rows = (box.xmax - box.xmin) / tile_degrees, (box.ymax - box.ymin) / tile_degrees
         n_tiles = (columns + 2) * (rows + 2)
         size = F.col("_n_vertices") * _BYTES_PER_VERTEX + n_tiles * _BYTES_PER_TILE
-        self._polygons = lookup_side(prepared, size)
+        self._polygons, self._is_small = stored_and_measured(prepared, size)
+        boxes = self._polygons.select("_polygon", "_polygon_box")
+        self._boxes = (
+            F.broadcast(boxes) if self._is_small else lookup_side(boxes, n_tiles * _BYTES_PER_TILE)
+        )
 
     def locate(self, points: DataFrame, half_open: bool = False) -> DataFrame:
         """One row per point (``lon``, ``lat``) and polygon that covers it, boundary included.
@@ -75,12 +85,19 @@ class PolygonLayer:
         )
 
     def _candidates(self, boxed: DataFrame) -> DataFrame:
-        boxes = self._polygons.select("_polygon", "_polygon_box")
-        return (
-            box_join(boxed, "_box", boxes, "_polygon_box", [self._tile_degrees])
-            .join(self._polygons.select("_polygon", *self.attributes, "_bands"), "_polygon")
-            .drop("_polygon", "_polygon_box")
-        )
+        """Where the edges are too many to broadcast, the boxes alone usually still can be."""
+        pairs = box_join(boxed, "_box", self._boxes, "_polygon_box", [self._tile_degrees])
+        edges = self._polygons.select("_polygon", *self.attributes, "_bands")
+        if self._is_small:
+            fetched = pairs.join(F.broadcast(edges), "_polygon")
+        else:
+            fetched = salted_join(edges.hint("merge"), materialize(pairs), ["_polygon"])
+        return fetched.select(*boxed.columns, *self.attributes, "_bands")
+
+
+def beyond_sliver(km2: str) -> Column:
+    """An area under its own name, or 0 if it is null or a mere sliver."""
+    return F.when(F.col(km2) > SLIVER_KM2, F.col(km2)).otherwise(0.0).alias(km2)
 
 
 def clip_pairs(pairs: DataFrame) -> DataFrame:

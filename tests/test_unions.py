@@ -4,13 +4,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seaquilt.operators import evaluation
+from seaquilt.operators import overlaps as overlap_steps
 from seaquilt.operators.components import connected_components
 from seaquilt.operators.dissolve import FAN_IN, dissolve
 from seaquilt.operators.features import repair
 from seaquilt.operators.overlaps import Overlaps
-from seaquilt.operators.spatial_join import PolygonLayer
+from seaquilt.operators.spatial_join import PolygonLayer, clip_pairs
 from seaquilt.operators.tiled_union import TiledUnion
 from tests import brute_force
 from tests.brute_force import edges_of, km2
@@ -65,6 +67,24 @@ def test_overlaps_among_copies_chains_and_touching_shapes(spark, as_on_a_cluster
     assert dict(overlaps.groups().collect()) == brute_force.components(range(len(geoms)), shared)
 
 
+def rows_per_partition(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_clips_of_a_pile_are_spread_over_the_partitions(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_BLOCK", 8)
+    clipped = []
+    monkeypatch.setattr(overlap_steps, "clip_pairs", lambda p: clipped.append(p) or clip_pairs(p))
+    pile = layer(spark, [polygon(box(0.1, 0.1, 0.5 + n / 1000, 0.5)) for n in range(400)])
+    assert tuples(Overlaps(pile, "id").groups(), "group_id") == {(0,)}
+    sizes = rows_per_partition(clipped[0])
+    assert sum(sizes) == 399 and max(sizes) < 120
+
+    zone = PolygonLayer(repair(layer(spark, [polygon(box(0, 0, 0.3, 1))])).select("geom"))
+    sizes = rows_per_partition(zone.clip(repair(pile)))
+    assert sum(sizes) == 400 and max(sizes) < 120
+
+
 def test_components_of_long_chains_and_stars(spark, as_on_a_cluster):
     nodes = np.random.default_rng(6).permutation(3000).tolist()
     links = list(zip(nodes[:1000], nodes[1:1001])) + [(nodes[1500], n) for n in nodes[1500:2500]]
