@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from seaquilt.plans.study import CLOSURE, Closure
 from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import read_table
 from seaquilt.streaming.feed import Feed
-from seaquilt.streaming.table import BY_DAY, BY_VESSEL, BatchTable
+from seaquilt.streaming.table import BatchTable
 
 
 def merge_alerts(hits: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def stream_mpa_incursions(
     the alert of their own day.
     """
     schema = "wdpaid long, mmsi long, date date, hours double, n_points long, first_file string"
-    alerts = BatchTable(ProductStore(spark, out_dir), "incursions", schema, BY_DAY)
+    alerts = BatchTable(ProductStore(spark, out_dir), "incursions", schema, merge_alerts, ["date"])
     cover = protected_since(read_table(spark, data_dir, "mpa_polygons"), ["wdpaid"])
     fishing = feed.effort(spark, data_dir).where("mmsi IS NOT NULL AND fishing_hours > 0")
 
@@ -61,7 +63,7 @@ def stream_mpa_incursions(
             n_points=F.count("*"),
             first_file=F.min("source_file"),
         )
-        alerts.upsert(batch, hits.where("status_yr <= year(date)"), merge_alerts)
+        alerts.upsert(batch, hits.where("status_yr <= year(date)"))
 
     return feed.follow(fishing, alerts, process)
 
@@ -77,14 +79,11 @@ def stream_vessel_visits(
 ) -> DataFrame:
     """Track each vessel's visits to the closed site. Late rows can extend visits or join them."""
     schema = "mmsi long, start_date date, end_date date, n_points long, hours double"
-    visits = BatchTable(ProductStore(spark, out_dir), "vessel_visits", schema, BY_VESSEL)
+    merge = partial(merge_visits, max_gap_days=max_gap_days)
+    visits = BatchTable(ProductStore(spark, out_dir), "vessel_visits", schema, merge)
     fence = CellCover.of_runs(fence_runs(read_table(spark, data_dir, "mpa_polygons"), closure), [])
     nearby = feed.effort(spark, data_dir).where(closure.box.contains() & F.col("mmsi").isNotNull())
     days = fence.tag(nearby).selectExpr(
         "mmsi", "date start_date", "date end_date", "1 n_points", "fishing_hours hours"
     )
-
-    def process(rows: DataFrame, batch: int) -> None:
-        visits.upsert(batch, rows, lambda spans: merge_visits(spans, max_gap_days))
-
-    return feed.follow(days, visits, process)
+    return feed.follow(days, visits, lambda rows, batch: visits.upsert(batch, rows))

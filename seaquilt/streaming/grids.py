@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,17 @@ from seaquilt.sources.effort import (
 from seaquilt.sources.files import Files
 from seaquilt.sources.store import ProductStore
 from seaquilt.streaming.feed import Feed, cached
-from seaquilt.streaming.table import BY_DAY, BY_MONTH, BY_YEAR, BatchTable
+from seaquilt.streaming.table import BatchTable
 
 _CELL = "lat double, lon double, total_fishing_hours double"
-_ZONE_MONTH = "iso3 string, ecoregion string, year int, month int, hours double, n_points long"
+_ZONE_MONTH = "iso3 string, ecoregion string, year int, month int"
 _REPORT = "date date, lat double, lon double, mmsi long, fishing_hours double"
+_MONTH = ("year", "month")
+
+
+def adding(keys: Sequence[str], *measures: str) -> Callable[[DataFrame], DataFrame]:
+    """The ``combine`` of a table of sums."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
 
 
 def quarantine_table(store: ProductStore) -> BatchTable:
@@ -42,23 +50,29 @@ def late_reports_table(store: ProductStore) -> BatchTable:
 def apply_new_files(spark: SparkSession, folder: str, out_dir: str | None) -> DataFrame:
     """Add a folder's unapplied files to the stored cell-year totals, and return the yearly means.
 
-    Files are known by name, wherever they are offered from. Their names are committed together
-    with the new totals, so a run that stops can simply be repeated.
+    Files are known by name, wherever they are offered from. A load is recorded before it is added
+    to the totals, under the same number, so the run after a stop finishes it first.
     """
     store = ProductStore(spark, out_dir)
-    totals = BatchTable(store, "cell_year_totals", f"year int, {_CELL}", BY_YEAR)
-    notes = totals.notes()
-    applied = set(notes.get("files", ()))
-    new = [name for name in Files(spark).names(folder) if name not in applied]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        total = F.sum("total_fishing_hours").alias("total_fishing_hours")
-        return rows.groupBy("year", "lat", "lon").agg(total)
-
-    if new:
-        effort = effort_rows(read_daily_files(spark, [f"{folder}/{name}" for name in new]))
-        changes = effort.withColumnRenamed("fishing_hours", "total_fishing_hours")
-        totals.upsert(notes["batch"] + 1, changes, add_up, files=sorted(applied.union(new)))
+    add_up = adding(["year", "lat", "lon"], "total_fishing_hours")
+    totals = BatchTable(store, "cell_year_totals", f"year int, {_CELL}", add_up, ["year"])
+    applied = BatchTable(store, "applied_files", "name string")
+
+    def finish_last_load() -> int:
+        load = applied.notes()
+        if load["batch"] > totals.notes()["batch"]:
+            effort = effort_rows(read_daily_files(spark, load["paths"]))
+            changes = effort.withColumnRenamed("fishing_hours", "total_fishing_hours")
+            totals.upsert(load["batch"], changes)
+        return load["batch"]
+
+    last = finish_last_load()
+    if Files(spark).exists(folder):
+        name = F.substring_index("path", "/", -1).alias("name")
+        new = applied.unseen(spark.read.load(folder, "binaryFile").select(name))
+        if paths := sorted(f"{folder}/{row.name}" for row in new.collect()):
+            applied.upsert(last + 1, new, paths=paths)
+            finish_last_load()
     return yearly_means(totals.read())
 
 
@@ -77,18 +91,15 @@ def stream_monthly_grid(
     """Maintain the worldwide monthly effort grid. Late rows update the month of their own date."""
     store = ProductStore(spark, out_dir)
     schema = f"year int, month int, {_CELL}, n_points long"
-    grid = BatchTable(store, "monthly_grid", schema, BY_MONTH)
+    add_up = adding([*_MONTH, "lat", "lon"], "total_fishing_hours", "n_points")
+    grid = BatchTable(store, "monthly_grid", schema, add_up, _MONTH)
     quarantine = quarantine_table(store)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("total_fishing_hours", "n_points"))
-        return rows.groupBy("year", "month", "lat", "lon").agg(*sums)
-
     def process(parsed: DataFrame, batch: int) -> None:
         changes = usable(parsed).selectExpr("*", "fishing_hours total_fishing_hours", "1 n_points")
         with cached(parsed):
-            quarantine.append(batch, quarantined(parsed))
-            grid.upsert(batch, changes, add_up)
+            quarantine.upsert(batch, quarantined(parsed))
+            grid.upsert(batch, changes)
 
     return feed.follow(feed.parsed_lines(spark, data_dir), grid, process)
 
@@ -102,27 +113,23 @@ def stream_zone_effort(
 ) -> DataFrame:
     """Maintain monthly fishing pressure per zone.
 
-    Totals are also stored per vessel, which keeps the vessel counts exact across batches.
+    The vessels seen in each zone and month are stored too, and a batch counts only those that are
+    new. They are stored after the totals, so a batch that comes again finds the same ones new.
     """
-    store = ProductStore(spark, out_dir)
-    by_vessel = BatchTable(store, "zone_vessel_months", f"{_ZONE_MONTH}, mmsi long", BY_MONTH)
-    by_zone = BatchTable(store, "zone_months", f"{_ZONE_MONTH}, n_vessels long", BY_MONTH)
-    cover = zone_cover(read_zones(spark, data_dir), ZONE_KEY)
-    keys = *ZONE_KEY, "year", "month"
-    sums = sum_or_zero("hours").alias("hours"), F.sum("n_points").alias("n_points")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "mmsi").agg(*sums)
+    store, keys = ProductStore(spark, out_dir), [*ZONE_KEY, *_MONTH]
+    schema = f"{_ZONE_MONTH}, hours double, n_points long, n_vessels long"
+    add_up = adding(keys, "hours", "n_points", "n_vessels")
+    totals = BatchTable(store, "zone_months", schema, add_up, _MONTH)
+    vessels = BatchTable(store, "zone_vessel_months", f"{_ZONE_MONTH}, mmsi long", periods=_MONTH)
 
-    def process(changes: DataFrame, batch: int) -> None:
-        months = by_vessel.upsert(batch, changes, add_up)
-        n_vessels = F.count("mmsi").alias("n_vessels")
-        totals = by_vessel.read(months).groupBy(*keys).agg(*sums, n_vessels)
-        by_zone.replace(batch, totals, months)
+    def process(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            newcomers = vessels.unseen(rows.where("mmsi IS NOT NULL"))
+            totals.upsert(batch, _increments(rows, newcomers, keys))
+        vessels.upsert(batch, newcomers)
 
-    inside = cover.tag(feed.effort(spark, data_dir))
-    stream = inside.selectExpr(*keys, "mmsi", "fishing_hours hours", "1 n_points")
-    return feed.follow(stream, by_zone, process)
+    inside = zone_cover(read_zones(spark, data_dir), ZONE_KEY).tag(feed.effort(spark, data_dir))
+    return feed.follow(inside.select(*keys, "mmsi", "fishing_hours"), totals, process)
 
 
 @job
@@ -136,26 +143,32 @@ def stream_daily_totals(
     """Publish daily fleet totals without re-sent rows. A day closes after the allowance.
 
     Lateness is judged by the day in a file's name, never by batch boundaries. New rows are checked
-    only against the stored rows of the days that are still open to them.
+    only against the stored rows of their own days, and only what they add is written.
     """
-    store = ProductStore(spark, out_dir)
-    reports = BatchTable(store, "distinct_reports", _REPORT, BY_DAY)
+    store, day = ProductStore(spark, out_dir), ["date"]
     schema = "date date, n_points long, n_vessels long, hours double"
-    totals, late = BatchTable(store, "daily_totals", schema, BY_DAY), late_reports_table(store)
+    add_up = adding(day, "n_points", "n_vessels", "hours")
+    totals, late = BatchTable(store, "daily_totals", schema, add_up, day), late_reports_table(store)
+    reports = BatchTable(store, "distinct_reports", _REPORT, periods=day)
+    vessels = BatchTable(store, "vessel_days", "date date, mmsi long", periods=day)
     too_late = F.coalesce(F.datediff(file_day(), "date") > allowance_days, F.lit(False))
 
     def process(rows: DataFrame, batch: int) -> None:
         accepted = rows.where("NOT too_late").select(*REPORT_COLUMNS)
         with cached(rows):
-            late.append(batch, rows.where("too_late"))
-            days = reports.partitions_of(accepted)
-            reports.append(batch, accepted.subtract(reports.read(days)), days)
-        daily = reports.read(days).groupBy("date").agg(
-            F.count("*").alias("n_points"),
-            F.count_distinct("mmsi").alias("n_vessels"),
-            sum_or_zero("fishing_hours").alias("hours"),
-        )
-        totals.replace(batch, daily, days)
+            late.upsert(batch, rows.where("too_late"))
+            fresh = reports.unseen(accepted)
+        newcomers = vessels.unseen(fresh.where("mmsi IS NOT NULL"))
+        # Each table is changed only after those whose changes were worked out from it.
+        totals.upsert(batch, _increments(fresh, newcomers, day))
+        vessels.upsert(batch, newcomers)
+        reports.upsert(batch, fresh)
 
     stream = feed.effort(spark, data_dir).withColumn("too_late", too_late).drop("year", "month")
     return feed.follow(stream, totals, process)
+
+
+def _increments(effort: DataFrame, newcomers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What some effort rows, and the vessels that are new among them, add to the totals."""
+    rows = effort.selectExpr(*keys, "zeroifnull(fishing_hours) hours", "1 n_points", "0 n_vessels")
+    return rows.unionByName(newcomers.selectExpr(*keys, "0D hours", "0 n_points", "1 n_vessels"))

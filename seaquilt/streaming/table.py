@@ -1,124 +1,112 @@
-"""A stored table that numbered batches change exactly once."""
+"""A stored table that numbered batches change exactly once, at the cost of what they bring."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seaquilt.session import materialize
 from seaquilt.sources.store import ProductStore
 
-# Partitionings, as SQL for a whole number. The calendar or a constant bounds their values.
-BY_YEAR = "year"
-BY_MONTH = "year * 100 + month"
-BY_DAY = "unix_date(date)"
-BY_VESSEL = "pmod(hash(mmsi), 256)"
-UNPARTITIONED = "0"
+# This many runs of one level are compacted into one of the next.
+FAN_IN = 8
 
 
 class BatchTable:
-    """A product whose versions each hold the partitions that one batch changed.
+    """A product whose versions are *runs*: the changes of one batch, or several runs compacted.
 
-    The newest version notes which batch it completes and in which versions each partition now
-    lies. A batch that stopped halfway thus leaves no trace, and a batch that comes again after it
-    was applied is ignored. Only the last one can come again, so an earlier id is refused.
+    ``combine`` reduces rows of the table's columns to one per key, and must give the same however
+    they are bracketed. Readers apply it to all current runs. A row is thus rewritten only once per
+    level, and the number of runs grows with the logarithm of the number of batches.
+
+    The newest version notes which batch it completes and which runs are current. A batch that
+    stopped halfway leaves no trace, and a batch that comes again after it was applied is ignored.
+    Only the last one can come again, so an earlier id is refused.
+
+    Files are sorted by the calendar columns ``periods``, so that readers can skip other times.
     """
 
-    def __init__(self, store: ProductStore, name: str, schema: str, partition: str = UNPARTITIONED):
+    def __init__(
+        self,
+        store: ProductStore,
+        name: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        periods: Sequence[str] = (),
+    ):
         self.spark = store.spark
         self.folder = store.folder(name)
-        self._store, self._name, self._partition = store, name, partition
+        self._store, self._name, self._combine, self._periods = store, name, combine, periods
         self._schema = StructType.fromDDL(schema)
-        self._stored_schema = f"{schema}, _batch long, _partition long"
 
     def notes(self) -> dict[str, Any]:
         """The last ``batch`` applied, and whatever was noted with it."""
-        latest = self._store.latest(self._name)
-        return latest.notes if latest else {"batch": -1}
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        return set(rows.agg(F.collect_set(F.expr(self._partition))).first()[0])
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, from only the files that hold the wanted partitions."""
-        holdings = self._holdings(lambda partition: partitions is None or partition in partitions)
-        if not holdings:
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        current = [(batch, partition) for batch, held in holdings.values() for partition in held]
-        wanted = ", ".join({str(partition) for _, partition in current})
-        pairs = ", ".join(str((batch << 32) + partition) for batch, partition in current)
-        # The first filter reaches the scan. The second drops rows that a later batch replaced.
-        return (
-            self.spark.read.schema(self._stored_schema)
-            .parquet(*(f"{self.folder}/{version}" for version in holdings))
-            .where(f"_partition IN ({wanted})")
-            .where(f"shiftleft(_batch, 32) + _partition IN ({pairs})")
-            .select(*self._schema.names)
-        )
-
-    def append(self, batch: int, rows: DataFrame, partitions: Collection[int] = (0,)) -> None:
-        """Add rows, all of which lie in the given partitions."""
-        self._commit(batch, rows, partitions, replaced=(), notes={})
-
-    def replace(self, batch: int, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Make rows the whole content of the given partitions."""
-        self._commit(batch, rows, partitions, replaced=partitions, notes={})
-
-    def upsert(
-        self,
-        batch: int,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        **notes: Any,
-    ) -> set[int]:
-        """Merge changes into the stored rows, and return the partitions that they touch.
-
-        ``combine`` reduces rows of the table's columns to one per key. It is applied to the
-        changes, and again to their result together with the stored rows.
-        """
-        changes = materialize(combine(changes))
-        touched = self.partitions_of(changes)
-        merged = combine(self.read(touched).unionByName(changes))
-        self._commit(batch, merged, touched, replaced=touched, notes=notes)
-        return touched
-
-    def _holdings(self, keep: Callable[[int], bool]) -> dict[str, tuple[int, list[int]]]:
-        """The batch and the current partitions of each version that holds any to keep."""
-        latest = self._store.latest(self._name)
-        if latest is None:
-            return {}
-        own = {latest.version: (latest.notes["batch"], latest.notes["partitions"])}
-        return {
-            version: (batch, kept)
-            for version, (batch, held) in (latest.notes["holdings"] | own).items()
-            if (kept := list(filter(keep, held)))
-        }
-
-    def _commit(
-        self,
-        batch: int,
-        rows: DataFrame,
-        partitions: Collection[int],
-        replaced: Collection[int],
-        notes: dict[str, Any],
-    ) -> None:
-        applied = self.notes()["batch"]
-        if batch < applied:
+        return self._state()[0]
+
+    def read(self) -> DataFrame:
+        runs = self._state()[1]
+        return self._combine(self._rows(runs)) if len(runs) > 1 else self._rows(runs)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows that are not stored yet. Only their own periods are searched."""
+        offered = materialize(rows.to(self._schema).distinct())
+        stored = self._rows(self._state()[1]).where(self._in_periods_of(offered))
+        same = [offered[name].eqNullSafe(stored[name]) for name in self._schema.names]
+        return materialize(offered.join(stored, same, "anti"))
+
+    def upsert(self, batch: int, changes: DataFrame, **notes: Any) -> None:
+        """Merge changes into the table, by adding a run of them."""
+        last, runs = self._state()
+        if batch < last["batch"]:
             raise RuntimeError(f"{self.folder} is past batch {batch}; was its checkpoint lost?")
-        if batch == applied:
+        if batch == last["batch"]:
             return
-        labelled = rows.to(self._schema).selectExpr(
-            "*", f"{batch}L AS _batch", f"CAST({self._partition} AS BIGINT) AS _partition"
-        )
-        self._store.publish_table(
-            self._name,
-            labelled.sortWithinPartitions("_partition"),
-            batch=batch,
-            partitions=sorted(partitions),
-            holdings=self._holdings(lambda partition: partition not in replaced),
-            **notes,
-        )
+        notes, level = notes | {"batch": batch}, 0
+        runs = self._add_run(changes, level, runs, notes)
+        while len(full := [run for run in runs if runs[run] == level]) >= FAN_IN:
+            others, level = {run: runs[run] for run in runs if run not in full}, level + 1
+            runs = self._add_run(self._rows(full), level, others, notes)
+
+    def compact(self) -> None:
+        """Merge all runs, so that the current version alone holds the table for any reader."""
+        notes, runs = self._state()
+        if len(runs) > 1:
+            self._add_run(self._rows(runs), max(runs.values()) + 1, {}, notes)
+
+    def _state(self) -> tuple[dict[str, Any], dict[str, int]]:
+        """The notes of the last batch, and the level of each current run."""
+        latest = self._store.latest(self._name)
+        if latest is None:
+            return {"batch": -1}, {}
+        notes = dict(latest.notes)
+        if "level" not in notes:
+            raise RuntimeError(f"{self.folder} has an older layout; load it into a new folder")
+        runs = notes.pop("holdings") | {latest.version: notes.pop("level")}
+        return notes, runs
+
+    def _rows(self, runs: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{run}" for run in runs]
+        if not paths:
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def _in_periods_of(self, rows: DataFrame) -> Column:
+        wanted = F.lit(True)
+        if self._periods:
+            present = rows.agg(*map(F.collect_set, self._periods)).first()
+            for name, values in zip(self._periods, present):
+                wanted &= F.col(name).isin(values)
+        return wanted
+
+    def _add_run(
+        self, rows: DataFrame, level: int, others: dict[str, int], notes: dict[str, Any]
+    ) -> dict[str, int]:
+        run = self._combine(rows).to(self._schema)
+        if self._periods:
+            run = run.sortWithinPartitions(*self._periods)
+        product = self._store.publish_table(self._name, run, level=level, holdings=others, **notes)
+        return others | {product.version: level}

@@ -11,8 +11,9 @@ from seaquilt.plans.study import CLOSURE
 from seaquilt.sources.files import Files
 from seaquilt.sources.store import ProductStore
 from seaquilt.streaming import alerts, grids
+from seaquilt.streaming import table as tables
 from seaquilt.streaming.feed import Feed
-from seaquilt.streaming.table import BY_YEAR, BatchTable
+from seaquilt.streaming.table import BatchTable
 from tests.support import box, frame, polygon, report, tuples, write_daily_files, write_tables
 
 FILE_BY_FILE = Feed(files_per_batch=1)
@@ -37,22 +38,45 @@ def stop_at(monkeypatch):
     return arrange
 
 
-def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+def test_runs_are_compacted_by_level_without_listing_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 2)
     store = ProductStore(spark, tmp_path)
-    table = BatchTable(store, "counts", "year int, n long", BY_YEAR)
-    for batch, years in [(0, [2012]), (1, [2012, 2013]), (1, [2012, 2013]), (2, [2013, 2013])]:
-        changes = frame(spark, [(year, 1) for year in years], "year int, n long")
-        table.upsert(batch, changes, lambda rows: rows.groupBy("year").sum("n").toDF("year", "n"))
-    assert sorted(table.read().collect()) == [(2012, 2), (2013, 3)]
-    assert tuples(store.read("counts"), "year") == {(2013,)}
-    assert store.superseded("counts") == [f"{tmp_path}/counts/v00000001"]
+    table = BatchTable(store, "counts", "year int, n long", grids.adding(["year"], "n"), ["year"])
+
+    def add(batch):
+        table.upsert(batch, frame(spark, [(2012, 1), (2013 + batch % 2, 1)], "year int, n long"))
+        return 1 + len(store.get("counts").notes["holdings"])
+
+    add(0)
+    with monkeypatch.context() as patch:
+        patch.delattr(Files, "names")
+        assert list(map(add, [1, 1, 2, 3, 4])) == [1, 1, 2, 1, 2]
+    totals = [(2012, 5), (2013, 3), (2014, 2)]
+    assert sorted(table.read().collect()) == totals
+    assert len(store.superseded("counts")) == len(store.versions("counts")) - 2
+    table.compact()
+    assert sorted(store.read("counts").collect()) == totals
+
+
+def test_a_small_file_on_a_large_state_writes_only_what_it_changes(spark, tmp_path):
+    store = ProductStore(spark, tmp_path / "out")
+    history = [report("2014-01-01", 0, cell / 10, cell + 1, 1) for cell in range(1500)]
+    news = [report("2014-01-01", 0, lon, 1, 5, filed="2014-01-02") for lon in (0, -1)]
+    for lines in (history, news):
+        write_daily_files(tmp_path, lines)
+        grid = grids.stream_monthly_grid(spark, tmp_path, store.root)
+        daily = grids.stream_daily_totals(spark, tmp_path, store.root)
+        grids.incremental_mean_yearly_effort(spark, tmp_path, store.root)
+    written = {"monthly_grid": 2, "cell_year_totals": 2, "distinct_reports": 2, "vessel_days": 0}
+    assert {name: store.read(name).count() for name in written} == written
+    assert grid.count() == 1501 and daily.collect() == [(date(2014, 1, 1), 1502, 1500, 1510)]
 
 
 def test_a_stream_that_starts_over_is_refused_rather_than_ignored(spark, tmp_path):
     table = BatchTable(ProductStore(spark, tmp_path), "ids", "id long")
-    table.append(3, spark.range(1))
+    table.upsert(3, spark.range(1))
     with pytest.raises(RuntimeError, match="checkpoint"):
-        table.append(0, spark.range(1))
+        table.upsert(0, spark.range(1))
 
 
 @pytest.mark.parametrize("after", [False, True])
@@ -94,13 +118,14 @@ def test_a_polling_feed_picks_up_files_while_it_runs(spark, tmp_path):
                 query.stop()
 
 
-def test_daily_totals_drop_resent_rows_and_close(spark, tmp_path, stop_at):
+@pytest.mark.parametrize("table", ["daily_totals", "distinct_reports"])
+def test_daily_totals_drop_resent_rows_and_close(spark, tmp_path, stop_at, table):
     day = "2014-01-01"
     lines = [report(day, 0, 0, None, None)] * 2 + [report(day, 0, 0, 1, 2)]
     resent = [(None, "NA"), (1, 2.0), (1, 3)]
     lines += [report(day, 0, 0, mmsi, hours, filed="2014-01-31") for mmsi, hours in resent]
     write_daily_files(tmp_path, lines + [report(day, 0, 0, 2, 50, filed="2014-02-01")])
-    stop_at("daily_totals/v00000002", after=False)
+    stop_at(f"{table}/v00000002", after=False)
     with pytest.raises(StreamingQueryException):
         grids.stream_daily_totals(spark, tmp_path, tmp_path / "out", FILE_BY_FILE)
 
