@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+def direction() -> dict[str, Column]:
+    """The parts of the unit vector that points at (``lon``, ``lat``)."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+
+
 def summed_direction() -> Column:
     """Aggregate: the sum of the unit vectors that point at (``lon``, ``lat``)."""
-    return F.struct(*(F.sum(part).alias(axis) for axis, part in _direction().items()))
+    return F.struct(*(F.sum(part).alias(axis) for axis, part in direction().items()))
 
 
 def centre_of_mass(weight: Column) -> Column:
     """Aggregate: the weighted mean of those unit vectors. Its parts are null without weight."""
-    parts = _direction().items()
+    parts = direction().items()
     return F.struct(*(F.try_divide(F.sum(p * weight), F.sum(weight)).alias(a) for a, p in parts))
 
 
 def extent_km() -> Column:
     """Aggregate: how far places differ along any one axis. Two are at least that far apart."""
-    parts = _direction().values()
+    parts = direction().values()
     return EARTH_RADIUS_KM * F.greatest(*(F.max(part) - F.min(part) for part in parts))
 
 
@@ -58,11 +64,6 @@ def longitude_reach(from_lat: Column, to_lat: Column, km: Column) -> Column:
     return F.when(spare >= 0, F.degrees(2 * F.asin(F.sqrt(F.least(share, F.lit(1.0))))))
 
 
-def _direction() -> dict[str, Column]:
-    lat, lon = F.radians("lat"), F.radians("lon")
-    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-
-
 def _haversine(angle: Column) -> Column:
     return F.pow(F.sin(angle / 2), 2)
 

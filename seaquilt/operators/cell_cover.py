@@ -92,6 +92,14 @@ def _crossings(shapes: DataFrame, per_degree: int, shift: float) -> DataFrame:
     )
 
 
+def nearest_runs(shapes: DataFrame) -> DataFrame:
+    """Runs of the effort cells in which the vertices lie, for shapes that cover no cell centre."""
+    identity = shapes.drop("geom").columns
+    places = shapes.select(*identity, F.inline(G.vertices(F.col("geom"))))
+    ends = (grid.to_bin("x").alias(end) for end in ("first", "last"))
+    return places.select(*identity, grid.to_bin("y").alias("row"), *ends).distinct()
+
+
 def crop_runs(runs: DataFrame, box: grid.Box) -> DataFrame:
     """The parts of runs on the effort grid that lie in a box."""
     spans = [(box.west, box.east)] if box.west <= box.east else [(box.west, 180), (-180, box.east)]
@@ -170,6 +178,10 @@ class CellCover:
         """The cells of all runs together, which tags rows with a true ``flag``."""
         return cls(_one_mask_per_strip(pack_runs(runs, [])).withColumn(flag, F.lit(True)), [flag])
 
+    def keys_on_grid(self) -> DataFrame:
+        """The keys that cover at least one cell centre."""
+        return self._masks.select(*self.keys).distinct()
+
     def tag(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have a cell centre in ``lat`` and ``lon`` to each key that covers it."""
         return rows.join(self._masks, _covered(), how).drop("_strip", "_mask")

@@ -54,6 +54,20 @@ def exact_quantiles(counts: DataFrame, quantiles: Mapping[str, float]) -> DataFr
     return ranked.join(spans, "group").groupBy("group", "n").agg(*columns).drop("n")
 
 
+def with_weighted_median(
+    frame: DataFrame, keys: Sequence[str], value: Column, weight: str, name: str
+) -> DataFrame:
+    """Add the least value up to which a key's rows hold half their weight.
+
+    A key is sorted in one task, so aggregate first to something that bounds its rows.
+    """
+    of_key = Window.partitionBy(*keys)
+    reached = 2 * F.sum(weight).over(of_key.orderBy("_value")) >= F.sum(weight).over(of_key)
+    marked = frame.withColumn("_value", value).withColumn("_reached", reached)
+    median = F.min(F.when(F.col("_reached"), F.col("_value"))).over(of_key)
+    return marked.withColumn(name, median).drop("_value", "_reached")
+
+
 def number_spells(spans: DataFrame, key: str, max_gap_days: int, name: str) -> DataFrame:
     """Number each key's spells from 1, where a spell joins date spans with short gaps between.
 

@@ -143,37 +143,42 @@ def _multiply(units: DataFrame, ids: np.ndarray, effects: np.ndarray) -> np.ndar
     return sum_arrays(units.select("visits.place", "visits.n"), summands, [effects.shape])[0]
 
 
+def _group_visits(units: DataFrame, places: _Places) -> tuple[pa.Table, int]:
+    """All visits, summed per place over groups of units with neighbouring homes; and the groups.
+
+    Groups are merged in pairs until the sums fit a fixed size, as those of one group always do.
+    """
+    homes = places.ids[places.residents > 0]
+    n_groups = min(len(homes), _MAX_GROUPS)
+    numbers = pa.table({"home": homes, "group": np.arange(len(homes)) * n_groups // len(homes)})
+    groups = F.broadcast(units.sparkSession.createDataFrame(numbers))
+    visits = units.join(groups, "home").select("group", F.inline("visits"))
+    while True:
+        visits = materialize(visits.groupBy("group", "place").agg(F.sum("n").alias("n")))
+        if n_groups == 1 or visits.count() <= _MAX_GROUP_VISITS:
+            return visits.toArrow(), n_groups
+        visits, n_groups = visits.withColumn("group", F.shiftright("group", 1)), (n_groups + 1) // 2
+
+
 def _coarse_solver(units: DataFrame, places: _Places) -> Callable[[np.ndarray], np.ndarray]:
-    """A preconditioner: the same problem with units of one home place merged into one group.
+    """A preconditioner: the same problem with the units of each group merged into one.
 
     Its size is fixed. It cuts the passes about tenfold and has no say in the solution.
     """
-    busiest = np.argsort(-places.residents, kind="stable")[:_MAX_GROUPS]
-    homes = np.sort(places.ids[busiest[places.residents[busiest] > 0]])
-    nearest = np.minimum(np.searchsorted(homes, places.ids), len(homes) - 1)
-    groups = units.sparkSession.createDataFrame(pa.table({"home": places.ids, "group": nearest}))
-    table = (
-        units.join(F.broadcast(groups), "home")
-        .select("group", F.inline("visits"))
-        .groupBy("group", "place")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "group", "place")
-        .limit(_MAX_GROUP_VISITS)
-        .toArrow()
-    )
+    table, n_groups = _group_visits(units, places)
     group, weight = table["group"].to_numpy(), table["n"].to_numpy()[:, None]
     place, sizes = np.searchsorted(places.ids, table["place"].to_numpy()), places.sizes[:, None]
 
-    system = np.diag(_sum_by(group, weight, len(homes))[:, 0] * (1 + _RIDGE) + _RIDGE)
+    system = np.diag(_sum_by(group, weight, n_groups)[:, 0] * (1 + _RIDGE) + _RIDGE)
     for first in range(0, len(sizes), _PLACES_PER_BLOCK):
         held = (first <= place) & (place < first + _PLACES_PER_BLOCK)
-        block = np.zeros((_PLACES_PER_BLOCK, len(homes)))
+        block = np.zeros((_PLACES_PER_BLOCK, n_groups))
         block[place[held] - first, group[held]] = (weight[held] / np.sqrt(sizes[place[held]]))[:, 0]
         system -= block.T @ block
     inverse = np.linalg.inv(system)
 
     def solve(residual: np.ndarray) -> np.ndarray:
-        by_group = inverse @ _sum_by(group, weight * (residual / sizes)[place], len(homes))
+        by_group = inverse @ _sum_by(group, weight * (residual / sizes)[place], n_groups)
         return (residual + _sum_by(place, weight * by_group[group], len(sizes))) / sizes
 
     return solve

@@ -1,4 +1,9 @@
-"""What the closure cost the fleet in fuel, in distance travelled and in time spent searching."""
+"""What the closure cost the fleet in fuel, in distance travelled and in time spent searching.
+
+Distances are those of ``vessel_distance_monthly``, in which every move counts. A stray position
+adds two long moves, so the jobs take a ``max_move_km`` beyond which a move is ignored. It is off
+unless given, and ``fuel_cost_effect`` reports the distance that it sets aside as ``ignored_km``.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +16,13 @@ from seaquilt.functions.periods import day_set
 from seaquilt.jobs import job
 from seaquilt.operators.evaluation import lookup_side
 from seaquilt.plans import cohort
-from seaquilt.plans.fleet import of_single_vessels
-from seaquilt.plans.movement import monthly_travel
+from seaquilt.plans.fleet import read_fleet_effort
+from seaquilt.plans.movement import daily_visits, monthly_travel
 from seaquilt.plans.policy import before_after_table, treated_against_controls
-from seaquilt.plans.study import CLOSURE, MAX_MOVE_KM, Closure
+from seaquilt.plans.study import CLOSURE, Closure
 from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
-from seaquilt.sources.tables import read_table
+from seaquilt.sources.tables import read_optional_table, read_table
 
 
 class FuelModel(NamedTuple):
@@ -40,8 +45,8 @@ class FuelModel(NamedTuple):
 def with_engine_power(vessels: DataFrame, model: FuelModel) -> tuple[DataFrame, float]:
     """``engine_kw`` and its ``size_source`` per listed vessel, and the power to assume for others.
 
-    Unknown tonnage is estimated from length by the register's own log-log fit, or else taken to
-    be typical of the vessel's gear.
+    Power that is not ``reported`` is estimated from tonnage. Unknown tonnage is estimated from
+    length by the register's own log-log fit, or else taken to be typical of the vessel's gear.
     """
     size, length = F.log("tonnage"), F.log("length_m")
     fit = F.regr_intercept(size, length), F.regr_slope(size, length), F.exp(F.avg(size))
@@ -50,8 +55,11 @@ def with_engine_power(vessels: DataFrame, model: FuelModel) -> tuple[DataFrame,
     sources = {"tonnage": size, "length": length * slope + intercept, "gear": F.col("gear_size")}
     power = model.kw_at_one_ton * F.exp(model.tonnage_exponent * F.coalesce(*sources.values()))
     source = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()))
+    reported = F.col("engine_kw") > 0
     engines = vessels.join(by_gear, "geartype", "left").select(
-        "mmsi", power.alias("engine_kw"), source.alias("size_source")
+        "mmsi",
+        F.when(reported, F.col("engine_kw")).otherwise(power).alias("engine_kw"),
+        F.when(reported, "reported").otherwise(source).alias("size_source"),
     )
     tonnage = typical or model.fallback_tonnage
     return engines, model.kw_at_one_ton * tonnage**model.tonnage_exponent
@@ -71,78 +79,126 @@ def with_fuel_cost(travel: DataFrame, vessels: DataFrame, model: FuelModel) -> D
 
 
 def read_travel(
-    spark: SparkSession, data_dir: str, closure: Closure, sample: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure,
+    sample: str | None = None,
+    max_move_km: float | None = None,
 ) -> DataFrame:
     """The panel, or its rows that meet the ``sample`` condition, with their ``distance_km``.
 
-    Tracing a track shuffles its rows, so vessels outside the sample are left out beforehand.
+    Tracing a track shuffles its rows, so vessels outside a sample are left out beforehand. For the
+    whole fleet, panel and tracks come from one scan instead.
     """
-    panel, effort = cohort.read_panel(spark, data_dir, closure), read_effort(spark, data_dir)
+    effort = read_effort(spark, data_dir)
     if sample:
-        panel = materialize(panel.where(sample))
-        effort = effort.join(lookup_side(panel.select("mmsi").distinct()), "mmsi", "semi")
-    return panel.join(monthly_travel(effort, MAX_MOVE_KM), list(cohort.VESSEL_MONTH))
+        panel = materialize(cohort.panel_of(effort, data_dir, closure).where(sample))
+        chosen = lookup_side(panel.select("mmsi").distinct())
+        visits = daily_visits(effort.join(chosen, "mmsi", "semi"))
+    else:
+        visits = materialize(daily_visits(effort))
+        panel = cohort.panel_of(visits, data_dir, closure)
+    return panel.join(monthly_travel(visits, max_move_km), list(cohort.VESSEL_MONTH))
 
 
-def read_fuel_costs(
-    spark: SparkSession,
-    data_dir: str,
-    closure: Closure,
-    model: FuelModel,
-    sample: str | None = None,
-) -> DataFrame:
-    vessels = read_table(spark, data_dir, "vessels")
-    return with_fuel_cost(read_travel(spark, data_dir, closure, sample), vessels, model)
+def read_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vessels with their ``engine_kw``, as far as the data folder reports any."""
+    engines = read_optional_table(spark, data_dir, "vessel_engines")
+    return read_table(spark, data_dir, "vessels").join(engines, "mmsi", "full")
 
 
 @job
 def fuel_cost_effect(
-    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, model: FuelModel = FuelModel()
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure = CLOSURE,
+    model: FuelModel = FuelModel(),
+    max_move_km: float | None = None,
 ) -> DataFrame:
     """Estimate each vessel's monthly fuel cost, beside its mean before and after the closure.
 
     Engines run for the hours fished and for the time needed to steam the distance travelled.
-    ``size_source`` tells what the vessel's engine power was estimated from.
+    ``size_source`` tells where the vessel's engine power comes from. Costs are at one fixed price,
+    so that they change only with behaviour. ``market_cost_usd`` is at the month's quoted price.
     """
+    travel = read_travel(spark, data_dir, closure, max_move_km=max_move_km)
+    quotes = read_optional_table(spark, data_dir, "fuel_prices").where("usd_per_tonne > 0")
+    rows = with_fuel_cost(travel, read_register(spark, data_dir), model).join(
+        quotes, F.col("year") * 100 + F.col("month") == F.col("year_month"), "left"
+    )
     cost, vessel = F.col("fuel_cost_usd"), Window.partitionBy("mmsi")
     before = F.avg(F.when(~F.col("post"), cost)).over(vessel)
     after = F.avg(F.when(F.col("post"), cost)).over(vessel)
-    return read_fuel_costs(spark, data_dir, closure, model).select(
+    return rows.select(
         *cohort.VESSEL_MONTH,
         *("post", "in_cohort", "size_source", "engine_kw", "hours", "distance_km", "fuel_tonnes"),
         cost,
         before.alias("mean_cost_before"),
         after.alias("mean_cost_after"),
         (after - before).alias("cost_change"),
+        "ignored_km",
+        (F.col("fuel_tonnes") * F.col("usd_per_tonne")).alias("market_cost_usd"),
     )
 
 
 @job
 def fuel_cost_difference(
-    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, model: FuelModel = FuelModel()
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure = CLOSURE,
+    model: FuelModel = FuelModel(),
+    max_move_km: float | None = None,
 ) -> DataFrame:
     """Estimate the closure's effect on monthly fuel cost against vessels that it did not touch."""
-    costs = read_fuel_costs(spark, data_dir, closure, model, "in_cohort OR eligible")
+    travel = read_travel(spark, data_dir, closure, "in_cohort OR eligible", max_move_km)
+    costs = with_fuel_cost(travel, read_register(spark, data_dir), model)
     return treated_against_controls(costs, "fuel_cost_usd", closure)
 
 
 @job
-def distance_effect(spark: SparkSession, data_dir: str, closure: Closure = CLOSURE) -> DataFrame:
+def distance_effect(
+    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, max_move_km: float | None = None
+) -> DataFrame:
     """Estimate how the displaced vessels' monthly distance changed, in four nested regressions."""
-    displaced = read_travel(spark, data_dir, closure, "in_cohort")
+    displaced = read_travel(spark, data_dir, closure, "in_cohort", max_move_km)
     return before_after_table(displaced, "distance_km")
 
 
 @job
-def search_time_effect(spark: SparkSession, data_dir: str, closure: Closure = CLOSURE) -> DataFrame:
+def search_time_effect(
+    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, drop_shared_ids: bool = False
+) -> DataFrame:
     """Estimate whether the displaced vessels spent more days searching than the controls did.
 
     The archive has no hours at sea, so a search day is one on which a vessel is seen but does not
     fish. Estimates are in such days per month.
     """
     idle = F.bit_count(day_set()) - F.bit_count(day_set(F.col("fishing_hours") > 0))
-    effort = of_single_vessels(read_effort(spark, data_dir))
-    tagged = cohort.read_fence(spark, data_dir, closure).tag(effort, "left")
-    activity = cohort.vessel_activity(tagged, closure, idle.cast("double").alias("search_days"))
-    sample = cohort.panel(activity, closure).where("in_cohort OR eligible")
-    return treated_against_controls(sample, "search_days", closure)
+    effort = read_fleet_effort(spark, data_dir, drop_shared_ids)
+    panel = cohort.panel_of(effort, data_dir, closure, idle.cast("double").alias("search_days"))
+    return treated_against_controls(panel.where("in_cohort OR eligible"), "search_days", closure)
+
+
+@job
+def idle_hours_effect(spark: SparkSession, data_dir: str, closure: Closure = CLOSURE) -> DataFrame:
+    """Estimate whether the displaced vessels spent more hours at sea without fishing.
+
+    These are a day's hours in ``sea_days`` less its fishing hours, and never below zero, so days of
+    passage count in full. A day whose hours at sea are unknown or not from 0 to 24 adds nothing.
+    Estimates are in hours per month at sea, against the controls of the other analyses.
+    """
+    effort = read_effort(spark, data_dir)
+    sample = cohort.panel_of(effort, data_dir, closure).where("in_cohort OR eligible")
+    vessels = lookup_side(sample.select("mmsi", "in_cohort").distinct())
+    fished = effort.join(vessels, "mmsi", "semi").groupBy("mmsi", "date")
+    idle = F.greatest(F.col("hours_at_sea") - F.zeroifnull("fished"), F.lit(0.0))
+    months = (
+        read_table(spark, data_dir, "sea_days")
+        .where(F.col("hours_at_sea").between(0, 24))
+        .join(vessels, "mmsi")
+        .dropDuplicates(["mmsi", "date"])
+        .join(fished.agg(F.sum("fishing_hours").alias("fished")), ["mmsi", "date"], "left")
+        .groupBy("mmsi", "in_cohort", F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(F.sum(idle).alias("idle_hours"))
+    )
+    return treated_against_controls(months, "idle_hours", closure)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,20 +11,54 @@ from seaquilt.functions import sphere
 from seaquilt.functions.periods import day_set, days_in_set
 from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.plans import study
 from seaquilt.sources.effort import read_effort
 from seaquilt.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
+
+def split_days(
+    effort: DataFrame, max_km: float = study.MAX_DAILY_KM, min_share: float = 0.5
+) -> DataFrame:
+    """Per id, its rows, hours and days, and the marks that :func:`shared_vessel_ids` explains."""
+    return (
+        effort.where("mmsi IS NOT NULL")
+        .groupBy("mmsi", "date")
+        .agg(
+            (sphere.extent_km() > max_km).alias("split"),
+            F.count("*").alias("n_rows"),
+            F.sum("fishing_hours").alias("hours"),
+        )
+        .groupBy("mmsi")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if("split").alias("n_split_days"),
+            *(F.sum(name).alias(name) for name in ("n_rows", "hours")),
+        )
+        .withColumn("shared", F.col("n_split_days") > min_share * F.col("n_days"))
+    )
+
 
-def of_single_vessels(effort: DataFrame) -> DataFrame:
-    """The rows whose id stands for one vessel: neither missing nor a placeholder."""
-    return effort.where(F.col("mmsi").isNotNull() & ~F.col("mmsi").isin(*study.PLACEHOLDER_IDS))
+def read_fleet_effort(spark: SparkSession, data_dir: str, drop_shared_ids: bool) -> DataFrame:
+    """All effort rows, or on request all but those of the ids that several boats send.
+
+    Finding those ids takes a further scan of the archive. What is set aside is logged as a warning.
+    """
+    effort = read_effort(spark, data_dir)
+    if not drop_shared_ids:
+        return effort
+    shared = lookup_side(split_days(effort).where("shared"))
+    totals = shared.agg(F.count("*"), sum_or_zero("n_rows"), sum_or_zero("hours")).first()
+    _log.warning("set aside %d shared vessel ids with %d rows and %.0f hours", *totals)
+    return effort.join(shared, "mmsi", "anti")
 
 
 def fishing_days(effort: DataFrame) -> DataFrame:
-    """Each ``date`` on which a vessel fished, once."""
+    """Each ``date`` on which an identified vessel fished, once."""
     return (
-        effort.where("fishing_hours > 0")
+        effort.where("mmsi IS NOT NULL AND fishing_hours > 0")
         .groupBy("mmsi", "year", "month")
         .agg(day_set().alias("days"))
         .select("mmsi", F.explode(days_in_set(F.col("days"))).alias("date"))
@@ -42,7 +78,7 @@ def fishing_gaps(effort: DataFrame) -> DataFrame:
 
 @job
 def shared_vessel_ids(
-    spark: SparkSession, data_dir: str, max_km: float = study.MAX_MOVE_KM, min_share: float = 0.5
+    spark: SparkSession, data_dir: str, max_km: float = study.MAX_DAILY_KM, min_share: float = 0.5
 ) -> DataFrame:
     """Find the ids that were in two places on one day, and so may be sent by several boats.
 
@@ -50,16 +86,8 @@ def shared_vessel_ids(
     axes, which proves that they lie at least that far apart. Stray positions split a few days of
     most ids. An id is ``shared`` if more than ``min_share`` of its days are split.
     """
-    return (
-        read_effort(spark, data_dir)
-        .where("mmsi IS NOT NULL")
-        .groupBy("mmsi", "date")
-        .agg((sphere.extent_km() > max_km).alias("split"))
-        .groupBy("mmsi")
-        .agg(F.count("*").alias("n_days"), F.count_if("split").alias("n_split_days"))
-        .where("n_split_days > 0")
-        .withColumn("shared", F.col("n_split_days") > min_share * F.col("n_days"))
-    )
+    ids = split_days(read_effort(spark, data_dir), max_km, min_share)
+    return ids.where("n_split_days > 0").drop("n_rows", "hours")
 
 
 @job
@@ -68,20 +96,23 @@ def fleet_turnover(
     data_dir: str,
     first_year: int = study.FIRST_YEAR,
     last_year: int = study.LAST_YEAR,
+    drop_shared_ids: bool = False,
 ) -> DataFrame:
     """Split each year's change in fishing hours among vessels that entered, stayed and left.
 
     Better satellite reception shows up as entering vessels, so only the change among those that
-    stayed is likely to be a change in fishing. The three changes add up to the fleet's.
+    stayed is likely to be a change in fishing. Rows without an id have the status ``unidentified``,
+    so a year's changes add up to that of the archive.
     """
     yearly = (
-        of_single_vessels(read_effort(spark, data_dir))
+        read_fleet_effort(spark, data_dir, drop_shared_ids)
         .groupBy("mmsi", "year")
         .agg(sum_or_zero("fishing_hours").alias("hours"))
     )
     both_roles = "stack(2, year, hours, NULL, year + 1, NULL, hours) AS (year, hours, previous)"
     status = (
-        F.when(F.col("previous").isNull(), "entered")
+        F.when(F.col("mmsi").isNull(), "unidentified")
+        .when(F.col("previous").isNull(), "entered")
         .when(F.col("hours").isNull(), "left")
         .otherwise("stayed")
     )
@@ -92,7 +123,7 @@ def fleet_turnover(
         .agg(F.sum("hours").alias("hours"), F.sum("previous").alias("previous"))
         .groupBy("year", status.alias("status"))
         .agg(
-            F.count("*").alias("n_vessels"),
+            F.count("mmsi").alias("n_vessels"),
             sum_or_zero("previous").alias("previous_hours"),
             sum_or_zero("hours").alias("hours"),
         )
@@ -101,14 +132,16 @@ def fleet_turnover(
 
 
 @job
-def trip_gap_sensitivity(spark: SparkSession, data_dir: str, longest_gap: int = 14) -> DataFrame:
+def trip_gap_sensitivity(
+    spark: SparkSession, data_dir: str, longest_gap: int = 14, drop_shared_ids: bool = False
+) -> DataFrame:
     """Count each gear's trips under every gap limit, to see whether three days is a fair one.
 
     A good limit lies where ``n_trips`` stops falling steeply.
     """
     gears = read_table(spark, data_dir, "vessels").select("mmsi", "geartype")
     gaps = (
-        fishing_gaps(of_single_vessels(read_effort(spark, data_dir)))
+        fishing_gaps(read_fleet_effort(spark, data_dir, drop_shared_ids))
         .join(gears, "mmsi", "left")
         .fillna("unknown", "geartype")
         .groupBy("geartype", "gap")

@@ -2,7 +2,7 @@
 
 from seaquilt.plans.effort_sql import EFFORT_CTE
 
-SINGLE_VESSELS_CTE = "single AS (FROM effort WHERE mmsi != 888888888)"
+IDENTIFIED_CTE = "identified AS (FROM effort WHERE mmsi IS NOT NULL)"
 
 SHARED_VESSEL_IDS = f"""
 WITH {EFFORT_CTE},
@@ -20,24 +20,26 @@ GROUP BY mmsi
 HAVING n_split_days > 0"""
 
 FLEET_TURNOVER = f"""
-WITH {EFFORT_CTE}, {SINGLE_VESSELS_CTE},
-yearly AS (SELECT mmsi, year, coalesce(sum(fishing_hours), 0) AS now FROM single GROUP BY ALL),
+WITH {EFFORT_CTE},
+yearly AS (
+    SELECT coalesce(mmsi, 0) AS id, year, coalesce(sum(fishing_hours), 0) AS now
+    FROM effort GROUP BY ALL),
 paired AS (
-    SELECT *, CASE WHEN was IS NULL THEN 'entered' WHEN now IS NULL THEN 'left'
-                   ELSE 'stayed' END AS status
+    SELECT *, CASE WHEN id = 0 THEN 'unidentified' WHEN was IS NULL THEN 'entered'
+                   WHEN now IS NULL THEN 'left' ELSE 'stayed' END AS status
     FROM yearly
-    FULL JOIN (SELECT mmsi, year + 1 AS year, now AS was FROM yearly) USING (mmsi, year))
-SELECT year, status, count(*) AS n_vessels, coalesce(sum(was), 0) AS previous_hours,
+    FULL JOIN (SELECT id, year + 1 AS year, now AS was FROM yearly) USING (id, year))
+SELECT year, status, count(nullif(id, 0)) AS n_vessels, coalesce(sum(was), 0) AS previous_hours,
        coalesce(sum(now), 0) AS hours, hours - previous_hours AS change
 FROM paired
 WHERE year BETWEEN 2013 AND 2016
 GROUP BY year, status"""
 
 TRIP_GAP_SENSITIVITY = f"""
-WITH {EFFORT_CTE}, {SINGLE_VESSELS_CTE},
+WITH {EFFORT_CTE}, {IDENTIFIED_CTE},
 days AS (
     SELECT mmsi, date - lag(date) OVER (PARTITION BY mmsi ORDER BY date) AS gap
-    FROM (SELECT DISTINCT mmsi, date FROM single WHERE fishing_hours > 0)),
+    FROM (SELECT DISTINCT mmsi, date FROM identified WHERE fishing_hours > 0)),
 trials AS (
     SELECT coalesce(geartype, 'unknown') AS geartype, gap,
            unnest(generate_series(1, 14))::INT AS max_gap_days

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from seaquilt.functions import sphere
 from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, grow_runs, scan_runs
-from seaquilt.operators.ordering import number_spells
+from seaquilt.operators.ordering import number_spells, with_weighted_median
 from seaquilt.plans import cohort
-from seaquilt.plans.fleet import fishing_days, of_single_vessels
+from seaquilt.plans.fleet import fishing_days, read_fleet_effort
 from seaquilt.plans.study import CLOSURE, Closure
 from seaquilt.plans.zones import read_claims
 from seaquilt.session import materialize
@@ -26,45 +26,47 @@ _BEYOND_BANDS = -1
 
 
 def daily_visits(effort: DataFrame) -> DataFrame:
-    """The ``hours`` of each identified vessel per day and cell."""
+    """The effort of each identified vessel, summed per day and cell."""
     return (
         effort.where("mmsi IS NOT NULL")
         .groupBy("mmsi", "date", "lat", "lon")
-        .agg(F.sum("fishing_hours").alias("hours"))
+        .agg(F.sum("fishing_hours").alias("fishing_hours"))
+        .withColumns({"year": F.year("date"), "month": F.month("date")})
     )
 
 
 def trips(effort: DataFrame, max_gap_days: int) -> DataFrame:
     """Each vessel's fishing days, grouped into trips by the gaps between them."""
-    fishing = effort.where("mmsi IS NOT NULL AND fishing_hours > 0")
-    days = fishing_days(fishing).selectExpr("*", "date AS start_date", "date AS end_date")
+    visits = materialize(daily_visits(effort.where("fishing_hours > 0")))
+    days = fishing_days(visits).selectExpr("*", "date AS start_date", "date AS end_date")
     trip = Window.partitionBy("mmsi", "trip_no")
     numbered = number_spells(days, "mmsi", max_gap_days, "trip_no").select(
         "mmsi", "date", "trip_no", F.count("*").over(trip).alias("n_days")
     )
     return (
-        daily_visits(fishing)
-        .join(numbered, ["mmsi", "date"])
+        visits.join(numbered, ["mmsi", "date"])
         .groupBy("mmsi", "trip_no")
         .agg(
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
             F.max("n_days").alias("n_days"),
             F.count_distinct("lat", "lon").alias("n_cells"),
-            F.sum("hours").alias("hours"),
+            F.sum("fishing_hours").alias("hours"),
         )
     )
 
 
-def monthly_travel(effort: DataFrame, max_move_km: float = math.inf) -> DataFrame:
-    """Per vessel and month: the days seen, and the moves between consecutive days.
+def monthly_travel(visits: DataFrame, max_move_km: float | None = None) -> DataFrame:
+    """Per vessel and month of :func:`daily_visits`: the days seen, and moves from one to the next.
 
-    A day's position is the mean direction of the cells in which the vessel was seen.
+    A day's position is the mean direction of the cells in which the vessel was seen. Moves beyond
+    ``max_move_km``, if that is given, count as ``ignored_km`` instead.
     """
-    days = daily_visits(effort).groupBy("mmsi", "date").agg(sphere.summed_direction().alias("sum"))
+    days = visits.groupBy("mmsi", "date").agg(sphere.summed_direction().alias("sum"))
     in_order = Window.partitionBy("mmsi").orderBy("date")
     follows = F.datediff("date", F.lag("date").over(in_order)) == 1
-    move = F.when(F.col("km") <= max_move_km, F.col("km"))
+    too_far = F.lit(False) if max_move_km is None else F.col("km") > max_move_km
+    move = F.when(~too_far, F.col("km"))
     position = F.when(sphere.length(F.col("sum")) >= _MIN_DIRECTION, F.col("sum"))
     return (
         days.withColumn("position", position)
@@ -75,10 +77,20 @@ def monthly_travel(effort: DataFrame, max_move_km: float = math.inf) -> DataFram
             F.count("*").alias("n_days"),
             F.count(move).alias("n_moves"),
             F.round(sum_or_zero(move), 3).alias("distance_km"),
+            F.round(sum_or_zero(F.when(too_far, F.col("km"))), 3).alias("ignored_km"),
         )
     )
 
 
+def with_core_radius(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``core_km``: how far from their median place half of a key's ``hours`` are reached."""
+    for axis, part in sphere.direction().items():
+        cells = with_weighted_median(cells, keys, part, "hours", axis)
+    place = F.struct(*(part.alias(axis) for axis, part in sphere.direction().items()))
+    km = F.round(sphere.great_circle_km(place, F.struct("x", "y", "z")), 3)
+    return with_weighted_median(cells, keys, km, "hours", "core_km").drop("x", "y", "z")
+
+
 @job
 def vessel_trips(spark: SparkSession, data_dir: str, max_gap_days: int = 3) -> DataFrame:
     """Group each vessel's fishing days into trips, which a gap of more than some days ends."""
@@ -88,7 +100,7 @@ def vessel_trips(spark: SparkSession, data_dir: str, max_gap_days: int = 3) -> D
 @job
 def vessel_distance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the distance that each vessel travelled per month, as a measure of its costs."""
-    return monthly_travel(read_effort(spark, data_dir))
+    return monthly_travel(daily_visits(read_effort(spark, data_dir))).drop("ignored_km")
 
 
 @job
@@ -123,23 +135,32 @@ def effort_displacement(
 
 @job
 def fishing_range_shift(
-    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE
+    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, drop_shared_ids: bool = False
 ) -> DataFrame:
     """Show how far each vessel's fishing moved after the closure, and whether it spread out.
 
     A centre is the mean direction of a vessel's cells, weighted by hours. Its range is the root
-    mean square of the straight distances from their centre of mass. All vessels that fished in both
-    periods are listed, so that those not ``in_cohort`` show what shift is usual.
+    mean square of the straight distances from their centre of mass, which a few stray positions can
+    inflate. Its core is the radius that holds half of the hours, which they cannot. All vessels
+    that fished in both periods are listed, so those not ``in_cohort`` show what shift is usual.
     """
-    hours, closed = F.col("fishing_hours"), cohort.post(closure)
-    periods = {"before": F.when(~closed, hours), "after": F.when(closed, hours)}
-    vessels = (
+    closed = F.col("post")
+    cells = (
         cohort.read_fence(spark, data_dir, closure)
-        .tag(of_single_vessels(read_effort(spark, data_dir)), "left")
+        .tag(read_fleet_effort(spark, data_dir, drop_shared_ids).where("mmsi IS NOT NULL"), "left")
+        .groupBy("mmsi", cohort.post(closure), "lat", "lon")
+        .agg(sum_or_zero("fishing_hours").alias("hours"), F.count("inside").alias("inside_points"))
+    )
+    periods = {"before": ~closed, "after": closed}
+    weights = {when: F.when(then, F.col("hours")) for when, then in periods.items()}
+    cores = {f"{when}_core_km": F.when(then, F.col("core_km")) for when, then in periods.items()}
+    vessels = (
+        with_core_radius(cells, ["mmsi", "post"])
         .groupBy("mmsi")
         .agg(
-            F.some(F.col("inside").isNotNull() & ~closed).alias("in_cohort"),
-            *(sphere.centre_of_mass(weight).alias(name) for name, weight in periods.items()),
+            F.some((F.col("inside_points") > 0) & ~closed).alias("in_cohort"),
+            *(sphere.centre_of_mass(weight).alias(when) for when, weight in weights.items()),
+            *(F.max(core).alias(name) for name, core in cores.items()),
         )
     )
     measures = {"lat": sphere.latitude, "lon": sphere.longitude, "range_km": sphere.gyration_km}
@@ -148,6 +169,7 @@ def fishing_range_shift(
         "in_cohort",
         *(of(F.col(when)).alias(f"{when}_{m}") for when in periods for m, of in measures.items()),
         sphere.great_circle_km(F.col("before"), F.col("after")).alias("shift_km"),
+        *cores,
     ).where("shift_km IS NOT NULL")
 
 

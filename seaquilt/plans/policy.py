@@ -19,7 +19,7 @@ from seaquilt.operators.moments import t_test_p_value
 from seaquilt.operators.regression import STATISTICS, Model, Panel, indicators
 from seaquilt.operators.two_way import fit_two_way
 from seaquilt.plans import cohort
-from seaquilt.plans.fleet import of_single_vessels
+from seaquilt.plans.fleet import read_fleet_effort
 from seaquilt.plans.study import CLOSURE, RESIDENT_MONTHS, Closure
 from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
@@ -163,7 +163,11 @@ def difference_in_differences(
 
 @job
 def closure_event_study(
-    spark: SparkSession, data_dir: str, closure: Closure = CLOSURE, lead_quarters: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    closure: Closure = CLOSURE,
+    lead_quarters: int = 8,
+    drop_shared_ids: bool = False,
 ) -> DataFrame:
     """Trace the gap between displaced vessels and controls by quarter, from the rush onwards.
 
@@ -171,8 +175,9 @@ def closure_event_study(
     ``lead_quarters``, so that a rush ahead of the closure does not inflate the baseline. A vessel's
     months resemble each other, so ``p_value`` rests on errors that are clustered by vessel.
     """
-    sample = cohort.read_panel(spark, data_dir, closure).where("in_cohort OR eligible")
-    panel = Panel(of_single_vessels(sample), "hours", "mmsi", ["year", "month", "in_cohort"])
+    effort = read_fleet_effort(spark, data_dir, drop_shared_ids)
+    sample = cohort.panel_of(effort, data_dir, closure).where("in_cohort OR eligible")
+    panel = Panel(sample, "hours", "mmsi", ["year", "month", "in_cohort"])
     cells = panel.cells
     quarter = (cells["year"] - closure.year) * 4 + (cells["month"] - 1) // 3
     traced = sorted(set(quarter[quarter >= -lead_quarters]))

@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
-from seaquilt.operators.cell_cover import CellCover, grow_runs, scan_runs
+from seaquilt.operators.cell_cover import CellCover, grow_runs, nearest_runs, scan_runs
 from seaquilt.plans import study
-from seaquilt.plans.fleet import of_single_vessels
+from seaquilt.plans.fleet import read_fleet_effort
 from seaquilt.plans.geofence import (
     accepted_closures,
     means_around_start,
     newly_protected,
     site_cover,
 )
+from seaquilt.session import materialize
 from seaquilt.sources.effort import read_effort
 from seaquilt.sources.tables import read_table
 
 _HOURS = ("inside_before", "inside_after", "total_before", "total_after")
+_IDENTIFIED_FISHING = "mmsi IS NOT NULL AND fishing_hours > 0"
 
 
 def _outcome(min_drop: float) -> Column:
@@ -35,7 +37,8 @@ def _outcome(min_drop: float) -> Column:
         return F.col(f"{place}_after") < (1 - min_drop) * expected
 
     return (
-        F.when(F.col("n_vessels") == 0, "unfished")
+        F.when(F.col("on_grid").isNull(), "too_small")
+        .when(F.col("n_vessels") == 0, "unfished")
         .when(~fell("inside"), "unchanged")
         .when(fell("total"), "reduced")
         .otherwise("redistributed")
@@ -49,19 +52,20 @@ def effort_redistribution(
     first_year: int = study.FIRST_YEAR,
     last_year: int = study.LAST_YEAR,
     min_drop: float = 0.25,
+    drop_shared_ids: bool = False,
 ) -> DataFrame:
     """Tell for each newly protected site whether its fishing went on, moved elsewhere or ceased.
 
     A site's vessels are those that fished inside before its start. Their mean yearly hours are
     given inside it and in total, before and after. ``fleet_trend`` is the after-to-before ratio of
     all vessels that fished anywhere before that year. Hours count as fallen if they end up more
-    than ``min_drop`` below that trend.
+    than ``min_drop`` below that trend. A site that covers no cell centre is ``too_small`` for the
+    grid to tell whether it was fished.
     """
     polygons = read_table(spark, data_dir, "mpa_polygons")
     sites = newly_protected(polygons, first_year, last_year)
-    fishing = of_single_vessels(read_effort(spark, data_dir)).where(
-        F.col("year").between(first_year, last_year) & (F.col("fishing_hours") > 0)
-    )
+    fishing = read_fleet_effort(spark, data_dir, drop_shared_ids).where(_IDENTIFIED_FISHING)
+    fishing = fishing.where(F.col("year").between(first_year, last_year))
     cover = site_cover(polygons.join(sites, "wdpaid", "semi"))
     inside, anywhere = cover.inside_and_anywhere(fishing, ["mmsi", "year"], "fishing_hours")
     before, after = means_around_start("fishing_hours", first_year, last_year)
@@ -88,8 +92,9 @@ def effort_redistribution(
         sites.join(users, "wdpaid", "left")
         .fillna(0)
         .join(incumbents.groupBy("start_year").agg(trend), "start_year", "left")
-        .select(*sites.columns, "n_vessels", *_HOURS, "fleet_trend")
+        .join(cover.keys_on_grid().withColumn("on_grid", F.lit(True)), "wdpaid", "left")
         .withColumn("outcome", _outcome(min_drop))
+        .select(*sites.columns, "n_vessels", *_HOURS, "fleet_trend", "outcome")
     )
 
 
@@ -103,26 +108,31 @@ def mpa_spillover(
 ) -> DataFrame:
     """Test whether fishing gathered along the edge of each newly protected site.
 
-    One row per site and band with any fishing. Band 0 is the site, and each other band the cells
-    within its distance that no nearer band holds. The widest band is the local control: a nearer
-    one whose ``share_after`` exceeds its ``share_before`` gained on it. Sites too small to cover a
-    cell centre have no bands.
+    One row per site and band, fished or not. Band 0 is the cells whose centres the site covers, and
+    each other band the cells within its distance of those that no nearer band holds. A parcel too
+    small to cover a centre is measured from the cells that its outline lies in. The widest band is
+    the local control: a nearer one whose ``share_after`` exceeds its ``share_before`` gained on it.
     """
     polygons = read_table(spark, data_dir, "mpa_polygons")
     sites = newly_protected(polygons, first_year, last_year)
     key = sites.columns
-    runs = scan_runs(polygons.join(sites, "wdpaid").select("feature_id", *key, "geom"))
-    reaches = runs.drop("feature_id").withColumn("band_km", F.explode(F.lit([0, *bands_km])))
+    parcels = polygons.join(sites, "wdpaid").select("feature_id", *key, "geom")
+    covered, each_band = materialize(scan_runs(parcels)), F.explode(F.lit(sorted({0, *bands_km})))
+    beside = nearest_runs(parcels.join(covered, "feature_id", "anti"))
+    reaches = covered.withColumn("band_km", each_band).unionByName(
+        beside.withColumn("band_km", each_band).where("band_km > 0")
+    )
     fishing = read_effort(spark, data_dir).where(
         F.col("year").between(first_year, last_year) & (F.col("fishing_hours") > 0)
     )
     before, after = means_around_start("hours", first_year, last_year)
-    bands = (
+    fished = (
         CellCover.of_runs(grow_runs(reaches, "band_km"), key, least=["band_km"])
         .tag_totals(fishing, ["year"], hours=F.sum("fishing_hours"))
         .groupBy(*key, "band_km")
         .agg(before.alias("before_hours"), after.alias("after_hours"))
     )
+    bands = sites.withColumn("band_km", each_band).join(fished, [*key, "band_km"], "left").fillna(0)
     return bands.selectExpr(
         "*",
         "try_divide(before_hours, sum(before_hours) OVER (PARTITION BY wdpaid)) AS share_before",
@@ -132,7 +142,7 @@ def mpa_spillover(
 
 @job
 def proposed_closure_exposure(
-    spark: SparkSession, data_dir: str, min_share: float = 0.1
+    spark: SparkSession, data_dir: str, min_share: float = 0.1, drop_shared_ids: bool = False
 ) -> DataFrame:
     """Show whether each proposed closure would cost many vessels a little or a few a lot.
 
@@ -140,7 +150,7 @@ def proposed_closure_exposure(
     dependent from ``min_share`` on, and ``dependent_hours`` is what such vessels would lose.
     """
     closures = accepted_closures(spark, data_dir)
-    fishing = of_single_vessels(read_effort(spark, data_dir)).where("fishing_hours > 0")
+    fishing = read_fleet_effort(spark, data_dir, drop_shared_ids).where(_IDENTIFIED_FISHING)
     cover = CellCover.of(closures, ["outline_id"])
     inside, anywhere = cover.inside_and_anywhere(fishing, ["mmsi"], "fishing_hours")
     share = F.col("fishing_hours") / F.col("worldwide_hours")

@@ -15,7 +15,7 @@ from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, scan_runs
 from seaquilt.operators.evaluation import spread
 from seaquilt.operators.features import explode_pieces
-from seaquilt.operators.spatial_join import PolygonLayer
+from seaquilt.operators.spatial_join import SLIVER_KM2, PolygonLayer
 from seaquilt.plans import study
 from seaquilt.plans.coverage import read_footprints, with_united_protection
 from seaquilt.plans.effort import mean_yearly_hours
@@ -27,9 +27,6 @@ from seaquilt.sources.effort import read_effort
 
 UNIT_KEY = ["ecoregion", "south", "west"]
 
-# A unit with a smaller share of open water than this is as good as protected.
-_MIN_OPEN_SHARE = 0.01
-
 
 def planning_units(seas: DataFrame, degrees: float) -> DataFrame:
     """The parts into which a grid of squares cuts each sea, named by the square's corner."""
@@ -98,7 +95,7 @@ def rank_units(units: DataFrame) -> DataFrame:
     rank = F.row_number().over(_ecoregion().orderBy(*preference, distance, "south", "west"))
     return (
         units.withColumn("added_km2", F.col("area_km2") - F.col("protected_km2"))
-        .where(added > _MIN_OPEN_SHARE * F.col("area_km2"))
+        .where(added > SLIVER_KM2)
         .withColumn("seed", seed)
         .withColumn("rank", rank)
         .drop("seed")

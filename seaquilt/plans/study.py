@@ -45,10 +45,8 @@ AMBITIOUS_TARGET = 0.3
 
 # A vessel that fished inside a site in this many months depended on it.
 RESIDENT_MONTHS = 3
-# No fishing vessel gets this far from one day to the next. Such a move is a position error.
-MAX_MOVE_KM = 1000.0
-# Ids that many boats send at once, as found by the job shared_vessel_ids.
-PLACEHOLDER_IDS = (888888888,)
+# No fishing vessel gets this far within one day.
+MAX_DAILY_KM = 1000.0
 
 
 class Closure(NamedTuple):

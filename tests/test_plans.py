@@ -5,7 +5,7 @@ import re
 import pytest
 
 from seaquilt.operators.evaluation import lookup_side
-from seaquilt.plans import cohort, coverage, effort, geofence, movement, zones
+from seaquilt.plans import cohort, costs, coverage, effort, geofence, movement, zones
 from seaquilt.plans.study import CLOSURE
 from seaquilt.sources.effort import read_effort
 from tests.support import box, polygon, report, tuples, write_daily_files, write_tables
@@ -62,6 +62,17 @@ def test_the_panel_takes_one_scan_of_the_archive_and_no_python(spark, data_dir,
     assert "Python" not in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [movement.vessel_trips, costs.fuel_cost_effect, effort.effort_quality_report]
+)
+def test_a_job_with_two_branches_scans_the_archive_once(spark, data_dir, plan_of, monkeypatch, job):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda f: plans.append(plan_of(f)) or checkpoint(f))
+    plans.append(plan_of(job(spark, data_dir)))
+    assert "".join(plans).count("FileScan parquet [date") == 1
+
+
 def test_a_cover_is_broadcast_only_if_it_measures_small(spark, data_dir, plan_of, settings):
     def keyed_join():
         plan = plan_of(geofence.all_mpa_vessel_months(spark, data_dir))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from seaquilt.functions.periods import day_set, days_in_set
 from seaquilt.plans import cohort, costs, fleet, movement, policy, redistribution
-from seaquilt.plans.study import CLOSURE, PLACEHOLDER_IDS
+from seaquilt.plans.study import CLOSURE
 from tests.support import box, frame, polygon, report, tuples, write_tables
 
-PLACEHOLDER = PLACEHOLDER_IDS[0]
 TWO_YEARS = {"first_year": 2013, "last_year": 2014}
 
 
@@ -34,19 +33,21 @@ def km_between(a, b):
 def test_fishing_goes_on_moves_or_ceases(spark, tmp_path):
     sites = [(site, 2014, box(site * 10, 0, site * 10 + 1, 1)) for site in (1, 1, 2, 3, 4)]
     sites += [(5, 2014, None), (6, 0, box(10, 0, 11, 1)), (7, 2013, box(10, 0, 11, 1))]
+    sites += [(8, 2014, box(10.01, 0.01, 10.02, 0.02))]
     before = [(10, 1, 10), (20, 2, 10), (30, 3, 10)]
-    before += [(40, 1, 0), (40, None, 5), (40, PLACEHOLDER, 5)]
+    before += [(40, 1, 0), (40, None, 5), (40, 8, 5), (-100, 8, 5)]
     after = [(10, 1, 12), (-50, 2, 6), (-50, 2, 6), (30, 3, None), (40, 9, 70)]
     lines = [report("2013-05-01", 0, *row) for row in before]
     lines += [report("2014-05-01", 0, *row) for row in after]
     data_dir = write_tables(tmp_path, effort_raw=lines, mpa_polygons=parcels(*sites))
-    table = redistribution.effort_redistribution(spark, data_dir, **TWO_YEARS)
+    table = redistribution.effort_redistribution(spark, data_dir, **TWO_YEARS, drop_shared_ids=True)
     assert sorted(table.drop("start_year").collect()) == [
         (1, 1, 10, 12, 10, 12, 0.8, "unchanged"),
         (2, 1, 10, 0, 10, 12, 0.8, "redistributed"),
         (3, 1, 10, 0, 10, 0, 0.8, "reduced"),
         (4, 0, 0, 0, 0, 0, 0.8, "unfished"),
-        (5, 0, 0, 0, 0, 0, 0.8, "unfished"),
+        (5, 0, 0, 0, 0, 0, 0.8, "too_small"),
+        (8, 0, 0, 0, 0, 0, 0.8, "too_small"),
     ]
 
 
@@ -56,36 +57,43 @@ def test_spillover_bands_match_distances_to_every_cell_of_a_site(spark, tmp_path
         (site, 2014, box(x / 10, y / 10, x / 10 + 0.25, y / 10 + 0.25))
         for site, (y, x) in corners.items()
     ]
-    sites.append((3, 2014, box(179.01, 60.01, 179.02, 60.02)))
+    sites += [(3, 2014, box(179.11, 60.01, 179.12, 60.02)), (4, 2014, None)]
     places = product(range(588, 616, 2), [*range(1770, 1800, 3), *range(-1800, -1775, 3)])
     cells = {(y / 10, x / 10): 1 + (y + x) % 7 for y, x in places}
     lines = [report(f"{2013 + n % 2}-01-01", *cell, None, n) for cell, n in cells.items()]
     data_dir = write_tables(tmp_path, effort_raw=lines, mpa_polygons=parcels(*sites))
 
     expected = Counter()
-    for (site, (y, x)), (cell, hours) in product(corners.items(), cells.items()):
-        own = [((y + i) / 10, (x + j) / 10) for i, j in product(range(3), repeat=2)]
-        km = min(km_between(cell, other) for other in own)
+    centres = {
+        site: [((y + i) / 10, (x + j) / 10) for i, j in product(range(3), repeat=2)]
+        for site, (y, x) in corners.items()
+    }
+    centres[3] = [(60, 179.1)]
+    for (site, own), (cell, hours) in product(centres.items(), cells.items()):
+        km, bands = min(km_between(cell, other) for other in own), (0, 25, 100)[site == 3 :]
         if km <= 100:
-            expected[site, min(band for band in (0, 25, 100) if km <= band), hours % 2] += hours
+            expected[site, min(band for band in bands if km <= band), hours % 2] += hours
     rows = redistribution.mpa_spillover(spark, data_dir, **TWO_YEARS).collect()
-    assert {(row.wdpaid, row.band_km) for row in rows} == {key[:2] for key in expected}
+    assert sorted((row[0], row[2]) for row in rows) == [*product(range(1, 5), (0, 25, 100))]
     for site, _, band, before, after, _, share_after in rows:
         assert (before, after) == (expected[site, band, 0], expected[site, band, 1])
         around_site = sum(expected[site, km, 1] for km in (0, 25, 100))
-        assert share_after == pytest.approx(after / around_site)
+        assert share_after == (None if site == 4 else pytest.approx(after / around_site))
 
 
-def test_exposure_is_measured_against_worldwide_hours(spark, tmp_path):
+def test_exposure_is_measured_against_worldwide_hours(spark, tmp_path, caplog):
     outlines = {1: box(0, 0, 1, 1), 2: box(5, 5, 6, 6), 3: [(0, 0), (1, 1)]}
     vertices = [(n, 0, seq, *xy) for n, ring in outlines.items() for seq, xy in enumerate(ring)]
-    rows = [(0, 1, 1), (9, 1, 19), (1, 2, 3), (9, 2, 1), (0, 3, 0), (0, PLACEHOLDER, 8)]
+    rows = [(0, 1, 1), (9, 1, 19), (1, 2, 3), (9, 2, 1), (0, 3, 0), (0, 8, 8), (90, 8, 12)]
     lines = [report("2014-01-01", 0, *row) for row in rows]
     data_dir = write_tables(tmp_path, effort_raw=lines, outline_vertices=vertices)
     assert sorted(redistribution.proposed_closure_exposure(spark, data_dir).collect()) == [
-        (1, 2, 1, 3, 0.4, 0.75),
+        (1, 3, 2, 11, pytest.approx(0.4), 0.75),
         (2, 0, 0, 0, 0, 0),
     ]
+    cleaned = redistribution.proposed_closure_exposure(spark, data_dir, drop_shared_ids=True)
+    assert min(cleaned.collect()) == (1, 2, 1, 3, 0.4, 0.75)
+    assert "set aside 1 shared vessel ids with 2 rows and 20 hours" in caplog.text
 
 
 def test_an_id_is_shared_only_if_it_is_mostly_in_two_places(spark, tmp_path):
@@ -98,6 +106,7 @@ def test_an_id_is_shared_only_if_it_is_mostly_in_two_places(spark, tmp_path):
 
 def test_a_vessel_that_skips_a_year_leaves_and_enters_again(spark, tmp_path):
     years = [(1, 2012, 5), (1, 2014, 7), (2, 2012, None), (2, 2013, 2), (2, 2014, 1)]
+    years += [(None, 2013, 4), (None, 2014, 6)]
     lines = [report(f"{year}-01-01", 0, 0, mmsi, hours) for mmsi, year, hours in years]
     table = fleet.fleet_turnover(spark, write_tables(tmp_path, effort_raw=lines), last_year=2014)
     assert tuples(table, "year", "status", "change") == {
@@ -105,6 +114,8 @@ def test_a_vessel_that_skips_a_year_leaves_and_enters_again(spark, tmp_path):
         (2013, "stayed", 2),
         (2014, "entered", 7),
         (2014, "stayed", -1),
+        (2013, "unidentified", 4),
+        (2014, "unidentified", 2),
     }
 
 
@@ -126,7 +137,16 @@ def test_a_range_is_weighted_by_hours_and_crosses_the_antimeridian(spark, tmp_pa
     (row,) = movement.fishing_range_shift(spark, data_dir).collect()
     spread, shift = 6371 * math.sin(math.radians(2)), km_between((0, -179), (0, 170))
     assert row[:2] == (1, True)
-    assert row[2:] == pytest.approx((0, -179, spread, 0, 170, 0, shift), abs=1e-3)
+    assert row[2:9] == pytest.approx((0, -179, spread, 0, 170, 0, shift), abs=1e-3)
+
+
+def test_a_stray_position_inflates_the_range_but_not_the_core(spark, tmp_path):
+    ground = [(0, 10, 1, 3), (0, 11, 1, 4), (0, 13, 1, 3)]
+    lines = [report(day, *row) for day in ("2014-01-01", "2015-01-01") for row in ground]
+    lines.append(report("2015-01-02", 40, -120, 1, 1))
+    row = movement.fishing_range_shift(spark, write_tables(tmp_path, effort_raw=lines)).first()
+    assert row.after_range_km > 20 * row.before_range_km
+    assert row.before_core_km == row.after_core_km == 111.195
 
 
 @pytest.mark.parametrize(

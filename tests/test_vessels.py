@@ -5,7 +5,17 @@ import pytest
 from seaquilt.plans import cohort, costs, movement
 from seaquilt.plans.study import CLOSURE
 from tests.brute_force import dummies, least_squares
-from tests.support import SCHEMAS, box, frame, polygon, report, to_pandas, tuples, write_tables
+from tests.support import (
+    SCHEMAS,
+    assert_same_rows,
+    box,
+    frame,
+    polygon,
+    report,
+    to_pandas,
+    tuples,
+    write_tables,
+)
 
 PARCELS = [
     {"feature_id": 1, "wdpaid": CLOSURE.site, "geom": polygon(box(-175, -5, -160, -1))},
@@ -73,16 +83,33 @@ def test_fuel_follows_size_and_activity(spark):
     register += [(4, "", "seine", None, 0), (5, "", "trawl", None, None)]
     travel = spark.range(1, 7).selectExpr("id AS mmsi", "10D AS hours", "180D AS distance_km")
     model = costs.FuelModel(kw_at_one_ton=10, tonnage_exponent=0.5, fishing_load=0.25)
-    rows = costs.with_fuel_cost(travel, frame(spark, register, SCHEMAS["vessels"]), model)
+    vessels = frame(spark, register, f"{SCHEMAS['vessels']}, engine_kw double")
+    rows = costs.with_fuel_cost(travel, vessels, model)
     rows = to_pandas(rows).sort_values("mmsi")
     assert list(rows["size_source"]) == ["tonnage", "tonnage", "length", "gear", "fleet", "fleet"]
     assert list(rows["engine_kw"]) == pytest.approx([100, 400, 300, 200, 200, 200])
     assert list(rows["fuel_cost_usd"]) == pytest.approx(list(rows["engine_kw"] * 10 * 210e-6 * 750))
 
 
+def test_a_long_move_counts_unless_a_limit_is_given(spark, tmp_path):
+    lines = [report(f"2014-01-0{day}", 0, lon, 1, 4) for day, lon in [(1, 0), (2, 13.5), (3, 14.5)]]
+    data_dir = write_tables(
+        tmp_path, effort_raw=lines, vessel_engines=[(1, 1000)], fuel_prices=[(201401, 500)]
+    )
+    model = costs.FuelModel(fishing_load=0.5, steaming_load=1, steaming_kmh=10, grams_per_kwh=200)
+    columns = "size_source", "distance_km", "ignored_km", "fuel_cost_usd", "market_cost_usd"
+    for limit, km, ignored in [(None, 1612.326, 0), (1000, 111.195, 1501.132)]:
+        result = costs.fuel_cost_effect(spark, data_dir, model=model, max_move_km=limit)
+        tonnes = 0.2 * (12 * 0.5 + km / 10)
+        expected = "reported", km, ignored, tonnes * 750, tonnes * 500
+        assert result.select(*columns).collect() == [pytest.approx(expected)]
+
+
 def test_fuel_costs_cover_the_panel_and_compare_its_periods(spark, data_dir):
     rows = to_pandas(costs.fuel_cost_effect(spark, data_dir))
     assert len(rows) == cohort.read_panel(spark, data_dir, CLOSURE).count()
+    travel = movement.vessel_distance_monthly(spark, data_dir).drop("n_days", "n_moves")
+    assert_same_rows(rows[travel.columns], travel, atol=0.002)
     assert rows["fuel_cost_usd"].between(0, 1e9).all()
     means = rows.pivot_table("fuel_cost_usd", "mmsi", "post")
     expected = rows["mmsi"].map(means[True] - means[False])
@@ -90,7 +117,9 @@ def test_fuel_costs_cover_the_panel_and_compare_its_periods(spark, data_dir):
 
 
 def test_effects_on_distance_and_fuel(spark, data_dir):
-    rows = to_pandas(costs.read_fuel_costs(spark, data_dir, CLOSURE, costs.FuelModel()))
+    travel = costs.read_travel(spark, data_dir, CLOSURE)
+    fleet = costs.read_register(spark, data_dir)
+    rows = to_pandas(costs.with_fuel_cost(travel, fleet, costs.FuelModel()))
     before, after = rows[rows["in_cohort"]].groupby("post")["distance_km"].mean()
     simplest = "sample = 'all' AND model = 1 AND term = 'post'"
     effect = costs.distance_effect(spark, data_dir).where(simplest).first()
