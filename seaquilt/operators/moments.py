@@ -39,7 +39,13 @@ def sum_arrays(
     summed = partial.groupBy("position").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(sum(sizes))
     total[summed["position"].to_numpy()] = summed["value"].to_numpy()
-    return [part.reshape(shape) for part, shape in zip(np.split(total, np.cumsum(sizes)), shapes)]
+    return unflatten(total, shapes)
+
+
+def unflatten(values: np.ndarray, shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
+    """The arrays of the given shapes whose values follow each other."""
+    parts = np.split(values, np.cumsum([math.prod(shape) for shape in shapes]))
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
 def independent_columns(gram: np.ndarray, scale: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ only matrices of that width are collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
@@ -73,23 +73,8 @@ class Panel:
     """
 
     def __init__(self, rows: DataFrame, outcome: str, unit: str, by: Sequence[str]):
-        observation = F.struct(*by, F.xxhash64(*by).alias("cell"), F.col(outcome).alias("y"))
-        units = rows.groupBy(unit).agg(F.collect_list(observation).alias("observations"))
-        label = F.col(unit).cast("string").alias("unit")
-        self._units = materialize(units.select(label, "observations"))
-        summary = (
-            self._units.select("unit", F.inline("observations"))
-            .groupBy("cell", *by)
-            .agg(
-                F.count("*").alias("n"),
-                F.avg("y").alias("mean"),
-                F.var_pop("y").alias("variance"),
-                F.min("y").alias("least"),
-                F.max("y").alias("greatest"),
-                F.min("unit").alias("first_unit"),
-                F.max("unit").alias("last_unit"),
-            )
-        )
+        self._units = materialize(unit_rows(rows, outcome, unit, by))
+        summary = cell_summary(self._units, by)
         cells = summary.orderBy("cell").take(MAX_CELLS + 1)
         self._cells = pd.DataFrame(cells, columns=summary.columns)
         if len(self._cells) > MAX_CELLS:
@@ -100,22 +85,87 @@ class Panel:
         """Fit models with non-empty samples."""
         if not models:
             return []
-        layouts = [self._layout(model) for model in models]
-        moments = self._moments(layouts)
-        settled = [
-            self._pool_dependent_units(layout, gram) if model.unit_effects == "last" else layout
-            for model, layout, gram in zip(models, layouts, moments)
+        estimation = Estimation(self._cells, models)
+        moments = sum_arrays(self._units, *estimation.moment_pass())
+        if estimation.pool_dependent_units(moments):
+            moments = sum_arrays(self._units, *estimation.moment_pass())
+        estimation.solve(moments)
+        return estimation.fits(sum_arrays(self._units, *estimation.error_pass()))
+
+
+def unit_rows(
+    rows: DataFrame, outcome: str, unit: str, by: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``unit`` of each panel that the ``keys`` tell apart, with its observations."""
+    observation = F.struct(*by, F.xxhash64(*by).alias("cell"), F.col(outcome).alias("y"))
+    units = rows.groupBy(*keys, unit).agg(F.collect_list(observation).alias("observations"))
+    return units.select(*keys, F.col(unit).cast("string").alias("unit"), "observations")
+
+
+def cell_summary(units: DataFrame, by: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    return (
+        units.select(*keys, "unit", F.inline("observations"))
+        .groupBy(*keys, "cell", *by)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("y").alias("mean"),
+            F.var_pop("y").alias("variance"),
+            F.min("y").alias("least"),
+            F.max("y").alias("greatest"),
+            F.min("unit").alias("first_unit"),
+            F.max("unit").alias("last_unit"),
+        )
+    )
+
+
+class Pass(NamedTuple):
+    """The arrays to add up over all batches of :func:`unit_rows`, and their shapes."""
+
+    summands: Callable[[pa.RecordBatch], list[np.ndarray]]
+    shapes: list[tuple[int, ...]]
+
+
+class Estimation:
+    """The algebra between the passes over one panel, whose :func:`cell_summary` is in cell order.
+
+    Take the moments, pool units, take them again if any were pooled, solve, and take the errors.
+    """
+
+    def __init__(self, cells: pd.DataFrame, models: Sequence[Model]):
+        self._cells, self._models = cells, models
+        self._layouts = [self._layout(model) for model in models]
+        self._solutions: list[_Solution] = []
+
+    def moment_pass(self) -> Pass:
+        """Per model, the inner products of its columns and, last, the outcome."""
+        layouts = self._layouts
+
+        def products(batch: pa.RecordBatch) -> list[np.ndarray]:
+            return [values.T @ values for values, *_ in (layout.rows(batch) for layout in layouts)]
+
+        return Pass(products, [(len(layout.terms) + 1,) * 2 for layout in layouts])
+
+    def pool_dependent_units(self, moments: Sequence[np.ndarray]) -> bool:
+        """Settle which units keep an indicator, and tell whether any has lost it."""
+        before = self._layouts
+        self._layouts = [
+            self._pooled(layout, gram) if model.unit_effects == "last" else layout
+            for model, layout, gram in zip(self._models, before, moments)
         ]
-        if any(new.pooled != old.pooled for new, old in zip(settled, layouts)):
-            moments = self._moments(settled)
+        return any(new.pooled != old.pooled for new, old in zip(self._layouts, before))
+
+    def solve(self, moments: Sequence[np.ndarray]) -> None:
+        self._solutions = list(map(self._solve, self._layouts, moments))
 
-        solutions = [self._solve(layout, gram) for layout, gram in zip(settled, moments)]
-        sums = sum_arrays(
-            self._units,
+    def error_pass(self) -> Pass:
+        solutions = self._solutions
+        return Pass(
             lambda batch: [part for solution in solutions for part in solution.errors(batch)],
             [shape for solution in solutions for shape in ((3,), (4, len(solution.estimates)))],
         )
-        return list(map(self._report, models, solutions, sums[::2], sums[1::2]))
+
+    def fits(self, errors: Sequence[np.ndarray]) -> list[Fit]:
+        return list(map(self._report, self._models, self._solutions, errors[::2], errors[1::2]))
 
     def _layout(self, model: Model) -> _Layout:
         design = model.design.sort_index().astype(float)
@@ -132,14 +182,6 @@ class Panel:
         layout = layout.with_columns(independent_columns(gram, gram.diagonal()))
         return replace(layout, pooled=(cells["first_unit"].min(),))
 
-    def _moments(self, layouts: Sequence[_Layout]) -> list[np.ndarray]:
-        """Per model, the inner products of its columns and, last, the outcome."""
-
-        def products(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return [values.T @ values for values, *_ in (layout.rows(batch) for layout in layouts)]
-
-        return sum_arrays(self._units, products, [(len(lay.terms) + 1,) * 2 for lay in layouts])
-
     def _sample(self, layout: _Layout) -> pd.DataFrame:
         return self._cells[self._cells["cell"].isin(layout.cells)]
 
@@ -147,7 +189,7 @@ class Panel:
         scale = self._sample(layout)["n"].to_numpy() @ layout.design**2
         return independent_columns(gram[:-1, :-1], scale)
 
-    def _pool_dependent_units(self, layout: _Layout, gram: np.ndarray) -> _Layout:
+    def _pooled(self, layout: _Layout, gram: np.ndarray) -> _Layout:
         """Drop the unit indicators that depend on earlier columns.
 
         Each combination of terms that is constant within every unit costs the last unit on which

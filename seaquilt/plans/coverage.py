@@ -11,13 +11,16 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions.projection import strip_km2
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import pack_runs, scan_runs
-from seaquilt.operators.spatial_join import PolygonLayer
+from seaquilt.operators.dissolve import dissolve
+from seaquilt.operators.features import explode_pieces
+from seaquilt.operators.spatial_join import PolygonLayer, beyond_sliver
 from seaquilt.operators.tiled_union import TiledUnion
 from seaquilt.plans import study
 from seaquilt.plans.layers import publish_layer
 from seaquilt.plans.protected_areas import PIECE_KEY, footprints, read_sites, unrepaired_footprints
 from seaquilt.plans.zones import ZONE_KEY, national_seas, read_zones
-from seaquilt.session import concurrently
+from seaquilt.session import concurrently, materialize
+from seaquilt.sources.tables import read_layer
 
 
 def read_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,3 +210,27 @@ def protection_by_region(
             F.sum(F.greatest(area * target - protected, F.lit(0.0))).alias("shortfall_km2"),
         )
     )
+
+
+@job
+def mpa_land_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of each mapped site is land rather than sea.
+
+    A site is the union of its parcels and land that of all countries, so overlaps count once.
+    ``land_share`` is null for a site without area.
+    """
+
+    def united(table: str, keys: Sequence[str]) -> DataFrame:
+        return dissolve(read_layer(spark, data_dir, table), keys)
+
+    sites, land = concurrently(
+        spark,
+        lambda: materialize(united("mpa_polygons", ["wdpaid"])),
+        lambda: PolygonLayer(explode_pieces(united("world_countries", [])).select("geom")),
+    )
+    ashore = land.clip(explode_pieces(sites)).groupBy("wdpaid")
+    return (
+        sites.join(ashore.agg(F.sum("area_km2").alias("land_km2")), "wdpaid", "left")
+        .select("wdpaid", beyond_sliver("area_km2"), beyond_sliver("land_km2"))
+        .withColumn("land_share", F.try_divide("land_km2", "area_km2"))
+    )

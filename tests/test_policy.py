@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from seaquilt.operators import grouped_regression, two_way
 from seaquilt.operators.moments import t_test_p_value
 from seaquilt.operators.regression import MAX_CELLS, STATISTICS, Model, Panel
 from seaquilt.operators.two_way import NotConverged, fit_two_way
-from seaquilt.plans import costs, policy
+from seaquilt.plans import costs, policy, site_studies
 from seaquilt.plans.cohort_sql import COHORT_CTE, CONTROLS_CTE, RESIDENT_VESSELS, VESSEL_MONTH_PANEL
 from seaquilt.plans.effort_sql import EFFORT_CTE
-from seaquilt.plans.study import CLOSURE, PLACEHOLDER_IDS
+from seaquilt.plans.study import CLOSURE
 from tests.brute_force import dummies, least_squares
 from tests.support import assert_same_rows, frame, tuples
 
@@ -142,7 +143,7 @@ def test_effect_by_dependence(spark, data_dir, duck, comparison):
 
 
 def test_event_study_with_errors_clustered_by_vessel(spark, data_dir, comparison):
-    rows = comparison[~comparison["mmsi"].isin(PLACEHOLDER_IDS)].eval("period = year * 100 + month")
+    rows = comparison.eval("period = year * 100 + month")
     quarter = (rows["year"] - 2015) * 4 + (rows["month"] - 1) // 3
     columns = {"intercept": np.ones(len(rows))} | dummies(rows, "mmsi") | dummies(rows, "period")
     columns |= {value: rows["in_cohort"] & (quarter == value) for value in range(-8, 8)}
@@ -165,12 +166,37 @@ def test_search_time_effect(spark, data_dir, duck, comparison):
         f"""WITH {EFFORT_CTE}
         SELECT mmsi, year, month,
                count(DISTINCT date) - count(DISTINCT date) FILTER (fishing_hours > 0) AS hours
-        FROM effort WHERE mmsi NOT IN {list(PLACEHOLDER_IDS)} GROUP BY ALL"""
+        FROM effort WHERE mmsi IS NOT NULL GROUP BY ALL"""
     ).df()
     expected = against_controls(comparison.drop(columns="hours").merge(search_days))
     assert_same_rows(costs.search_time_effect(spark, data_dir), expected, **CLOSE)
 
 
+def test_idle_hours_effect(spark, data_dir, duck, comparison):
+    idle = duck.sql(
+        f"""WITH {EFFORT_CTE},
+        fished AS (SELECT mmsi, date, sum(fishing_hours) AS fished FROM effort GROUP BY ALL)
+        SELECT mmsi, year(date) AS year, month(date) AS month, year(date) >= 2015 AS post,
+               sum(greatest(hours_at_sea - coalesce(fished, 0), 0)) AS hours
+        FROM (SELECT DISTINCT * FROM sea_days) LEFT JOIN fished USING (mmsi, date)
+        WHERE hours_at_sea BETWEEN 0 AND 24 GROUP BY ALL"""
+    ).df()
+    expected = against_controls(comparison[["mmsi", "in_cohort"]].drop_duplicates().merge(idle))
+    assert_same_rows(costs.idle_hours_effect(spark, data_dir), expected, **CLOSE)
+
+
+def test_each_site_gets_its_own_fit_even_across_blocks(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(grouped_regression, "UNITS_PER_BLOCK", 2)
+    panels = [*map(sparse_panel, range(6)), sparse_panel(5).query("post == in_cohort")]
+    panels += [sparse_panel(0)[:1]]
+    tables = (before_after(rows).assign(wdpaid=site) for site, rows in enumerate(panels))
+    expected = pd.concat(tables).query("sample == 'all' and term == 'post'")
+    expected = expected.drop(columns=["sample", "term"])
+    samples = pd.concat(rows.assign(wdpaid=site) for site, rows in enumerate(panels))
+    actual = site_studies.site_effects(spark.createDataFrame(samples.assign(start_year=2015)))
+    assert_same_rows(actual.select(*expected), expected, **CLOSE)
+
+
 def test_errors_of_a_case_worked_by_hand(spark):
     rows = [(unit, unit > 3, hours) for unit, hours in enumerate([10, 12, 14, 20, 4, 6, 11])]
     panel = Panel(frame(spark, rows, "id int, post boolean, hours double"), "hours", "id", ["post"])
@@ -230,7 +256,10 @@ def two_fleets():
     return rows.eval("explained = unit % 2 + place % 3\ntwice = 2 * x\nzero = 0")
 
 
-def test_two_way_fit_drops_dependent_terms(spark, two_fleets, as_on_a_cluster):
+@pytest.mark.parametrize("group_visits", [10**6, 40])
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_two_way_fit_drops_dependent_terms(spark, two_fleets, monkeypatch, group_visits):
+    monkeypatch.setattr(two_way, "_MAX_GROUP_VISITS", group_visits)
     terms = ["explained", "x", "twice", "zero"]
     fit = fit_two_way(spark.createDataFrame(two_fleets), "y", terms, "unit", "place")
     effects = {"intercept": 1} | dummies(two_fleets, "unit") | dummies(two_fleets, "place")

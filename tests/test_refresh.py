@@ -6,6 +6,7 @@ import pytest
 from seaquilt.functions.projection import EQUAL_AREA
 from seaquilt.plans import policy
 from seaquilt.plans.refresh import study_refresh
+from seaquilt.plans.site_studies import closure_study_by_site
 from seaquilt.plans.study import CLOSURE
 from seaquilt.sources.tables import MissingColumns
 from tests.support import box, polygon, report, tuples, write_tables
@@ -59,6 +60,13 @@ def test_only_unfinished_or_outdated_products_are_rebuilt(spark, tmp_path, monke
         assert tuples(study_refresh(spark, data_dir, out_dir)) == PRODUCTS
         assert finished(out_dir) - before_stop == {("policy_effect", "v00000002")}
 
+    before_options = finished(out_dir)
+    rows = tuples(study_refresh(spark, data_dir, out_dir, CLOSURE._replace(site=7), year=2015))
+    assert {("annual_effort_raster", 1, 4), ("vessels_inside_area", 0, None)} <= rows
+    assert {name for name, _ in finished(out_dir) - before_options} == {
+        *("annual_effort_raster", "vessel_activity", "vessels_inside_area", "policy_effect")
+    }
+
     write_tables(data_dir, **WORLD | {"effort_raw": WORLD["effort_raw"][:1]})
     assert ("mean_yearly_effort", 1, 2) in tuples(study_refresh(spark, data_dir, out_dir))
 
@@ -70,3 +78,24 @@ def test_nothing_is_written_if_an_input_lacks_a_column(spark, tmp_path):
     with pytest.raises(MissingColumns, match="iso_a3"):
         study_refresh(spark, data_dir, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_a_site_study_is_rebuilt_as_far_as_its_sites_or_years_change(spark, tmp_path):
+    sites = [
+        {"feature_id": n, "wdpaid": n, "status_yr": 2014, "geom": polygon(box(n, 0, n + 0.5, 1))}
+        for n in (1, 2)
+    ]
+    months = [(2012, 1, 0), (2013, 9, 4), (2014, 2, 11)]
+    lines = [report(f"{year}-01-01", 0, lon, 7, hours) for year, lon, hours in months]
+    data_dir, out_dir = write_tables(tmp_path, effort_raw=lines, mpa_polygons=sites), tmp_path / "o"
+
+    def simplest(chosen):
+        table = closure_study_by_site(spark, data_dir, out_dir, chosen).where("model = 1")
+        return table.selectExpr("wdpaid", "start_year", "round(estimate, 9)", "n").collect()
+
+    assert simplest([(1, 2014), (2, 2014)]) == [(1, 2014, 9, 3)]
+    before = finished(out_dir)
+    assert simplest([[2, 2014], [1, 2013]]) == [(1, 2013, 7.5, 3)]
+    rebuilt = {name for name, _ in finished(out_dir) - before}
+    assert rebuilt == {"site_cohorts", "site_samples", "site_effects"}
+    assert simplest([]) == []
