@@ -29,14 +29,12 @@ def hash128(*values: Column) -> Column:
 def doc_key(id_col: str, text_col: str) -> Column:
     """A join key that is never null and tells apart different texts under one id.
 
-    Keys sort by ``id``, with null last.
+    Keys sort by ``id``, with null last. They have the type that they get back from Parquet, or else
+    a join would cast them, and a grouping next to it would shuffle the texts a second time.
     """
     doc_id = F.col(id_col).cast("long")
-    return F.struct(
-        doc_id.isNull().alias("no_id"),
-        doc_id.alias("id"),
-        F.xxhash64(text_of(text_col)).alias("text_hash"),
-    )
+    parts = F.struct(doc_id.isNull(), doc_id, F.xxhash64(text_of(text_col)))
+    return parts.cast("struct<no_id boolean, id long, text_hash long>")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
