@@ -51,7 +51,7 @@ def on_tiles(frame: DataFrame, box: str, sides: Sequence[float]) -> DataFrame:
     size = f"least(greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin), {sides[-1]}D)"
 
     def span(axis: str) -> Column:
-        first, last = f"floor({box}.{axis}min / _side)", f"floor({box}.{axis}max / _side)"
+        first, last = _tile_index(f"{box}.{axis}min"), _tile_index(f"{box}.{axis}max")
         return F.expr(f"explode(sequence({first}, {last}))")
 
     return (
@@ -69,5 +69,10 @@ def meet_in_tile(a: str, b: str) -> Column:
     x, y = f"greatest({a}.xmin, {b}.xmin)", f"greatest({a}.ymin, {b}.ymin)"
     return F.expr(
         f"""{x} <= least({a}.xmax, {b}.xmax) AND {y} <= least({a}.ymax, {b}.ymax)
-        AND floor({x} / _side) = _column AND floor({y} / _side) = _row"""
+        AND {_tile_index(x)} = _column AND {_tile_index(y)} = _row"""
     )
+
+
+def _tile_index(degrees: str) -> str:
+    """The outermost tiles take all that lies far off the globe, such as metres read as degrees."""
+    return f"floor(least(greatest({degrees}, -200D), 200D) / _side)"

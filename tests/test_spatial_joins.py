@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from seaquilt.functions.grid import Box
-from seaquilt.operators.box_join import box_join
+from seaquilt.operators.box_join import box_join, on_tiles
 from seaquilt.operators.cell_cover import CellCover, crop_runs, grow_runs, scan_runs
 from seaquilt.operators.features import repair
 from seaquilt.operators.nearest import nearest_boundary
@@ -138,3 +138,9 @@ def test_nearest_boundaries_at_any_distance(spark, either_join):
 def test_without_polygons_nothing_is_nearest(spark):
     nearest = nearest_boundary(frame(spark, [(1, 2)], PLACES), layer(spark, []))
     assert tuples(nearest) == {(1, 2, None, None)}
+
+
+def test_a_shape_far_larger_than_the_globe_takes_few_tiles(spark):
+    boxes = spark.sql("SELECT named_struct('xmin', 0D, 'ymin', 0D, 'xmax', 1e7, 'ymax', 1e7) AS b")
+    assert on_tiles(boxes, "b", [4.0]).count() == 51 * 51
+    assert box_join(boxes, "b", boxes.toDF("c"), "c", [4.0]).count() == 1
