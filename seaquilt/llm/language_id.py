@@ -6,6 +6,7 @@ gets the language in whose profile its own n-grams are least out of place.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ MAX_PROFILE_ROWS = 4_000_000
 
 _EDGE = ord(" ")
 _BITS_PER_CHARACTER = 21
+# Counting takes a hundred bytes a character, so a long text is counted in pieces of whole words.
+_PIECE = re.compile(r".{1,250000}\w*", re.DOTALL)
 
 
 class Profiles(NamedTuple):
@@ -115,7 +118,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gram_counts(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted n-grams of a text's words, in lower case, and how often each occurs."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4").astype(np.int64)
+    pieces = [_count_piece(piece, letters) for piece in _PIECE.findall(text.lower() or " ")]
+    if len(pieces) == 1:
+        return pieces[0]
+    grams, counts = map(np.concatenate, zip(*pieces))
+    distinct, which = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(which, counts).astype(np.int64)
+
+
+def _count_piece(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4").astype(np.int64)
     is_letter = letters[points]
     points[~is_letter] = _EDGE
     spelt = points[is_letter | np.append(True, is_letter[:-1])]
