@@ -10,8 +10,6 @@ merges for that to pay, and gets a tree of its own.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pandas as pd
 
@@ -27,6 +25,7 @@ class Merges:
     def __init__(self, table: np.ndarray):
         self._pairs = pd.Index(table[:, 0] << 32 | table[:, 1])
         self._merged = table[:, 2]
+        self._ranks = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge consecutive pieces of these lengths. A symbol that was absorbed becomes GONE."""
@@ -101,7 +100,3 @@ class Merges:
                     tree[node] = least
                     node, least = node >> 1, min(least, tree[node ^ 1])
         return symbols
-
-    @cached_property
-    def _ranks(self) -> dict[int, int]:
-        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}

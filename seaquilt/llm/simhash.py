@@ -78,7 +78,7 @@ def drop_near_copies(
 
 
 def hamming_links(
-    fingerprints: DataFrame, max_distance: int = 4, pivots: int = 32, cell_rows: int = 1024
+    fingerprints: DataFrame, max_distance: int = 4, n_pivots: int = 32, cell_rows: int = 1024
 ) -> DataFrame:
     """Links ``(a, b)`` that connect every two distinct ``node`` values within ``max_distance``.
 
@@ -86,11 +86,11 @@ def hamming_links(
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must lie between 0 and 63")
-    references = np.frombuffer(np.random.default_rng(0).bytes(8 * pivots), np.uint64)
+    pivots = np.frombuffer(np.random.default_rng(0).bytes(8 * n_pivots), np.uint64)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, nodes in _whole_cells(batches):
-            links = _links_by_pivots(cells, nodes, references, max_distance)
+            links = _links_by_pivots(cells, nodes, pivots, max_distance)
             yield pa.record_batch(list(links), names=["a", "b"])
 
     placed = _cells(fingerprints, max_distance, cell_rows)
@@ -170,10 +170,10 @@ def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _links_by_pivots(
-    cells: np.ndarray, nodes: np.ndarray, references: np.ndarray, max_distance: int
+    cells: np.ndarray, nodes: np.ndarray, pivots: np.ndarray, max_distance: int
 ) -> np.ndarray:
     """Walk each cell in the order of the first pivot, as far as that pivot allows a link."""
-    table = np.bitwise_count(nodes.view(np.uint64)[:, None] ^ references).astype(np.int8)
+    table = np.bitwise_count(nodes.view(np.uint64)[:, None] ^ pivots).astype(np.int8)
     order = np.lexsort((table[:, 0], cells))
     cells, nodes, table = cells[order], nodes[order], table[order]
     links, left, step = np.empty((2, 0), np.int64), np.arange(len(nodes)), 0
