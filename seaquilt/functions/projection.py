@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seaquilt.functions.geometry import WGS84, geometry, n_vertices, vertex
+from seaquilt.functions.geometry import WGS84, geometry, n_vertices, ring_edges, vertex
 from seaquilt.kernels.ellipsoid import ECCENTRICITY, HEMISPHERE, SEMI_MAJOR_AXIS
 from seaquilt.kernels.ellipsoid import ECCENTRICITY_SQUARED as E2
 
@@ -70,6 +70,26 @@ def strip_km2(south: Column, north: Column) -> Column:
     return (zone_area(north) - zone_area(south)) * _METRES_PER_ZONE_AREA * _METRES_PER_DEGREE / 1e6
 
 
+def fine_ring_km2(ring: Column) -> Column:
+    """The area inside a counter-clockwise ring whose edges span about a degree or less.
+
+    Each edge adds its excess on the equal-area sphere, and the thin lens between that great circle
+    and the geodesic. Longer edges need :func:`~seaquilt.functions.shapes.polygon_km2`.
+    """
+
+    def on_sphere(place: Column) -> Column:
+        return vertex(F.radians(place.x), F.asin(zone_area(place.y) / HEMISPHERE))
+
+    def add_edge(total: Column, edge: Column) -> Column:
+        turn, t0, t1 = edge.x0 - edge.x1, F.tan(edge.y0 / 2), F.tan(edge.y1 / 2)
+        width = F.cos(edge.y0) * F.cos(edge.y1) * turn
+        lens = width * (F.sin(edge.y0) + F.sin(edge.y1)) * ((edge.y1 - edge.y0) ** 2 + width * turn)
+        return total + F.atan2(F.tan(turn / 2) * (t0 + t1), 1 + t0 * t1) + E2 / 48 * lens
+
+    edges = F.transform(F.array(F.transform(ring, on_sphere)), ring_edges)[0]
+    return (SEMI_MAJOR_AXIS / 1000) ** 2 * HEMISPHERE * F.aggregate(edges, F.lit(0.0), add_edge)
+
+
 def _each_vertex(coords: Column, convert: Callable[[Column], Column]) -> Column:
     return F.transform(
         coords, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, convert))

@@ -139,15 +139,19 @@ def grow_runs(runs: DataFrame, km: str) -> DataFrame:
 
 def pack_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The union of each key's runs, as one bit ``mask`` per ``strip`` of a ``row``."""
+    by_strip = strip_masks(runs, keys).groupBy(*keys, "row", "strip")
+    return by_strip.agg(F.bit_or("mask").alias("mask"))
+
+
+def strip_masks(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A bit ``mask`` for each run and each ``strip`` of its ``row`` that it reaches."""
     blocks = f"explode(sequence(shiftright(first, {_STRIP_BITS}), shiftright(last, {_STRIP_BITS})))"
     start = f"_block * {_STRIP_WIDTH}"
     mask = f"""shiftleft(2L, CAST(least(last - {start}, {_STRIP_WIDTH - 1}) AS INT))
         - shiftleft(1L, CAST(greatest(first - {start}, 0) AS INT))"""
-    return (
-        runs.withColumn("_block", F.expr(blocks))
-        .groupBy(*keys, "row", _strip(F.col("row"), F.col("_block")).alias("strip"))
-        .agg(F.bit_or(F.expr(mask)).alias("mask"))
-    )
+    strip = _strip(F.col("row"), F.col("_block")).alias("strip")
+    in_blocks = runs.withColumn("_block", F.expr(blocks))
+    return in_blocks.select(*keys, "row", strip, F.expr(mask).alias("mask"))
 
 
 class CellCover:

@@ -170,8 +170,8 @@ def search_time_effect(
 ) -> DataFrame:
     """Estimate whether the displaced vessels spent more days searching than the controls did.
 
-    The archive has no hours at sea, so a search day is one on which a vessel is seen but does not
-    fish. Estimates are in such days per month.
+    A search day is one on which a vessel is seen but does not fish, and estimates are in such days
+    per month. Where hours at sea are known, see also :func:`idle_hours_effect`.
     """
     idle = F.bit_count(day_set()) - F.bit_count(day_set(F.col("fishing_hours") > 0))
     effort = read_fleet_effort(spark, data_dir, drop_shared_ids)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from seaquilt.functions import geometry as G
 from seaquilt.functions.projection import strip_km2
 from seaquilt.jobs import job
-from seaquilt.operators.cell_cover import pack_runs, scan_runs
+from seaquilt.operators.cell_cover import pack_runs, scan_runs, strip_masks
 from seaquilt.operators.dissolve import dissolve
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.operators.features import explode_pieces
 from seaquilt.operators.spatial_join import PolygonLayer, beyond_sliver
 from seaquilt.operators.tiled_union import TiledUnion
@@ -75,21 +76,28 @@ def with_united_protection(
     return areas.join(covered, list(key), "left").fillna(0.0, "protected_km2")
 
 
-def sampled_protection(shapes: DataFrame, zones: DataFrame, per_degree: int) -> DataFrame:
-    """Per zone, the share of its area that is protected, judged at the points of a fine grid.
+def _sample_runs(polygons: DataFrame, identity: Sequence[str], per_degree: int) -> DataFrame:
+    return scan_runs(polygons.select(*identity, "geom"), per_degree, shift=0.5, half_open=True)
+
+
+def protected_points(shapes: DataFrame, per_degree: int) -> DataFrame:
+    """Bit masks of the points of a fine grid that are ``protected``.
 
     Overlaps vanish in a bitwise OR before the shuffle, so no site is ever repaired, cut or merged.
     """
+    masks = pack_runs(_sample_runs(shapes, PIECE_KEY, per_degree), [])
+    return lookup_side(masks.withColumnRenamed("mask", "protected"))
+
 
-    def masks(polygons: DataFrame, identity: Sequence[str], key: Sequence[str]) -> DataFrame:
-        runs = scan_runs(polygons.select(*identity, "geom"), per_degree, shift=0.5, half_open=True)
-        return pack_runs(runs, key)
+def sampled_protection(protected: DataFrame, zones: DataFrame, per_degree: int) -> DataFrame:
+    """Per zone, the share of its area that the :func:`protected_points` stand for.
 
-    protected = masks(shapes, PIECE_KEY, []).withColumnRenamed("mask", "protected")
+    The runs of a zone never overlap, so its open water drops out without being aggregated.
+    """
     n_points = F.bit_count(F.col("mask").bitwiseAND(F.col("protected")))
     point_km2 = strip_km2(F.col("row") / per_degree, (F.col("row") + 1) / per_degree) / per_degree
     covered = (
-        masks(zones, ZONE_KEY, ZONE_KEY)
+        strip_masks(_sample_runs(zones, ZONE_KEY, per_degree), ZONE_KEY)
         .join(protected, ["row", "strip"])
         .groupBy(*ZONE_KEY)
         .agg(F.sum(n_points * point_km2).alias("km2"))
@@ -132,7 +140,10 @@ def coverage_by_union(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_zone_coverage(spark: SparkSession, data_dir: str, per_degree: int = 100) -> DataFrame:
     """Estimate the true protected share of every zone from points about a kilometre apart."""
     shapes = unrepaired_footprints(*read_sites(spark, data_dir))
-    return sampled_protection(shapes, read_zones(spark, data_dir), per_degree)
+    protected, zones = concurrently(
+        spark, lambda: protected_points(shapes, per_degree), lambda: read_zones(spark, data_dir)
+    )
+    return sampled_protection(protected, zones, per_degree)
 
 
 @job

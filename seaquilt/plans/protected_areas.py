@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaquilt.functions import geometry as G
-from seaquilt.functions import shapes
-from seaquilt.functions.projection import EQUAL_AREA, reproject
+from seaquilt.functions.projection import EQUAL_AREA, fine_ring_km2, reproject
 from seaquilt.jobs import job
 from seaquilt.operators import features
 from seaquilt.operators.evaluation import lookup_side
@@ -35,7 +34,7 @@ def read_sites(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def circles(points: DataFrame) -> DataFrame:
     """A circle around each point of the sites that report an area, with its true ``area_km2``."""
     drawn = features.buffer_points(features.explode_points(points), "rep_area").drop("lon", "lat")
-    return drawn.withColumn("area_km2", shapes.polygon_km2(F.col("geom.coords")))
+    return drawn.withColumn("area_km2", fine_ring_km2(F.col("geom.coords")[0][0]))
 
 
 def footprints(polygons: DataFrame, points: DataFrame) -> DataFrame:

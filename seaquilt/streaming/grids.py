@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
 from seaquilt.plans.effort import REPORT_COLUMNS, yearly_means
 from seaquilt.plans.zones import ZONE_KEY, read_zones, zone_cover
