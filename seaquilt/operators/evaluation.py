@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seaquilt.session import materialize
@@ -61,14 +61,18 @@ def lookup_side(frame: DataFrame, nested_bytes: Column | int = 0) -> DataFrame:
 
 
 def stored_and_measured(frame: DataFrame, nested_bytes: Column | int = 0) -> tuple[DataFrame, bool]:
-    """The materialized rows, and whether they may be broadcast. One job does both."""
+    """The materialized rows, and whether they may be broadcast.
+
+    An ``Observation`` would save the second job, but after one a Spark 4.1 session can no longer
+    send fitted ML models to its tasks.
+    """
     texts = (name for name, kind in frame.dtypes if kind == "string")
     text_bytes = sum(F.zeroifnull(F.octet_length(name)) for name in texts)
     row_bytes = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns) + text_bytes + nested_bytes
-    size = Observation()
-    stored = materialize(frame.observe(size, F.sum(F.lit(row_bytes).cast("long")).alias("bytes")))
+    stored = materialize(frame)
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return stored, (size.get["bytes"] or 0) <= limit
+    size = stored.agg(F.sum(F.lit(row_bytes).cast("long"))).first()[0] or 0
+    return stored, size <= limit
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
