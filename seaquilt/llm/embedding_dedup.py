@@ -136,7 +136,7 @@ def _count_partners(members: DataFrame, threshold: float, tile_rows: int) -> Dat
         F.ceil(F.count_if(core) / tile_rows).alias("core_blocks"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
     )
-    members = members.join(materialize(sizes), "component")
+    members = members.join(stored(sizes), "component")
 
     rim_blocks, core_blocks, draw = F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("node")
     block = F.when(core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
@@ -170,7 +170,7 @@ def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
     parts = members.select("component", F.posexplode(_unit(F.col("vector"))).alias("axis", "x"))
     means = parts.groupBy("component", "axis").agg(F.avg("x").alias("x"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "x")))["x"]
-    centres = materialize(means.groupBy("component").agg(_unit(centre).alias("centre")))
+    centres = stored(means.groupBy("component").agg(_unit(centre).alias("centre")))
     cosine = _dot(_unit(F.col("vector")), F.col("centre"))
     within = cosine >= math.cos(math.acos(threshold) / 2) + 1e-9
     flagged = members.join(centres, "component").withColumn("core", within.eqNullSafe(True))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from seaquilt.llm.frames import stored
 from seaquilt.operators.components import connected_components
-from seaquilt.session import materialize
 
 
 def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,4 +19,4 @@ def linked_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     roots = children.select(F.col("component").alias("node"), "component").distinct()
     members = children.unionByName(roots)
     leaders = members.join(nodes, "node").groupBy("component").agg(F.min("first").alias("leader"))
-    return stored(members.join(materialize(leaders), "component"))
+    return stored(members.join(stored(leaders), "component"))
