@@ -102,7 +102,7 @@ def fleet_turnover(
 
     Better satellite reception shows up as entering vessels, so only the change among those that
     stayed is likely to be a change in fishing. Rows without an id have the status ``unidentified``,
-    so a year's changes add up to that of the archive.
+    so a year's changes add up to that of the archive, less whatever ``drop_shared_ids`` sets aside.
     """
     yearly = (
         read_fleet_effort(spark, data_dir, drop_shared_ids)
