@@ -1,7 +1,8 @@
 """Byte layouts of ESRI shapefiles (1998 technical description) and their dBASE III tables.
 
-:func:`split_set` cuts a set into chunks of records without decoding them, and :func:`decode_chunk`
-decodes one chunk, so that Spark can spread a large set over many tasks.
+:func:`read_layout` reads a set's headers, :func:`read_chunk` the raw bytes of some records, and
+:func:`decode_chunk` decodes those, so that Spark can spread a large set over many tasks. Files are
+only measured and sliced, so they need not be in memory.
 """
 
 from __future__ import annotations
@@ -23,41 +24,54 @@ DECODING_ERRORS = (ValueError, LookupError, struct.error)
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
 _RECORD_HEADER_BYTES = 8
+_INDEX_ENTRY_BYTES = 8
 _SHAPE_KINDS = {0: None, 1: "POINT", 5: "POLYGON", 8: "MULTIPOINT"}
 _FIELD_BYTES = 32
 _END_OF_FIELDS = 0x0D
 _DELETED = b"*"
 
 
-def split_set(shp: bytes, shx: bytes, dbf: bytes, encoding: str) -> list[dict]:
-    """Chunks that hold the raw ``shapes`` and table ``rows`` from record ``first`` on."""
-    code, words = struct.unpack_from(">i20xi", shp)
+def read_layout(shp: bytes, shx: bytes, dbf: bytes, encoding: str) -> dict:
+    """How many records a set has, and where its table keeps their fields."""
+    code, words = struct.unpack_from(">i20xi", shp[:_HEADER_BYTES])
     if code != _FILE_CODE:
         raise ValueError("the shp file is no shapefile")
     if 2 * words != len(shp):
         raise ValueError(f"the shp file has {len(shp)} bytes, but its header says {2 * words}")
 
-    index = 2 * np.frombuffer(shx, ">u4", offset=_HEADER_BYTES).astype(np.int64).reshape(-1, 2)
-    starts = index[:, 0] + _RECORD_HEADER_BYTES
-    shapes = [shp[start:end] for start, end in zip(starts, starts + index[:, 1])]
-
-    n_rows, table_start, row_bytes = struct.unpack_from("<4xIHH", dbf)
-    if n_rows != len(shapes) or table_start + n_rows * row_bytes > len(dbf):
+    n_records, table_start, row_bytes = struct.unpack_from("<4xIHH", dbf[:_FIELD_BYTES])
+    n_shapes = (len(shx) - _HEADER_BYTES) / _INDEX_ENTRY_BYTES
+    if n_records != n_shapes or table_start + n_records * row_bytes > len(dbf):
         raise ValueError("the dbf file does not hold one row per shape")
-    names, widths = [], []
+    header, names, widths = dbf[:table_start], [], []
     for at in range(_FIELD_BYTES, table_start - _FIELD_BYTES, _FIELD_BYTES):
-        if dbf[at] == _END_OF_FIELDS:
+        if header[at] == _END_OF_FIELDS:
             break
-        name, width = struct.unpack_from("11s5xB", dbf, at)
+        name, width = struct.unpack_from("11s5xB", header, at)
         names.append(name.partition(b"\0")[0].decode(encoding))
         widths.append(width)
     if 1 + sum(widths) > row_bytes:
         raise ValueError("the dbf fields are wider than its rows")
-    rows = [dbf[at : at + row_bytes] for at in table_start + row_bytes * np.arange(n_rows)]
-
-    table = {"encoding": encoding, "fields": clean_names(names), "widths": widths}
-    chunks = (slice(at, at + RECORDS_PER_CHUNK) for at in range(0, n_rows, RECORDS_PER_CHUNK))
-    return [table | {"first": c.start + 1, "shapes": shapes[c], "rows": rows[c]} for c in chunks]
+    sizes = {"n_records": n_records, "table_start": table_start, "row_bytes": row_bytes}
+    return {"encoding": encoding, "fields": clean_names(names), "widths": widths} | sizes
+
+
+def read_chunk(shp: bytes, shx: bytes, dbf: bytes, layout: dict, first: int) -> dict:
+    """The ``layout`` with the raw ``shapes`` and table ``rows`` from record ``first`` on."""
+    bounds = np.array([first - 1, min(first - 1 + RECORDS_PER_CHUNK, layout["n_records"])])
+    entries = np.frombuffer(shx[slice(*_HEADER_BYTES + _INDEX_ENTRY_BYTES * bounds)], ">u4")
+    offsets, lengths = 2 * entries.astype(np.int64).reshape(-1, 2).T
+    spans = np.stack([offsets, offsets + lengths], axis=1) + _RECORD_HEADER_BYTES
+    # Editors move a shape that has grown to the end of the file. Unbroken runs take one read each.
+    breaks, shapes = np.flatnonzero(offsets[1:] != spans[:-1, 1]) + 1, []
+    for run in filter(len, np.split(spans, breaks)):
+        raw = shp[run[0, 0] : run[-1, 1]]
+        shapes += [raw[start:end] for start, end in run - run[0, 0]]
+
+    size = layout["row_bytes"]
+    table = dbf[slice(*layout["table_start"] + size * bounds)]
+    rows = [table[at : at + size] for at in range(0, len(table), size)]
+    return layout | {"first": first, "shapes": shapes, "rows": rows}
 
 
 def decode_chunk(chunk: dict) -> Iterator[dict]:

@@ -20,6 +20,11 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """An absolute path with its file system, as Spark's readers list it."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder in order; none if it does not exist."""
         system, location = self._resolve(folder)

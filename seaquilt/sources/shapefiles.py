@@ -8,12 +8,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from seaquilt.functions import geometry as G
 from seaquilt.functions.projection import STANDARD_PARALLEL, from_any_equal_area
-from seaquilt.kernels.shapefile import DECODING_ERRORS, coordinate_column, decode_chunk, split_set
+from seaquilt.kernels.shapefile import (
+    DECODING_ERRORS,
+    RECORDS_PER_CHUNK,
+    coordinate_column,
+    decode_chunk,
+    read_chunk,
+    read_layout,
+)
+from seaquilt.operators.evaluation import spread
 from seaquilt.session import materialize
+from seaquilt.sources.byte_ranges import can_read_ranges, opened
 from seaquilt.sources.files import Files
 from seaquilt.sources.tables import read_table
 
@@ -21,8 +30,10 @@ DEFAULT_ENCODING = "ISO-8859-1"
 
 _BINARY_PARTS = ("shp", "shx", "dbf")
 _TEXT_PARTS = ("prj", "cpg")
-_CHUNK = """encoding string, fields array<string>, widths array<int>, first int,
-    shapes array<binary>, rows array<binary>"""
+_LAYOUT = """encoding string, fields array<string>, widths array<int>, n_records long,
+    table_start int, row_bytes int"""
+_PATHS = ", ".join(f"{part} string" for part in _BINARY_PARTS)
+_CHUNK = f"{_LAYOUT}, first int, shapes array<binary>, rows array<binary>"
 _RECORD = f"""record_no int, kind string, n_shells int, n_holes int,
     attributes array<struct<field string, value string>>, coords {G.COORDS.simpleString()}"""
 
@@ -43,18 +54,29 @@ def read_layer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "layer_files")
 
 
-def read_shapefile_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``layer``, named by its files, with a column for the content of each."""
-    pattern = f"*.{{{','.join(_BINARY_PARTS + _TEXT_PARTS)}}}"
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+def read_shapefile_folder(
+    spark: SparkSession, folder: str, by_range: bool | None = None
+) -> DataFrame:
+    """One row per ``layer``, named by its files, with a column for each of them.
 
-    def content(extension: str) -> Column:
-        return F.first(F.when(F.col("path").endswith(extension), F.col("content")), True)
+    ``prj`` and ``cpg`` hold text. If ``by_range``, the other columns hold paths, and each decoding
+    task later reads just its own records. That is the default wherever Arrow can open the folder.
+    Otherwise they hold the whole files. Both forms decode to the same rows.
+    """
+    if by_range is None:
+        by_range = can_read_ranges(Files(spark).qualified(str(folder)))
 
-    return files.groupBy(F.regexp_extract("path", r"([^/]*)\.[a-z]+$", 1).alias("layer")).agg(
-        *(content(part).alias(part) for part in _BINARY_PARTS),
-        *(content(part).cast("string").alias(part) for part in _TEXT_PARTS),
-    )
+    def listed(parts: tuple[str, ...], value: Column) -> DataFrame:
+        pattern = f"*.{{{','.join(parts)}}}"
+        files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern)
+        layer, part = (F.regexp_extract("path", r"([^/]*)\.([a-z]+)$", group) for group in (1, 2))
+        columns = (F.when(part == name, value).alias(name) for name in parts)
+        return files.select(layer.alias("layer"), *columns)
+
+    large = listed(_BINARY_PARTS, F.col("path" if by_range else "content"))
+    small = listed(_TEXT_PARTS, F.col("content").cast("string"))
+    by_layer = large.unionByName(small, allowMissingColumns=True).groupBy("layer")
+    return by_layer.agg(*(F.first(part, True).alias(part) for part in _BINARY_PARTS + _TEXT_PARTS))
 
 
 def decode_sets(sets: DataFrame, with_shapes: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -71,8 +93,8 @@ def decode_sets(sets: DataFrame, with_shapes: bool = True) -> tuple[DataFrame, D
     labelled = sets.withColumn("projection", _equal_area_parameters(prj)).withColumn(
         "reason", problem.when(~in_degrees & F.col("projection").isNull(), "unknown projection")
     )
-    chunks = _expand(labelled, _split, _CHUNK).hint("rebalance")
-    records = _expand(chunks, decode_chunk, _RECORD)
+    holds_paths = isinstance(sets.schema["shp"].dataType, StringType)
+    records = _records_of_files(labelled) if holds_paths else _records_of_contents(labelled)
     if with_shapes:
         records = records.withColumn("geom", _geometry())
     records = materialize(records.drop("coords", "projection"))
@@ -106,9 +128,38 @@ def _geometry() -> Column:
     return F.when(F.col("kind").isNotNull(), G.geometry(kind, converted.otherwise(coords)))
 
 
-def _split(files: dict) -> list[dict]:
-    encoding = (files["cpg"] or "").strip() or DEFAULT_ENCODING
-    return split_set(files["shp"], files["shx"], files["dbf"], encoding)
+def _records_of_files(sets: DataFrame) -> DataFrame:
+    """Only ranges of record numbers are shuffled, and no task holds more than a range's bytes."""
+
+    def describe(files: dict) -> list[dict]:
+        paths = {part: files[part] for part in _BINARY_PARTS}
+        with opened(paths.values()) as parts:
+            return [paths | read_layout(*parts, _encoding(files))]
+
+    def decode(span: dict) -> Iterator[dict]:
+        with opened(span[part] for part in _BINARY_PARTS) as parts:
+            return decode_chunk(read_chunk(*parts, span, span["first"]))
+
+    layouts = _expand(spread(sets, "layer"), describe, f"{_PATHS}, {_LAYOUT}")
+    firsts = F.sequence(F.lit(1), F.greatest("n_records", F.lit(1)), F.lit(RECORDS_PER_CHUNK))
+    spans = layouts.withColumn("first", F.explode(firsts))
+    return _expand(spread(spans, "layer", "first"), decode, _RECORD)
+
+
+def _records_of_contents(sets: DataFrame) -> DataFrame:
+    """A set that came as one row is cut into chunks, which are decoded apart."""
+
+    def split(files: dict) -> Iterator[dict]:
+        parts = [files[part] for part in _BINARY_PARTS]
+        layout = read_layout(*parts, _encoding(files))
+        for first in range(1, layout["n_records"] + 1, RECORDS_PER_CHUNK):
+            yield read_chunk(*parts, layout, first)
+
+    return _expand(_expand(sets, split, _CHUNK).hint("rebalance"), decode_chunk, _RECORD)
+
+
+def _encoding(files: dict) -> str:
+    return (files["cpg"] or "").strip() or DEFAULT_ENCODING
 
 
 def _expand(rows: DataFrame, step: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:

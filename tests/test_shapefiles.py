@@ -9,8 +9,10 @@ from pyspark.errors import PySparkException
 
 from seaquilt.functions import projection
 from seaquilt.functions.names import clean_names
-from seaquilt.kernels.shapefile import RECORDS_PER_CHUNK
+from seaquilt.kernels.shapefile import RECORDS_PER_CHUNK, read_chunk, read_layout
 from seaquilt.plans import layers, masterdata
+from seaquilt.sources.byte_ranges import can_read_ranges, opened
+from seaquilt.sources.shapefiles import decode_sets, read_shapefile_folder
 from seaquilt.sources.store import ProductStore
 from tests.brute_force import rings_of
 from tests.support import (
@@ -111,6 +113,49 @@ def test_records_of_every_kind(spark, tmp_path):
     assert sorted(numbers) == list(range(1, 2 * RECORDS_PER_CHUNK + 2))
 
 
+def test_a_chunk_reads_only_its_own_bytes_even_if_a_shape_has_moved():
+    class Metered(bytes):
+        def __getitem__(self, part):
+            reads.append(super().__getitem__(part))
+            return reads[-1]
+
+    shapes, reads = [point(x, 0) for x in range(20 * RECORDS_PER_CHUNK)], []
+    files, moved = shapefile("large", shapes), RECORDS_PER_CHUNK + 9
+    index, at = bytearray(files["shx"]), 100 + 8 * moved
+    index[at : at + 8], shapes[moved] = index[-8:], shapes[-1]
+    parts = [Metered(content) for content in (files["shp"], index, files["dbf"])]
+    chunk = read_chunk(*parts, read_layout(*parts, "UTF-8"), RECORDS_PER_CHUNK + 1)
+    wanted = range(RECORDS_PER_CHUNK, 2 * RECORDS_PER_CHUNK)
+    assert chunk["shapes"] == [shapes[i] for i in wanted]
+    assert list(map(int, chunk["rows"])) == list(wanted)
+    assert len(reads) <= 8 and sum(map(len, reads)) < sum(map(len, parts)) / 19
+
+
+def test_files_are_sliced_like_bytes(tmp_path):
+    content = bytes(range(10))
+    (tmp_path / "a b%20#.shp").write_bytes(content)
+    with opened([f"file:{tmp_path}/a b%20#.shp"]) as (file,):
+        assert len(file) == len(content)
+        for part in (slice(3), slice(4, 7), slice(8, 1 << 40), slice(50, 60), slice(5, 2)):
+            assert file[part] == content[part]
+    assert can_read_ranges(f"file:{tmp_path}") and not can_read_ranges(f"other://host{tmp_path}")
+
+
+def test_ranges_and_whole_files_give_the_same_rows(spark, tmp_path):
+    sound = shapefile("large", [point(x / 100, 0) for x in range(3 * RECORDS_PER_CHUNK)])
+    # An index entry that points far beyond the file, made up for the test.
+    astray = sound | {"layer": "astray", "shx": sound["shx"][:-8] + b"\xff" * 8}
+    (data_dir := tmp_path / "50% a?b#c").mkdir()
+    folder = as_files(data_dir, [sound, astray, shapefile("empty", [])]) / "layer_files"
+    paths, contents = (read_shapefile_folder(spark, folder, way) for way in (None, False))
+    assert (dict(paths.dtypes)["shp"], dict(contents.dtypes)["shp"]) == ("string", "binary")
+    by_range, whole = ([sorted(t.collect()) for t in decode_sets(s)] for s in (paths, contents))
+    assert by_range == whole
+    records, rejected = by_range
+    assert [row.record_no for row in records] == list(range(1, 3 * RECORDS_PER_CHUNK + 1))
+    assert [row.layer for row in rejected] == ["astray"]
+
+
 def test_each_hole_goes_to_the_innermost_shell_around_it(spark, tmp_path):
     holes = box(21, 1, 22, 2), box(4, 4, 5, 5), box(1, 1, 8, 8)
     shells = clockwise(0, 0, 9, 9), clockwise(20, 0, 23, 3), clockwise(3, 3, 6, 6)
