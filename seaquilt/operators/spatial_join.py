@@ -9,12 +9,7 @@ from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.kernels.edges import TOLERANCE
 from seaquilt.operators.box_join import box_join
-from seaquilt.operators.evaluation import (
-    lookup_side,
-    salted_join,
-    stored_and_measured,
-    with_columns_once,
-)
+from seaquilt.operators.evaluation import salted_join, stored_and_measured, with_columns_once
 from seaquilt.session import materialize
 
 # Shapes that share no more than a square metre merely touch.
@@ -48,10 +43,10 @@ class PolygonLayer:
         n_tiles = (columns + 2) * (rows + 2)
         size = F.col("_n_vertices") * _BYTES_PER_VERTEX + n_tiles * _BYTES_PER_TILE
         self._polygons, self._is_small = stored_and_measured(prepared, size)
-        boxes = self._polygons.select("_polygon", "_polygon_box")
-        self._boxes = (
-            F.broadcast(boxes) if self._is_small else lookup_side(boxes, n_tiles * _BYTES_PER_TILE)
-        )
+        boxes, self._has_few_tiles = self._polygons.select("_polygon", "_polygon_box"), True
+        if not self._is_small:
+            boxes, self._has_few_tiles = stored_and_measured(boxes, n_tiles * _BYTES_PER_TILE)
+        self._boxes = boxes.hint("broadcast" if self._has_few_tiles else "merge")
 
     def locate(self, points: DataFrame, half_open: bool = False) -> DataFrame:
         """One row per point (``lon``, ``lat``) and polygon that covers it, boundary included.
@@ -63,7 +58,8 @@ class PolygonLayer:
         if not half_open:
             covered |= F.exists("_edges", lambda edge: G.distance_to_edge(x, y, edge) <= TOLERANCE)
         boxed = points.withColumn("_box", G.widened(G.box(x, y, x, y), TOLERANCE))
-        return _with_level_edges(self._candidates(boxed)).where(covered).drop("_box", "_edges")
+        candidates = self._with_bands(self._box_pairs(boxed))
+        return _with_level_edges(candidates).where(covered).drop("_box", "_edges")
 
     def clip(self, polygons: DataFrame) -> DataFrame:
         """One row per given polygon and polygon of the layer that share more than a sliver.
@@ -85,14 +81,29 @@ class PolygonLayer:
         )
 
     def _candidates(self, boxed: DataFrame) -> DataFrame:
-        """Where the edges are too many to broadcast, the boxes alone usually still can be."""
+        """Each shape once per polygon whose box meets its own, with that polygon's edges.
+
+        A shape can span many tiles. If these have to be shuffled, they carry only its number and
+        box, and its vertices are fetched afterwards.
+        """
+        if self._has_few_tiles:
+            return self._with_bands(self._box_pairs(boxed))
+        numbered = materialize(boxed.withColumn("_shape", F.monotonically_increasing_id()))
+        pairs = self._box_pairs(numbered.select("_shape", "_box")).drop("_box")
+        return self._with_bands(numbered.join(pairs, "_shape").drop("_shape"))
+
+    def _box_pairs(self, boxed: DataFrame) -> DataFrame:
         pairs = box_join(boxed, "_box", self._boxes, "_polygon_box", [self._tile_degrees])
+        return pairs.select(*boxed.columns, "_polygon")
+
+    def _with_bands(self, pairs: DataFrame) -> DataFrame:
+        """Replace ``_polygon`` by that polygon's attributes and its edges in ``_bands``."""
         edges = self._polygons.select("_polygon", *self.attributes, "_bands")
         if self._is_small:
             fetched = pairs.join(F.broadcast(edges), "_polygon")
         else:
             fetched = salted_join(edges.hint("merge"), materialize(pairs), ["_polygon"])
-        return fetched.select(*boxed.columns, *self.attributes, "_bands")
+        return fetched.select(*pairs.drop("_polygon").columns, *self.attributes, "_bands")
 
 
 def beyond_sliver(km2: str) -> Column:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from seaquilt.functions.grid import Box
+from seaquilt.operators import spatial_join
 from seaquilt.operators.box_join import box_join, on_tiles
 from seaquilt.operators.cell_cover import CellCover, crop_runs, grow_runs, scan_runs
 from seaquilt.operators.features import repair
@@ -121,6 +122,19 @@ def test_touching_is_no_overlap_and_a_split_overlap_is_one_row(spark):
     assert (row.id, row.geom.kind, len(row.geom.coords)) == (0, "MULTIPOLYGON", 2)
 
 
+def test_shuffled_tiles_carry_no_vertices(spark, as_on_a_cluster, monkeypatch):
+    def recording_join(left, *arguments):
+        tiled.append(left.columns)
+        return box_join(left, *arguments)
+
+    tiled = []
+    monkeypatch.setattr(spatial_join, "box_join", recording_join)
+    zones = PolygonLayer(valid(spark, [RING], "zone"), tile_degrees=0.5)
+    clipped = zones.clip(repair(layer(spark, [polygon(box(-1, -1, 5, 5))] * 2)))
+    assert sorted(clipped.select("id", "zone").collect()) == [(0, 0), (1, 0)]
+    assert tiled == [["_shape", "_box"]]
+
+
 def test_nearest_boundaries_at_any_distance(spark, either_join):
     random = np.random.default_rng(6)
     geoms = [RING, polygon(box(6, 0, 7, 4)), polygon(box(-170, -80, 170, -79)), *tangles(7, 5)]
