@@ -55,7 +55,9 @@ def find_contamination(
     key = doc_key(id_col, text_col)
     texts = docs.select(pinned(key).alias("key"), _words(text_col).alias("words"))
     postings = stored(_postings(texts, shingles, window_words, shingle_words, block_shingles))
-    found = _occurrences(postings, _prefixes(shingles, postings)).join(windows, "window")
+    # Once stored, few prefixes are broadcast, and many leave Spark free to split a hot shingle.
+    prefixes = stored(_prefixes(shingles, postings))
+    found = _occurrences(postings, prefixes).join(windows, "window")
     covered = F.transform(
         F.collect_set(F.struct("start", "length")),
         lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1),
