@@ -3,11 +3,16 @@
 A pass gives each vector a signature, one bit per random hyperplane, and sorts by it. Vectors at a
 small angle tend to share a long prefix, so each is compared with a window of its successors. The
 verified pairs of all passes are united into components, whose links are then counted exactly.
+
+A pass moves each vector rounded to one byte per component, with the angle by which rounding turned
+it. By the triangle inequality that settles nearly every pair. Only the vectors of the pairs that it
+leaves open are fetched in full.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,10 @@ from seaquilt.session import materialize
 
 _SIGNATURE_BITS = 64
 _WINDOWS_PER_BLOCK = 8
+_BLOCK = ("sweep", "space", "block")
+_SCREENED = "sweep int, block long, rank long, node long, root long, undecided boolean"
+# In radians, and well above the floating-point error of an angle.
+_ANGLE_MARGIN = 1e-6
 
 
 def group_similar_vectors(
@@ -106,21 +115,62 @@ def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int)
     ranked = total_before(entries, order, F.lit(1), "rank").select("node", "sweep", "rank")
     size = _WINDOWS_PER_BLOCK * window
     blocks = F.sequence(F.expr(f"rank DIV {size}"), F.expr(f"(rank + {window}) DIV {size}"))
-    placed = ranked.join(nodes, "node").select(
-        "sweep", "space", F.explode(blocks).alias("block"), "rank", "node", "vector"
+    rounded = nodes.select("node", "space", _rounded("vector").alias("rounded"))
+    placed = ranked.join(rounded, "node").select(
+        "sweep", "space", F.explode(blocks).alias("block"), "rank", "node", "rounded.*"
     )
 
+    def screen(block: pa.Table) -> pa.Table:
+        return _screen(block.sort_by("rank"), threshold, window)
+
     def link(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        ids, units = block["node"].to_numpy(), _unit_rows(block)
-        links = [np.empty((2, 0), np.int64)]
-        for start in range(0, len(ids), window):
-            close = units[start : start + window] @ units[start : start + 2 * window].T >= threshold
-            a, b = pairs = np.stack(np.nonzero(close))
-            links.append(star_links(ids[start + pairs[:, (a < b) & (b <= a + window)]]))
-        return pa.table(list(star_links(np.hstack(links))), names=["a", "b"])
+        close = _close_neighbours(_unit_rows(block["vector"]), threshold, window)
+        links = star_links(np.hstack([star_links(pairs) for pairs, _ in close]))
+        return pa.table(list(block["node"].to_numpy()[links]), names=["a", "b"])
 
-    return placed.groupBy("sweep", "space", "block").applyInArrow(link, "a long, b long")
+    screened = stored(placed.groupBy(*_BLOCK).applyInArrow(screen, _SCREENED))
+    proven = screened.where("node <> root").selectExpr("node AS a", "root AS b")
+    in_full = screened.where("undecided").join(nodes, "node")
+    in_full = in_full.select(*_BLOCK, "rank", "node", "vector")
+    return proven.unionByName(in_full.groupBy(*_BLOCK).applyInArrow(link, "a long, b long"))
+
+
+def _screen(block: pa.Table, threshold: float, window: int) -> pa.Table:
+    """What the rounded vectors of a sorted block tell, in at most one row per member.
+
+    Proven links connect a member with its ``root``. It is ``undecided`` if it may also link with a
+    neighbour that has another root.
+    """
+    codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.int8).reshape(len(block), -1)
+    turn, limit = block["turn"].to_numpy().astype(np.float64), math.acos(threshold)
+    least_cosine = math.cos(min(limit + 2 * turn.max(), math.pi))
+    proven, possible = [], []
+    for pairs, cosines in _close_neighbours(_normalised(codes), least_cosine, window):
+        room, error = limit - np.arccos(np.clip(cosines, -1, 1)), turn[pairs].sum(axis=0)
+        proven.append(star_links(pairs[:, room > error]))
+        possible.append(pairs[:, np.abs(room) <= error])
+
+    root, undecided = np.arange(len(block)), np.zeros(len(block), bool)
+    children, roots = star_links(np.hstack(proven))
+    root[children] = roots
+    for pairs in possible:
+        undecided[pairs[:, root[pairs[0]] != root[pairs[1]]]] = True
+    told = block.select(["sweep", "block", "rank", "node"])
+    told = told.append_column("root", block["node"].take(root))
+    told = told.append_column("undecided", pa.array(undecided))
+    return told.filter(undecided | (root != np.arange(len(block))))
+
+
+def _close_neighbours(
+    units: np.ndarray, least_cosine: float, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window by window, the pairs of nearby rows that reach a cosine, and their cosines."""
+    for start in range(0, len(units), window):
+        cosines = units[start : start + window] @ units[start : start + 2 * window].T
+        a, b = pairs = np.stack(np.nonzero(cosines >= least_cosine))
+        pairs = pairs[:, (a < b) & (b <= a + window)]
+        yield start + pairs, cosines[pairs[0], pairs[1]]
 
 
 def _count_partners(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
@@ -148,7 +198,7 @@ def _count_partners(members: DataFrame, threshold: float, tile_rows: int) -> Dat
     )
 
     def count(tile: pa.Table) -> pa.Table:
-        units, copies = _unit_rows(tile), tile["copies"].to_numpy()
+        units, copies = _unit_rows(tile["vector"]), tile["copies"].to_numpy()
         own, other = tile["block"].to_numpy(), tile["other"].to_numpy()
         left, right = np.flatnonzero(own <= other), np.flatnonzero(own >= other)
         close = units[left] @ units[right].T >= threshold
@@ -181,13 +231,10 @@ def _signatures(vector: str, passes: int) -> Column:
     """For each pass, the sides of 64 random hyperplanes as one sortable number."""
 
     def sign(vectors: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(vectors).to_numpy()
         signatures = np.empty((len(vectors), passes), np.int64)
-        for length in np.unique(lengths):
-            same = lengths == length
-            units = _unit_rows(pa.table({"vector": vectors.filter(same)}))
+        for same, units in _by_length(vectors):
             for sweep in range(passes):
-                planes = np.random.default_rng(sweep).normal(size=(length, _SIGNATURE_BITS))
+                planes = np.random.default_rng(sweep).normal(size=(units.shape[1], _SIGNATURE_BITS))
                 signatures[same, sweep] = np.packbits(units @ planes > 0).view(">i8")
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * passes
         return pa.ListArray.from_arrays(offsets, signatures.ravel())
@@ -195,9 +242,37 @@ def _signatures(vector: str, passes: int) -> Column:
     return F.arrow_udf(sign, "array<long>")(vector)
 
 
-def _unit_rows(rows: pa.Table) -> np.ndarray:
-    """Vectors of one length as a matrix of unit rows, scaled first so that squares stay finite."""
-    matrix = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+def _rounded(vector: str) -> Column:
+    """A ``code`` of one signed byte per component, and the angle ``turn`` between the two."""
+
+    def round_off(vectors: pa.Array) -> pa.Array:
+        codes, turns = np.empty(len(vectors), object), np.empty(len(vectors), np.float32)
+        for same, units in _by_length(vectors):
+            steps = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+            chords = np.linalg.norm(_normalised(steps) - units, axis=1)
+            turns[same] = 2 * np.arcsin(chords / 2) + _ANGLE_MARGIN
+            codes[same] = np.array([row.tobytes() for row in steps], object)
+        return pa.StructArray.from_arrays([pa.array(codes, pa.binary()), turns], ["code", "turn"])
+
+    return F.arrow_udf(round_off, "struct<code binary, turn float>")(vector)
+
+
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, a mask of the vectors that have it, and their unit rows."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        same = lengths == length
+        yield same, _unit_rows(vectors.filter(same))
+
+
+def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as a matrix of unit rows."""
+    return _normalised(pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1))
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    """Unit rows in double precision, scaled first so that squares stay finite."""
+    matrix = rows.astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 

@@ -64,6 +64,20 @@ def test_lone_pairs_chains_and_groups_beyond_the_window_are_whole(spark, as_on_a
     assert bag(group_similar_vectors(cluttered, window=16)) == bag(brute_force(rows))
 
 
+def test_pairs_that_rounding_cannot_tell_apart_are_judged_in_full(spark):
+    random, rows = np.random.default_rng(5), []
+    for label in range(60):
+        # In every other pair one component dwarfs the rest, which then round to nearly nothing.
+        scale = np.r_[300 if label % 2 else 1, np.ones(47)]
+        along, across = np.linalg.qr(random.normal(size=(48, 2)) * scale[:, None])[0].T
+        cosine = 0.93 + (1e-9 if label % 3 else -1e-9)
+        turned = cosine * along + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * label, along.tolist(), label), (2 * label + 1, turned.tolist(), label)]
+    table = frame(spark, rows, "vec_id long, embedding array<double>, label int")
+    expected = [(i, 1, 2 * label) if label % 3 else (i, 0, i) for i, _, label in rows]
+    assert bag(group_similar_vectors(table)) == bag(expected)
+
+
 def test_larger_tables_get_more_passes():
     passes = [passes_needed(n, 0.93, 512, 0.999) for n in (500, 10**4, 10**6, 10**9)]
     assert passes == sorted(set(passes)) and passes[0] == 1
