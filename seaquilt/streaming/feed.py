@@ -24,12 +24,16 @@ class Feed(NamedTuple):
 
     ``columns`` is the header of its files, all read as text. Without ``poll_seconds`` a job takes
     the files that have arrived since its last run and ends. With it, the job keeps watching.
+
+    With ``compact`` a job that ends merges its result into one version, which any tool can read
+    through the product's pointer. That rewrites the whole table, so it suits an occasional run.
     """
 
     folder: str | None = None
     columns: Sequence[str] = DAILY_COLUMNS
     files_per_batch: int = 32
     poll_seconds: int | None = None
+    compact: bool = False
 
     def parsed_lines(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The lines of the files as a streaming DataFrame, with their typed values."""
@@ -62,6 +66,8 @@ class Feed(NamedTuple):
             query.awaitTermination()
         finally:
             query.stop()
+        if self.compact:
+            table.compact()
         return table.read()
 
 

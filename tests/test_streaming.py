@@ -72,6 +72,18 @@ def test_a_small_file_on_a_large_state_writes_only_what_it_changes(spark, tmp_pa
     assert grid.count() == 1501 and daily.collect() == [(date(2014, 1, 1), 1502, 1500, 1510)]
 
 
+def test_a_compacting_feed_leaves_the_whole_result_at_the_pointer(spark, tmp_path):
+    out, folder = tmp_path / "out", tmp_path / "out" / "monthly_grid"
+    for day, feed in (("2014-01-01", Feed()), ("2014-01-02", Feed(compact=True))):
+        write_daily_files(tmp_path, [report(day, 0, 0, 1, 2)])
+        grids.stream_monthly_grid(spark, tmp_path, out, feed)
+    current = folder / (folder / "_current").read_text()
+    assert spark.read.parquet(str(current)).collect() == [(2014, 1, 0, 0, 4, 2)]
+
+    write_daily_files(tmp_path, [report("2014-01-03", 0, 0, 1, 1)])
+    assert grids.stream_monthly_grid(spark, tmp_path, out).collect() == [(2014, 1, 0, 0, 5, 3)]
+
+
 def test_a_stream_that_starts_over_is_refused_rather_than_ignored(spark, tmp_path):
     table = BatchTable(ProductStore(spark, tmp_path), "ids", "id long")
     table.upsert(3, spark.range(1))
