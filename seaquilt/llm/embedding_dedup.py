@@ -1,8 +1,9 @@
 """Near-duplicate vectors, found as neighbours in several random sort orders.
 
 A pass gives each vector a signature, one bit per random hyperplane, and sorts by it. Vectors at a
-small angle tend to share a long prefix, so each is compared with a window of its successors. The
-verified pairs of all passes are united into components, whose links are then counted exactly.
+small angle tend to share a long prefix, so each is compared with a window of its successors. Where
+more than a window of vectors share a prefix, that crowd is compared in tiles as well. The verified
+pairs of all passes are united into components, whose links are then counted exactly.
 
 A pass moves each vector rounded to one byte per component, with the angle by which rounding turned
 it. By the triangle inequality that settles nearly every pair. Only the vectors of the pairs that it
@@ -12,12 +13,12 @@ leaves open are fetched in full.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seaquilt.llm.columns import hash128, let
@@ -29,11 +30,15 @@ from seaquilt.session import materialize
 
 _SIGNATURE_BITS = 64
 _WINDOWS_PER_BLOCK = 8
-_BLOCK = ("sweep", "space", "block")
-_SCREENED = "sweep int, block long, rank long, node long, root long, undecided boolean"
+_TILE = ("left_block", "right_block")
 # In radians, and well above the floating-point error of an angle.
 _ANGLE_MARGIN = 1e-6
 
+# Batches of pairs of row numbers, each with its cosines.
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+# Given a block, its unit rows and a cosine, the pairs due for comparison that reach the cosine.
+_Search = Callable[[pa.Table, np.ndarray, float], _Pairs]
+
 
 def group_similar_vectors(
     vectors: DataFrame,
@@ -48,7 +53,7 @@ def group_similar_vectors(
 
     Vectors of the same label and length link if their cosine, in double precision, is at least
     ``threshold``. No pair below it is ever linked. There are enough passes to find a lone pair at
-    the threshold with probability ``recall`` among evenly spread vectors, and closer pairs more
+    the threshold with probability ``recall`` however crowded the vectors are, and closer pairs more
     surely. Within a component no link is missed, even if it is far larger than the ``window``.
 
     ``n_links`` counts the other rows linked directly, and ``component_id`` is the smallest id
@@ -78,7 +83,15 @@ def group_similar_vectors(
 
     largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     passes = passes_needed(largest, threshold, window, recall)
-    groups = linked_groups(nodes, _window_links(nodes, threshold, window, passes))
+    signatures = F.posexplode(_signatures("vector", passes)).alias("sweep", "signature")
+    entries = materialize(nodes.select("node", "space", F.col("digest.high"), signatures))
+    groups = linked_groups(nodes, _window_links(nodes, entries, threshold, window))
+    crowds = _crowds(entries, groups, _prefix_bits(largest, window), window)
+    if not crowds.isEmpty():
+        bridges = stored(_crowd_links(nodes, _with_clusters(crowds), threshold, window))
+        if not bridges.isEmpty():
+            known = groups.selectExpr("node AS a", "component AS b")
+            groups = linked_groups(nodes, known.unionByName(bridges))
     members = groups.join(nodes, "node").select("node", "component", "copies", "vector")
     partners = _count_partners(members, threshold, tile_rows=2 * window)
 
@@ -95,22 +108,25 @@ def group_similar_vectors(
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it shares a prefix that less than a window of vectors have."""
+    """A pair meets in a pass if it shares a prefix, which depends on nothing but its angle."""
     if n_vectors <= window:
         return 1
     same_bit = 1 - math.acos(threshold) / math.pi
-    meets = same_bit ** (math.log2(n_vectors / window) + 1)
+    meets = same_bit ** _prefix_bits(n_vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-meets))
 
 
-def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int) -> DataFrame:
-    """Links that connect all verified pairs of all passes.
+def _prefix_bits(n_vectors: int, window: int) -> int:
+    """The length of a prefix that on average at most half a window of vectors have."""
+    return math.ceil(math.log2(max(n_vectors / window, 1))) + 1
+
+
+def _window_links(nodes: DataFrame, entries: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Links that connect all verified pairs that lie within a window in some pass.
 
     Only signatures are sorted. The order is then cut into equal blocks, each with the last window
     of the one before, so the work is even whatever the sizes of labels and groups.
     """
-    signatures = F.posexplode(_signatures("vector", passes)).alias("sweep", "signature")
-    entries = materialize(nodes.select("node", "space", F.col("digest.high"), signatures))
     order = ["sweep", "space", "signature", "high"]
     ranked = total_before(entries, order, F.lit(1), "rank").select("node", "sweep", "rank")
     size = _WINDOWS_PER_BLOCK * window
@@ -120,24 +136,103 @@ def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int)
         "sweep", "space", F.explode(blocks).alias("block"), "rank", "node", "rounded.*"
     )
 
+    def search(block: pa.Table, units: np.ndarray, least_cosine: float) -> _Pairs:
+        by_rank = np.argsort(block["rank"].to_numpy())
+        for pairs, cosines in _close_neighbours(units[by_rank], least_cosine, window):
+            yield by_rank[pairs], cosines
+
+    return _verified_links(nodes, placed, ("sweep", "space", "block"), search, threshold)
+
+
+def _crowds(entries: DataFrame, groups: DataFrame, bits: int, window: int) -> DataFrame:
+    """The members of each ``crowd``: more than a window of vectors with one prefix in a pass."""
+    prefix = F.shiftrightunsigned("signature", _SIGNATURE_BITS - bits)
+    entries, run = entries.withColumn("prefix", prefix), ["sweep", "space", "prefix"]
+    long_runs = entries.groupBy(*run).count().where(F.col("count") > window)
+    long_runs = stored(long_runs.withColumn("crowd", F.monotonically_increasing_id()))
+    members = entries.join(long_runs, run).join(groups, "node", "left")
+    component = F.coalesce("component", "node").alias("component")
+    return stored(members.select("space", "crowd", F.col("count").alias("size"), "node", component))
+
+
+def _with_clusters(crowds: DataFrame) -> DataFrame:
+    """``(crowd, node, component)``, with one more crowd for the densest part of each space.
+
+    Vectors that crowd together in pass after pass are due more comparisons than there are of them.
+    They form a cluster that is compared once and completely, and that counts as one component in
+    all other crowds. The comparisons due are rounded up to powers of two, so no space is sorted.
+    """
+    parts = stored(crowds.groupBy("crowd", "component").count())
+    members = crowds.join(parts, ["crowd", "component"]).groupBy("space", "component", "node")
+    members = stored(members.agg(F.expr("sum(size - count) AS due")))
+    components = members.groupBy("space", "component").agg(
+        F.count("*").alias("n"), F.ceil(F.log2(F.max("due"))).alias("level")
+    )
+    levels = components.groupBy("space", "level").agg(F.sum("n").alias("n"))
+    as_busy = F.sum("n").over(Window.partitionBy("space").orderBy(F.desc("level")))
+    dense = levels.withColumn("as_busy", as_busy).where("as_busy <= pow(2, level)")
+    clusters = dense.groupBy("space").agg(F.min("level").alias("lowest"))
+    clusters = stored(clusters.withColumn("cluster", -1 - F.monotonically_increasing_id()))
+    chosen = components.join(clusters, "space").where("level >= lowest")
+    chosen = stored(chosen.select("component", "cluster"))
+
+    gathered = members.join(chosen, "component").selectExpr("cluster AS crowd", "node", "component")
+    others = crowds.join(chosen, "component", "left")
+    others = others.selectExpr("crowd", "node", "coalesce(cluster, component) AS component")
+    return stored(gathered.unionByName(others))
+
+
+def _crowd_links(nodes: DataFrame, crowds: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Links that connect all verified pairs of each crowd that are not yet in one component.
+
+    A crowd's largest component is its core and is not compared with itself, so a group that the
+    windows have already united costs linear time.
+    """
+    parts = crowds.groupBy("crowd", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    members = crowds.join(stored(parts.groupBy("crowd").agg(largest)), "crowd")
+    members = stored(members.selectExpr(*crowds.columns, "component = largest AS core"))
+    sizes = members.groupBy("crowd").agg(*_block_counts(_WINDOWS_PER_BLOCK * window // 2))
+    rounded = nodes.select("node", _rounded("vector").alias("rounded"))
+    members = members.join(stored(sizes), "crowd").join(rounded, "node")
+    placed = _on_tiles(members, "crowd", "node", "component", "rounded.*")
+
+    def search(tile: pa.Table, units: np.ndarray, least_cosine: float) -> _Pairs:
+        (left, right), component = _sides(tile), tile["component"].to_numpy()
+        across = units[right].T
+        for strip in np.split(left, range(window, len(left), window)):
+            cosines = units[strip] @ across
+            apart = component[strip, None] != component[right]
+            a, b = np.nonzero(apart & (cosines >= least_cosine))
+            yield np.stack([strip[a], right[b]]), cosines[a, b]
+
+    return _verified_links(nodes, placed, ("crowd", *_TILE), search, threshold)
+
+
+def _verified_links(
+    nodes: DataFrame, placed: DataFrame, keys: Sequence[str], search: _Search, threshold: float
+) -> DataFrame:
+    """Links that connect the pairs which a search finds among rounded vectors with equal keys."""
+    carried = placed.drop("space", "code", "turn").dtypes
+    names = [name for name, _ in carried]
+    schema = ", ".join([*map(" ".join, carried), "root long", "undecided boolean"])
+
     def screen(block: pa.Table) -> pa.Table:
-        return _screen(block.sort_by("rank"), threshold, window)
+        return _screen(block, search, threshold).select([*names, "root", "undecided"])
 
     def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by("rank")
-        close = _close_neighbours(_unit_rows(block["vector"]), threshold, window)
+        close = search(block, _unit_rows(block["vector"]), threshold)
         links = star_links(np.hstack([star_links(pairs) for pairs, _ in close]))
         return pa.table(list(block["node"].to_numpy()[links]), names=["a", "b"])
 
-    screened = stored(placed.groupBy(*_BLOCK).applyInArrow(screen, _SCREENED))
+    screened = stored(placed.groupBy(*keys).applyInArrow(screen, schema))
     proven = screened.where("node <> root").selectExpr("node AS a", "root AS b")
-    in_full = screened.where("undecided").join(nodes, "node")
-    in_full = in_full.select(*_BLOCK, "rank", "node", "vector")
-    return proven.unionByName(in_full.groupBy(*_BLOCK).applyInArrow(link, "a long, b long"))
+    in_full = screened.where("undecided").join(nodes.select("node", "space", "vector"), "node")
+    return proven.unionByName(in_full.groupBy(*keys).applyInArrow(link, "a long, b long"))
 
 
-def _screen(block: pa.Table, threshold: float, window: int) -> pa.Table:
-    """What the rounded vectors of a sorted block tell, in at most one row per member.
+def _screen(block: pa.Table, search: _Search, threshold: float) -> pa.Table:
+    """What the rounded vectors of a block tell, in at most one row per member.
 
     Proven links connect a member with its ``root``. It is ``undecided`` if it may also link with a
     neighbour that has another root.
@@ -146,7 +241,7 @@ def _screen(block: pa.Table, threshold: float, window: int) -> pa.Table:
     turn, limit = block["turn"].to_numpy().astype(np.float64), math.acos(threshold)
     least_cosine = math.cos(min(limit + 2 * turn.max(), math.pi))
     proven, possible = [], []
-    for pairs, cosines in _close_neighbours(_normalised(codes), least_cosine, window):
+    for pairs, cosines in search(block, _normalised(codes), least_cosine):
         room, error = limit - np.arccos(np.clip(cosines, -1, 1)), turn[pairs].sum(axis=0)
         proven.append(star_links(pairs[:, room > error]))
         possible.append(pairs[:, np.abs(room) <= error])
@@ -156,15 +251,12 @@ def _screen(block: pa.Table, threshold: float, window: int) -> pa.Table:
     root[children] = roots
     for pairs in possible:
         undecided[pairs[:, root[pairs[0]] != root[pairs[1]]]] = True
-    told = block.select(["sweep", "block", "rank", "node"])
-    told = told.append_column("root", block["node"].take(root))
+    told = block.append_column("root", block["node"].take(root))
     told = told.append_column("undecided", pa.array(undecided))
     return told.filter(undecided | (root != np.arange(len(block))))
 
 
-def _close_neighbours(
-    units: np.ndarray, least_cosine: float, window: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_neighbours(units: np.ndarray, least_cosine: float, window: int) -> _Pairs:
     """Window by window, the pairs of nearby rows that reach a cosine, and their cosines."""
     for start in range(0, len(units), window):
         cosines = units[start : start + window] @ units[start : start + 2 * window].T
@@ -182,39 +274,54 @@ def _count_partners(members: DataFrame, threshold: float, tile_rows: int) -> Dat
     members = stored(_with_core_flag(stored(members), threshold))
     core = F.col("core")
     sizes = members.groupBy("component").agg(
-        F.ceil(F.count_if(~core) / tile_rows).alias("rim_blocks"),
-        F.ceil(F.count_if(core) / tile_rows).alias("core_blocks"),
-        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+        *_block_counts(tile_rows), F.sum(F.when(core, F.col("copies"))).alias("core_copies")
     )
     members = members.join(stored(sizes), "component")
 
-    rim_blocks, core_blocks, draw = F.col("rim_blocks"), F.col("core_blocks"), F.xxhash64("node")
-    block = F.when(core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
-    n_others = F.when(core, rim_blocks).otherwise(rim_blocks + core_blocks)
-    placed = members.where("rim_blocks > 0").select(
-        *("component", "node", "copies", "vector"),
-        block.alias("block"),
-        F.explode(F.sequence(F.lit(0), n_others - 1)).alias("other"),
-    )
-
     def count(tile: pa.Table) -> pa.Table:
         units, copies = _unit_rows(tile["vector"]), tile["copies"].to_numpy()
-        own, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-        left, right = np.flatnonzero(own <= other), np.flatnonzero(own >= other)
+        left, right = _sides(tile)
         close = units[left] @ units[right].T >= threshold
-        if own[0] == other[0]:
+        if np.array_equal(left, right):
             close = np.triu(close, 1)
         partners = np.zeros(len(units), np.int64)
         partners[left] += close @ copies[right]
         partners[right] += copies[left] @ close
         return pa.table({"node": tile["node"], "partners": partners})
 
-    tiles = placed.withColumn("tile", F.sort_array(F.array("block", "other")))
-    compared = tiles.groupBy("component", "tile").applyInArrow(count, "node long, partners long")
+    tiles = _on_tiles(members, "component", "node", "copies", "vector")
+    compared = tiles.groupBy("component", *_TILE).applyInArrow(count, "node long, partners long")
     certain = members.where(core).selectExpr("node", "core_copies - copies AS partners")
     return compared.unionByName(certain).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
+def _block_counts(tile_rows: int) -> tuple[Column, Column]:
+    """Into how many blocks to deal a group's ``core`` members, and the rim of all others."""
+    core = F.col("core")
+    return (
+        F.ceil(F.count_if(core) / tile_rows).alias("core_blocks"),
+        F.ceil(F.count_if(~core) / tile_rows).alias("rim_blocks"),
+    )
+
+
+def _on_tiles(members: DataFrame, *columns: str) -> DataFrame:
+    """One row per member and tile. A tile pairs a rim block with any block, itself included."""
+    core, draw = F.col("core"), F.xxhash64("node")
+    rim_blocks, core_blocks = F.col("rim_blocks"), F.col("core_blocks")
+    block = F.when(core, rim_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rim_blocks))
+    n_others = F.when(core, rim_blocks).otherwise(rim_blocks + core_blocks)
+    placed = members.where("rim_blocks > 0").select(
+        *columns, block.alias("block"), F.explode(F.sequence(F.lit(0), n_others - 1)).alias("other")
+    )
+    ends = F.least("block", "other"), F.greatest("block", "other")
+    return placed.withColumns(dict(zip(_TILE, ends))).drop("other")
+
+
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """The row numbers of each of a tile's two blocks."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in _TILE]
+
+
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
     """Mark the members within half the linking angle of their component's mean direction."""
     parts = members.select("component", F.posexplode(_unit(F.col("vector"))).alias("axis", "x"))

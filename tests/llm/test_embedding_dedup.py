@@ -64,6 +64,27 @@ def test_lone_pairs_chains_and_groups_beyond_the_window_are_whole(spark, as_on_a
     assert bag(group_similar_vectors(cluttered, window=16)) == bag(brute_force(rows))
 
 
+def test_links_in_a_crowd_far_larger_than_the_window_are_found(spark, as_on_a_cluster):
+    random = np.random.default_rng(11)
+
+    def turned(units, cosine):
+        across = random.normal(size=units.shape)
+        across -= (across * units).sum(axis=1, keepdims=True) * units
+        across /= np.linalg.norm(across, axis=1, keepdims=True)
+        return cosine * units + math.sqrt(1 - cosine**2) * across
+
+    # The crowd's members have cosines near 0.88, so they share prefixes but do not link.
+    crowd = turned(np.eye(128)[[0] * 1500], 0.94)
+    twins = np.vstack([turned(crowd[:60], 0.945), turned(crowd[60:80], 0.93 + 1e-9)])
+    near_misses = turned(crowd[80:100], 0.93 - 1e-9)
+    group = turned(crowd[[100] * 150], 0.985)
+    hangers_on = turned(group[:20], 0.935)
+    vectors = np.vstack([crowd, twins, near_misses, group, hangers_on])
+    rows = [(i, vector.tolist(), 7) for i, vector in enumerate(random.permutation(vectors))]
+    table = frame(spark, rows, "vec_id long, embedding array<double>, label int")
+    assert bag(group_similar_vectors(table, window=16)) == bag(brute_force(rows))
+
+
 def test_pairs_that_rounding_cannot_tell_apart_are_judged_in_full(spark):
     random, rows = np.random.default_rng(5), []
     for label in range(60):
