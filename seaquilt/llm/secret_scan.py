@@ -42,9 +42,12 @@ RULES = (
 )
 MODEL_KIND = "random"
 
-_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+_SEPARATORS = "+/_-"
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, _SEPARATORS)
 _ALPHABET = "".join(_CLASSES)
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# Adjacent parts with an x, where / marks a separator, x a random character and o any other.
+_TOUCHED_PARTS = "(?<![ox])o*+x[ox]*+(?:/++o*+x[ox]*+)*+"
 # How much of a transition's probability comes from the classes of its two characters. This keeps
 # identifiers in a language that the samples lack from looking random.
 _CLASS_WEIGHT = 0.4
@@ -55,21 +58,21 @@ class SecretModel(NamedTuple):
 
     log_ratios: tuple[float, ...]
 
-    def score(self, token: Column) -> Column:
-        """The mean log-likelihood ratio of a token's transitions, in nats."""
+    def ratios(self, token: Column) -> Column:
+        """The log-likelihood ratio of each of a token's transitions, in nats."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
         codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(_ALPHABET), c) - 1)
 
-        def mean_ratio(code: Column) -> Column:
-            steps = F.size(code) - 1
-            total = F.aggregate(
-                F.sequence(F.lit(1), steps),
-                F.lit(0.0),
-                lambda so_far, i: so_far + table[code[i - 1] * len(_ALPHABET) + code[i]],
-            )
-            return total / steps
+        def look_up(code: Column) -> Column:
+            steps = F.sequence(F.lit(1), F.size(code) - 1)
+            return F.transform(steps, lambda i: table[code[i - 1] * len(_ALPHABET) + code[i]])
 
-        return let(codes, mean_ratio)
+        return let(codes, look_up)
+
+    def score(self, token: Column) -> Column:
+        """The mean log-likelihood ratio of a token's transitions, in nats."""
+        total = F.aggregate(self.ratios(token), F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+        return total / (F.length(token) - 1)
 
 
 def find_secrets(
@@ -82,19 +85,27 @@ def find_secrets(
     """Add ``secrets``, an array of ``(kind, start, end)`` in code points, the end exclusive.
 
     Every match of :data:`RULES` is reported whole, even where kinds overlap. The model adds the
-    kind ``random`` for tokens of ``min_length`` characters or more that score above ``min_score``
-    and do not lie within such a match. Spans are ordered by start, and ties by the order of the
-    rules. A null or empty text has none. Each row is scanned by itself, so repeated rows repeat
-    their result, and nothing is shuffled.
+    kind ``random`` for tokens of ``min_length`` characters or more that score above ``min_score``.
+    In any other token, such as a path that holds a key, it scores every stretch of ``min_length``
+    characters, and adds the parts between separators in which the random ones lie. It adds nothing
+    that is shorter than ``min_length`` or lies within a rule's match.
+
+    Spans are ordered by start, and ties by the order of the rules. A null or empty text has none.
+    Each row is scanned by itself, so repeated rows repeat their result, and nothing is shuffled.
     """
     if min_length < 2:
         raise ValueError("a token needs two characters to have a transition")
     text = text_of(text_col)
     kinds = F.lit([*(rule.kind for rule in RULES), MODEL_KIND])
     tokens = _matches(text, f"{_TOKEN_CHARACTER}{{{min_length},}}", len(RULES))
+
+    def random_spans(token: Column) -> Column:
+        whole = F.when(model.score(token["value"]) > min_score, F.array(token))
+        return whole.otherwise(_random_parts(token, model, min_length, min_score))
+
     found = F.concat(
         *(_rule_matches(text, rule, order) for order, rule in enumerate(RULES)),
-        F.filter(tokens, lambda token: model.score(token["value"]) > min_score),
+        F.flatten(F.transform(tokens, random_spans)),
     )
 
     def without_covered_tokens(spans: Column) -> Column:
@@ -198,6 +209,57 @@ def _log_probabilities(counts: Counter) -> list[float]:
     return [math.log(probability(a, b)) for a in _ALPHABET for b in _ALPHABET]
 
 
+def _random_parts(token: Column, model: SecretModel, length: int, min_score: float) -> Column:
+    """The spans of a token's parts that a random stretch touches. Adjacent parts make one span.
+
+    The best of ``n`` stretches has had ``n`` chances. So a span that does not score above
+    ``min_score`` as a whole needs a stretch that gains ``log n`` nats over it.
+    """
+
+    def totals(span: Column) -> Column:
+        gains = F.transform(model.ratios(span["value"]), lambda ratio: ratio - min_score)
+        return running(F.array_prepend(gains, 0.0), operator.add)
+
+    def gain(total: Column, start: Column) -> Column:
+        return F.get(total, start + length - 1) - total[start]
+
+    def convincing(total: Column) -> Column:
+        best = F.array_max(F.transform(total, lambda _, start: gain(total, start)))
+        return (F.element_at(total, -1) > 0) | (best > F.log(F.size(total) - length + 1))
+
+    def stretches(total: Column) -> Column:
+        """By start, those that gain, each cut back to the lowest and highest total within it."""
+
+        def extremes(start: Column) -> Column:
+            within = F.slice(total, start + 1, length)
+            ends = (F.array_position(within, pick(within)) for pick in (F.array_min, F.array_max))
+            return F.sort_array(F.array(*(start + end - 1 for end in ends)))
+
+        return F.transform(total, lambda _, start: F.when(gain(total, start) > 0, extremes(start)))
+
+    def placed(part: Column) -> Column:
+        value = F.substring(token["value"], part["start"] + 1, part["end"] - part["start"])
+        start, end = token["start"] + part["start"], token["start"] + part["end"]
+        return part.withField("start", start).withField("end", end).withField("value", value)
+
+    def parts(by_start: Column) -> Column:
+        def mark(character: Column, i: Column) -> Column:
+            nearby = F.slice(by_start, F.greatest(i - length + 2, F.lit(1)), length)
+            touched = F.exists(nearby, lambda stretch: i.between(stretch[0], stretch[1]))
+            separates = F.lit(_SEPARATORS).contains(character)
+            return F.when(separates, "/").when(touched, "x").otherwise("o")
+
+        marks = F.array_join(F.transform(F.split(token["value"], ""), mark), "")
+        spans = let(marks, lambda marked: _matches(marked, _TOUCHED_PARTS, len(RULES)))
+        any_stretch = F.exists(by_start, lambda stretch: stretch.isNotNull())
+        return F.when(any_stretch, F.transform(spans, placed)).otherwise(F.array())
+
+    return F.filter(
+        let(let(totals(token), stretches), parts),
+        lambda span: (F.length(span["value"]) >= length) & let(totals(span), convincing),
+    )
+
+
 def _rule_matches(text: Column, rule: Rule, order: int) -> Column:
     def long_enough(match: Column) -> Column:
         part = F.regexp_extract(match["value"], rule.pattern, rule.group)
