@@ -4,21 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.functions.shapes import SEARCH_MARGIN
-from seaquilt.kernels.edges import SEAM
+from seaquilt.kernels.edges import SEAM, Edges
+from seaquilt.kernels.tiles import Tile
 from seaquilt.operators.dissolve import merge_outlines, shape_salt
-from seaquilt.operators.evaluation import lookup_side, spread, with_columns_once
+from seaquilt.operators.evaluation import (
+    cogrouped,
+    lookup_side,
+    salted_sides,
+    spread,
+    with_columns_once,
+)
 from seaquilt.operators.spatial_join import SLIVER_KM2, PolygonLayer
 from seaquilt.session import materialize
 
 # Tile borders are shifted off the whole and decimal degrees on which people draw boundaries.
 _TILE_ORIGIN = 0.0123456789
 _BOX_BYTES = 40
+_POLYGONS_PER_BLOCK = 2048
+
+_ENDS = ("x0", "y0", "x1", "y1")
+_SHARE = """_km2 double,
+    _severed array<struct<x0 double, y0 double, x1 double, y1 double, label long>>,
+    _breaks array<struct<x0 double, y0 double, x1 double, y1 double, x double, y double,
+        step long>>"""
 
 
 class TiledUnion:
@@ -46,11 +63,23 @@ class TiledUnion:
             placed = _divide_crowded(placed, crowding, tile_degrees)
         outlines = _cut_to_tiles(spread(placed, "_tile", "_salt"))
         merged = merge_outlines(outlines, ["_tile"], largest or 0)
-        self._tiles = materialize(merged.select("_tile", "_outline"))
+        filled = merged.where("size(_outline) > 0").select("_tile", "_outline")
+        tiles = materialize(filled.withColumn("_number", F.monotonically_increasing_id()))
+        outline = F.col("_outline")
+        corners = F.arrays_zip(outline.x0.alias("x"), outline.y0.alias("y"))
+        self._boxes = with_columns_once(tiles, _box=G.box_around(corners)).select("_number", "_box")
+        self._tiles = tiles.join(_stretches(tiles), "_number", "left")
 
     def area_within(self, layer: PolygonLayer, name: str) -> DataFrame:
-        """The attributes of each polygon of a layer that is covered at all, and the km2 covered."""
-        areas = _seamless_area(layer.clip_outlines(self._tiles), layer.attributes)
+        """The attributes of each polygon of a layer that is covered at all, and the km2 covered.
+
+        Polygons send their nearby edges to the tiles, so an outline moves once per block of them.
+        """
+        pairs = layer.partners(self._boxes)
+        sides = salted_sides(self._tiles, pairs, ["_number"], _POLYGONS_PER_BLOCK)
+        tiles, pairs = (side.withColumnRenamed("_salt", "_block") for side in sides)
+        shares = _shares(tiles, layer.with_crossing_edges(pairs), layer.attributes)
+        areas = _seamless_area(materialize(shares), layer.attributes)
         return areas.where(F.col("_km2") > SLIVER_KM2).withColumnRenamed("_km2", name)
 
 
@@ -108,41 +137,111 @@ def _cut_to_tiles(placed: DataFrame) -> DataFrame:
     return placed.select("_tile", "_salt", outline.alias("_outline"))
 
 
-def _seamless_area(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum the area of tiled outlines as if they had never been cut.
-
-    An edge is measured along the shortest path between its ends, so cutting it changes the area.
-    Tile borders are therefore dropped, and edges that reach one are joined up again first.
-    """
+def _stretches(tiles: DataFrame) -> DataFrame:
+    """Per tile, the ``position`` of each edge that reaches a border, and its ends if uncut."""
     reaches_border = f"""least(
         least(e.x0, e.x1) - _tile.xmin, _tile.xmax - greatest(e.x0, e.x1),
         least(e.y0, e.y1) - _tile.ymin, _tile.ymax - greatest(e.y0, e.y1)) <= {SEARCH_MARGIN}D"""
-    inner = F.expr(f"filter(_outline, e -> NOT {reaches_border})")
-    severed = F.expr(f"filter(_outline, e -> e.label != {SEAM} AND {reaches_border})")
-    measured = materialize(
-        tiles.select(*keys, shapes.outline_km2(inner).alias("_km2"), severed.alias("_severed"))
+    fragments = (
+        tiles.select("_number", "_tile", F.posexplode("_outline").alias("position", "e"))
+        .where(f"e.label != {SEAM} AND {reaches_border}")
+        .select("_number", "position", "e.*")
     )
-    rejoined = _rejoin(measured.select(*keys, F.inline("_severed")), keys)
+    stretch = Window.partitionBy("label", "_stretch")
+    ends = (end.over(stretch).alias(name) for name, end in _outer_ends().items())
     return (
-        rejoined.select(*keys, shapes.outline_km2(F.array("_edge")).alias("_km2"))
-        .unionByName(measured.drop("_severed"))
+        _number_stretches(fragments, [])
+        .select("_number", "position", *ends)
+        .groupBy("_number")
+        .agg(F.collect_list(F.struct("position", *_ENDS)).alias("_stretches"))
+    )
+
+
+def _shares(tiles: DataFrame, polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each tile adds to each polygon. One without ``_edges`` holds the whole outline."""
+    schema = StructType([*polygons.select(*keys).schema, *StructType.fromDDL(_SHARE)]).toNullable()
+    fields = to_arrow_schema(schema)
+
+    def measure(row: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(block):
+            return fields.empty_table()
+        bounds, box = row["_tile"][0].as_py(), block["_box"][0].as_py()
+        outline = Edges.from_arrow(row["_outline"].combine_chunks())
+        stretches = row["_stretches"].combine_chunks().flatten()
+        tile = Tile(bounds, box, outline, stretches, SEARCH_MARGIN)
+        around = block.filter(block["_edges"].is_null())
+        across = block.filter(block["_edges"].is_valid())
+        uncut = (pa.nulls(len(around), kind) for kind in fields.types[-2:])
+        slices = [(pa.repeat(tile.km2(), len(around)), *uncut)]
+        slices += tile.shares(across["_edges"].combine_chunks())
+        owners = pa.concat_tables([around, across]).select(keys).columns
+        return pa.table([*owners, *map(pa.concat_arrays, zip(*slices))], schema=fields)
+
+    return cogrouped(tiles, polygons, "_number", "_block").applyInArrow(measure, schema)
+
+
+def _seamless_area(shares: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum the shares of the tiles as if the outlines had never been cut.
+
+    An edge is measured along the shortest path between its ends, so cutting it changes the area.
+    Tile borders are therefore dropped, and edges that reach one are joined up again first.
+    """
+    rejoined = _rejoin(shares.select(*keys, F.inline("_severed")), keys)
+    shortened = _shorten(shares.select(*keys, F.inline("_breaks")), keys)
+    return (
+        rejoined.unionByName(shortened)
+        .select(*keys, shapes.outline_km2(F.array("_edge")).alias("_km2"))
+        .unionByName(shares.select(*keys, "_km2"))
         .groupBy(*keys)
         .agg(F.sum("_km2").alias("_km2"))
     )
 
 
+def _shorten(breaks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Edges that correct the stretches of the union that lie only partly in a polygon.
+
+    A stretch that starts inside has been counted whole, so it is taken back by its reverse.
+    """
+    along = Window.partitionBy(*keys, *_ENDS).orderBy(F.expr("hypot(x - x0, y - y0)"))
+
+    def edge(*ends: str) -> Column:
+        return F.struct(*(F.col(end).alias(name) for end, name in zip(ends, _ENDS)))
+
+    entering = F.array(edge("x", "y", "_next_x", "_next_y"))
+    leaving = F.array(edge("x0", "y0", "x", "y"), edge("x1", "y1", "x0", "y0"))
+    edges = F.when(F.col("step") > 0, entering).when(F.col("_is_first"), leaving)
+    following = {f"_next_{axis}": F.coalesce(F.lead(axis).over(along), f"{axis}1") for axis in "xy"}
+    return (
+        breaks.repartition(*keys, *_ENDS)
+        .groupBy(*keys, *_ENDS, "x", "y")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
+        .withColumns({"_is_first": F.row_number().over(along) == 1, **following})
+        .select(*keys, F.explode(edges).alias("_edge"))
+    )
+
+
 def _rejoin(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join fragments of one labelled edge where each starts at the end of the one before."""
+    """One ``_edge`` for each stretch of fragments."""
+    edge = F.struct(*(end.alias(name) for name, end in _outer_ends().items()))
+    stretches = _number_stretches(fragments, keys).groupBy(*keys, "label", "_stretch")
+    return stretches.agg(edge.alias("_edge")).select(*keys, "_edge")
+
+
+def _number_stretches(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fragments of one labelled edge share a ``_stretch`` if each starts where the last ends."""
     of_edge = Window.partitionBy(*keys, "label")
     run, rise = (F.sum(F.col(f"{axis}1") - F.col(f"{axis}0")).over(of_edge) for axis in "xy")
     along = of_edge.orderBy("_progress")
     gap = F.hypot(F.col("x0") - F.lag("x1").over(along), F.col("y0") - F.lag("y1").over(along))
-    edge = """struct(min_by(x0, _progress) AS x0, min_by(y0, _progress) AS y0,
-        max_by(x1, _progress) AS x1, max_by(y1, _progress) AS y1)"""
     return (
         fragments.withColumn("_progress", F.col("x0") * run + F.col("y0") * rise)
         .withColumn("_opens", F.when(gap <= SEARCH_MARGIN, 0).otherwise(1))
         .withColumn("_stretch", F.sum("_opens").over(along))
-        .groupBy(*keys, "label", "_stretch")
-        .agg(F.expr(edge).alias("_edge"))
     )
+
+
+def _outer_ends() -> dict[str, Column]:
+    """Aggregates: where the first fragment of a stretch starts and the last one ends."""
+    picks = F.min_by, F.min_by, F.max_by, F.max_by
+    return {name: pick(name, "_progress") for name, pick in zip(_ENDS, picks)}

@@ -51,6 +51,22 @@ def test_union_area_does_not_depend_on_the_tiles(spark, tile_degrees, tile_verti
     assert dict(areas.collect()) == pytest.approx(expected, rel=1e-9)
 
 
+def test_a_pile_of_regions_gets_no_copies_of_the_union(spark, as_on_a_cluster, monkeypatch):
+    geoms = triangles(7, 30, spread=1.5, size=0.3) + triangles(8, 3, spread=0.5, size=3)
+    regions = triangles(9, 60, spread=0.5, size=2.5)
+    edges = [edges_of(geom) for geom in geoms]
+    expected = {number: km2(edges, [edges_of(region)]) for number, region in enumerate(regions)}
+    expected = {number: area for number, area in expected.items() if area > 1e-6}
+    union = TiledUnion(repair(layer(spark, geoms)))
+    pile = PolygonLayer(repair(layer(spark, regions)).drop("area_km2"))
+
+    frames, stored = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda f: stored.extend(f.columns) or checkpoint(f))
+    assert dict(union.area_within(pile, "km2").collect()) == pytest.approx(expected, rel=1e-8)
+    assert "_outline" not in stored
+
+
 def test_overlaps_among_copies_chains_and_touching_shapes(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(evaluation, "ROWS_PER_BLOCK", 2)
     geoms = triangles(4, 40, spread=1, size=0.3) + triangles(5, 2, spread=0.1, size=3)
