@@ -65,6 +65,15 @@ def test_protection_counts_only_in_the_place_itself(spark, world, as_on_a_cluste
     }
 
 
+def test_protection_is_not_stored_once_per_range(spark, world, settings, monkeypatch):
+    settings({"spark.seaquilt.broadcastBytes": "-1"})
+    frames, stored = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda f: stored.append(f.columns) or checkpoint(f))
+    assert sum(row.n_protected for row in species.species_protection(spark, world).collect()) == 2
+    assert not any({"_outline", "_polygon"} <= set(columns) for columns in stored)
+
+
 def test_overlapping_parcels_and_countries_count_once_as_land(spark, world):
     assert sorted(coverage.mpa_land_share(spark, world).collect()) == [
         (1, area(1, 0, 2, 2), area(1, 1.5, 2, 2), pytest.approx(0.25, rel=1e-3)),
