@@ -7,12 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaquilt.functions.totals import sum_or_zero
 from seaquilt.jobs import job
 from seaquilt.operators.cell_cover import CellCover, grow_runs, nearest_runs, scan_runs
+from seaquilt.operators.evaluation import lookup_side
+from seaquilt.operators.visitors import summarise_visitors
 from seaquilt.plans import study
 from seaquilt.plans.fleet import read_fleet_effort
 from seaquilt.plans.geofence import (
@@ -152,18 +154,25 @@ def proposed_closure_exposure(
     closures = accepted_closures(spark, data_dir)
     fishing = read_fleet_effort(spark, data_dir, drop_shared_ids).where(_IDENTIFIED_FISHING)
     cover = CellCover.of(closures, ["outline_id"])
-    inside, anywhere = cover.inside_and_anywhere(fishing, ["mmsi"], "fishing_hours")
-    share = F.col("fishing_hours") / F.col("worldwide_hours")
-    dependent = share >= min_share
+    cells = cover.cell_sums(fishing, ["mmsi"], "fishing_hours")
+    anywhere = cells.groupBy("mmsi").agg(F.sum("fishing_hours").alias("worldwide"))
+    visits = cells.where("lat IS NOT NULL").join(lookup_side(anywhere), "mmsi")
+
+    def summarise(inside: np.ndarray, worldwide: np.ndarray) -> tuple:
+        share = inside / worldwide
+        lost = inside[share >= min_share]
+        return len(share), len(lost), lost.sum(), share.sum(), share.max()
+
+    parts = "n long, n_dependent long, lost double, shares double, max_share double"
     exposure = (
-        inside.join(anywhere.withColumnRenamed("fishing_hours", "worldwide_hours"), "mmsi")
+        summarise_visitors(cover, visits, "mmsi", "fishing_hours", summarise, parts, ["worldwide"])
         .groupBy("outline_id")
         .agg(
-            F.count("*").alias("n_vessels"),
-            F.count_if(dependent).alias("n_dependent"),
-            sum_or_zero(F.when(dependent, F.col("fishing_hours"))).alias("dependent_hours"),
-            F.avg(share).alias("mean_share"),
-            F.max(share).alias("max_share"),
+            F.sum("n").alias("n_vessels"),
+            F.sum("n_dependent").alias("n_dependent"),
+            F.sum("lost").alias("dependent_hours"),
+            (F.sum("shares") / F.sum("n")).alias("mean_share"),
+            F.max("max_share").alias("max_share"),
         )
     )
     return closures.select("outline_id").join(exposure, "outline_id", "left").fillna(0)
