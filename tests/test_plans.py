@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from seaquilt.operators import evaluation
 from seaquilt.operators.evaluation import lookup_side
 from seaquilt.plans import cohort, costs, coverage, effort, geofence, movement, zones
 from seaquilt.plans.study import CLOSURE
@@ -83,6 +84,18 @@ def test_a_cover_is_broadcast_only_if_it_measures_small(spark, data_dir, plan_of
     assert keyed_join() == "SortMergeJoin"
 
 
+def test_a_pile_of_sites_gets_more_tasks_and_no_shuffle(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 6)
+    sites = [{"feature_id": n, "wdpaid": n, "geom": polygon(box(0, 0, 1, 1))} for n in range(20)]
+    lines = [report("2014-01-01", 0, lon, mmsi, 2) for mmsi in range(1, 11) for lon in (0, 1, 2)]
+    data_dir = write_tables(tmp_path, mpa_polygons=sites, effort_raw=lines)
+    months = geofence.all_mpa_vessel_months(spark, data_dir)
+    assert "hashpartitioning(wdpaid" not in plan_of(months)
+    assert months.rdd.getNumPartitions() >= 400 / 6
+    expected = [(site, mmsi, 2014, 1, 4, 2) for site in range(20) for mmsi in range(1, 11)]
+    assert sorted(months.collect()) == expected
+
+
 def test_a_hot_key_is_split_when_its_total_is_joined_back(spark, plan_of, settings):
     settings(
         {
