@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seaquilt.functions.grid import Box
 from seaquilt.functions.periods import month_start
 from seaquilt.jobs import job
+from seaquilt.operators.evaluation import spread
 from seaquilt.plans import study
 from seaquilt.session import materialize
 from seaquilt.sources.effort import (
@@ -68,30 +69,27 @@ def publish_monthly_grid(
 def file_quality(parsed: DataFrame) -> DataFrame:
     """Per daily file, how many of its lines are unusable, incomplete, late or repeated.
 
-    One scan groups the lines both by file and by report. Each report then counts as an original in
-    its earliest file.
+    Nearly all reports differ, so a hash table of them would be as large as the archive. The lines
+    are sorted instead, in tasks of bounded size, and all but a report's first count as repeats.
     """
-    is_usable, of_file = F.col("usable"), F.col("of_file")
+    is_usable = F.col("usable")
     conditions = {
         "n_rows": F.lit(True),
         "n_unusable": ~is_usable,
         "n_no_mmsi": is_usable & F.col("mmsi").isNull(),
         "n_no_hours": is_usable & F.col("fishing_hours").isNull(),
         "n_late": is_usable & (F.col("date") < file_day()),
+        "n_repeats": is_usable & (F.col("copy") > 1),
     }
-    report = ["usable", *REPORT_COLUMNS]
-    marked = parsed.withColumns(conditions).withColumn("file", F.col("source_file"))
-    groups = marked.groupingSets([["file"], report], "file", *report).agg(
-        (F.grouping("file") == 0).alias("of_file"),
-        F.min("source_file").alias("source_file"),
-        *(F.count_if(name).alias(name) for name in conditions),
-    )
-    counts = groups.groupBy("source_file").agg(
-        *(F.sum(F.when(of_file, F.col(name))).alias(name) for name in conditions),
-        F.count_if(is_usable).alias("n_originals"),
+    # Unusable lines can all look alike, so their files keep them apart.
+    lot = F.hash(*REPORT_COLUMNS, F.when(~is_usable, F.col("source_file")))
+    copy = F.row_number().over(Window.partitionBy("lot", *REPORT_COLUMNS).orderBy("source_file"))
+    return (
+        spread(parsed.withColumn("lot", lot), "lot", n_rows=parsed.count())
+        .withColumn("copy", copy)
+        .groupBy("source_file")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
-    repeats = "n_rows - n_unusable - n_originals AS n_repeats"
-    return counts.selectExpr("source_file", *conditions, repeats)
 
 
 @job

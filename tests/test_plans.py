@@ -74,6 +74,18 @@ def test_a_job_with_two_branches_scans_the_archive_once(spark, data_dir, plan_of
     assert "".join(plans).count("FileScan parquet [date") == 1
 
 
+def test_more_reports_are_checked_in_more_tasks(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(evaluation, "ROWS_PER_TASK", 2)
+    lines = [report("2014-01-01", 0, 0, mmsi, 1) for mmsi in range(1, 141)]
+    lines += [lines[0], report("2014-01-01", 0, 0, 2, 1, filed="2014-01-02")]
+    quality = effort.effort_quality_report(spark, write_tables(tmp_path, effort_raw=lines))
+    plan = plan_of(quality)
+    assert not re.search(r"Aggregate\(keys?=[^]]*mmsi", plan)
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) >= 71
+    expected = [("2014-01-01.csv", 141, 0, 0, 0, 0, 1), ("2014-01-02.csv", 1, 0, 0, 0, 1, 1)]
+    assert sorted(quality.collect()) == expected
+
+
 def test_a_cover_is_broadcast_only_if_it_measures_small(spark, data_dir, plan_of, settings):
     def keyed_join():
         plan = plan_of(geofence.all_mpa_vessel_months(spark, data_dir))
