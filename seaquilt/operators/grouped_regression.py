@@ -1,7 +1,8 @@
 """The same panel regressions for any number of groups, each with any number of units.
 
-Nothing is collected. A group's units are dealt into blocks of bounded size, and the group's small
-state, its cells and the sums of the passes so far, is copied to each block for the next pass.
+Nothing is collected. A group of a few blocks of units is shuffled once, to a task that makes all
+passes. The blocks of a larger group go to different tasks, and the group's small state, its cells
+and the sums of the passes so far, is copied to each block for the next pass.
 """
 
 from __future__ import annotations
@@ -13,18 +14,26 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from seaquilt.operators.evaluation import lookup_side, spread
 from seaquilt.operators.moments import unflatten
-from seaquilt.operators.regression import Estimation, Model, Pass, cell_summary, unit_rows
+from seaquilt.operators.regression import Estimation, Fit, Model, Pass, cell_summary, unit_rows
 from seaquilt.session import materialize
 
 UNITS_PER_BLOCK = 2048
+ROWS_PER_SMALL_GROUP = 1 << 20
 
 _PASSES = ("moments", "pooled_moments", "errors")
-_RESULT = "model int, estimate double, robust_se double, r2 double, n long, n_units long"
+_RESULT = pa.schema(
+    [
+        ("model", pa.int32()),
+        *((name, pa.float64()) for name in ("estimate", "robust_se", "r2")),
+        *((name, pa.int64()) for name in ("n", "n_units")),
+    ]
+)
+_PART = pa.schema([("part", pa.list_(pa.float64()))])
 
 
 def fit_groups(
@@ -42,6 +51,55 @@ def fit_groups(
     with null for undefined numbers. ``make_models`` gets the group's cells and runs in tasks.
     """
     keys, by = list(keys), list(by)
+    rows = rows.select(*keys, unit, *by, outcome).dropna(subset=keys)
+    sizes = materialize(rows.groupBy(*keys).count())
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    panel = keys, outcome, unit, by, make_models, term
+    if (largest or 0) <= ROWS_PER_SMALL_GROUP:
+        return _fit_small(spread(rows, *keys, n_rows=n_rows or 0), *panel)
+    large = lookup_side(sizes.where(F.col("count") > ROWS_PER_SMALL_GROUP).select(*keys))
+    small = spread(rows.join(large, keys, "anti"), *keys, n_rows=n_rows)
+    return _fit_small(small, *panel).union(_fit_large(rows.join(large, keys, "semi"), *panel))
+
+
+def _fit_small(
+    rows: DataFrame,
+    keys: list[str],
+    outcome: str,
+    unit: str,
+    by: list[str],
+    make_models: Callable[[pd.DataFrame], Sequence[Model]],
+    term: str,
+) -> DataFrame:
+    """All passes in one step, for rows that are partitioned by their keys."""
+
+    def fit(units: pa.Table, cells: pa.Table) -> pa.Table:
+        known = cells.drop_columns(keys).sort_by("cell").to_pandas()
+        estimation = Estimation(known, make_models(known[by]))
+        blocks = units.combine_chunks().to_batches(block_units)
+
+        def add_up(due: Pass) -> list[np.ndarray]:
+            return [sum(parts) for parts in zip(*map(due.summands, blocks))]
+
+        return _report(cells.select(keys), estimation.run(add_up), term)
+
+    block_units = UNITS_PER_BLOCK
+    units = unit_rows(rows, outcome, unit, by, keys)
+    sides = units, cell_summary(units, by, keys)
+    units, cells = (side.toDF(*side.columns).groupBy(*keys) for side in sides)
+    return units.cogroup(cells).applyInArrow(fit, _keyed(rows, keys, _RESULT))
+
+
+def _fit_large(
+    rows: DataFrame,
+    keys: list[str],
+    outcome: str,
+    unit: str,
+    by: list[str],
+    make_models: Callable[[pd.DataFrame], Sequence[Model]],
+    term: str,
+) -> DataFrame:
+    """One shuffle per pass, which deals each group's blocks to different tasks."""
     units = materialize(unit_rows(rows, outcome, unit, by, keys))
     n_blocks = F.ceil(F.count("*") / UNITS_PER_BLOCK).alias("n_blocks")
     sizes = lookup_side(units.groupBy(*keys).agg(n_blocks))
@@ -72,23 +130,12 @@ def fit_groups(
     def report(state: pa.Table) -> pa.Table:
         estimation, last_pass = resume(state)
         fits = estimation.fits(_sums(state, "errors", last_pass))
-        table = [
-            (number, *fit.terms.loc[term, ["estimate", "se_hc2"]], fit.r2, fit.n, fit.n_units)
-            for number, fit in enumerate(fits, start=1)
-        ]
-        result = state.select(keys).take([0] * len(table))
-        for field, values in zip(result_fields, zip(*table)):
-            result = result.append_column(field, pa.array(values, field.type, from_pandas=True))
-        return result
+        return _report(state.select(keys), fits, term)
 
     def by_block(side: DataFrame) -> GroupedData:
         """Both sides derive from the units, so each needs columns of its own."""
         return spread(side.toDF(*side.columns), *keys, "block").groupBy(*keys, "block")
 
-    def keyed(columns: str) -> StructType:
-        return StructType([*rows.select(*keys).schema, *StructType.fromDDL(columns)])
-
-    result_fields = to_arrow_schema(StructType.fromDDL(_RESULT))
     total = F.expr(
         """aggregate(collect_list(part), array(0D),
             (total, part) -> zip_with(total, part, (a, b) -> zeroifnull(a) + b))"""
@@ -96,9 +143,24 @@ def fit_groups(
     for name in _PASSES:
         copies = states.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         paired = by_block(blocks).cogroup(by_block(copies))
-        parts = paired.applyInArrow(add_up, keyed("part array<double>"))
+        parts = paired.applyInArrow(add_up, _keyed(rows, keys, _PART))
         states = materialize(states.join(parts.groupBy(*keys).agg(total.alias(name)), keys))
-    return spread(states, *keys).groupBy(*keys).applyInArrow(report, keyed(_RESULT))
+    return spread(states, *keys).groupBy(*keys).applyInArrow(report, _keyed(rows, keys, _RESULT))
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str], columns: pa.Schema) -> StructType:
+    return StructType([*rows.select(*keys).schema, *from_arrow_schema(columns)])
+
+
+def _report(keys: pa.Table, fits: Sequence[Fit], term: str) -> pa.Table:
+    table = [
+        (number, *fit.terms.loc[term, ["estimate", "se_hc2"]], fit.r2, fit.n, fit.n_units)
+        for number, fit in enumerate(fits, start=1)
+    ]
+    result = keys.take([0] * len(table))
+    for field, values in zip(_RESULT, zip(*table)):
+        result = result.append_column(field, pa.array(values, field.type, from_pandas=True))
+    return result
 
 
 def _sums(state: pa.Table, name: str, finished: Pass) -> list[np.ndarray]:

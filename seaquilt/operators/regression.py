@@ -85,12 +85,7 @@ class Panel:
         """Fit models with non-empty samples."""
         if not models:
             return []
-        estimation = Estimation(self._cells, models)
-        moments = sum_arrays(self._units, *estimation.moment_pass())
-        if estimation.pool_dependent_units(moments):
-            moments = sum_arrays(self._units, *estimation.moment_pass())
-        estimation.solve(moments)
-        return estimation.fits(sum_arrays(self._units, *estimation.error_pass()))
+        return Estimation(self._cells, models).run(lambda due: sum_arrays(self._units, *due))
 
 
 def unit_rows(
@@ -136,6 +131,14 @@ class Estimation:
         self._layouts = [self._layout(model) for model in models]
         self._solutions: list[_Solution] = []
 
+    def run(self, add_up: Callable[[Pass], Sequence[np.ndarray]]) -> list[Fit]:
+        """Take all steps, given a way to make a pass over the panel."""
+        moments = add_up(self.moment_pass())
+        if self.pool_dependent_units(moments):
+            moments = add_up(self.moment_pass())
+        self.solve(moments)
+        return self.fits(add_up(self.error_pass()))
+
     def moment_pass(self) -> Pass:
         """Per model, the inner products of its columns and, last, the outcome."""
         layouts = self._layouts
