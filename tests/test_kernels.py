@@ -142,3 +142,15 @@ def test_a_cap_is_closed_by_its_edge_along_the_pole(pole):
     equator = [(lon, 0) for lon in range(-180, 181, 10)]
     (area,) = shapes.polygon_km2(column([[*equator, (180, pole), (-180, pole)]])).to_pylist()
     assert area == pytest.approx(510_065_621.724 / 2)
+
+
+def test_large_rows_that_come_together_are_still_worked_on_in_small_slices(monkeypatch):
+    angles = np.linspace(0, 2 * np.pi, 4000, endpoint=False)
+    detailed, plain = [list(zip(np.cos(angles), np.sin(angles)))], [box(0, 0, 1, 1)]
+    coords = pa.concat_arrays([column(plain)] * 2000 + [column(detailed)] * 30)
+    boundary, n_edges = shapes.boundary, []
+    monkeypatch.setattr(
+        shapes, "boundary", lambda e, inside: n_edges.append(len(e.row)) or boundary(e, inside)
+    )
+    assert shapes.even_odd_outline(coords).value_lengths().tolist() == [4] * 2000 + [4000] * 30
+    assert max(n_edges) < 33_000
