@@ -156,12 +156,9 @@ def stream_daily_totals(
         accepted = rows.where("NOT too_late").select(*REPORT_COLUMNS)
         with cached(rows):
             late.upsert(batch, rows.where("too_late"))
-            fresh = reports.unseen(accepted)
-        newcomers = vessels.unseen(fresh.where("mmsi IS NOT NULL"))
-        # Each table is changed only after those whose changes were worked out from it.
+            fresh = reports.insert_unseen(batch, accepted)
+        newcomers = vessels.insert_unseen(batch, fresh.where("mmsi IS NOT NULL"))
         totals.upsert(batch, _increments(fresh, newcomers, day))
-        vessels.upsert(batch, newcomers)
-        reports.upsert(batch, fresh)
 
     stream = feed.effort(spark, data_dir).withColumn("too_late", too_late).drop("year", "month")
     return feed.follow(stream, totals, process)

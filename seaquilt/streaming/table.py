@@ -61,15 +61,23 @@ class BatchTable:
     def upsert(self, batch: int, changes: DataFrame, **notes: Any) -> None:
         """Merge changes into the table, by adding a run of them."""
         last, runs = self._state()
-        if batch < last["batch"]:
-            raise RuntimeError(f"{self.folder} is past batch {batch}; was its checkpoint lost?")
-        if batch == last["batch"]:
-            return
-        notes, level = notes | {"batch": batch}, 0
-        runs = self._add_run(changes, level, runs, notes)
-        while len(full := [run for run in runs if runs[run] == level]) >= FAN_IN:
-            others, level = {run: runs[run] for run in runs if run not in full}, level + 1
-            runs = self._add_run(self._rows(full), level, others, notes)
+        if self._is_due(batch, last):
+            notes = notes | {"batch": batch}
+            self._compact_levels(self._add_run(changes, 0, runs, notes), notes)
+
+    def insert_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store the distinct rows that are not stored yet, and read these back.
+
+        Earlier runs are compacted first, so a batch that comes again finds the same rows new.
+        """
+        last, runs = self._state()
+        if self._is_due(batch, last):
+            runs, offered = self._compact_levels(runs, last), rows.to(self._schema)
+            stored = self._rows(runs).where(self._in_periods_of(offered) if runs else F.lit(False))
+            both = offered.selectExpr("*", "true AS _new").union(stored.selectExpr("*", "false"))
+            distinct = both.groupBy(*offered.columns).agg(F.every("_new").alias("_new"))
+            self._add_run(distinct.where("_new").drop("_new"), 0, runs, {"batch": batch})
+        return self._store.read(self._name)
 
     def compact(self) -> None:
         """Merge all runs, so that the current version alone holds the table for any reader."""
@@ -77,6 +85,18 @@ class BatchTable:
         if len(runs) > 1:
             self._add_run(self._rows(runs), max(runs.values()) + 1, {}, notes)
 
+    def _is_due(self, batch: int, last: dict[str, Any]) -> bool:
+        if batch < last["batch"]:
+            raise RuntimeError(f"{self.folder} is past batch {batch}; was its checkpoint lost?")
+        return batch > last["batch"]
+
+    def _compact_levels(self, runs: dict[str, int], notes: dict[str, Any]) -> dict[str, int]:
+        level = 0
+        while len(full := [run for run in runs if runs[run] == level]) >= FAN_IN:
+            others, level = {run: runs[run] for run in runs if run not in full}, level + 1
+            runs = self._add_run(self._rows(full), level, others, notes)
+        return runs
+
     def _state(self) -> tuple[dict[str, Any], dict[str, int]]:
         """The notes of the last batch, and the level of each current run."""
         latest = self._store.latest(self._name)

@@ -147,6 +147,21 @@ def test_daily_totals_drop_resent_rows_and_close(spark, tmp_path, stop_at, table
     assert late.select("mmsi", "source_file").collect() == [(2, "2014-02-01.csv")]
 
 
+def test_new_rows_are_written_once_and_found_again_by_their_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 2)
+    monkeypatch.delattr(tables, "materialize")
+    table = BatchTable(ProductStore(spark, tmp_path), "ids", "year int, id long", periods=["year"])
+
+    def insert(batch, *ids):
+        rows = frame(spark, [(2014, number) for number in ids], "year int, id long")
+        return sorted((row.id for row in table.insert_unseen(batch, rows).collect()), key=str)
+
+    assert insert(0, 1, 1, None) == [1, None]
+    assert insert(1, None, 2) == insert(1, None, 2) == [2]
+    assert insert(2, 1, 2, 3) == insert(2, 1, 2, 3) == [3]
+    assert table.read().count() == 4
+
+
 def test_a_late_row_joins_two_visits(spark, tmp_path):
     site = {"feature_id": 1, "wdpaid": CLOSURE.site, "geom": polygon(box(-175, -5, -170, -1))}
     write_tables(tmp_path, mpa_polygons=[site])
