@@ -16,7 +16,7 @@ from seaquilt.plans.geofence import protected_since
 from seaquilt.plans.study import CLOSURE, Closure
 from seaquilt.sources.store import ProductStore
 from seaquilt.sources.tables import read_table
-from seaquilt.streaming.feed import Feed
+from seaquilt.streaming.feed import Feed, cached
 from seaquilt.streaming.table import BatchTable
 
 
@@ -51,21 +51,24 @@ def stream_mpa_incursions(
     the alert of their own day.
     """
     schema = "wdpaid long, mmsi long, date date, hours double, n_points long, first_file string"
-    alerts = BatchTable(ProductStore(spark, out_dir), "incursions", schema, merge_alerts, ["date"])
+    store, vessel_day = ProductStore(spark, out_dir), ["mmsi", "date"]
+    alerts = BatchTable(store, "incursions", schema, merge_alerts, ["date"], vessel_day)
     cover = protected_since(read_table(spark, data_dir, "mpa_polygons"), ["wdpaid"])
     fishing = feed.effort(spark, data_dir).where("mmsi IS NOT NULL AND fishing_hours > 0")
 
     def process(rows: DataFrame, batch: int) -> None:
-        hits = cover.tag_totals(
-            rows,
-            ["mmsi", "date"],
-            hours=F.sum("fishing_hours"),
-            n_points=F.count("*"),
-            first_file=F.min("source_file"),
-        )
-        alerts.upsert(batch, hits.where("status_yr <= year(date)"))
+        with cached(rows):
+            hits = cover.tag_totals(
+                rows,
+                vessel_day,
+                keep_together=True,
+                hours=F.sum("fishing_hours"),
+                n_points=F.count("*"),
+                first_file=F.min("source_file"),
+            )
+            alerts.upsert(batch, hits.where("status_yr <= year(date)"))
 
-    return feed.follow(fishing, alerts, process)
+    return feed.follow(fishing.drop("year", "month"), alerts, process)
 
 
 @job

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seaquilt.operators.evaluation import lookup_side
 from seaquilt.session import materialize
 from seaquilt.sources.store import ProductStore
 
@@ -28,6 +30,9 @@ class BatchTable:
     Only the last one can come again, so an earlier id is refused.
 
     Files are sorted by the calendar columns ``periods``, so that readers can skip other times.
+
+    ``subject`` names key columns, never null, whose values seldom recur in another batch. Readers
+    then combine only the rows of the subjects that do.
     """
 
     def __init__(
@@ -37,11 +42,12 @@ class BatchTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         periods: Sequence[str] = (),
+        subject: Sequence[str] = (),
     ):
         self.spark = store.spark
         self.folder = store.folder(name)
         self._store, self._name, self._combine, self._periods = store, name, combine, periods
-        self._schema = StructType.fromDDL(schema)
+        self._schema, self._subject = StructType.fromDDL(schema), list(subject)
 
     def notes(self) -> dict[str, Any]:
         """The last ``batch`` applied, and whatever was noted with it."""
@@ -49,7 +55,16 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         runs = self._state()[1]
-        return self._combine(self._rows(runs)) if len(runs) > 1 else self._rows(runs)
+        rows, subject = self._rows(runs), self._subject
+        if len(runs) <= 1:
+            return rows
+        if not subject:
+            return self._combine(rows)
+        per_run = (self._rows([run]).select(*subject).distinct() for run in runs)
+        counts = reduce(DataFrame.union, per_run).groupBy(*subject).count()
+        recurring = lookup_side(counts.where("count > 1").drop("count"))
+        merged = self._combine(rows.join(recurring, subject, "semi"))
+        return rows.join(recurring, subject, "anti").unionByName(merged).select(*rows.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that are not stored yet. Only their own periods are searched."""

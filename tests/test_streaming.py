@@ -190,6 +190,22 @@ def test_alerts_need_a_site_in_force_and_are_stored_once(spark, tmp_path):
     assert raised.collect() == [(7, 1, date(2014, 1, 1), 5, 2, "2014-01-01.csv")]
 
 
+def test_only_the_alerts_of_recurring_days_are_merged_on_reading(spark, tmp_path, monkeypatch):
+    merge, merged = alerts.merge_alerts, []
+    monkeypatch.setattr(alerts, "merge_alerts", lambda hits: merged.append(hits) or merge(hits))
+    site = {"status_yr": 2010, "geom": polygon(box(0, 0, 1, 1))}
+    write_tables(tmp_path, mpa_polygons=[site | {"feature_id": n, "wdpaid": n} for n in (1, 2)])
+    lines = [report("2014-01-01", 0, 0, mmsi, 1) for mmsi in (1, 2, 3)]
+    write_daily_files(tmp_path, lines + [report("2014-01-01", 1, 1, 3, 1, filed="2014-02-01")])
+    raised = alerts.stream_mpa_incursions(spark, tmp_path, feed=FILE_BY_FILE)
+    assert sorted(raised.collect()) == [
+        (site, mmsi, date(2014, 1, 1), n, n, "2014-01-01.csv")
+        for site in (1, 2)
+        for mmsi, n in [(1, 1), (2, 1), (3, 2)]
+    ]
+    assert tuples(merged[-1], "mmsi") == {(3,)}
+
+
 def test_zone_vessels_are_counted_across_batches(spark, tmp_path):
     eez = [(1, "", None, polygon(box(0, 0, 2, 1)))]
     ecoregions = [(name, "", "", polygon(box(x, 0, x + 1, 1))) for x, name in enumerate("ABC")]
