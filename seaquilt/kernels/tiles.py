@@ -5,6 +5,7 @@ A *stretch* is an edge of the union as it was before tile borders severed it int
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from seaquilt.kernels import arrays
 from seaquilt.kernels.edges import SEAM, TOLERANCE, Edges, boundary, eastward_hits
 from seaquilt.kernels.ellipsoid import swept_km2
 
+_EDGES_PER_PATCH = 32
 _FLAGS_PER_SLICE = 1 << 20
 _REGIONS_PER_SLICE = 256
 
@@ -33,6 +35,7 @@ class Tile:
         self._severed = np.isin(np.arange(len(outline.row)), fragment)
         leads = (outline.label != SEAM) & (outline.start == self._origin)
         self._km2 = np.where(leads, swept_km2(self._origin, self._goal), 0.0)
+        self._patches = _Patches(outline)
 
     def km2(self) -> float:
         """What the tile adds to a region that holds it. A stretch counts where it starts."""
@@ -49,9 +52,9 @@ class Tile:
             yield self._measure(regions.slice(at, step))
 
     def _measure(self, regions: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
-        size, sides = len(regions), Edges.from_arrow(regions)
-        near = self._near(sides, size)
-        whole = self._enclosed(sides, size) & ~near
+        size, sides = len(regions), Edges.from_arrow(regions).fingerprinted()
+        near, touched = self._patches.near(sides, size, self._margin)
+        whole = self._patches.enclosed(sides, touched) & ~near
         cut, source = self._cut(sides, near)
         row, fragment = np.nonzero(whole & self._severed)
         parts = Edges.concat([cut, self._outline.take(fragment)._replace(row=row)])
@@ -65,30 +68,6 @@ class Tile:
         breaks = self._breaks(parts.take(stretched), source[stretched], size)
         return pa.array(km2), parts.take(~inner & (source < 0)).to_arrow(size), breaks
 
-    def _near(self, sides: Edges, size: int) -> np.ndarray:
-        """Per region and edge of the outline, whether the box of one of its sides meets it."""
-        near = np.zeros((size, len(self._km2)), bool)
-        west, east = self._outline.longitude_span()
-        south, north = self._outline.latitude_span()
-        step = max(_FLAGS_PER_SLICE // len(west), 1)
-        for at in range(0, len(sides.row), step):
-            some = sides.take(slice(at, at + step))
-            (left, right), (low, high) = some.longitude_span(), some.latitude_span()
-            meet = (west <= right[:, None] + self._margin) & (east >= left[:, None] - self._margin)
-            meet &= (south <= high[:, None] + self._margin) & (north >= low[:, None] - self._margin)
-            side, edge = np.divmod(np.flatnonzero(meet), len(west))
-            near[some.row[side], edge] = True
-        return near
-
-    def _enclosed(self, sides: Edges, size: int) -> np.ndarray:
-        """Per region and edge of the outline, whether the middle of the edge lies inside."""
-        middle = (self._outline.start + self._outline.end) / 2
-        crossings = np.zeros(size * len(middle), np.int64)
-        together = sides._replace(row=np.zeros_like(sides.row))
-        for side, edge in eastward_hits(together, self._outline.row, middle):
-            np.add.at(crossings, sides.row[side] * len(middle) + edge, 1)
-        return (crossings & 1).astype(bool).reshape(size, -1)
-
     def _cut(self, sides: Edges, near: np.ndarray) -> tuple[Edges, np.ndarray]:
         """The shared outlines without the far edges, and each part's edge of the tile, or -1."""
         outline, (row, edge) = self._outline, np.nonzero(near)
@@ -126,6 +105,59 @@ class Tile:
         return _depth(point, self._bounds) <= self._margin
 
 
+class _Patches:
+    """An outline in patches of neighbouring edges, most of which a region settles at one go."""
+
+    def __init__(self, outline: Edges):
+        self._middle, size = (outline.start + outline.end) / 2, len(outline.row)
+        per_strip = _EDGES_PER_PATCH * math.ceil(math.sqrt(size / _EDGES_PER_PATCH))
+        strip = np.argsort(np.argsort(self._middle.imag)) // per_strip
+        self._order = np.lexsort((self._middle.real, strip))
+        self._patch = np.argsort(self._order) // _EDGES_PER_PATCH
+        self._first = np.arange(0, size, _EDGES_PER_PATCH)
+        self._stop = np.minimum(self._first + _EDGES_PER_PATCH, size)
+        self._low, self._high = _corners(outline.take(self._order))
+        self._patch_low = np.minimum.reduceat(self._low, self._first, axis=1)[:, None]
+        self._patch_high = np.maximum.reduceat(self._high, self._first, axis=1)[:, None]
+
+    def near(self, sides: Edges, size: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """Per region, the edges and the patches that the box of one of its sides meets."""
+        near = np.zeros((size, len(self._order)), bool)
+        touched = np.zeros((size, len(self._first)), bool)
+        step = max(_FLAGS_PER_SLICE // len(self._order), 1)
+        for at in range(0, len(sides.row), step):
+            some = sides.take(slice(at, at + step))
+            low, high = _corners(some)
+            low, high = low - margin, high + margin
+            meet = (self._patch_low <= high[..., None]) & (self._patch_high >= low[..., None])
+            side, patch = np.nonzero(meet.all(axis=0))
+            touched[some.row[side], patch] = True
+            pair, edge = arrays.expand(self._first[patch], self._stop[patch])
+            side = side[pair]
+            meet = (self._low[:, edge] <= high[:, side]) & (self._high[:, edge] >= low[:, side])
+            meet = meet.all(axis=0)
+            near[some.row[side[meet]], self._order[edge[meet]]] = True
+        return near, touched
+
+    def enclosed(self, sides: Edges, touched: np.ndarray) -> np.ndarray:
+        """Per region and edge, whether its middle is inside. An untouched patch takes one ray."""
+        stop = np.where(touched, self._stop, self._first + 1)
+        pair, edge = arrays.expand(np.tile(self._first, len(touched)), stop.ravel())
+        region, edge = pair // len(self._first), self._order[edge]
+        crossings = np.zeros(len(edge), np.int64)
+        for _, ray in eastward_hits(sides, region, self._middle[edge]):
+            crossings += np.bincount(ray, minlength=len(edge))
+        inside = np.zeros((len(touched), len(self._order)), bool)
+        inside[region, edge] = crossings & 1
+        return inside | (inside[:, self._order[self._first]] & ~touched).take(self._patch, axis=1)
+
+
+def _corners(edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest longitude and latitude of each edge, as two rows each."""
+    low, high = map(np.stack, zip(edges.longitude_span(), edges.latitude_span()))
+    return low, high
+
+
 def _depth(point: np.ndarray, box: dict) -> np.ndarray:
     """How far points lie inside a box; negative outside it."""
     x, y = point.real, point.imag

@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 from seaquilt.functions import geometry as G
 from seaquilt.functions import shapes
 from seaquilt.functions.shapes import SEARCH_MARGIN
-from seaquilt.kernels.edges import SEAM, Edges
+from seaquilt.kernels.arrays import zipped
+from seaquilt.kernels.edges import SEAM, UNLABELLED, Edges
 from seaquilt.kernels.tiles import Tile
 from seaquilt.operators.dissolve import merge_outlines, shape_salt
 from seaquilt.operators.evaluation import (
     cogrouped,
     lookup_side,
-    salted_sides,
     spread,
+    stored_and_measured,
     with_columns_once,
 )
 from seaquilt.operators.spatial_join import SLIVER_KM2, PolygonLayer
@@ -29,7 +30,9 @@ from seaquilt.session import materialize
 # Tile borders are shifted off the whole and decimal degrees on which people draw boundaries.
 _TILE_ORIGIN = 0.0123456789
 _BOX_BYTES = 40
+_STRETCH_BYTES = 56
 _POLYGONS_PER_BLOCK = 2048
+_VERTICES_PER_BLOCK = 1 << 16
 
 _ENDS = ("x0", "y0", "x1", "y1")
 _SHARE = """_km2 double,
@@ -51,34 +54,36 @@ class TiledUnion:
             shape_salt(),
             G.envelope(geom).alias("_box"),
             G.n_vertices(geom).alias("_n_vertices"),
-            shapes.latitude_bands(geom.coords).alias("_bands"),
+            geom.coords.alias("_coords"),
         )
-        placed = _on_tiles(materialize(prepared), F.col("_box"), F.lit(tile_degrees))
-        crowding = _crowding(placed, tile_degrees, tile_vertices)
-        largest, finest = crowding.agg(F.max("_n_shapes"), F.max("_parts")).first()
+        stored, box, side = materialize(prepared), F.col("_box"), F.lit(tile_degrees)
+        sizes = _on_tiles(stored.drop("_coords"), box, side)
+        crowded = lookup_side(_crowded(sizes, tile_degrees, tile_vertices), _BOX_BYTES)
+        loads = materialize(_loads(_divide_crowded(sizes, crowded, tile_degrees)))
 
+        banded = stored.withColumn("_bands", shapes.latitude_bands(F.col("_coords")))
+        placed = _on_tiles(banded.drop("_coords"), box, side)
         level_edges = shapes.edges_level_with(F.col("_bands"), F.col("_tile"))
         placed = with_columns_once(placed, _edges=level_edges).drop("_bands")
-        if finest and finest > 1:
-            placed = _divide_crowded(placed, crowding, tile_degrees)
-        outlines = _cut_to_tiles(spread(placed, "_tile", "_salt"))
-        merged = merge_outlines(outlines, ["_tile"], largest or 0)
-        filled = merged.where("size(_outline) > 0").select("_tile", "_outline")
-        tiles = materialize(filled.withColumn("_number", F.monotonically_increasing_id()))
+        tiles = _merge_tiles(_cut_to_tiles(_divide_crowded(placed, crowded, tile_degrees)), loads)
         outline = F.col("_outline")
         corners = F.arrays_zip(outline.x0.alias("x"), outline.y0.alias("y"))
         self._boxes = with_columns_once(tiles, _box=G.box_around(corners)).select("_number", "_box")
-        self._tiles = tiles.join(_stretches(tiles), "_number", "left")
+        stretches = lookup_side(_stretches(tiles), F.array_size("_stretches") * _STRETCH_BYTES)
+        self._tiles = tiles.join(stretches, "_number", "left")
 
     def area_within(self, layer: PolygonLayer, name: str) -> DataFrame:
         """The attributes of each polygon of a layer that is covered at all, and the km2 covered.
 
         Polygons send their nearby edges to the tiles, so an outline moves once per block of them.
         """
-        pairs = layer.partners(self._boxes)
-        sides = salted_sides(self._tiles, pairs, ["_number"], _POLYGONS_PER_BLOCK)
-        tiles, pairs = (side.withColumnRenamed("_salt", "_block") for side in sides)
-        shares = _shares(tiles, layer.with_crossing_edges(pairs), layer.attributes)
+        n_blocks = F.ceil(F.count("*") / _POLYGONS_PER_BLOCK).alias("_copies")
+        counted = layer.partners(self._boxes).groupBy("_number", "_box").agg(n_blocks)
+        boxes, are_few = stored_and_measured(spread(counted, "_number"), _BOX_BYTES)
+        tiles = self._tiles.join(boxes.hint("broadcast" if are_few else "merge"), "_number")
+        tiles = tiles.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        polygons = _dealt_into_blocks(layer.with_crossing_edges(boxes), layer.attributes)
+        shares = _shares(tiles, polygons, layer.attributes)
         areas = _seamless_area(materialize(shares), layer.attributes)
         return areas.where(F.col("_km2") > SLIVER_KM2).withColumnRenamed("_km2", name)
 
@@ -97,8 +102,8 @@ def _on_tiles(frame: DataFrame, box: Column, side: Column) -> DataFrame:
     )
 
 
-def _crowding(placed: DataFrame, side: float, budget: int) -> DataFrame:
-    """Per tile, its shapes and the ``_parts`` into which to divide each of its sides.
+def _crowded(placed: DataFrame, side: float, budget: int) -> DataFrame:
+    """The tiles to divide, with the number of ``_parts`` for each of their sides.
 
     Dividing helps only while the parts stay larger than the shapes. Stacks of large shapes are
     left to the merge tree, in which they shrink at every level.
@@ -107,10 +112,21 @@ def _crowding(placed: DataFrame, side: float, budget: int) -> DataFrame:
     wanted = F.ceil(F.sqrt(F.sum("_n_vertices") / budget))
     useful = F.floor(F.try_divide(F.lit(side / 4), F.sqrt(F.avg(size * size))))
     parts = F.least(wanted, useful).alias("_parts")
-    return placed.groupBy("_tile").agg(F.count("*").alias("_n_shapes"), parts)
+    return placed.groupBy("_tile").agg(parts).where("_parts > 1")
 
 
-def _divide_crowded(placed: DataFrame, crowding: DataFrame, side: float) -> DataFrame:
+def _loads(placed: DataFrame) -> DataFrame:
+    """Per tile, the ``_n_vertices`` that it can expect and the ``_blocks`` to merge them in."""
+    blocks = F.least(F.ceil(F.sum("_n_vertices") / _VERTICES_PER_BLOCK), F.count("*"))
+    side = G.longer_side(F.col("_tile"))
+    share = side / F.greatest(G.longer_side(F.col("_box")), side)
+    return placed.groupBy("_tile").agg(
+        F.ceil(F.sum(F.col("_n_vertices") * share * share)).alias("_n_vertices"),
+        blocks.alias("_blocks"),
+    )
+
+
+def _divide_crowded(placed: DataFrame, crowded: DataFrame, side: float) -> DataFrame:
     """Move each shape from its tile to those parts of the tile that its box reaches."""
     box, whole = F.col("_box"), G.widened(F.col("_whole"), -SEARCH_MARGIN)
 
@@ -118,25 +134,55 @@ def _divide_crowded(placed: DataFrame, crowding: DataFrame, side: float) -> Data
         axis = name[0]
         return F.least(F.greatest(box[name], whole[f"{axis}min"]), whole[f"{axis}max"])
 
-    crowded = lookup_side(crowding.where("_parts > 1").drop("_n_shapes"), _BOX_BYTES)
     marked = placed.join(crowded, "_tile", "left").withColumnRenamed("_tile", "_whole")
     return _on_tiles(marked, G.box(*map(clamped, G.BOUNDS)), side / F.coalesce("_parts", F.lit(1)))
 
 
 def _cut_to_tiles(placed: DataFrame) -> DataFrame:
-    """The ``_outline`` of each shape within its tile. Only overhanging shapes need cutting."""
+    """The ``_outline`` of each shape within its tile. Only overhanging shapes need cutting.
+
+    Labels serve to join edges up across borders and do not compress, so inner shapes lose theirs.
+    """
     edges = F.col("_edges")
-    overhangs = F.expr(
-        """_box.xmin < _tile.xmin OR _box.xmax > _tile.xmax
-        OR _box.ymin < _tile.ymin OR _box.ymax > _tile.ymax"""
+    clearance = F.expr(
+        """least(_box.xmin - _tile.xmin, _tile.xmax - _box.xmax,
+        _box.ymin - _tile.ymin, _tile.ymax - _box.ymax)"""
     )
+    overhangs, is_inner = clearance < 0, clearance > 2 * SEARCH_MARGIN
+    blanks = F.array_repeat(F.lit(UNLABELLED).cast("long"), F.array_size(edges)).alias("label")
+    unlabelled = F.arrays_zip(*(edges[name].alias(name) for name in _ENDS), blanks)
     sides = G.outline(G.rectangle(F.col("_tile")))
     border = F.transform(sides, lambda side: side.withField("label", F.lit(SEAM)))
     cut = shapes.shared_outline(F.when(overhangs, border), F.when(overhangs, edges))
-    outline = F.when(overhangs, cut).otherwise(edges)
+    outline = F.when(overhangs, cut).when(is_inner, unlabelled).otherwise(edges)
     return placed.select("_tile", "_salt", outline.alias("_outline"))
 
 
+def _merge_tiles(outlines: DataFrame, loads: DataFrame) -> DataFrame:
+    """The stored union of the outlines of each tile that has any area, under a ``_number``.
+
+    Outlines are shuffled once, into blocks of bounded size. Most tiles are a single block and thus
+    done. Only the others go on up a tree of shuffles, after their blocks have shrunk.
+    """
+    largest, n_vertices = loads.agg(F.max("_blocks"), F.sum("_n_vertices")).first()
+    stacks = lookup_side(loads.where("_blocks > 1").select("_tile", "_blocks"), _BOX_BYTES)
+    dealt = outlines.join(stacks, "_tile", "left").fillna(1, "_blocks")
+    dealt = dealt.withColumn("_salt", F.pmod("_salt", "_blocks"))
+    blocks = materialize(
+        spread(dealt, "_tile", "_salt", n_rows=n_vertices or 0)
+        .groupBy("_tile", "_salt", "_blocks")
+        .agg(F.sort_array(F.collect_set("_outline")).alias("_outline"))
+        .withColumn("_outline", shapes.stepwise_union(F.col("_outline")))
+        .withColumn("_number", F.monotonically_increasing_id())
+    )
+    tiles = blocks.where("_blocks = 1").select("_tile", "_outline", "_number")
+    if largest and largest > 1:
+        merged = merge_outlines(blocks.where("_blocks > 1"), ["_tile"], largest)
+        number = (-1 - F.monotonically_increasing_id()).alias("_number")
+        tiles = tiles.unionByName(materialize(merged.select("_tile", "_outline", number)))
+    return tiles.where("size(_outline) > 0")
+
+
 def _stretches(tiles: DataFrame) -> DataFrame:
     """Per tile, the ``position`` of each edge that reaches a border, and its ends if uncut."""
     reaches_border = f"""least(
@@ -157,6 +203,17 @@ def _stretches(tiles: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_into_blocks(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each polygon a ``_block`` of its tile, and keep only what has to travel there.
+
+    Edges go as four arrays, in which shared ends compress well. The tile works out their labels.
+    """
+    edges = F.col("_edges")
+    ends = F.when(edges.isNotNull(), F.struct(*(edges[name].alias(name) for name in _ENDS)))
+    block = F.pmod(F.xxhash64(*keys, edges), "_copies")
+    return pairs.select("_number", block.alias("_block"), *keys, ends.alias("_edges"))
+
+
 def _shares(tiles: DataFrame, polygons: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What each tile adds to each polygon. One without ``_edges`` holds the whole outline."""
     schema = StructType([*polygons.select(*keys).schema, *StructType.fromDDL(_SHARE)]).toNullable()
@@ -165,7 +222,7 @@ def _shares(tiles: DataFrame, polygons: DataFrame, keys: Sequence[str]) -> DataF
     def measure(row: pa.Table, block: pa.Table) -> pa.Table:
         if not len(block):
             return fields.empty_table()
-        bounds, box = row["_tile"][0].as_py(), block["_box"][0].as_py()
+        bounds, box = row["_tile"][0].as_py(), row["_box"][0].as_py()
         outline = Edges.from_arrow(row["_outline"].combine_chunks())
         stretches = row["_stretches"].combine_chunks().flatten()
         tile = Tile(bounds, box, outline, stretches, SEARCH_MARGIN)
@@ -173,7 +230,7 @@ def _shares(tiles: DataFrame, polygons: DataFrame, keys: Sequence[str]) -> DataF
         across = block.filter(block["_edges"].is_valid())
         uncut = (pa.nulls(len(around), kind) for kind in fields.types[-2:])
         slices = [(pa.repeat(tile.km2(), len(around)), *uncut)]
-        slices += tile.shares(across["_edges"].combine_chunks())
+        slices += tile.shares(zipped(across["_edges"].combine_chunks()))
         owners = pa.concat_tables([around, across]).select(keys).columns
         return pa.table([*owners, *map(pa.concat_arrays, zip(*slices))], schema=fields)
 

@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 
@@ -58,3 +59,19 @@ def as_on_a_cluster(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def stored(spark, monkeypatch, capsys):
+    """The columns and the formatted plan of every result that the test checkpoints."""
+    frames, results, one_at_a_time = type(spark.range(0)), [], threading.Lock()
+    checkpoint = frames.checkpoint
+
+    def record(frame):
+        with one_at_a_time:
+            frame.explain("formatted")
+            results.append((frame.columns, capsys.readouterr().out))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", record)
+    return results

@@ -1,12 +1,13 @@
 """Dissolving, the area of large unions, and overlaps within a layer."""
 
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seaquilt.operators import evaluation
+from seaquilt.operators import evaluation, tiled_union
 from seaquilt.operators import overlaps as overlap_steps
 from seaquilt.operators.components import connected_components
 from seaquilt.operators.dissolve import FAN_IN, dissolve
@@ -67,6 +68,38 @@ def test_a_pile_of_regions_gets_no_copies_of_the_union(spark, as_on_a_cluster, m
     assert "_outline" not in stored
 
 
+def shuffles_of(column, plans):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    return sum(f"{column}#" in columns for columns in inputs)
+
+
+def test_outlines_are_shuffled_once_and_bands_never_reach_the_disk(spark, settings, stored):
+    geoms, regions = triangles(10, 40, spread=0.8, size=0.15), triangles(11, 30, spread=0.5, size=2)
+    edges = [edges_of(geom) for geom in geoms]
+    expected = {number: km2(edges, [edges_of(region)]) for number, region in enumerate(regions)}
+    expected = {number: area for number, area in expected.items() if area > 1e-6}
+
+    # Room for the boxes of the tiles, but not for the regions.
+    settings({"spark.seaquilt.broadcastBytes": "10000"})
+    union = TiledUnion(repair(layer(spark, geoms)))
+    areas = union.area_within(PolygonLayer(repair(layer(spark, regions)).drop("area_km2")), "km2")
+    assert dict(areas.collect()) == pytest.approx(expected, rel=1e-8)
+    columns, plans = zip(*stored)
+    assert not any("_bands" in names for names in columns)
+    assert shuffles_of("_bands", plans) == shuffles_of("_coords", plans) == 0
+    assert shuffles_of("_outline", plans[:-1]) == shuffles_of("_outline", plans[-1:]) == 1
+
+
+def test_a_tile_of_many_blocks_is_united_beside_tiles_of_one(spark, monkeypatch):
+    monkeypatch.setattr(tiled_union, "_VERTICES_PER_BLOCK", 8)
+    geoms = triangles(12, 50, spread=0.1, size=0.8) + triangles(13, 4, spread=2, size=2)
+    region = polygon([(19, 49), (25, 50.2), (20.4, 55)])
+    union = TiledUnion(repair(layer(spark, geoms + geoms[:5])))
+    areas = union.area_within(PolygonLayer(repair(layer(spark, [region])).drop("area_km2")), "km2")
+    expected = km2([edges_of(geom) for geom in geoms], [edges_of(region)])
+    assert dict(areas.collect()) == pytest.approx({0: expected}, rel=1e-9)
+
+
 def test_overlaps_among_copies_chains_and_touching_shapes(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(evaluation, "ROWS_PER_BLOCK", 2)
     geoms = triangles(4, 40, spread=1, size=0.3) + triangles(5, 2, spread=0.1, size=3)
