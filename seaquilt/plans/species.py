@@ -19,7 +19,7 @@ from seaquilt.plans.coverage import read_footprints, with_united_protection
 from seaquilt.plans.effort import mean_yearly_hours
 from seaquilt.plans.protected_areas import PIECE_KEY
 from seaquilt.plans.zones import read_zones
-from seaquilt.session import concurrently, materialize
+from seaquilt.session import concurrently, materialize, small_batches
 from seaquilt.sources.effort import read_effort
 from seaquilt.sources.tables import read_layer, read_table
 
@@ -29,7 +29,8 @@ _RANGE_PIECE = ["species_id", "piece"]
 
 def read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid shape per ``species_id``. Overlay its pieces, which may lie oceans apart."""
-    return materialize(dissolve(read_layer(spark, data_dir, "species_ranges"), ["species_id"]))
+    with small_batches(spark):
+        return materialize(dissolve(read_layer(spark, data_dir, "species_ranges"), ["species_id"]))
 
 
 def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
