@@ -60,3 +60,9 @@ def test_zones_meet_the_union_in_small_batches(spark, world, large_batches_fail,
     assert zone.protected_km2 == all_sites_km2
     assert spark.conf.getAll == before
     assert spark.sparkContext.getLocalProperty(session.BATCH_SETTING) is None
+
+
+def test_regions_meet_the_union_in_small_batches(spark, world, large_batches_fail, all_sites_km2):
+    regions = coverage.protection_by_region(spark, world).collect()
+    expected = dict.fromkeys(["ecoregion", "province", "realm", "world"], all_sites_km2)
+    assert {row.level: row.protected_km2 for row in regions} == expected
