@@ -66,3 +66,18 @@ def test_regions_meet_the_union_in_small_batches(spark, world, large_batches_fai
     regions = coverage.protection_by_region(spark, world).collect()
     expected = dict.fromkeys(["ecoregion", "province", "realm", "world"], all_sites_km2)
     assert {row.level: row.protected_km2 for row in regions} == expected
+
+
+def test_footprints_are_clipped_in_small_batches(
+    spark, world, large_batches_fail, all_sites_km2, stored
+):
+    (zone,) = coverage.coverage_by_overlay(spark, world).collect()
+    assert (zone.n_footprints, zone.total_protected) == (N_SITES, all_sites_km2)
+    slow_steps = "Cartesian", "NestedLoop", "SinglePartition"
+    assert not any(step in plan for _, plan in stored for step in slow_steps)
+
+
+def test_other_overlays_take_small_batches_too(spark, world, large_batches_fail, all_sites_km2):
+    assert coverage.cumulative_protection(spark, world).first().cumulative_km2 == all_sites_km2
+    parts = coverage.polygon_overlay_join(spark, world).collect()
+    assert sum(part.cropped_mpa_area for part in parts) == all_sites_km2
