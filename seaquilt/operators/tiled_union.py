@@ -33,6 +33,10 @@ _BOX_BYTES = 40
 _STRETCH_BYTES = 56
 _POLYGONS_PER_BLOCK = 2048
 _VERTICES_PER_BLOCK = 1 << 16
+# A shape is small if so many of it fit along the side of its tile.
+_SMALL_PER_SIDE = 8
+# Smaller shapes count as this many degrees wide, so that tiles stay far above the search margin.
+_LEAST_SIZE = 1e-6
 
 _ENDS = ("x0", "y0", "x1", "y1")
 _SHARE = """_km2 double,
@@ -45,7 +49,8 @@ class TiledUnion:
     """The area that at least one of some valid polygons covers.
 
     The polygons are cut into tiles that are merged independently. A tile that holds more than
-    ``tile_vertices`` in small shapes is divided further.
+    ``tile_vertices`` is divided if that cuts few shapes. Beyond three times as many in small shapes
+    it is divided in any case, as often as it takes, since its union reaches Python as one row.
     """
 
     def __init__(self, polygons: DataFrame, tile_degrees: float = 1.0, tile_vertices: int = 20_000):
@@ -56,16 +61,18 @@ class TiledUnion:
             G.n_vertices(geom).alias("_n_vertices"),
             geom.coords.alias("_coords"),
         )
-        stored, box, side = materialize(prepared), F.col("_box"), F.lit(tile_degrees)
+        stored = materialize(prepared).withColumn("_fineness", F.lit(1))
+        box, side = F.col("_box"), F.lit(tile_degrees)
         sizes = _on_tiles(stored.drop("_coords"), box, side)
-        crowded = lookup_side(_crowded(sizes, tile_degrees, tile_vertices), _BOX_BYTES)
-        loads = materialize(_loads(_divide_crowded(sizes, crowded, tile_degrees)))
+        divisions, loads = _plan_divisions(sizes, tile_degrees, tile_vertices)
 
         banded = stored.withColumn("_bands", shapes.latitude_bands(F.col("_coords")))
         placed = _on_tiles(banded.drop("_coords"), box, side)
         level_edges = shapes.edges_level_with(F.col("_bands"), F.col("_tile"))
         placed = with_columns_once(placed, _edges=level_edges).drop("_bands")
-        tiles = _merge_tiles(_cut_to_tiles(_divide_crowded(placed, crowded, tile_degrees)), loads)
+        for crowded in divisions:
+            placed = _divide_crowded(placed, crowded, tile_degrees)
+        tiles = _merge_tiles(_cut_to_tiles(placed), loads)
         outline = F.col("_outline")
         corners = F.arrays_zip(outline.x0.alias("x"), outline.y0.alias("y"))
         self._boxes = with_columns_once(tiles, _box=G.box_around(corners)).select("_number", "_box")
@@ -102,6 +109,22 @@ def _on_tiles(frame: DataFrame, box: Column, side: Column) -> DataFrame:
     )
 
 
+def _plan_divisions(
+    placed: DataFrame, side: float, budget: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """The tiles to divide, pass by pass, and the stored :func:`_loads` of those that result."""
+    divisions, crowded = [], _crowded(placed, side, budget)
+    wanted = F.ceil(F.sqrt(F.col("_n_small") / (3 * budget)))
+    parts = F.least(wanted, F.lit(_SMALL_PER_SIDE)).alias("_parts")
+    while True:
+        divisions.append(lookup_side(crowded, _BOX_BYTES))
+        placed = _divide_crowded(placed, divisions[-1], side)
+        loads = materialize(_loads(placed))
+        crowded = loads.select("_tile", parts).where("_parts > 1")
+        if not crowded.count():
+            return divisions, loads
+
+
 def _crowded(placed: DataFrame, side: float, budget: int) -> DataFrame:
     """The tiles to divide, with the number of ``_parts`` for each of their sides.
 
@@ -116,18 +139,26 @@ def _crowded(placed: DataFrame, side: float, budget: int) -> DataFrame:
 
 
 def _loads(placed: DataFrame) -> DataFrame:
-    """Per tile, the ``_n_vertices`` that it can expect and the ``_blocks`` to merge them in."""
+    """Per tile, the ``_n_vertices`` that it can expect and the ``_blocks`` to merge them in.
+
+    ``_n_small`` of the vertices belong to small shapes.
+    """
     blocks = F.least(F.ceil(F.sum("_n_vertices") / _VERTICES_PER_BLOCK), F.count("*"))
-    side = G.longer_side(F.col("_tile"))
-    share = side / F.greatest(G.longer_side(F.col("_box")), side)
+    side, size = G.longer_side(F.col("_tile")), G.longer_side(F.col("_box"))
+    share = side / F.greatest(size, side)
+    is_small = F.greatest(size, F.lit(_LEAST_SIZE)) * _SMALL_PER_SIDE <= side
     return placed.groupBy("_tile").agg(
         F.ceil(F.sum(F.col("_n_vertices") * share * share)).alias("_n_vertices"),
+        F.sum(F.when(is_small, F.col("_n_vertices")).otherwise(0)).alias("_n_small"),
         blocks.alias("_blocks"),
     )
 
 
 def _divide_crowded(placed: DataFrame, crowded: DataFrame, side: float) -> DataFrame:
-    """Move each shape from its tile to those parts of the tile that its box reaches."""
+    """Move each shape from its tile to those parts of the tile that its box reaches.
+
+    A tile's ``_fineness`` is how many of it fit along an undivided ``side``.
+    """
     box, whole = F.col("_box"), G.widened(F.col("_whole"), -SEARCH_MARGIN)
 
     def clamped(name: str) -> Column:
@@ -135,7 +166,9 @@ def _divide_crowded(placed: DataFrame, crowded: DataFrame, side: float) -> DataF
         return F.least(F.greatest(box[name], whole[f"{axis}min"]), whole[f"{axis}max"])
 
     marked = placed.join(crowded, "_tile", "left").withColumnRenamed("_tile", "_whole")
-    return _on_tiles(marked, G.box(*map(clamped, G.BOUNDS)), side / F.coalesce("_parts", F.lit(1)))
+    marked = marked.withColumn("_fineness", F.col("_fineness") * F.coalesce("_parts", F.lit(1)))
+    parts = _on_tiles(marked, G.box(*map(clamped, G.BOUNDS)), side / F.col("_fineness"))
+    return parts.drop("_whole", "_parts")
 
 
 def _cut_to_tiles(placed: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """However many shapes a task holds, Python gets only a few of them at a time."""
 
 import math
+from functools import partial
 
 import pytest
 
 from seaquilt import session
 from seaquilt.functions import shapes
+from seaquilt.operators import tiled_union
 from seaquilt.plans import coverage
 from tests.brute_force import edges_of, km2
 from tests.support import box, polygon, write_tables
@@ -68,6 +70,37 @@ def test_regions_meet_the_union_in_small_batches(spark, world, large_batches_fai
     assert {row.level: row.protected_km2 for row in regions} == expected
 
 
+def test_a_crowd_of_sites_beside_a_long_one_never_becomes_one_row(spark, tmp_path, monkeypatch):
+    """Made-up sites in one corner of a tile. A strip and an ecoregion's border run through them."""
+    corners = [(0.2 + column / 500, 0.3 + row / 500) for column in range(20) for row in range(20)]
+    sites = [polygon([(x, y), (x + 0.0013, y + 2e-4), (x + 4e-4, y + 0.001)]) for x, y in corners]
+    sites += [polygon([(-0.5, 0.25), (1.5, 0.44), (1.5, 0.45)])] * 9
+    regions = {
+        "West": polygon([(-2, -2), (0.1, -2), (0.36, 3), (-2, 3)]),
+        "East": polygon([(0.1, -2), (3, -2), (3, 3), (0.36, 3)]),
+    }
+    tables = write_tables(
+        tmp_path,
+        eez=[(1, "", "AAA", polygon(box(-3, -3, 4, 4)))],
+        ecoregions=[(name, "Tropics", "Warm", geom) for name, geom in regions.items()],
+        mpa_polygons=[{"feature_id": n, "wdpaid": n, "geom": geom} for n, geom in enumerate(sites)],
+    )
+    merge, merged, budget = tiled_union._merge_tiles, [], 50
+
+    def record(*steps):
+        merged.append(merge(*steps))
+        return merged[-1]
+
+    monkeypatch.setattr(tiled_union, "_merge_tiles", record)
+    monkeypatch.setattr(coverage, "TiledUnion", partial(coverage.TiledUnion, tile_vertices=budget))
+    rows = coverage.protection_by_region(spark, tables).where("level = 'ecoregion'").collect()
+
+    edges = [edges_of(geom) for geom in sites]
+    expected = {name: km2(edges, [edges_of(geom)]) for name, geom in regions.items()}
+    assert {row.ecoregion: row.protected_km2 for row in rows} == pytest.approx(expected, rel=1e-8)
+    assert merged[0].selectExpr("max(size(_outline))").first()[0] <= 4 * budget
+
+
 def test_footprints_are_clipped_in_small_batches(
     spark, world, large_batches_fail, all_sites_km2, stored
 ):

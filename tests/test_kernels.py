@@ -1,5 +1,7 @@
 """Properties of the in-task polygon steps, on tangled rings that share many points and edges."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -154,3 +156,18 @@ def test_large_rows_that_come_together_are_still_worked_on_in_small_slices(monke
     )
     assert shapes.even_odd_outline(coords).value_lengths().tolist() == [4] * 2000 + [4000] * 30
     assert max(n_edges) < 33_000
+
+
+def test_a_full_block_of_neighbours_is_united_in_little_memory():
+    ring = np.exp(2j * np.pi * np.arange(40) / 40) / 3
+    rows = ([list(zip(ring.real + x, ring.imag + y))] for x in range(100) for y in range(15))
+    outlines = shapes.even_odd_outline(column(*rows))
+    block = pa.ListArray.from_arrays([0, len(outlines)], outlines)
+    tracemalloc.start()
+    try:
+        united = shapes.stepwise_union(block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert united.value_lengths().tolist() == [60_000]
+    assert peak < 40 << 20
